@@ -4,7 +4,7 @@ import glob
 import math
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 import duckdb
 import numpy as np
@@ -31,6 +31,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, date) and not isinstance(v, datetime):
+        v = datetime.combine(v, time())
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
