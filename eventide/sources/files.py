@@ -11,10 +11,15 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``path`` and the whole ``content`` with line breaks kept."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+def scan_whole_files(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """One row per file: ``path`` and the whole ``content`` (UTF-8) with line breaks kept.
+
+    The DataFrame file sources skip zero-length files, so the files are listed
+    and read with the whole-file input format, which keeps empty files as empty
+    content; the pairs are then a distributed DataFrame like any other scan.
+    """
+    pairs = spark.sparkContext.wholeTextFiles(path, minPartitions=min_partitions)
+    return spark.createDataFrame(pairs, "path STRING, content STRING")
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -23,3 +28,11 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def scan_numbered_files(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
+    """One row per ``<number>.txt`` file under ``path``: the number as ``id_column`` and the
+    whole ``content``."""
+    files = scan_whole_files(spark, path).where(F.col("path").rlike(r"[0-9]+\.txt$"))
+    number = F.regexp_extract(F.col("path"), r"([0-9]+)\.txt$", 1)
+    return files.select(number.try_cast("long").alias(id_column), "content")
