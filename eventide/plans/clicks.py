@@ -14,6 +14,7 @@ from eventide.functions.aggregates import flooring_div
 from eventide.functions.hashing import string_hash
 from eventide.operators import event_windows as ew
 from eventide.operators import running
+from eventide.operators.periodic import periodic_counts
 from eventide.operators.rollup import hourly_page_rollup
 from eventide.sources.clicks import page_of
 from eventide.sources.tables import read_table
@@ -439,3 +440,8 @@ SELECT epoch_ms((ts // 3600000) * 3600000) AS hour_start, split_part(trim(url),
        count(*) AS clicks, count(DISTINCT user) AS users
 FROM page_clicks GROUP BY 1, 2
 """
+
+
+def stream_periodic_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's cumulative view count, reported 10 s after the click that arms the report."""
+    return periodic_counts(_clicks(spark, data_dir), "user", "ts", 10_000)

@@ -98,3 +98,38 @@ def test_sessions_gap_is_inclusive(spark):
     got = sorted((r["user"], r["clicks"]) for r in sessions(df, "user", 10_000).collect())
     assert got == [("u", 2), ("u", 2), ("v", 1)]
     assert F is not None
+
+
+def reference_periodic(rows, period):
+    by_user = {}
+    for seq, user, ts in rows:
+        by_user.setdefault(user, []).append(ts)
+    out = set()
+    for user, times in by_user.items():
+        times.sort()
+        deadline = None
+        for t in times:
+            if deadline is None or t > deadline:
+                deadline = t + period
+                out.add((user, deadline, sum(1 for x in times if x <= deadline)))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_periodic_views_match_reference(spark, data_root, scale):
+    import pyarrow.parquet as pq
+    data_dir = f"{data_root}/{scale}"
+    rows = [(r["click_seq"], r["user"], r["ts"])
+            for r in pq.read_table(f"{data_dir}/page_clicks.parquet").to_pylist()]
+    got = plans.stream_periodic_user_views(spark, data_dir).collect()
+    assert len(got) == len({(r[0], r[1]) for r in got})
+    assert {tuple(r) for r in got} == reference_periodic(rows, 10_000)
+
+
+def test_periodic_views_across_chunks(spark):
+    from eventide.operators.periodic import periodic_counts
+    times = [0, 5_000, 10_000, 10_001, 19_000, 25_000, 30_002, 599_995, 600_003, 609_000, 610_001, 1_300_000]
+    rows = [(i, "u", t) for i, t in enumerate(times)] + [(100, "v", 600_000)]
+    df = spark.createDataFrame(rows, "click_seq long, user string, ts long")
+    got = {tuple(r) for r in periodic_counts(df, "user", "ts", 10_000, chunk_ms=600_000).collect()}
+    assert got == reference_periodic(rows, 10_000)
