@@ -6,7 +6,8 @@ into one task.  Here the ordered domain is cut into buckets (a column that is
 monotone in the sort order, such as ``click_seq div 65536`` or ``ts div 3600000``):
 
 1. inside each (key, bucket) a window computes the local running value;
-2. a grouped aggregate gives one summary row per (key, bucket);
+2. a grouped aggregate over the same windowed rows (no second shuffle) gives
+   one summary row per (key, bucket);
 3. a window over the summaries (one row per bucket, so small) gives the value
    carried into each bucket from all earlier buckets;
 4. the carry is joined back on (key, bucket) and combined with the local value.
@@ -75,7 +76,9 @@ def prefix_aggregate(
     for i, r in enumerate(aggregates):
         local = local.withColumn(f"_pl{i}", _AGGS[r.op](f"_pv{i}").over(local_w))
 
-    summary = work.groupBy(*keys, "_pb").agg(
+    # the summary reads the windowed rows: they are already partitioned by
+    # (key, bucket), so the input is evaluated and shuffled once for both uses
+    summary = local.groupBy(*keys, "_pb").agg(
         *[_AGGS[r.op](f"_pv{i}").alias(f"_ps{i}") for i, r in enumerate(aggregates)])
     carry_w = (Window.partitionBy(*keys).orderBy("_pb")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -36,10 +36,7 @@ def parsed_body(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
 
-def valid_json_object(body: str = "body") -> Column:
-    """True when the binary ``body`` is UTF-8 text holding exactly one JSON object."""
-    text = body_text(body)
-    wrapped = parsed_body(text)
+def _is_one_object(text: Column, wrapped: Column) -> Column:
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     return F.coalesce(
         F.is_valid_utf8(text)
@@ -50,6 +47,12 @@ def valid_json_object(body: str = "body") -> Column:
         F.lit(False))
 
 
+def valid_json_object(body: str = "body") -> Column:
+    """True when the binary ``body`` is UTF-8 text holding exactly one JSON object."""
+    text = body_text(body)
+    return _is_one_object(text, parsed_body(text))
+
+
 def field(obj: Column, path: str, as_type: str = "string") -> Column:
     """A field of the parsed object (``$.a.b`` path), cast to ``as_type``; NULL if absent or JSON null."""
     return F.try_variant_get(obj, path, as_type)
@@ -69,12 +72,20 @@ def is_string_field(obj: Column, path: str) -> Column:
 
 
 def with_body_object(envelopes: DataFrame, topic: str | None = None) -> DataFrame:
-    """Keep envelopes of ``topic`` whose body is one JSON object; add ``obj`` (the parsed object)."""
+    """Keep envelopes of ``topic`` whose body is one JSON object; add ``obj`` (the parsed object).
+
+    The body is parsed once per row: the parse is produced by a one-element
+    ``explode`` (a generator), which the optimizer never folds into the filter
+    or the projections that read it, so the checks and the field reads all use
+    the same parsed value.
+    """
     df = envelopes
     if topic is not None:
         df = df.where(F.col("headers").getItem("topic") == F.lit(topic))
-    return (df.where(valid_json_object("body"))
-            .withColumn("obj", F.try_variant_get(parsed_body(body_text("body")), "$[0]", "variant")))
+    parsed = df.select("*", F.explode(F.array(parsed_body(body_text("body")))).alias("_wrapped"))
+    return (parsed.where(_is_one_object(body_text("body"), F.col("_wrapped")))
+            .withColumn("obj", F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+            .drop("_wrapped"))
 
 
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -133,16 +144,22 @@ def stamp_table_and_time(change_logs: DataFrame) -> DataFrame:
 def app_actions(envelopes: DataFrame) -> DataFrame:
     """App actions from distinct app-log envelopes: uid, action, page_id, ts (epoch ms).
 
-    Kept only when ``common.uid`` and ``action`` are JSON strings and ``ts`` a JSON integer.
+    Kept only when ``common.uid`` and ``action`` are JSON strings and ``ts`` a
+    JSON integer.  Exact repeats of an envelope count once; they are found
+    after parsing by the sorted headers and a SHA-256 digest of the body, so
+    the de-duplicating shuffle carries a fixed-size digest instead of bodies.
     """
-    logs = with_body_object(distinct_envelopes(envelopes), APP_LOG_TOPIC)
+    logs = with_body_object(envelopes, APP_LOG_TOPIC)
     obj = F.col("obj")
-    return (logs.where(is_string_field(obj, "$.common.uid") & is_string_field(obj, "$.action")
-                       & is_integer_field(obj, "$.ts"))
-            .select(field(obj, "$.common.uid").alias("uid"),
-                    field(obj, "$.action").alias("action"),
-                    field(obj, "$.page.page_id").alias("page_id"),
-                    field(obj, "$.ts", "long").alias("ts")))
+    actions = (logs.where(is_string_field(obj, "$.common.uid") & is_string_field(obj, "$.action")
+                          & is_integer_field(obj, "$.ts"))
+               .select(field(obj, "$.common.uid").alias("uid"),
+                       field(obj, "$.action").alias("action"),
+                       field(obj, "$.page.page_id").alias("page_id"),
+                       field(obj, "$.ts", "long").alias("ts"),
+                       F.array_sort(F.map_entries("headers")).alias("_hk"),
+                       F.sha2(F.col("body"), 256).alias("_bh")))
+    return actions.dropDuplicates(["_hk", "_bh"]).drop("_hk", "_bh")
 
 
 def change_records(envelopes: DataFrame, table: str) -> DataFrame:

@@ -11,15 +11,23 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_whole_files(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def _path_key(c):
+    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+
+
+def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``path`` and the whole ``content`` (UTF-8) with line breaks kept.
 
-    The DataFrame file sources skip zero-length files, so the files are listed
-    and read with the whole-file input format, which keeps empty files as empty
-    content; the pairs are then a distributed DataFrame like any other scan.
+    The whole-text reader skips zero-length files, so the scan's own file
+    listing (the same listing Spark plans the scan from) supplies every path,
+    and files without a row read as empty content.
     """
-    pairs = spark.sparkContext.wholeTextFiles(path, minPartitions=min_partitions)
-    return spark.createDataFrame(pairs, "path STRING, content STRING")
+    text = spark.read.text(path, wholetext=True)
+    listing = spark.createDataFrame([(f,) for f in text.inputFiles()], "path STRING")
+    contents = text.select(_path_key(F.col("_metadata.file_path")).alias("_k"), F.col("value").alias("content"))
+    return (listing.withColumn("_k", _path_key(F.col("path")))
+            .join(contents, "_k", "left")
+            .select("path", F.coalesce(F.col("content"), F.lit("")).alias("content")))
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
