@@ -161,3 +161,46 @@ def test_arrival_window_counts_match_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(streams.stream_arrival_window_counts(spark, data_dir), data_dir,
                      streams.STREAM_ARRIVAL_WINDOW_COUNTS_SQL)
+
+
+def test_stream_interval_and_window_joins_equal_batch(spark):
+    from eventide.operators.joins import band_join, window_join as batch_window_join
+    from eventide.streaming.joins import interval_join, window_join
+    # made-up orders and clicks in the shape of a small interval-join example
+    orders = spark.createDataFrame([("Mary", "order-1", 5000, 0), ("Alice", "order-2", 5000, 0),
+                                    ("Bob", "order-3", 20000, 1), ("Alice", "order-4", 20000, 1),
+                                    ("Cary", "order-5", 51000, 2)],
+                                   "user_id string, order_id string, order_ts long, _b long")
+    clicks = spark.createDataFrame([("Bob", "./cart", 2000, 0), ("Alice", "./prod?id=100", 3000, 0),
+                                    ("Alice", "./prod?id=200", 3500, 0), ("Bob", "./prod?id=2", 2500, 0),
+                                    ("Alice", "./prod?id=300", 36000, 1), ("Bob", "./home", 30000, 1),
+                                    ("Bob", "./prod?id=1", 23000, 1), ("Bob", "./prod?id=3", 33000, 2)],
+                                   "uid string, url string, click_ts long, _b long")
+    want_band = Counter(tuple(r) for r in band_join(orders.drop("_b"), clicks.drop("_b"), "user_id", "uid",
+                                                    "order_ts", "click_ts", -5000, 10000)
+                        .select("order_id", "url").collect())
+    want_win = Counter(tuple(r) for r in batch_window_join(orders.drop("_b"), clicks.drop("_b"), "user_id", "uid",
+                                                           "order_ts", "click_ts", 5000)
+                       .select("order_id", "url").collect())
+    o_replay = BatchReplay(orders, "_b", work_dir(spark, "orders-in"))
+    c_replay = BatchReplay(clicks, "_b", work_dir(spark, "clicks-in"))
+    for name, build, want in [("band", lambda o, c: interval_join(o, c, "user_id", "uid", "order_ts", "click_ts",
+                                                                    -5000, 10000), want_band),
+                              ("win", lambda o, c: window_join(o, c, "user_id", "uid", "order_ts", "click_ts"),
+                               want_win)]:
+        sink = BatchAppend(work_dir(spark, f"join-out-{name}"))
+        ckpt = work_dir(spark, f"join-ckpt-{name}")
+
+        def start():
+            joined = build(o_replay.stream(spark), c_replay.stream(spark)).select("order_id", "url")
+            return (joined.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+                    .foreachBatch(sink).start())
+        for b in range(3):
+            if name == "band":
+                o_replay.stage(b)
+                c_replay.stage(b)
+            from eventide.streaming.replay import run_until_done
+            run_until_done(start)
+        got = Counter(tuple(r) for r in sink.read(spark).select("order_id", "url").collect())
+        assert got == want, name
+    assert want_band[("order-2", "./prod?id=100")] == 1 and want_band[("order-4", "./prod?id=1")] == 0
