@@ -15,6 +15,7 @@ from eventide.functions.hashing import string_hash
 from eventide.operators import event_windows as ew
 from eventide.operators import running
 from eventide.operators.periodic import periodic_counts
+from eventide.operators.relational import sliding_count_windows
 from eventide.operators.rollup import hourly_page_rollup
 from eventide.sources.clicks import page_of
 from eventide.sources.tables import read_table
@@ -445,3 +446,22 @@ FROM page_clicks GROUP BY 1, 2
 def stream_periodic_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cumulative view count, reported 10 s after the click that arms the report."""
     return periodic_counts(_clicks(spark, data_dir), "user", "ts", 10_000)
+
+
+def sliding_count_window_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every second click of a user, the first, last and largest event time of the
+    user's last ten clicks (only once ten clicks exist)."""
+    out = sliding_count_windows(_clicks(spark, data_dir), "user", "click_seq", 10, 2,
+                                {"first_ts": F.min_by("ts", "_pos"), "last_ts": F.max_by("ts", "_pos"),
+                                 "max_ts": F.max("ts")})
+    return out.select("user", F.col("window_end_pos").alias("click_no"), "first_ts", "last_ts", "max_ts")
+
+
+SLIDING_COUNT_WINDOW_CLICKS_SQL = """
+WITH p AS (SELECT user, ts, row_number() OVER (PARTITION BY user ORDER BY click_seq) AS pos FROM page_clicks),
+w AS (SELECT a.user, a.pos AS click_no, b.pos, b.ts FROM p a JOIN p b
+        ON a.user = b.user AND b.pos > a.pos - 10 AND b.pos <= a.pos
+      WHERE a.pos % 2 = 0 AND a.pos >= 10)
+SELECT user, click_no, arg_min(ts, pos) AS first_ts, arg_max(ts, pos) AS last_ts, max(ts) AS max_ts
+FROM w GROUP BY user, click_no
+"""
