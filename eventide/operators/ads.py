@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import minute_second_of_millis, utc_day
+
 BUCKET_MS = 10_000
 TREND_SPAN_MS = 60_000
 
 
 def daily_area_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (UTC day, area, city, ad)."""
-    return (clicks.groupBy(F.to_date("event_ts").alias("dt"), "area", "city", "adid")
+    return (clicks.groupBy(utc_day(F.col("event_ts")).alias("dt"), "area", "city", "adid")
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 
@@ -34,7 +36,7 @@ def click_trend(clicks: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TR
         "end", F.explode(F.sequence(F.col("bucket") + bucket_ms, F.col("bucket") + steps * bucket_ms,
                                     F.lit(bucket_ms).cast("long"))))
     point = F.struct(F.col("bucket"),
-                     F.date_format(F.timestamp_millis("bucket"), "mm:ss").alias("xtime"),
+                     minute_second_of_millis(F.col("bucket")).alias("xtime"),
                      F.col("n").cast("string").alias("yval"))
     return (ends.groupBy("end").agg(F.sort_array(F.collect_list(point)).alias("_pts"))
             .select(F.timestamp_millis("end").alias("window_end"),
@@ -60,7 +62,7 @@ def blacklist(clicks: DataFrame, batch: F.Column, batch_limit: int = 30, total_l
     hold at most one row per batch of one day.
     """
     per_batch = (clicks.withColumn("batch", batch)
-                 .groupBy(F.to_date("event_ts").alias("day"), "userid", "adid", "batch")
+                 .groupBy(utc_day(F.col("event_ts")).alias("day"), "userid", "adid", "batch")
                  .agg(F.count(F.lit(1)).alias("n")))
     series = Window.partitionBy("day", "userid", "adid").orderBy("batch") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

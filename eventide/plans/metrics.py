@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from eventide.operators import timeseries as ts
 from eventide.operators.timeseries import Matcher
 from eventide.sources.tables import read_table
 
-EVALUATION_TIME = datetime(2026, 3, 8, 12, 0, 0)
+EVALUATION_TIME = datetime(2026, 3, 8, 12, 0, 0, tzinfo=timezone.utc)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ s AS (SELECT DISTINCT metric,
       FROM metric_samples WHERE NOT isnan(value)),
 inst AS (SELECT metric, series, arg_max(labels, (ts, value)) AS labels, max(ts) AS ts,
                 arg_max(value, (ts, value)) AS value
-         FROM s WHERE ts > TIMESTAMP '2026-03-08 11:55:00' AND ts <= TIMESTAMP '2026-03-08 12:00:00'
+         FROM s WHERE ts > TIMESTAMPTZ '2026-03-08 11:55:00+00' AND ts <= TIMESTAMPTZ '2026-03-08 12:00:00+00'
          GROUP BY metric, series)"""
 
 SERIES_SELECT_SQL = "WITH" + _SERIES + """
@@ -115,20 +115,20 @@ WHERE metric = 'node_cpu_seconds_total' AND coalesce(labels['mode'], '') = 'idle
 SERIES_INSTANT_SQL = "WITH" + _SERIES + """
 SELECT series, max(ts) AS ts, arg_max(value, (ts, value)) AS value FROM s
 WHERE metric = 'node_memory_MemAvailable_bytes'
-  AND ts > TIMESTAMP '2026-03-08 10:55:00' AND ts <= TIMESTAMP '2026-03-08 11:00:00'
+  AND ts > TIMESTAMPTZ '2026-03-08 10:55:00+00' AND ts <= TIMESTAMPTZ '2026-03-08 11:00:00+00'
 GROUP BY series
 """
 
 SERIES_RANGE_SQL = "WITH" + _SERIES + """
 SELECT series, ts, value FROM s
 WHERE metric = 'http_requests_total'
-  AND ts > TIMESTAMP '2026-03-07 11:00:00' AND ts <= TIMESTAMP '2026-03-07 12:00:00'
+  AND ts > TIMESTAMPTZ '2026-03-07 11:00:00+00' AND ts <= TIMESTAMPTZ '2026-03-07 12:00:00+00'
 """
 
 SERIES_IRATE_SQL = "WITH" + _SERIES + """,
 r AS (SELECT series, ts, value, row_number() OVER (PARTITION BY series ORDER BY ts DESC) AS k FROM s
       WHERE metric = 'node_cpu_seconds_total'
-        AND ts > TIMESTAMP '2026-03-08 11:55:00' AND ts <= TIMESTAMP '2026-03-08 12:00:00'),
+        AND ts > TIMESTAMPTZ '2026-03-08 11:55:00+00' AND ts <= TIMESTAMPTZ '2026-03-08 12:00:00+00'),
 p AS (SELECT a.series, a.value AS lv, b.value AS pv, epoch_us(a.ts) - epoch_us(b.ts) AS us
       FROM r a JOIN r b ON a.series = b.series AND a.k = 1 AND b.k = 2)
 SELECT series, (CASE WHEN lv < pv THEN lv ELSE lv - pv END) / (us / 1e6) AS rate FROM p

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import utc_day_of_millis
+
 APP_LOG_TOPIC = "topic_log"
 CHANGE_LOG_TOPIC = "topic_db"
 _END_MARKER = "__end_of_body__"
@@ -118,7 +120,7 @@ def stamp_event_time(app_logs: DataFrame) -> DataFrame:
     return app_logs.select(
         _replace_headers(F.col("headers"), [("timestamp", ts_text)]).alias("headers"),
         "body",
-        F.to_date(F.timestamp_millis(ts_ms)).alias("dt"))
+        utc_day_of_millis(ts_ms).alias("dt"))
 
 
 def _seconds_text_to_millis_text(text: Column) -> Column:
@@ -137,8 +139,8 @@ def stamp_table_and_time(change_logs: DataFrame) -> DataFrame:
     headers = _replace_headers(F.col("headers"), [("tableName", table), ("timestamp", stamp)])
     return (change_logs.select(headers.alias("headers"), "body")
             .select("headers", "body", F.col("headers").getItem("tableName").alias("table_name"),
-                    F.to_date(F.timestamp_millis(
-                        F.col("headers").getItem("timestamp").try_cast("long"))).alias("dt")))
+                    utc_day_of_millis(
+                        F.col("headers").getItem("timestamp").try_cast("long")).alias("dt")))
 
 
 def app_actions(envelopes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.datetime import utc_day
 from eventide.functions.text import word_counts
 from eventide.operators.event_windows import event_time
 from eventide.streaming.sinks import BatchAppend, ChunkedDelivery, KeyedTable
@@ -148,7 +149,7 @@ class AdBlacklist:
         if self.label:
             label = clicks.agg(F.min(self.label).cast("long")).scalar()
         allowed = clicks.join(banned.select("userid"), "userid", "left_anti")
-        counts = (allowed.groupBy(F.to_date("event_ts").alias("day"), "userid", "adid")
+        counts = (allowed.groupBy(utc_day(F.col("event_ts")).alias("day"), "userid", "adid")
                   .agg(F.count(F.lit(1)).alias("batch_n")))
         stored = counts.where(F.col("batch_n") < self.batch_limit)
         updated = (stored.join(totals, ["day", "userid", "adid"], "left")

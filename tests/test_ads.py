@@ -99,3 +99,25 @@ def test_click_trend_matches_reference(spark, data_root, scale):
     for r in plans.ad_click_trend(spark, data_dir).collect():
         got[int(r["window_end"].replace(tzinfo=timezone.utc).timestamp() * 1000)] = json.loads(r["series"])
     assert got == want
+
+
+def test_days_and_labels_do_not_depend_on_session_time_zone(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from eventide.plans import metrics
+    data_dir = f"{data_root}/sf0.01"
+
+    def snapshot():
+        days = sorted(tuple(r) for r in plans.ad_daily_area_counts(spark, data_dir).collect())
+        trend = sorted(tuple(r) for r in plans.ad_click_trend(spark, data_dir)
+                       .select(F.unix_millis("window_end"), "series").collect())
+        inst = sorted(tuple(r) for r in metrics.series_instant(spark, data_dir)
+                      .select("series", F.unix_millis("ts"), "value").collect())
+        return days, trend, inst
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
