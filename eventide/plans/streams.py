@@ -8,6 +8,8 @@ is read back from the job's sink.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from eventide.session import work_dir
 from eventide.sinks import delimited_line
 from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import read_table
-from eventide.streaming import jobs
+from eventide.streaming import jobs, timers
 from eventide.streaming.replay import BatchReplay, run_in_stages
 from eventide.streaming.sinks import ChunkedDelivery, write_chunk_files
 
@@ -102,3 +104,43 @@ SELECT s AS window_start, s + INTERVAL 6 SECOND AS window_end, adid, n AS click_
 UNION ALL
 SELECT s, s + INTERVAL 6 SECOND, NULL, sum(n) FROM k GROUP BY s
 """
+
+
+def stream_processing_timer(spark: SparkSession, data_dir: str, delay_ms: int = 5_000,
+                            timeout_s: float = 300) -> DataFrame:
+    """For each click, an arrival record and a timer record ``delay_ms`` later by the wall clock.
+
+    The stream runs on a one-second processing-time trigger until every click's
+    timer has fired, then stops.  Output: user, click_seq, kind, scheduled_ms
+    (arrival time, or arrival + delay for timers) and fired_ms (when emitted).
+    """
+    replay, stages = staged_clicks(spark, data_dir, stages=1)
+    out, ckpt = work_dir(spark, "click-timers"), work_dir(spark, "click-timers-ckpt")
+    expected = 2 * read_table(spark, data_dir, "page_clicks").count()
+    replay.stage_range(0, 0)
+    records = timers.processing_timers(replay.stream(spark), "user", "click_seq", delay_ms)
+    query = (records.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+             .outputMode("append").trigger(processingTime="1 second").start())
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            time.sleep(1)
+            if query.lastProgress is not None and _committed_rows(spark, out) >= expected:
+                break
+    finally:
+        query.stop()
+    result = spark.read.parquet(out)
+    return result.select(F.col("key").alias("user"), F.col("seq").alias("click_seq"), "kind",
+                         "scheduled_ms", "fired_ms")
+
+
+def _committed_rows(spark: SparkSession, path: str) -> int:
+    """Rows committed so far by a file sink (read through its metadata log)."""
+    try:
+        return spark.read.parquet(path).count()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return 0
+        raise

@@ -204,3 +204,16 @@ def test_stream_interval_and_window_joins_equal_batch(spark):
         got = Counter(tuple(r) for r in sink.read(spark).select("order_id", "url").collect())
         assert got == want, name
     assert want_band[("order-2", "./prod?id=100")] == 1 and want_band[("order-4", "./prod?id=1")] == 0
+
+
+def test_processing_timers_fire_once_per_click(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    out = streams.stream_processing_timer(spark, data_dir, delay_ms=2_000).collect()
+    clicks = pq.read_table(f"{data_dir}/page_clicks.parquet").to_pylist()
+    kinds = Counter((r["click_seq"], r["kind"]) for r in out)
+    assert kinds == Counter({(c["click_seq"], k): 1 for c in clicks for k in ("arrival", "timer")})
+    arrivals = {r["click_seq"]: r["fired_ms"] for r in out if r["kind"] == "arrival"}
+    for r in out:
+        if r["kind"] == "timer":
+            assert r["scheduled_ms"] == arrivals[r["click_seq"]] + 2_000
+            assert r["fired_ms"] >= r["scheduled_ms"]
