@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 
 def words_of(text: Column) -> Column:
-    """Array of the words of a text (NULL text gives NULL)."""
-    lines = F.split(text, "\n", -1)
-    return F.flatten(F.transform(lines, lambda line: F.split(F.regexp_replace(line, " +$", ""), " ", -1)))
+    """Array of the words of a text (NULL text gives NULL).
+
+    Trailing spaces are removed before every line break and at the end; then
+    one split on either separator yields the same tokens as splitting into
+    lines and each line into words.
+    """
+    trimmed = F.regexp_replace(text, " +(\n|$)", "$1")
+    return F.split(trimmed, "[ \n]", -1)
 
 
 def word_counts(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ()) -> DataFrame:

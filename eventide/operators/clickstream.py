@@ -56,10 +56,14 @@ def hot_categories(actions: DataFrame, top: int = 10) -> DataFrame:
 
 
 def top_sessions_per_category(actions: DataFrame, categories: DataFrame, top: int = 10) -> DataFrame:
-    """For each category in ``categories``, the sessions with most clicks on it."""
+    """For each category in ``categories``, the sessions with most clicks on it.
+
+    ``categories`` is a top-k result (bounded by its limit), so it is broadcast
+    to the click scan without a size check.
+    """
     clicks = (actions.where(is_click())
               .select(F.col("click_category_id").alias("category_id"), "session_id"))
-    hot = broadcast_if_small(categories.select("category_id"), max_rows=10_000)
+    hot = F.broadcast(categories.select("category_id"))
     counts = (clicks.join(hot, "category_id", "left_semi")
               .groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("click_count")))
     w = Window.partitionBy("category_id").orderBy(F.col("click_count").desc(), F.col("session_id").asc())

@@ -9,11 +9,11 @@ from eventide.operators import changes, joins, patterns
 from eventide.session import work_dir
 from eventide.sources import envelopes as env
 from eventide.sources.files import scan_json
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_for_cpu
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_envelopes")
+    return spread_for_cpu(read_table(spark, data_dir, "log_envelopes"))
 
 
 def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:

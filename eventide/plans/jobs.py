@@ -13,7 +13,7 @@ from eventide.operators.rollup import hourly_page_rollup, write_rollup
 from eventide.session import work_dir
 from eventide.sources import envelopes as env
 from eventide.sources.actions import typed_actions
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_for_cpu
 
 
 def _read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -39,7 +39,7 @@ def time_rollup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """File valid, time-stamped app-log events under one folder per day; return them."""
-    kept = env.stamp_event_time(env.with_body_object(read_table(spark, data_dir, "log_envelopes"),
+    kept = env.stamp_event_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                      env.APP_LOG_TOPIC))
     path = work_dir(spark, "app-logs")
     kept.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
@@ -48,7 +48,7 @@ def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """File stamped change records under one folder per table and day; return them."""
-    kept = env.stamp_table_and_time(env.with_body_object(read_table(spark, data_dir, "log_envelopes"),
+    kept = env.stamp_table_and_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                          env.CHANGE_LOG_TOPIC))
     path = work_dir(spark, "change-logs")
     kept.repartition("table_name", "dt").write.mode("overwrite").partitionBy("table_name", "dt").parquet(path)
@@ -57,7 +57,7 @@ def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_apply_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored user_info table with its state folded from the change records."""
-    state = changes.user_info_state(read_table(spark, data_dir, "log_envelopes"))
+    state = changes.user_info_state(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")))
     path = work_dir(spark, "user-info-current")
     changes.write_state(state, path)
     return _read_back(spark, state, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import word_counts
 from eventide.operators.scan import positions
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_for_cpu
 
 DOCS_PER_BATCH = 100
 ID_BUCKET_WIDTH = 1 << 16
@@ -15,7 +15,7 @@ ID_BUCKET_WIDTH = 1 << 16
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word over all document texts."""
-    return word_counts(read_table(spark, data_dir, "documents"))
+    return word_counts(spread_for_cpu(read_table(spark, data_dir, "documents").select("text")))
 
 
 WORD_COUNT_SQL = """
@@ -26,15 +26,21 @@ SELECT word, count(*) AS count FROM w GROUP BY word
 
 
 def document_batches(docs: DataFrame, per_batch: int = DOCS_PER_BATCH) -> DataFrame:
-    """Number documents into micro-batches of ``per_batch`` in doc_id order (``batch`` from 0)."""
-    numbered = positions(docs, [], [F.col("doc_id")],
+    """Number documents into micro-batches of ``per_batch`` in doc_id order (``batch`` from 0).
+
+    Only the ids go through the ranking scan; the batch numbers are joined
+    back by ``doc_id``, so the texts stay spread over all tasks.
+    """
+    ids = docs.select("doc_id")
+    numbered = positions(ids, [], [F.col("doc_id")],
                          F.floor(F.col("doc_id") / ID_BUCKET_WIDTH).cast("long"), name="_rank")
-    return numbered.withColumn("batch", ((F.col("_rank") - 1) / per_batch).cast("long")).drop("_rank")
+    batches = numbered.select("doc_id", ((F.col("_rank") - 1) / per_batch).cast("long").alias("batch"))
+    return docs.join(batches, "doc_id")
 
 
 def per_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts within each batch of 100 documents taken in doc_id order."""
-    docs = document_batches(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = document_batches(spread_for_cpu(read_table(spark, data_dir, "documents").select("doc_id", "text")))
     return word_counts(docs, by=("batch",))
 
 

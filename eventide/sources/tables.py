@@ -42,3 +42,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and is returned unchanged;
+    an input read as fewer splits than the default parallelism (one small file,
+    one row group) is redistributed round-robin so that parsing or splitting
+    does not run in a single task.  The check inspects the plan only.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
