@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ads import blacklist
@@ -217,3 +218,93 @@ def test_processing_timers_fire_once_per_click(spark, data_root):
         if r["kind"] == "timer":
             assert r["scheduled_ms"] == arrivals[r["click_seq"]] + 2_000
             assert r["fired_ms"] >= r["scheduled_ms"]
+
+
+def _one_row_per_batch(spark, data_dir, n):
+    clicks = read_table(spark, data_dir, "page_clicks").orderBy("click_seq").limit(n)
+    w = Window.orderBy("click_seq")
+    return clicks.withColumn("_b", F.row_number().over(w) - 1)
+
+
+def test_changelog_stream_with_one_row_per_batch_equals_batch(spark, data_root):
+    from eventide.operators.running import changelog_counts
+    from eventide.streaming.stateful import Changelog
+    # a bounded prefix of the click log, one row per micro-batch
+    staged = _one_row_per_batch(spark, f"{data_root}/sf0.001", 12)
+    replay = BatchReplay(staged, "_b", work_dir(spark, "changelog-in"))
+    root, ckpt = work_dir(spark, "changelog-out"), work_dir(spark, "changelog-ckpt")
+    sink = Changelog(root, "user")
+
+    def start():
+        counts = replay.stream(spark).groupBy("user").agg(F.count(F.lit(1)).alias("click_count"))
+        return (counts.writeStream.option("checkpointLocation", ckpt).outputMode("update")
+                .trigger(availableNow=True).foreachBatch(sink).start())
+    run_in_stages(replay, [(b, b) for b in range(12)], start)
+    got = Counter((r["op"], r["user"], r["click_count"])
+                  for r in spark.read.parquet(f"{root}/records").collect())
+    want = Counter((r["op"], r["user"], r["click_count"])
+                   for r in changelog_counts(staged.drop("_b"), "user").collect())
+    assert got == want
+
+
+def test_every_fifth_mean_stream_equals_batch(spark, data_root):
+    from eventide.operators.running import every_nth_mean as batch_mean
+    from eventide.streaming.stateful import every_nth_mean
+    data_dir = f"{data_root}/sf0.001"
+    replay, stages = streams.staged_clicks(spark, data_dir, stages=3)
+    sink, ckpt = BatchAppend(work_dir(spark, "mean-out")), work_dir(spark, "mean-ckpt")
+
+    def start():
+        out = every_nth_mean(replay.stream(spark), "user", "ts", "click_seq", 5)
+        return (out.writeStream.option("checkpointLocation", ckpt).outputMode("append")
+                .trigger(availableNow=True).foreachBatch(sink).start())
+    run_in_stages(replay, stages, start)
+    got = Counter((r["key"], r["n"], r["avg_ts"]) for r in sink.read(spark).collect())
+    want = Counter(tuple(r) for r in batch_mean(read_table(spark, data_dir, "page_clicks"), "user", "ts", 5)
+                   .collect())
+    assert got == want
+
+
+def test_top_n_snapshot_after_restart(spark, data_root):
+    from eventide.streaming.stateful import top_n_snapshot
+    data_dir = f"{data_root}/sf0.001"
+    replay, stages = streams.staged_clicks(spark, data_dir, stages=2)
+    sink, ckpt = BatchAppend(work_dir(spark, "top-out")), work_dir(spark, "top-ckpt")
+    last = {}
+
+    def start():
+        counts = replay.stream(spark).groupBy("user").agg(F.count(F.lit(1)).alias("click_count"))
+        last["q"] = (counts.writeStream.option("checkpointLocation", ckpt).outputMode("complete")
+                     .trigger(availableNow=True).foreachBatch(top_n_snapshot(sink, "user", "click_count", 2))
+                     .start())
+        return last["q"]
+    run_in_stages(replay, stages, start)
+    final = spark.read.parquet(f"{sink.root}/batch={last['q'].lastProgress['batchId']}")
+    assert_same_rows(final.select("user", "click_count", F.col("rank").cast("int")), data_dir,
+                     click_plans.STREAM_TOP_N_GLOBAL_SQL)
+
+
+def test_late_window_counts_stream_with_one_row_per_batch_equals_batch(spark, data_root):
+    from eventide.operators.event_windows import late_window_counts
+    from eventide.streaming.stateful import LateWindowCounts
+    # made-up arrivals: on time, late within the allowed minute, and too late
+    rows = [(0, "a", 10_000), (1, "a", 95_000), (2, "a", 12_000), (3, "a", 50_000), (4, "b", 49_000),
+            (5, "a", 200_000), (6, "b", 141_000), (7, "a", 131_000)]
+    df = spark.createDataFrame(rows, "click_seq long, url string, ts long").withColumn("_b", F.col("click_seq"))
+    replay = BatchReplay(df, "_b", work_dir(spark, "late-in"))
+    job = LateWindowCounts(work_dir(spark, "late-out"), "url", "ts", 10_000, 5_000, 60_000)
+    ckpt = work_dir(spark, "late-ckpt")
+    last = {}
+
+    def start():
+        last["q"] = (replay.stream(spark).writeStream.option("checkpointLocation", ckpt)
+                     .trigger(availableNow=True).foreachBatch(job).start())
+        return last["q"]
+    run_in_stages(replay, [(b, b) for b in range(len(rows))], start)
+    counts, diverted = late_window_counts(df.drop("_b"), "url", 10_000, 5_000, 60_000)
+    final = job.counts.read(spark, last["q"].lastProgress["batchId"])
+    cols = ["url", "window_start", "window_end", "view_count", "late_count"]
+    assert Counter(tuple(r) for r in final.select(*cols).collect()) == \
+        Counter(tuple(r) for r in counts.select(*cols).collect())
+    assert sorted(r["click_seq"] for r in job.side.read(spark).collect()) == \
+        sorted(r["click_seq"] for r in diverted.collect())
