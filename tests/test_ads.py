@@ -84,7 +84,7 @@ def test_blacklist_thresholds(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_click_trend_matches_reference(spark, data_root, scale):
+def test_click_trend_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     buckets = Counter(ts - ts % 10000 for _m, ts, *_ in parsed_messages(data_dir))
     ends = defaultdict(list)

@@ -100,7 +100,7 @@ def test_sessions_gap_is_inclusive(spark):
     assert F is not None
 
 
-def reference_periodic(rows, period):
+def brute_force_periodic(rows, period):
     by_user = {}
     for seq, user, ts in rows:
         by_user.setdefault(user, []).append(ts)
@@ -123,7 +123,7 @@ def test_periodic_views_match_reference(spark, data_root, scale):
             for r in pq.read_table(f"{data_dir}/page_clicks.parquet").to_pylist()]
     got = plans.stream_periodic_user_views(spark, data_dir).collect()
     assert len(got) == len({(r[0], r[1]) for r in got})
-    assert {tuple(r) for r in got} == reference_periodic(rows, 10_000)
+    assert {tuple(r) for r in got} == brute_force_periodic(rows, 10_000)
 
 
 def test_periodic_views_across_chunks(spark):
@@ -132,4 +132,4 @@ def test_periodic_views_across_chunks(spark):
     rows = [(i, "u", t) for i, t in enumerate(times)] + [(100, "v", 600_000)]
     df = spark.createDataFrame(rows, "click_seq long, user string, ts long")
     got = {tuple(r) for r in periodic_counts(df, "user", "ts", 10_000, chunk_ms=600_000).collect()}
-    assert got == reference_periodic(rows, 10_000)
+    assert got == brute_force_periodic(rows, 10_000)

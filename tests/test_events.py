@@ -25,7 +25,7 @@ def _no_constants(_):
 
 
 def parse_object(body):
-    """Reference validity check: strict UTF-8 and exactly one JSON object."""
+    """Brute-force validity check: strict UTF-8 and exactly one JSON object."""
     if body is None:
         return None
     try:
@@ -59,7 +59,7 @@ def day_of_ms(text):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_log_etl_validate_matches_reference(spark, data_root, scale):
+def test_log_etl_validate_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     want = Counter()
     for e in envelopes(data_dir):
@@ -81,7 +81,7 @@ def test_log_etl_validate_matches_reference(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_change_log_routing_matches_reference(spark, data_root, scale):
+def test_change_log_routing_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     want = Counter()
     for e in envelopes(data_dir):
@@ -109,7 +109,7 @@ def test_change_log_routing_matches_reference(spark, data_root, scale):
     assert got == want
 
 
-def reference_user_state(data_dir):
+def brute_force_user_state(data_dir):
     latest = {}
     for e in envelopes(data_dir):
         obj = parse_object(e["body"])
@@ -133,9 +133,9 @@ def reference_user_state(data_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_cdc_apply_current_matches_reference(spark, data_root, scale):
+def test_cdc_apply_current_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    want = reference_user_state(data_dir)
+    want = brute_force_user_state(data_dir)
     got = {r["id"]: (r["name"], r["age"], int(r["updated_at"].replace(tzinfo=timezone.utc).timestamp())
                      if r["updated_at"] else None)
            for r in plans.cdc_apply_current(spark, data_dir).collect()}
@@ -145,7 +145,7 @@ def test_cdc_apply_current_matches_reference(spark, data_root, scale):
     assert mean == (int(sum(ages) / len(ages)) if ages else None)
 
 
-def reference_actions(data_dir):
+def brute_force_actions(data_dir):
     seen = set()
     out = []
     for e in envelopes(data_dir):
@@ -175,7 +175,7 @@ def reference_actions(data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_interval_and_window_joins_match_reference(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    actions = reference_actions(data_dir)
+    actions = brute_force_actions(data_dir)
     orders = pq.read_table(f"{data_dir}/order_events.parquet").to_pylist()
     by_user = {}
     for a in actions:
@@ -197,13 +197,13 @@ def test_interval_and_window_joins_match_reference(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_window_cogroup_matches_reference(spark, data_root, scale):
+def test_window_cogroup_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     groups = {}
     for o in pq.read_table(f"{data_dir}/order_events.parquet").to_pylist():
         groups.setdefault((o["user_id"], o["ts"] // 5000 * 5000), ([], []))[0].append(
             f"{o['order_id']}:{o['event_type']}:{o['ts']}")
-    for uid, action, _, ts in reference_actions(data_dir):
+    for uid, action, _, ts in brute_force_actions(data_dir):
         groups.setdefault((uid, ts // 5000 * 5000), ([], []))[1].append(f"{action}:{ts}")
     want = {k: (sorted(a), sorted(b)) for k, (a, b) in groups.items()}
     got = {}
@@ -214,7 +214,7 @@ def test_window_cogroup_matches_reference(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_action_rule_match_matches_reference(spark, data_root, scale):
+def test_action_rule_match_matches_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     rules = []
     for e in envelopes(data_dir):
@@ -229,7 +229,7 @@ def test_action_rule_match_matches_reference(spark, data_root, scale):
                       data.get("action1"), data.get("action2")))
     rules.sort()
     by_user = {}
-    for uid, action, _, ts in reference_actions(data_dir):
+    for uid, action, _, ts in brute_force_actions(data_dir):
         by_user.setdefault(uid, []).append((ts, action))
     want = Counter()
     for uid, acts in by_user.items():
