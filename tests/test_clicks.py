@@ -116,7 +116,7 @@ def brute_force_periodic(rows, period):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_periodic_views_match_reference(spark, data_root, scale):
+def test_periodic_views_match_brute_force(spark, data_root, scale):
     import pyarrow.parquet as pq
     data_dir = f"{data_root}/{scale}"
     rows = [(r["click_seq"], r["user"], r["ts"])

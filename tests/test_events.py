@@ -173,7 +173,7 @@ def brute_force_actions(data_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_interval_and_window_joins_match_reference(spark, data_root, scale):
+def test_interval_and_window_joins_match_brute_force(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     actions = brute_force_actions(data_dir)
     orders = pq.read_table(f"{data_dir}/order_events.parquet").to_pylist()
