@@ -308,3 +308,68 @@ def test_late_window_counts_stream_with_one_row_per_batch_equals_batch(spark, da
         Counter(tuple(r) for r in counts.select(*cols).collect())
     assert sorted(r["click_seq"] for r in job.side.read(spark).collect()) == \
         sorted(r["click_seq"] for r in diverted.collect())
+
+
+def test_login_failure_stream_equals_batch(spark, data_root):
+    import time as _time
+
+    from eventide.operators.patterns import consecutive_failures as batch_failures
+    from eventide.streaming.patterns import consecutive_failures
+    data_dir = f"{data_root}/sf0.001"
+    logins = read_table(spark, data_dir, "login_events")
+    bounds = logins.agg(F.min("ts"), F.max("ts")).first()
+    span = (bounds[1] - bounds[0]) // 3 + 1
+    staged = logins.withColumn("_b", ((F.col("ts") - bounds[0]) / span).cast("long"))
+    # a far-future event closes every user's buffer
+    closing = spark.createDataFrame([("~end", None, "success", bounds[1] + 86_400_000, 9)], staged.schema)
+    replay = BatchReplay(staged.unionByName(closing), "_b", work_dir(spark, "login-in"))
+    sink, ckpt = BatchAppend(work_dir(spark, "login-out")), work_dir(spark, "login-ckpt")
+    replay.stage(0)
+    query = (consecutive_failures(replay.stream(spark)).writeStream.option("checkpointLocation", ckpt)
+             .outputMode("append").foreachBatch(sink).start())
+    try:
+        query.processAllAvailable()
+        for b in (1, 2, 3, 9):
+            replay.stage(b)
+            query.processAllAvailable()
+        _time.sleep(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = Counter(tuple(r) for r in sink.read(spark)
+                  .select("user_id", "first_fail_ts", "second_fail_ts", "third_fail_ts").collect())
+    want = Counter(tuple(r) for r in batch_failures(logins).collect())
+    assert sum(want.values()) > 0
+    assert got == want
+
+
+def test_order_timeout_stream_equals_batch(spark, data_root):
+    import time as _time
+
+    from eventide.operators.patterns import order_timeouts as batch_timeouts
+    from eventide.streaming.patterns import order_timeouts
+    data_dir = f"{data_root}/sf0.001"
+    orders = read_table(spark, data_dir, "order_events")
+    bounds = orders.agg(F.min("ts"), F.max("ts")).first()
+    span = (bounds[1] - bounds[0]) // 3 + 1
+    staged = orders.withColumn("_b", ((F.col("ts") - bounds[0]) / span).cast("long"))
+    # a far-future event closes every open payment window
+    closing = spark.createDataFrame([("~end", "~end", "modify", bounds[1] + 86_400_000, 9)], staged.schema)
+    replay = BatchReplay(staged.unionByName(closing), "_b", work_dir(spark, "orders-in"))
+    sink, ckpt = BatchAppend(work_dir(spark, "orders-out")), work_dir(spark, "orders-ckpt")
+    replay.stage(0)
+    query = (order_timeouts(replay.stream(spark)).writeStream.option("checkpointLocation", ckpt)
+             .outputMode("append").foreachBatch(sink).start())
+    try:
+        query.processAllAvailable()
+        for b in (1, 2, 3, 9):
+            replay.stage(b)
+            query.processAllAvailable()
+        _time.sleep(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    cols = ["order_id", "user_id", "create_ts", "pay_ts", "status"]
+    got = Counter(tuple(r) for r in sink.read(spark).select(*cols).collect())
+    want = Counter(tuple(r) for r in batch_timeouts(orders).select(*cols).collect())
+    assert got == want
