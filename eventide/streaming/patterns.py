@@ -110,3 +110,22 @@ def order_timeouts(orders: DataFrame, within_ms: int = 15 * 60 * 1000, delay: st
     return (timed.groupBy("order_id")
             .applyInPandasWithState(_order_step(within_ms), _ORDER_OUT, _ORDER_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+def event_timers(stream: DataFrame, ts: str, delay_ms: int = 5_000,
+                 watermark_delay: str = "0 seconds") -> tuple[DataFrame, DataFrame]:
+    """Arrival records and event-time timer records of a stream, as two streams.
+
+    Every row arrives as ``('arrival', ts)``.  Its timer at ``ts + delay_ms``
+    is grouped by the timer time itself, so timers with equal times fire once,
+    and the append-mode aggregation emits a timer only when the watermark has
+    passed it: the timer records appear as event time moves on, spread over
+    tasks by their times rather than held under one key.
+    """
+    arrivals = stream.select(F.lit("arrival").alias("kind"), F.col(ts).alias("event_ms"))
+    timers = (stream.select((F.col(ts) + delay_ms).alias("event_ms"))
+              .withColumn("_tt", F.timestamp_millis("event_ms"))
+              .withWatermark("_tt", watermark_delay)
+              .groupBy("_tt", "event_ms").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.lit("timer").alias("kind"), "event_ms"))
+    return arrivals, timers

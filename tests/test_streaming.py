@@ -373,3 +373,40 @@ def test_order_timeout_stream_equals_batch(spark, data_root):
     got = Counter(tuple(r) for r in sink.read(spark).select(*cols).collect())
     want = Counter(tuple(r) for r in batch_timeouts(orders).select(*cols).collect())
     assert got == want
+
+
+def test_event_timer_streams_equal_batch(spark, data_root):
+    import time as _time
+
+    from eventide.plans.clicks import stream_event_timer
+    from eventide.streaming.patterns import event_timers
+    data_dir = f"{data_root}/sf0.001"
+    clicks = read_table(spark, data_dir, "page_clicks").select("ts")
+    bounds = clicks.agg(F.min("ts"), F.max("ts")).first()
+    span = (bounds[1] - bounds[0]) // 2 + 1
+    staged = clicks.withColumn("_b", ((F.col("ts") - bounds[0]) / span).cast("long"))
+    replay = BatchReplay(staged, "_b", work_dir(spark, "timer-in"))
+    replay.stage(0)
+    a_sink, t_sink = BatchAppend(work_dir(spark, "arrivals")), BatchAppend(work_dir(spark, "timers"))
+    arrivals, timers = event_timers(replay.stream(spark), "ts", 5_000)
+    qa = arrivals.writeStream.option("checkpointLocation", work_dir(spark, "a-ckpt")).foreachBatch(a_sink).start()
+    qt = (timers.writeStream.option("checkpointLocation", work_dir(spark, "t-ckpt")).outputMode("append")
+          .foreachBatch(t_sink).start())
+    try:
+        for q in (qa, qt):
+            q.processAllAvailable()
+        replay.stage(1)
+        # a far-future row lets event time pass every timer
+        spark.createDataFrame([(bounds[1] + 86_400_000,)], "ts long").write.mode("append").parquet(replay.folder)
+        for q in (qa, qt):
+            q.processAllAvailable()
+        _time.sleep(2)
+        qt.processAllAvailable()
+    finally:
+        qa.stop()
+        qt.stop()
+    far = bounds[1] + 86_400_000
+    got = Counter((r["kind"], r["event_ms"]) for r in a_sink.read(spark).collect() if r["event_ms"] != far)
+    got.update((r["kind"], r["event_ms"]) for r in t_sink.read(spark).collect() if r["event_ms"] != far + 5_000)
+    want = Counter((r["kind"], r["event_ms"]) for r in stream_event_timer(spark, data_dir).collect())
+    assert got == want
