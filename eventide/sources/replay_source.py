@@ -1,0 +1,92 @@
+"""A streaming source that replays a stored Parquet table in sequence order.
+
+Offsets are values of a sequence column (such as ``click_seq``): a
+micro-batch covers ``[start, end)`` of the sequence, ``end`` being one past the
+largest sequence value stored so far.  Each batch is read as several parallel
+ranges of the sequence, and because offsets are data values, a restarted
+query resumes exactly after the last committed value.  Rows appended to the
+table later (with larger sequence values) are picked up by the next batch.
+
+Register with ``spark.dataSource.register(StoredEventsSource)`` and read with
+``spark.readStream.format("stored_events").schema(...).option("path", ...)
+.option("seq", ...)``; the path must be visible to every executor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+
+class SequenceRange(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        self.lo, self.hi = lo, hi
+
+
+class StoredEventsSource(DataSource):
+    """Options: ``path`` (Parquet folder), ``seq`` (sequence column), ``partitions`` (per batch)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "stored_events"
+
+    def schema(self) -> str:
+        table = ds.dataset(self.options["path"], format="parquet")
+        return ", ".join(f"`{f.name}` {_spark_type(f.type)}" for f in table.schema)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return StoredEventsReader(schema, self.options)
+
+
+def _spark_type(t: pa.DataType) -> str:
+    if pa.types.is_integer(t):
+        return "BIGINT"
+    if pa.types.is_floating(t):
+        return "DOUBLE"
+    if pa.types.is_boolean(t):
+        return "BOOLEAN"
+    return "STRING"
+
+
+class StoredEventsReader(DataSourceStreamReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.path = options["path"]
+        self.seq = options["seq"]
+        self.parts = int(options.get("partitions", 4))
+
+    def _bounds(self) -> tuple[int, int] | None:
+        table = ds.dataset(self.path, format="parquet").to_table(columns=[self.seq])
+        if table.num_rows == 0:
+            return None
+        col = table.column(self.seq)
+        return int(pa.compute.min(col).as_py()), int(pa.compute.max(col).as_py())
+
+    def initialOffset(self) -> dict:
+        bounds = self._bounds()
+        return {"seq": bounds[0] if bounds else 0}
+
+    def latestOffset(self) -> dict:
+        bounds = self._bounds()
+        return {"seq": bounds[1] + 1 if bounds else 0}
+
+    def partitions(self, start: dict, end: dict) -> list[SequenceRange]:
+        lo, hi = int(start["seq"]), int(end["seq"])
+        if hi <= lo:
+            return []
+        step = max(1, -(-(hi - lo) // self.parts))
+        return [SequenceRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
+
+    def read(self, partition: SequenceRange) -> Iterator[pa.RecordBatch]:
+        field = ds.field(self.seq)
+        data = ds.dataset(self.path, format="parquet")
+        names = [f.name for f in self.schema.fields]
+        table = data.to_table(columns=names, filter=(field >= partition.lo) & (field < partition.hi))
+        yield from table.to_batches()
+
+    def commit(self, end: dict) -> None:
+        pass

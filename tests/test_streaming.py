@@ -410,3 +410,24 @@ def test_event_timer_streams_equal_batch(spark, data_root):
     got.update((r["kind"], r["event_ms"]) for r in t_sink.read(spark).collect() if r["event_ms"] != far + 5_000)
     want = Counter((r["kind"], r["event_ms"]) for r in stream_event_timer(spark, data_dir).collect())
     assert got == want
+
+
+def test_stored_events_source_resumes_without_repeats(spark, data_root):
+    from eventide.sources.replay_source import StoredEventsSource
+    spark.dataSource.register(StoredEventsSource)
+    clicks = read_table(spark, f"{data_root}/sf0.001", "page_clicks")
+    folder = work_dir(spark, "stored-events")
+    mid = clicks.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY click_seq)")).first()[0]
+    clicks.where(F.col("click_seq") <= mid).write.mode("append").parquet(folder)
+    sink, ckpt = BatchAppend(work_dir(spark, "stored-out")), work_dir(spark, "stored-ckpt")
+
+    def run():
+        stream = (spark.readStream.format("stored_events").schema(clicks.schema)
+                  .option("path", folder).option("seq", "click_seq").load())
+        q = stream.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True).foreachBatch(sink).start()
+        q.awaitTermination(120)
+    run()
+    clicks.where(F.col("click_seq") > mid).write.mode("append").parquet(folder)
+    run()
+    got = Counter(tuple(r) for r in sink.read(spark).select(*clicks.columns).collect())
+    assert got == Counter(tuple(r) for r in clicks.collect())
