@@ -52,7 +52,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     one row group) is redistributed round-robin so that parsing or splitting
     does not run in a single task.  The check inspects the plan only.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (remote clients) keep the scan as planned
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
