@@ -59,6 +59,17 @@ def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.click_trend(_clicks(spark, data_dir))
 
 
+AD_CLICK_TREND_SQL = "WITH" + _VALID + """,
+b AS (SELECT ts - ts % 10000 AS bucket, count(*) AS n FROM c GROUP BY 1),
+e AS (SELECT bucket + k * 10000 AS wend, bucket, n FROM b, range(1, 7) AS r(k))
+SELECT epoch_ms(wend) AS window_end,
+       '[' || string_agg('{"xtime":"' || lpad(CAST((bucket // 60000) % 60 AS VARCHAR), 2, '0') || ':'
+                          || lpad(CAST((bucket // 1000) % 60 AS VARCHAR), 2, '0') || '","yval":"'
+                          || CAST(n AS VARCHAR) || '"}', ',' ORDER BY bucket) || ']' AS series
+FROM e GROUP BY wend
+"""
+
+
 def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per ad (the result a stopped-and-resumed stream must reach)."""
     return ads.clicks_per_ad(_clicks(spark, data_dir))
@@ -73,3 +84,14 @@ def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users banned for clicking one ad too often in a day, with the batch that banned them."""
     batch = ads.batch_number("append_ts", BLACKLIST_ORIGIN_MS, BLACKLIST_INTERVAL_MS)
     return ads.blacklist(_clicks(spark, data_dir), batch)
+
+
+AD_BLACKLIST_STREAM_SQL = "WITH" + _VALID + """,
+k AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, userid, adid,
+             CAST(floor((epoch_ms(append_ts) - 1772409600000) / 3000) AS BIGINT) AS batch FROM c),
+n AS (SELECT day, userid, adid, batch, count(*) AS n FROM k GROUP BY ALL),
+s AS (SELECT *, sum(CASE WHEN n < 30 THEN n ELSE 0 END)
+                  OVER (PARTITION BY day, userid, adid ORDER BY batch ROWS UNBOUNDED PRECEDING) AS stored
+      FROM n)
+SELECT userid, min(batch) AS banned_batch FROM s WHERE n >= 30 OR stored > 30 GROUP BY userid
+"""

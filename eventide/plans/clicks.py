@@ -343,6 +343,19 @@ SELECT user, CAST(floor(sum(ts) / count(*)) AS BIGINT) AS avg_ts FROM page_click
 """
 
 
+USER_NAME_HASH_SQL = """
+WITH u AS (SELECT DISTINCT user FROM page_clicks),
+c AS (SELECT user, flatten(list_transform(string_split(user, ''), lambda ch:
+        CASE WHEN unicode(ch) < 65536 THEN [unicode(ch)]
+             ELSE [55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)] END))
+        AS units FROM u),
+h AS (SELECT user, CASE WHEN len(units) = 0 OR user = '' THEN 0
+                        ELSE list_reduce(list_prepend(0, units), lambda acc, x: (acc * 31 + x) % 4294967296) END AS v
+      FROM c)
+SELECT user, CAST(CASE WHEN v >= 2147483648 THEN v - 4294967296 ELSE v END AS INTEGER) AS name_hash FROM h
+"""
+
+
 def url_split_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL split at '?' into pieces, one row per piece with its length."""
     clicks = _clicks(spark, data_dir).where(F.col("url").isNotNull())
@@ -355,6 +368,16 @@ def url_split_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.length("word").alias("len")))
 
 
+URL_SPLIT_LATERAL_SQL = """
+WITH p AS (SELECT click_seq, user, url, regexp_replace(url, '[?]+$', '') AS kept FROM page_clicks
+           WHERE url IS NOT NULL),
+l AS (SELECT click_seq, user, CASE WHEN kept = '' AND url <> '' THEN [] ELSE string_split(kept, '?') END AS pieces
+      FROM p)
+SELECT click_seq, user, CAST(i - 1 AS INTEGER) AS pos, pieces[i] AS word, CAST(length(pieces[i]) AS INTEGER) AS len
+FROM l, range(1, len(pieces) + 1) AS r(i)
+"""
+
+
 def click_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero, one or two emitted values per click: a guest's URL, or user and URL of a cart visit."""
     clicks = _clicks(spark, data_dir)

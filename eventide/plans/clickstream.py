@@ -126,6 +126,24 @@ def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+_CLEAN_LIST = ("len(list_filter(list_transform(string_split({c}, ','), lambda e: trim(e)), "
+               "lambda e: e <> '' AND NOT regexp_full_match(e, '[+-]?[0-9]+'))) = 0")
+_TYPED_LIST = ("CASE WHEN {c} IS NULL OR {c} = 'null' THEN NULL ELSE list_transform(list_filter("
+               "list_transform(string_split({c}, ','), lambda e: trim(e)), lambda e: e <> ''), "
+               "lambda e: CAST(e AS BIGINT)) END AS {c}")
+_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+
+ACTION_LOG_INGEST_SQL = (
+    "SELECT date, user_id, session_id, page_id, "
+    "try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_ts, "
+    "CASE WHEN search_keyword = 'null' THEN NULL ELSE search_keyword END AS search_keyword, "
+    "CASE WHEN click_category_id = -1 THEN NULL ELSE click_category_id END AS click_category_id, "
+    "CASE WHEN click_product_id = -1 THEN NULL ELSE click_product_id END AS click_product_id, "
+    + ", ".join(_TYPED_LIST.format(c=c) for c in _LISTS) + ", city_id FROM visit_actions "
+    "WHERE try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND "
+    + " AND ".join(f"({c} IS NULL OR {c} = 'null' OR {_CLEAN_LIST.format(c=c)})" for c in _LISTS))
+
+
 def broadcast_lookup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click counts per city id with the area looked up from the city table."""
     return cs.clicks_with_area(read_table(spark, data_dir, "visit_actions"),

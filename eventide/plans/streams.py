@@ -54,6 +54,11 @@ def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+ROLLING_FILE_SINK_SQL = """
+SELECT user || ',' || coalesce(url, '') || ',' || CAST(ts AS VARCHAR) AS line FROM page_clicks
+"""
+
+
 def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks delivered in chunks of at most ten rows across a stop and restart; delivered rows."""
     replay, _ = staged_clicks(spark, data_dir, stages=2)
@@ -67,6 +72,8 @@ def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("click_seq long, user string, url string, ts long").json(folder)
 
 
+BUFFERED_DELIVERY_SQL = "SELECT click_seq, user, url, ts FROM page_clicks"
+
 ARRIVAL_WINDOW = "6 seconds"
 ARRIVAL_SLIDE = "3 seconds"
 

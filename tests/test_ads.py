@@ -9,7 +9,8 @@ from eventide.plans import ads as plans
 from tests.oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["topic_source_decode", "ad_daily_area_counts", "stream_resume_counts"])
+@pytest.mark.parametrize("name", ["topic_source_decode", "ad_daily_area_counts", "stream_resume_counts",
+                                  "ad_click_trend", "ad_blacklist_stream"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"

@@ -13,6 +13,7 @@ CASES = [
     (plans.count_by_value_pages, plans.COUNT_BY_VALUE_PAGES_SQL),
     (plans.group_collect_session_pages, plans.GROUP_COLLECT_SESSION_PAGES_SQL),
     (plans.global_click_totals, plans.GLOBAL_CLICK_TOTALS_SQL),
+    (plans.action_log_ingest, plans.ACTION_LOG_INGEST_SQL),
 ]
 
 

@@ -35,6 +35,12 @@ def test_buffered_delivery_survives_restart(spark, data_root):
     assert rows == want
 
 
+@pytest.mark.parametrize("name", ["rolling_file_sink", "buffered_delivery"])
+def test_stream_outputs_match_sql(spark, data_root, name):
+    data_dir = f"{data_root}/odd"
+    assert_same_rows(getattr(streams, name)(spark, data_dir), data_dir, getattr(streams, name.upper() + "_SQL"))
+
+
 def test_chunks_hold_at_most_ten_rows_and_replay_is_idempotent(spark):
     folder = work_dir(spark, "chunks-test")
     from eventide.streaming.sinks import write_chunk_files
