@@ -12,6 +12,22 @@ from eventide.sources.files import scan_json
 from eventide.sources.tables import read_table, spread_for_cpu
 
 
+# DuckDB steps shared by the SQL below: envelopes whose body is UTF-8 holding one JSON object.
+_VALID_BODIES = """
+e AS (SELECT headers, body, try(decode(body)) AS t FROM log_envelopes),
+v AS (SELECT headers, body, t FROM e
+      WHERE t IS NOT NULL AND json_valid(t) AND (CASE WHEN json_valid(t) THEN json_type(t) END) = 'OBJECT')"""
+
+# App actions: distinct envelopes of the app-log topic with string uid and action and an integer ts.
+_APP_ACTIONS = _VALID_BODIES + """,
+a0 AS (SELECT DISTINCT headers, body, t FROM v WHERE headers['topic'] = 'topic_log'),
+a AS (SELECT json_extract_string(t, '$.common.uid') AS uid, json_extract_string(t, '$.action') AS action,
+             json_extract_string(t, '$.page.page_id') AS page_id, CAST(json_extract(t, '$.ts') AS BIGINT) AS ts
+      FROM a0
+      WHERE json_type(t, '$.common.uid') = 'VARCHAR' AND json_type(t, '$.action') = 'VARCHAR'
+        AND json_type(t, '$.ts') IN ('BIGINT', 'UBIGINT'))"""
+
+
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, data_dir, "log_envelopes"))
 
@@ -22,22 +38,69 @@ def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.stamp_event_time(logs)
 
 
+LOG_ETL_VALIDATE_SQL = "WITH" + _VALID_BODIES + """,
+s AS (SELECT headers, body, json_extract_string(t, '$.ts') AS stamp FROM v WHERE headers['topic'] = 'topic_log')
+SELECT map_from_entries(list_concat(list_filter(map_entries(headers), lambda x: x.key <> 'timestamp'),
+                                    CASE WHEN stamp IS NULL THEN [] ELSE [{'key': 'timestamp', 'value': stamp}] END))
+         AS headers,
+       body,
+       CASE WHEN regexp_full_match(stamp, '-?[0-9]+') THEN CAST(epoch_ms(CAST(stamp AS BIGINT)) AS DATE) END AS dt
+FROM s
+"""
+
+
 def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records stamped with their table name and event time (ms), with table and day."""
     logs = env.with_body_object(_envelopes(spark, data_dir), env.CHANGE_LOG_TOPIC)
     return env.stamp_table_and_time(logs)
 
 
+CHANGE_LOG_ROUTING_SQL = "WITH" + _VALID_BODIES + """,
+s AS (SELECT headers, body, json_extract_string(t, '$.table') AS tbl,
+             CASE WHEN regexp_full_match(json_extract_string(t, '$.ts'), '-?[0-9]+')
+                  THEN CAST(CAST(json_extract_string(t, '$.ts') AS BIGINT) * 1000 AS VARCHAR) END AS stamp
+      FROM v WHERE headers['topic'] = 'topic_db'),
+h AS (SELECT map_from_entries(list_concat(
+               list_filter(map_entries(headers), lambda x: x.key NOT IN ('tableName', 'timestamp')),
+               CASE WHEN tbl IS NULL THEN [] ELSE [{'key': 'tableName', 'value': tbl}] END,
+               CASE WHEN stamp IS NULL THEN [] ELSE [{'key': 'timestamp', 'value': stamp}] END)) AS headers,
+             body, tbl, stamp FROM s)
+SELECT headers, body, tbl AS table_name, CAST(epoch_ms(CAST(stamp AS BIGINT)) AS DATE) AS dt FROM h
+"""
+
+
 def cdc_apply_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user_info table folded from its change records."""
     return changes.user_info_state(_envelopes(spark, data_dir))
 
 
+_USER_STATE = _VALID_BODIES + """,
+u AS (SELECT CAST(json_extract(t, '$.data.id') AS BIGINT) AS id, json_extract_string(t, '$.type') AS type,
+             CAST(json_extract(t, '$.pos') AS BIGINT) AS pos, json_extract_string(t, '$.data.name') AS name,
+             CASE WHEN json_type(t, '$.data.age') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(t, '$.data.age') AS BIGINT) END AS age,
+             to_timestamp(TRY_CAST(json_extract_string(t, '$.ts') AS BIGINT)) AS updated_at
+      FROM v
+      WHERE json_extract_string(t, '$.table') = 'user_info' AND json_type(t, '$.pos') IN ('BIGINT', 'UBIGINT')
+        AND json_type(t, '$.data.id') IN ('BIGINT', 'UBIGINT')),
+cur AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY id ORDER BY pos DESC) = 1)"""
+
+CDC_APPLY_CURRENT_SQL = "WITH" + _USER_STATE + """
+SELECT id, name, age, updated_at FROM cur WHERE type IS DISTINCT FROM 'delete'
+"""
+
+
 def mean_age_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated mean age of the current users."""
     return changes.truncated_mean_age(changes.user_info_state(_envelopes(spark, data_dir)))
 
 
+MEAN_AGE_TRUNCATED_SQL = "WITH" + _USER_STATE + """
+SELECT CAST(CASE WHEN count(age) = 0 THEN NULL ELSE sum(age) // count(age) END AS BIGINT) AS avg_age
+FROM cur WHERE type IS DISTINCT FROM 'delete'
+"""
+
+
 def app_log_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-log bodies read back as JSON lines with a schema inferred from the data.
 
@@ -63,6 +126,12 @@ def order_view_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("user_id", "order_id", "event_type", "order_ts", "action", "page_id", "action_ts")
 
 
+ORDER_VIEW_INTERVAL_JOIN_SQL = "WITH" + _APP_ACTIONS + """
+SELECT o.user_id, o.order_id, o.event_type, o.ts AS order_ts, a.action, a.page_id, a.ts AS action_ts
+FROM order_events o JOIN a ON a.uid = o.user_id AND a.ts BETWEEN o.ts - 5000 AND o.ts + 10000
+"""
+
+
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events and app actions of one user in the same 5 s tumbling window."""
     orders = read_table(spark, data_dir, "order_events").withColumnRenamed("ts", "order_ts")
@@ -73,6 +142,13 @@ def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
                         "action_ts")
 
 
+STREAM_WINDOW_JOIN_SQL = "WITH" + _APP_ACTIONS + """
+SELECT o.user_id, epoch_ms(o.ts // 5000 * 5000) AS window_start, o.order_id, o.event_type, o.ts AS order_ts,
+       a.action, a.ts AS action_ts
+FROM order_events o JOIN a ON a.uid = o.user_id AND a.ts // 5000 = o.ts // 5000
+"""
+
+
 def stream_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and 5 s window, both sides' event lists (empty when a side has none)."""
     orders = read_table(spark, data_dir, "order_events")
@@ -83,6 +159,17 @@ def stream_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
                                 order_item, action_item, "order_events", "actions")
 
 
+STREAM_WINDOW_COGROUP_SQL = "WITH" + _APP_ACTIONS + """,
+k AS (SELECT user_id, ts // 5000 AS w FROM order_events UNION SELECT uid, ts // 5000 FROM a)
+SELECT k.user_id, epoch_ms(k.w * 5000) AS window_start,
+       coalesce((SELECT list_sort(list(o.order_id || ':' || o.event_type || ':' || CAST(o.ts AS VARCHAR)))
+                 FROM order_events o WHERE o.user_id = k.user_id AND o.ts // 5000 = k.w), []) AS order_events,
+       coalesce((SELECT list_sort(list(a.action || ':' || CAST(a.ts AS VARCHAR)))
+                 FROM a WHERE a.uid = k.user_id AND a.ts // 5000 = k.w), []) AS actions
+FROM k
+"""
+
+
 def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose previous and current actions equal the pair of the rule in force."""
     envelopes = _envelopes(spark, data_dir)
@@ -105,6 +192,25 @@ def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("uid", "prev_action", "action", "prev_ts", "ts", F.col("rule.rule_id").alias("rule_id")))
 
 
+ACTION_RULE_MATCH_SQL = "WITH" + _APP_ACTIONS + """,
+p AS (SELECT uid, action, ts, lag(action) OVER w AS prev_action, lag(ts) OVER w AS prev_ts
+      FROM a WINDOW w AS (PARTITION BY uid ORDER BY ts, action)),
+r0 AS (SELECT CAST(json_extract_string(t, '$.ts') AS BIGINT) * 1000 AS rt,
+              CAST(json_extract(t, '$.pos') AS BIGINT) AS pos,
+              json_extract_string(t, '$.type') = 'delete' AS is_delete,
+              TRY_CAST(json_extract_string(t, '$.data.id') AS BIGINT) AS rule_id,
+              json_extract_string(t, '$.data.action1') AS a1, json_extract_string(t, '$.data.action2') AS a2
+       FROM v WHERE json_extract_string(t, '$.table') = 'action_rule'
+         AND json_type(t, '$.pos') IN ('BIGINT', 'UBIGINT')
+         AND regexp_full_match(json_extract_string(t, '$.ts'), '-?[0-9]+')),
+r AS (SELECT * FROM r0 QUALIFY row_number() OVER (PARTITION BY rt ORDER BY pos DESC) = 1)
+SELECT p.uid, p.prev_action, p.action, p.prev_ts, p.ts, r.rule_id
+FROM p ASOF JOIN r ON p.ts >= r.rt
+WHERE p.prev_action IS NOT NULL AND NOT coalesce(r.is_delete, false)
+  AND p.prev_action = r.a1 AND p.action = r.a2
+"""
+
+
 def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per three consecutive failed logins of a user."""
     out = patterns.consecutive_failures(read_table(spark, data_dir, "login_events"), run=3)

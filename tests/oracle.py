@@ -21,7 +21,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):

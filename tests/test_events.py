@@ -10,7 +10,9 @@ from eventide.plans import events as plans
 from tests.oracle import assert_same_rows
 
 SQL_NAMES = ["login_fail_alerts", "login_fail_state_machine", "order_pay_timeout", "payment_reconcile",
-             "stream_unbounded_join", "payment_feed_union", "join_cogroup_lists"]
+             "stream_unbounded_join", "payment_feed_union", "join_cogroup_lists", "cdc_apply_current",
+             "mean_age_truncated", "order_view_interval_join", "stream_window_join", "stream_window_cogroup",
+             "action_rule_match", "log_etl_validate"]
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
@@ -20,6 +22,12 @@ def test_matches_sql(spark, data_root, name, scale):
     assert_same_rows(getattr(plans, name)(spark, data_dir), data_dir, getattr(plans, name.upper() + "_SQL"))
 
 
+def test_change_log_routing_matches_sql(spark, data_root):
+    # the odd tables hold a change time far beyond year 9999, which Python dates cannot hold
+    data_dir = f"{data_root}/sf0.01"
+    assert_same_rows(plans.change_log_routing(spark, data_dir), data_dir, plans.CHANGE_LOG_ROUTING_SQL)
+
+
 def _no_constants(_):
     raise ValueError("not JSON")
 
