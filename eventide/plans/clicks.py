@@ -488,3 +488,17 @@ w AS (SELECT a.user, a.pos AS click_no, b.pos, b.ts FROM p a JOIN p b
 SELECT user, click_no, arg_min(ts, pos) AS first_ts, arg_max(ts, pos) AS last_ts, max(ts) AS max_ts
 FROM w GROUP BY user, click_no
 """
+
+
+STREAM_PERIODIC_USER_VIEWS_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT user, ts FROM page_clicks),
+chain(user, arm) AS (
+  SELECT user, min(ts) FROM t GROUP BY user
+  UNION ALL
+  SELECT c.user, n.ts
+  FROM chain c JOIN LATERAL (SELECT min(t.ts) AS ts FROM t WHERE t.user = c.user AND t.ts > c.arm + 10000) n
+    ON n.ts IS NOT NULL)
+SELECT c.user, c.arm + 10000 AS report_ts,
+       (SELECT count(*) FROM page_clicks p WHERE p.user = c.user AND p.ts <= c.arm + 10000) AS view_count
+FROM chain c
+"""

@@ -184,6 +184,13 @@ def count_map_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.click_count_map(read_table(spark, data_dir, "visit_actions"))
 
 
+COUNT_MAP_CATEGORIES_SQL = """
+WITH c AS (SELECT click_category_id AS k, count(*) AS n FROM visit_actions
+           WHERE click_category_id IS NOT NULL AND click_category_id <> -1 GROUP BY 1)
+SELECT coalesce((SELECT map_from_entries(list({'key': k, 'value': n})) FROM c), MAP {}) AS counts
+"""
+
+
 def group_collect_session_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's sorted page list."""
     return cs.session_pages(read_table(spark, data_dir, "visit_actions"))

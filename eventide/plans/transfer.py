@@ -161,6 +161,12 @@ def topic_sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "timestamp": F.col("ts")})
 
 
+TOPIC_SINK_JSON_SQL = """
+SELECT user AS key, CAST(json_object('user', user, 'url', url, 'timestamp', ts) AS VARCHAR) AS value
+FROM page_clicks
+"""
+
+
 def click_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click as a one-field JSON document, written as bulk-index lines."""
     clicks = read_table(spark, data_dir, "page_clicks")
@@ -170,6 +176,11 @@ def click_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+CLICK_DOCUMENT_EXPORT_SQL = """
+SELECT click_seq AS doc_id, CAST(json_object(user, url) AS VARCHAR) AS source FROM page_clicks
+"""
+
+
 def routed_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks written to one folder per output bucket of the page-path key map; read back."""
     clicks = read_table(spark, data_dir, "page_clicks").select("click_seq", bucket_column().alias("bucket"))

@@ -13,6 +13,7 @@ NAMES = [
     "stream_top_n_global", "stream_running_url_counts", "mean_click_time_per_user",
     "click_flat_map", "split_routes_by_user", "routed_files_by_rule", "latest_url_per_user",
     "time_rollup_clicks", "sliding_count_window_clicks", "user_name_hash", "url_split_lateral",
+    "stream_periodic_user_views",
 ]
 
 

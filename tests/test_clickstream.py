@@ -14,6 +14,7 @@ CASES = [
     (plans.group_collect_session_pages, plans.GROUP_COLLECT_SESSION_PAGES_SQL),
     (plans.global_click_totals, plans.GLOBAL_CLICK_TOTALS_SQL),
     (plans.action_log_ingest, plans.ACTION_LOG_INGEST_SQL),
+    (plans.count_map_categories, plans.COUNT_MAP_CATEGORIES_SQL),
 ]
 
 

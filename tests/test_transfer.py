@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows
 
 SQL_NAMES = ["import_table_subset", "import_all_tables", "import_incremental_append",
              "import_incremental_merge", "merge_datasets", "import_partition_overwrite",
-             "export_delimited_roundtrip", "click_csv_roundtrip"]
+             "export_delimited_roundtrip", "click_csv_roundtrip", "topic_sink_json", "click_document_export"]
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
