@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.broadcast import broadcast_if_small
+from eventide.operators.scan import positions
 from eventide.sources.actions import is_click, list_present, parse_id_list
 
 # Label of the remainder share in the city remark ("other").
@@ -84,10 +85,15 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = (1, 2, 3, 4, 5, 6,
     step_df = F.broadcast(spark.createDataFrame(steps, "from_page long, to_page long"))
     sources = [p for p, _ in steps]
 
-    w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    pairs = (actions.select("session_id", "action_time", "page_id")
-             .withColumn("to_page", F.lead("page_id").over(w))
-             .where(F.col("page_id").isin(sources) & F.col("to_page").isNotNull())
+    # rows are numbered per session by a bucketed scan (buckets = the hour prefix of
+    # the action time), and each row meets its successor through an equi-join
+    # on (session, position), so a very long session is still spread out
+    numbered = positions(actions.select("session_id", "action_time", "page_id"), ["session_id"],
+                         [F.col("action_time"), F.col("page_id")], F.substring("action_time", 1, 13))
+    successors = numbered.select("session_id", (F.col("pos") - 1).alias("pos"), F.col("page_id").alias("to_page"))
+    pairs = (numbered.where(F.col("page_id").isin(sources))
+             .join(successors, ["session_id", "pos"])
+             .where(F.col("to_page").isNotNull())
              .groupBy(F.col("page_id").alias("from_page"), "to_page")
              .agg(F.count(F.lit(1)).alias("pair_count"))
              .join(step_df, ["from_page", "to_page"], "left_semi"))
