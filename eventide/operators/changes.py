@@ -43,6 +43,12 @@ def truncated_mean_age(state: DataFrame) -> DataFrame:
             .select(F.expr("CASE WHEN _n = 0 THEN NULL ELSE _s div _n END").alias("avg_age")))
 
 
-def write_state(state: DataFrame, path: str) -> None:
-    """Replace the stored current table at ``path`` with ``state``."""
-    state.write.mode("overwrite").parquet(path)
+def write_state(state: DataFrame, root: str, version: int) -> str:
+    """Store ``state`` as version ``version`` of the current table under ``root``; return its path.
+
+    Each application of changes writes a new version beside the previous one,
+    which readers replace by switching to the returned path.
+    """
+    path = f"{root.rstrip('/')}/v={version}"
+    state.write.parquet(path)
+    return path

@@ -112,7 +112,7 @@ def app_log_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("headers").getItem("topic") == F.lit(env.APP_LOG_TOPIC))
     folder = work_dir(spark, "app-log-json")
     (logs.select(F.regexp_replace(env.body_text("body"), r"[\r\n]+", " ").alias("value"))
-     .write.mode("overwrite").text(folder))
+     .write.text(folder))
     return scan_json(spark, folder)
 
 

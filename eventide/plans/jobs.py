@@ -24,8 +24,8 @@ def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed action table and quarantine rows that do not parse; return the clean table."""
     clean, rejected = typed_actions(read_table(spark, data_dir, "visit_actions"))
     root = work_dir(spark, "actions")
-    clean.write.mode("overwrite").parquet(f"{root}/clean")
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    clean.write.parquet(f"{root}/clean")
+    rejected.write.parquet(f"{root}/quarantine")
     return _read_back(spark, clean, f"{root}/clean")
 
 
@@ -42,7 +42,7 @@ def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = env.stamp_event_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                      env.APP_LOG_TOPIC))
     path = work_dir(spark, "app-logs")
-    kept.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
+    kept.repartition("dt").write.partitionBy("dt").parquet(path)
     return _read_back(spark, kept, path)
 
 
@@ -51,15 +51,14 @@ def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = env.stamp_table_and_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                          env.CHANGE_LOG_TOPIC))
     path = work_dir(spark, "change-logs")
-    kept.repartition("table_name", "dt").write.mode("overwrite").partitionBy("table_name", "dt").parquet(path)
+    kept.repartition("table_name", "dt").write.partitionBy("table_name", "dt").parquet(path)
     return _read_back(spark, kept, path)
 
 
 def cdc_apply_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored user_info table with its state folded from the change records."""
     state = changes.user_info_state(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")))
-    path = work_dir(spark, "user-info-current")
-    changes.write_state(state, path)
+    path = changes.write_state(state, work_dir(spark, "user-info-current"), version=1)
     return _read_back(spark, state, path)
 
 
@@ -68,7 +67,7 @@ def late_data_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, diverted = ew.late_window_counts(read_table(spark, data_dir, "page_clicks"), "url",
                                              10_000, 5_000, 60_000)
     root = work_dir(spark, "late-window-counts")
-    diverted.write.mode("overwrite").parquet(f"{root}/late-rows")
+    diverted.write.parquet(f"{root}/late-rows")
     out = counts.select("url", "window_start", "window_end", "view_count", "late_count")
-    out.write.mode("overwrite").parquet(f"{root}/counts")
+    out.write.parquet(f"{root}/counts")
     return _read_back(spark, out, f"{root}/counts")

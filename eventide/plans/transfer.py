@@ -68,7 +68,7 @@ def import_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "order_events")
     stored_path = work_dir(spark, "order-status")
     transfer.latest_per_key(events.where(F.col("ts") < INCREMENTAL_MARK), "order_id", _LATEST) \
-        .write.mode("overwrite").parquet(stored_path)
+        .write.parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     merged = transfer.incremental_merge(stored, events, "order_id", "ts", INCREMENTAL_MARK, _LATEST)
     return merged.select("order_id", "user_id", "event_type", "ts")
@@ -135,7 +135,7 @@ def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "ad-totals")
     target_path = f"{root}/target-v0"
     ads.daily_area_counts(clicks.where(F.col("append_ts") < F.lit(cutoff))) \
-        .write.mode("overwrite").parquet(target_path)
+        .write.parquet(target_path)
     return transfer.upsert_through_staging(
         spark.read.parquet(target_path), ads.daily_area_counts(clicks), ["dt", "area", "city", "adid"],
         f"{root}/staging", f"{root}/target-v1", transfer.ALLOW_INSERT)

@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_routed(df: DataFrame, route: str, path: str, fmt: str = "parquet") -> None:
+# Writers fail when their target exists unless the caller passes another save mode.
+DEFAULT_MODE = "errorifexists"
+
+
+def write_routed(df: DataFrame, route: str, path: str, fmt: str = "parquet", mode: str = DEFAULT_MODE) -> None:
     """Write each route (a column value) to its own sub-folder ``<route>=<value>`` of ``path``."""
-    df.repartition(route).write.mode("overwrite").partitionBy(route).format(fmt).save(path)
+    df.repartition(route).write.mode(mode).partitionBy(route).format(fmt).save(path)
 
 
 def delimited_line(columns: Sequence[str], sep: str = ",") -> Column:
@@ -24,9 +28,9 @@ def delimited_line(columns: Sequence[str], sep: str = ",") -> Column:
 
 
 def write_lines(df: DataFrame, columns: Sequence[str], path: str, sep: str = ",",
-                max_records_per_file: int | None = None) -> None:
+                max_records_per_file: int | None = None, mode: str = DEFAULT_MODE) -> None:
     """Write the rows as delimited text lines."""
-    writer = df.select(delimited_line(columns, sep).alias("value")).write.mode("overwrite")
+    writer = df.select(delimited_line(columns, sep).alias("value")).write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.text(path)
@@ -57,8 +61,8 @@ def bulk_index_lines(docs: DataFrame, index: str) -> DataFrame:
     return docs.select(F.explode(F.array(action, F.col("source"))).alias("value"))
 
 
-def write_bulk_index(docs: DataFrame, index: str, path: str) -> None:
-    bulk_index_lines(docs, index).write.mode("overwrite").text(path)
+def write_bulk_index(docs: DataFrame, index: str, path: str, mode: str = DEFAULT_MODE) -> None:
+    bulk_index_lines(docs, index).write.mode(mode).text(path)
 
 
 # Token for NULL in CSV tables, so that an empty string and NULL stay distinct.

@@ -61,9 +61,13 @@ class FileTable:
         return df.where(where) if where else df
 
 
+# Writers fail when their target exists unless the caller passes another save mode.
+DEFAULT_MODE = "errorifexists"
+
+
 def import_table(spark: SparkSession, source: JdbcTable | FileTable, target: str,
                  columns: Sequence[str] | None = None, where: str | None = None,
-                 split_by: str | None = None, num_splits: int = 4) -> DataFrame:
+                 split_by: str | None = None, num_splits: int = 4, mode: str = DEFAULT_MODE) -> DataFrame:
     """Copy the chosen columns and rows of a source table into Parquet files at ``target``.
 
     Returns the imported rows read back from ``target``.
@@ -71,7 +75,7 @@ def import_table(spark: SparkSession, source: JdbcTable | FileTable, target: str
     df = source.read(spark, split_by=split_by, num_splits=num_splits, where=where)
     if columns:
         df = df.select(*columns)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
 
@@ -127,6 +131,7 @@ def import_partitioned(df: DataFrame, target: str, partition_by: str,
 
     With ``only`` set, just that partition value is loaded, and only that
     partition is replaced (dynamic partition overwrite); other partitions stay.
+    Without it the target must not exist yet.
     """
     out = df
     for c, t in (casts or {}).items():
@@ -134,8 +139,10 @@ def import_partitioned(df: DataFrame, target: str, partition_by: str,
     if only is not None:
         out = out.where(F.col(partition_by) == F.lit(only))
     cols = [c for c in out.columns if c != partition_by] + [partition_by]
-    (out.select(*cols).repartition(partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target))
+    writer = out.select(*cols).repartition(partition_by).write
+    if only is not None:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(target)
 
 
 # Characters removed from string fields before a delimited export: tab, line feed,
@@ -144,12 +151,12 @@ DELIMITER_CHARS = "\t\n\r\u0001"
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "\t", null_token: str = "\\N",
-                     drop_chars: str = DELIMITER_CHARS, compression: str = "gzip") -> None:
+                     drop_chars: str = DELIMITER_CHARS, compression: str = "gzip", mode: str = DEFAULT_MODE) -> None:
     """Write delimited text: strings cleaned of ``drop_chars``, NULL as ``null_token``, compressed."""
     pattern = "[" + "".join(_escape_class(c) for c in drop_chars) + "]"
     cleaned = df.select(*[F.regexp_replace(F.col(c), pattern, "").alias(c) if t == "string" else F.col(c)
                           for c, t in df.dtypes])
-    (cleaned.write.mode("overwrite").option("sep", sep).option("nullValue", null_token)
+    (cleaned.write.mode(mode).option("sep", sep).option("nullValue", null_token)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("compression", compression).csv(path))
 
@@ -176,13 +183,14 @@ def upsert_through_staging(target: DataFrame, export: DataFrame, keys: Sequence[
 
     The export is written to ``staging_path`` first; the new target version is
     then computed from the old target and the staging table and written to
-    ``result_path`` in a single job.  ``updateonly`` replaces the non-key values
+    ``result_path`` in a single job.  Neither path may exist yet: the old
+    target stays untouched, so readers switch versions at once.  ``updateonly`` replaces the non-key values
     of keys already in the target and ignores new keys; ``allowinsert`` also
     inserts new keys.
     """
     if mode not in (UPDATE_ONLY, ALLOW_INSERT):
         raise ValueError(f"mode must be {UPDATE_ONLY!r} or {ALLOW_INSERT!r}")
-    export.write.mode("overwrite").parquet(staging_path)
+    export.write.parquet(staging_path)
     staged = export.sparkSession.read.parquet(staging_path)
     keys = list(keys)
     values = [c for c in target.columns if c not in keys]
@@ -190,5 +198,5 @@ def upsert_through_staging(target: DataFrame, export: DataFrame, keys: Sequence[
     how = "left" if mode == UPDATE_ONLY else "full_outer"
     merged = target.join(s, keys, how).select(
         *keys, *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) for c in values])
-    merged.write.mode("overwrite").parquet(result_path)
+    merged.write.parquet(result_path)
     return export.sparkSession.read.parquet(result_path)
