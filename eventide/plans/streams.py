@@ -13,13 +13,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import utc_day
 from eventide.session import work_dir
 from eventide.sinks import delimited_line
 from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs, timers
 from eventide.streaming.replay import BatchReplay, run_in_stages
-from eventide.streaming.sinks import ChunkedDelivery, write_chunk_files
+from eventide.streaming.sinks import ChunkedDelivery, KeyedTable, write_chunk_files
 
 STAGES = 4
 ONE_GIB = 1 << 30
@@ -41,6 +42,67 @@ def staged_clicks(spark: SparkSession, data_dir: str, stages: int = STAGES) -> t
     return replay, [(s, s) for s in range(stages)]
 
 
+def staged_ad_messages(spark: SparkSession, data_dir: str, stages: int = STAGES) -> tuple[BatchReplay, list]:
+    """Ad-click topic messages split into ``stages`` consecutive ranges of append time."""
+    messages = read_table(spark, data_dir, "ad_messages")
+    bounds = messages.agg(F.min(F.unix_millis("append_ts")).alias("lo"),
+                          F.max(F.unix_millis("append_ts")).alias("hi")).first()
+    lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
+    width = max(1, (hi - lo) // stages + 1)
+    staged = messages.withColumn("_stage", ((F.unix_millis("append_ts") - lo) / width).cast("long"))
+    return BatchReplay(staged, "_stage", work_dir(spark, "ad-stream-input")), [(s, s) for s in range(stages)]
+
+
+def _running_totals(spark: SparkSession, replay: BatchReplay, stages: list, prepare, keys: list[str],
+                    name: str) -> DataFrame:
+    table = KeyedTable(work_dir(spark, name), keys)
+    ckpt = work_dir(spark, f"{name}-ckpt")
+
+    def start():
+        return jobs.start_running_totals(prepare(replay.stream(spark)), keys, table, ckpt)
+    last = run_in_stages(replay, stages, start)
+    return table.read(spark, last if last is not None else -1,
+                      prepare(replay.stream(spark)).select(*keys).schema.add("click_count", "long"))
+
+
+def stream_running_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running click totals per URL, kept by a stream restarted between four staged parts."""
+    replay, stages = staged_clicks(spark, data_dir)
+    return _running_totals(spark, replay, stages, lambda s: s, ["url"], "url-totals").select("url", "click_count")
+
+
+def _decoded(stream: DataFrame) -> DataFrame:
+    clicks, _ = decode_clicks(stream)
+    return clicks.withColumn("dt", utc_day(F.col("event_ts")))
+
+
+def ad_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad click totals per day, area, city and ad, upserted into a keyed table by each micro-batch."""
+    replay, stages = staged_ad_messages(spark, data_dir)
+    keys = ["dt", "area", "city", "adid"]
+    return _running_totals(spark, replay, stages, _decoded, keys, "ad-area-totals").select(*keys, "click_count")
+
+
+def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per ad from a stream stopped after the first half of the messages and resumed."""
+    replay, _ = staged_ad_messages(spark, data_dir, stages=2)
+    return _running_totals(spark, replay, [(0, 0), (1, 1)], _decoded, ["adid"], "ad-totals") \
+        .select("adid", "click_count")
+
+
+def latest_url_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's URL of the latest click, kept as a key-value table updated by the stream."""
+    replay, stages = staged_clicks(spark, data_dir)
+    table = KeyedTable(work_dir(spark, "latest-url"), ["user"])
+    ckpt = work_dir(spark, "latest-url-ckpt")
+
+    def start():
+        return jobs.start_latest_value(replay.stream(spark), "user", ["url", "ts"], ["ts", "click_seq"],
+                                       table, ckpt)
+    last = run_in_stages(replay, stages, start)
+    return table.read(spark, last, "user string, url string, ts long").select("user", "url", "ts")
+
+
 def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click stream written as rolling text files 'user,url,ts'; the files' lines read back."""
     replay, stages = staged_clicks(spark, data_dir)

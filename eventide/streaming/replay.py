@@ -56,11 +56,16 @@ def run_until_done(start: Callable[[], StreamingQuery], timeout_s: float = 600)
 
 
 def run_in_stages(replay: BatchReplay, stages: Iterable[tuple], start: Callable[[], StreamingQuery],
-                  timeout_s: float = 600) -> None:
+                  timeout_s: float = 600) -> int | None:
     """Stage each (first, last) batch range, then run the query from its checkpoint until it drains.
 
     Every run after the first is a restart that resumes from the checkpoint.
+    Returns the id of the last micro-batch run (None if none ran).
     """
+    last_batch = None
     for first, last in stages:
         replay.stage_range(first, last)
-        run_until_done(start, timeout_s)
+        query = run_until_done(start, timeout_s)
+        if query.lastProgress is not None:
+            last_batch = query.lastProgress["batchId"]
+    return last_batch

@@ -53,9 +53,12 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Write version ``batch_id`` = version ``batch_id - 1`` with ``changes`` replacing their keys."""
         spark = changes.sparkSession
-        previous = self.read(spark, batch_id - 1, changes.schema)
-        kept = previous.join(changes.select(*self.keys), self.keys, "left_anti")
-        merged = kept.unionByName(changes.select(*previous.columns))
+        previous = self.read(spark, batch_id - 1, changes.schema).alias("_old")
+        touched = changes.select(*self.keys).alias("_new")
+        # NULL is a key value of its own: keys match null-safely
+        same_key = [F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in self.keys]
+        kept = previous.join(touched, same_key, "left_anti")
+        merged = kept.unionByName(changes.select(*kept.columns))
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
         return spark.read.parquet(self.version_path(batch_id))
 

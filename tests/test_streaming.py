@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ads import blacklist
+from eventide.plans import ads as ad_plans
 from eventide.plans import clicks as click_plans
 from eventide.plans import streams
 from eventide.session import work_dir
@@ -41,6 +42,17 @@ def test_stream_outputs_match_sql(spark, data_root, name):
     assert_same_rows(getattr(streams, name)(spark, data_dir), data_dir, getattr(streams, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name,sql", [
+    ("stream_running_url_counts", click_plans.STREAM_RUNNING_URL_COUNTS_SQL),
+    ("latest_url_per_user", click_plans.LATEST_URL_PER_USER_SQL),
+    ("ad_daily_area_counts", ad_plans.AD_DAILY_AREA_COUNTS_SQL),
+    ("stream_resume_counts", ad_plans.STREAM_RESUME_COUNTS_SQL),
+])
+def test_keyed_stream_tables_match_sql(spark, data_root, name, sql):
+    data_dir = f"{data_root}/odd"
+    assert_same_rows(getattr(streams, name)(spark, data_dir), data_dir, sql)
+
+
 def test_chunks_hold_at_most_ten_rows_and_replay_is_idempotent(spark):
     folder = work_dir(spark, "chunks-test")
     from eventide.streaming.sinks import write_chunk_files
