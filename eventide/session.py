@@ -1,9 +1,11 @@
 """Session settings and the shared working folder.
 
 The working folder holds intermediate tables, stream checkpoints and job
-outputs.  On a cluster it is the shared folder named by ``spark.checkpoint.dir``;
-only when that setting is absent (a laptop or a test) does ``work_dir`` create
-a private local folder and register it as the checkpoint directory.
+outputs.  On a cluster it is the shared folder named by ``spark.checkpoint.dir``
+(read from the session, never overridden).  Only a ``local[...]`` session without
+that setting (a laptop or a test) gets a private folder of its own, registered
+as the checkpoint directory; a cluster session without it is an error, since a
+machine-local folder would be lost with the executor that wrote it.
 """
 
 from __future__ import annotations
@@ -47,13 +49,17 @@ def ensure_session_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one if unset."""
+    """The shared checkpoint folder of the session; a local one only for a local session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors "
+                           "(for example on HDFS or an object store) before running these jobs")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
