@@ -10,6 +10,7 @@ from eventide.session import work_dir
 from eventide.sources import envelopes as env
 from eventide.sources.files import scan_json
 from eventide.sources.tables import read_table, spread_for_cpu
+from eventide.streaming.joins import connect_streams
 
 
 # DuckDB steps shared by the SQL below: envelopes whose body is UTF-8 holding one JSON object.
@@ -303,14 +304,26 @@ FROM app_payments a JOIN provider_payments p ON a.order_id = p.order_id
 """
 
 
+def merged_payment_feeds(app: DataFrame, provider: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Both payment feeds in one shape: source, order_id, detail, ts, plus the ``carry`` columns.
+
+    Works on tables and on streams alike.  On streams with a watermark on each
+    feed, the merged stream's event time follows the slower feed (Spark's
+    ``multipleWatermarkPolicy=min``), so windows downstream wait for both.
+    """
+    kept = {c: F.col(c) for c in carry}
+    return connect_streams(
+        app, provider,
+        {"source": F.lit("app"), "order_id": F.col("order_id"), "detail": F.col("event_type"),
+         "ts": F.col("ts"), **kept},
+        {"source": F.lit("provider"), "order_id": F.col("order_id"),
+         "detail": F.concat(F.col("channel"), F.lit(":"), F.col("status")), "ts": F.col("ts"), **kept})
+
+
 def payment_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both payment feeds as one stream of common shape."""
-    app = read_table(spark, data_dir, "app_payments").select(
-        F.lit("app").alias("source"), "order_id", F.col("event_type").alias("detail"), "ts")
-    provider = read_table(spark, data_dir, "provider_payments").select(
-        F.lit("provider").alias("source"), "order_id",
-        F.concat(F.col("channel"), F.lit(":"), F.col("status")).alias("detail"), "ts")
-    return app.unionByName(provider)
+    return merged_payment_feeds(read_table(spark, data_dir, "app_payments"),
+                                read_table(spark, data_dir, "provider_payments"))
 
 
 PAYMENT_FEED_UNION_SQL = """

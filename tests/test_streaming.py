@@ -449,3 +449,48 @@ def test_stored_events_source_resumes_without_repeats(spark, data_root):
     run()
     got = Counter(tuple(r) for r in sink.read(spark).select(*clicks.columns).collect())
     assert got == Counter(tuple(r) for r in clicks.collect())
+
+
+def test_merged_payment_streams_follow_the_slower_feed(spark, data_root):
+    from datetime import datetime
+
+    from eventide.plans.events import merged_payment_feeds, payment_feed_union
+    from eventide.streaming.replay import run_until_done
+    data_dir = f"{data_root}/sf0.001"
+    app = read_table(spark, data_dir, "app_payments")
+    provider = read_table(spark, data_dir, "provider_payments")
+    cut = provider.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    app_max = app.agg(F.max("ts")).first()[0]
+    provider_early_max = provider.where(F.col("ts") <= cut).agg(F.max("ts")).first()[0]
+    app_delay_ms, provider_delay_ms = 2_000, 5_000
+    # the provider feed lags: its later half arrives only in the second run
+    assert provider_early_max - provider_delay_ms < app_max - app_delay_ms
+    app_replay = BatchReplay(app.withColumn("_b", F.lit(0)), "_b", work_dir(spark, "app-feed-in"))
+    provider_replay = BatchReplay(provider.withColumn("_b", (F.col("ts") > cut).cast("int")), "_b",
+                                  work_dir(spark, "provider-feed-in"))
+    sink = BatchAppend(work_dir(spark, "feeds-out"))
+    ckpt = work_dir(spark, "feeds-ckpt")
+
+    def start():
+        a = app_replay.stream(spark).withColumn("et", F.timestamp_millis("ts")) \
+            .withWatermark("et", f"{app_delay_ms // 1000} seconds")
+        p = provider_replay.stream(spark).withColumn("et", F.timestamp_millis("ts")) \
+            .withWatermark("et", f"{provider_delay_ms // 1000} seconds")
+        merged = merged_payment_feeds(a, p, carry=("et",)).drop("et")
+        return (merged.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+                .foreachBatch(sink).start())
+
+    app_replay.stage(0)
+    provider_replay.stage(0)
+    run_until_done(start)
+    provider_replay.stage(1)
+    second = run_until_done(start)
+
+    def millis(text):
+        return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
+    marks = [millis(p["eventTime"]["watermark"]) for p in second.recentProgress
+             if p.get("eventTime", {}).get("watermark")]
+    assert marks and marks[0] == provider_early_max - provider_delay_ms
+    cols = ["source", "order_id", "detail", "ts"]
+    assert Counter(tuple(r) for r in sink.read(spark).select(*cols).collect()) == \
+        Counter(tuple(r) for r in payment_feed_union(spark, data_dir).select(*cols).collect())
