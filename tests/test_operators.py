@@ -52,3 +52,42 @@ def test_udf_routes(spark):
     mapped = map_partitions_with_setup(spark.range(10), "id long, task int",
                                        lambda task: task, lambda res, b: b.assign(task=res))
     assert Counter(r["id"] for r in mapped.collect()) == Counter(range(10))
+
+
+def test_top_k_per_group_and_aggregate_by_key_match_brute_force(spark):
+    # one hot group, ties on the ordering value, a NULL group and a NULL value
+    rows = [("hot", i % 7, i) for i in range(60)] + [("cold", 3, 100), ("cold", 3, 101), ("cold", 1, 102),
+                                                     (None, 5, 103), ("cold", None, 104)]
+    df = spark.createDataFrame(rows, "g string, v long, id long")
+    order = [F.col("v").desc_nulls_last(), F.col("id")]
+    numbered = {(r["g"], r["id"]): r["rank"] for r in rel.top_k_per_group(df, ["g"], order, 3).collect()}
+    tied = {(r["g"], r["id"]): r["rank"] for r in rel.top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last()], 2,
+                                                                      ties=True).collect()}
+    by_group = {}
+    for g, v, i in rows:
+        by_group.setdefault(g, []).append((v, i))
+    want_numbered, want_tied = {}, {}
+    for g, items in by_group.items():
+        ranked = sorted(items, key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+        for n, (v, i) in enumerate(ranked[:3], start=1):
+            want_numbered[(g, i)] = n
+        for v, i in items:
+            rank = 1 + sum(1 for w, _ in items if w is not None and (v is None or w > v))
+            if rank <= 2:
+                want_tied[(g, i)] = rank
+    assert numbered == want_numbered
+    assert tied == want_tied
+    totals = {r["g"]: (r["n"], r["s"]) for r in
+              rel.aggregate_by_key(df, ["g"], {"n": F.count(F.lit(1)), "s": F.sum("v")}).collect()}
+    assert totals == {g: (len(items), sum(v for v, _ in items if v is not None) if any(v is not None for v, _ in items)
+                          else None) for g, items in by_group.items()}
+
+
+def test_scan_text_keeps_every_line(spark, tmp_path):
+    from eventide.sources.files import scan_text
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text("first line\n\nthird  line with  spaces\n")
+    (folder / "b.txt").write_text("only line without newline")
+    got = Counter(r["value"] for r in scan_text(spark, str(folder)).collect())
+    assert got == Counter(["first line", "", "third  line with  spaces", "only line without newline"])
