@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import minute_second_of_millis, utc_day
@@ -21,23 +21,32 @@ def clicks_per_ad(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("adid").agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def click_trend(clicks: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TREND_SPAN_MS) -> DataFrame:
+def bucket_start(bucket_ms: int = BUCKET_MS) -> Column:
+    """Start (epoch ms) of the epoch-aligned time bucket holding the click's ``ts``."""
+    return F.col("ts") - F.col("ts") % bucket_ms
+
+
+def bucket_counts(clicks: DataFrame, bucket_ms: int = BUCKET_MS, count: str = "n") -> DataFrame:
+    """Clicks per epoch-aligned time bucket: ``bucket`` (start, epoch ms) and ``count``."""
+    return (clicks.select(bucket_start(bucket_ms).alias("bucket"))
+            .groupBy("bucket").agg(F.count(F.lit(1)).alias(count)))
+
+
+def trend_series(per_bucket: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TREND_SPAN_MS,
+                 count: str = "n") -> DataFrame:
     """For each window end E (a multiple of ``bucket_ms``) with clicks in ``[E - span, E)``, the
     per-bucket counts of that span as a time-sorted JSON array of ``{"xtime": "mm:ss", "yval": "n"}``.
 
-    Clicks are counted per bucket first; each bucket then feeds the
-    ``span / bucket`` window ends that cover it, so a window holds at most that
-    many small rows.
+    Each bucket row feeds the ``span / bucket`` window ends that cover it, so a
+    window holds at most that many small rows.
     """
-    per_bucket = (clicks.select((F.col("ts") - F.col("ts") % bucket_ms).alias("bucket"))
-                  .groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     steps = span_ms // bucket_ms
     ends = per_bucket.withColumn(
         "end", F.explode(F.sequence(F.col("bucket") + bucket_ms, F.col("bucket") + steps * bucket_ms,
                                     F.lit(bucket_ms).cast("long"))))
     point = F.struct(F.col("bucket"),
                      minute_second_of_millis(F.col("bucket")).alias("xtime"),
-                     F.col("n").cast("string").alias("yval"))
+                     F.col(count).cast("string").alias("yval"))
     return (ends.groupBy("end").agg(F.sort_array(F.collect_list(point)).alias("_pts"))
             .select(F.timestamp_millis("end").alias("window_end"),
                     F.to_json(F.transform("_pts", lambda p: F.struct(p["xtime"].alias("xtime"),
@@ -45,6 +54,11 @@ def click_trend(clicks: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TR
                     .alias("series")))
 
 
+def click_trend(clicks: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TREND_SPAN_MS) -> DataFrame:
+    """The click-trend series of every window end; clicks are counted per bucket first."""
+    return trend_series(bucket_counts(clicks, bucket_ms), bucket_ms, span_ms)
+
+
 def batch_number(append_ts: str, origin_ms: int, interval_ms: int) -> F.Column:
     """Micro-batch number of a message by its append time: ``floor((t - origin) / interval)``."""
     return F.floor((F.unix_millis(F.col(append_ts)) - F.lit(origin_ms)) / interval_ms).cast("long")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import utc_day
+from eventide.operators import ads
 from eventide.session import work_dir
 from eventide.sinks import delimited_line
 from eventide.sources.ads import decode_clicks
@@ -83,6 +84,22 @@ def ad_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_totals(spark, replay, stages, _decoded, keys, "ad-area-totals").select(*keys, "click_count")
 
 
+def ad_click_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-trend series kept up to date by a stream of ad messages.
+
+    Each micro-batch (every 10 s of arrival time when run with a processing-time
+    trigger) adds its clicks to running per-bucket totals held in a keyed table;
+    the chart reads the series of every window end from the current totals.
+    A late click simply updates its bucket, so no click is dropped.  Here the
+    stream is run over the stored messages in staged parts with restarts.
+    """
+    replay, stages = staged_ad_messages(spark, data_dir)
+    bucketed = _running_totals(spark, replay, stages,
+                               lambda s: _decoded(s).select(ads.bucket_start().alias("bucket")),
+                               ["bucket"], "ad-trend-buckets")
+    return ads.trend_series(bucketed, count="click_count")
+
+
 def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per ad from a stream stopped after the first half of the messages and resumed."""
     replay, _ = staged_ad_messages(spark, data_dir, stages=2)

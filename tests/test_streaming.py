@@ -47,6 +47,7 @@ def test_stream_outputs_match_sql(spark, data_root, name):
     ("latest_url_per_user", click_plans.LATEST_URL_PER_USER_SQL),
     ("ad_daily_area_counts", ad_plans.AD_DAILY_AREA_COUNTS_SQL),
     ("stream_resume_counts", ad_plans.STREAM_RESUME_COUNTS_SQL),
+    ("ad_click_trend_stream", ad_plans.AD_CLICK_TREND_SQL),
 ])
 def test_keyed_stream_tables_match_sql(spark, data_root, name, sql):
     data_dir = f"{data_root}/odd"
