@@ -67,12 +67,15 @@ def _walk(period: int, chunk_ms: int):
             ts = np.unique(g.column("ts").to_numpy())
             key, chunk = g.column("key")[0].as_py(), g.column("chunk")[0].as_py()
             limit = int(np.searchsorted(ts, chunk * chunk_ms + period, side="right"))
-            for i in range(min(limit + 1, len(ts))):
+            # the next arm after each event, found for all events at once
+            following = np.searchsorted(ts, ts + period, side="right").tolist()
+            times = ts.tolist()
+            for i in range(min(limit + 1, len(times))):
                 arms, j = [], i
-                while j < len(ts):
-                    arms.append(int(ts[j]))
-                    j = int(np.searchsorted(ts, ts[j] + period, side="right"))
-                for name, v in (("key", key), ("chunk", chunk), ("entry", int(ts[i])), ("arms", arms),
+                while j < len(times):
+                    arms.append(times[j])
+                    j = following[j]
+                for name, v in (("key", key), ("chunk", chunk), ("entry", times[i]), ("arms", arms),
                                 ("exit_deadline", arms[-1] + period)):
                     out[name].append(v)
             if len(out["key"]) >= 4096:
@@ -111,10 +114,13 @@ def periodic_counts(events: DataFrame, key: str, ts: str, period_ms: int,
                     chunk_ms: int = CHUNK_MS) -> DataFrame:
     """One row per report: key, ``report_ts`` (the deadline) and ``view_count``."""
     base = events.select(F.col(key).cast("string").alias("key"), F.col(ts).cast("long").alias("ts"))
+    # an explicit partition count: the walk is CPU-bound per row, so adaptive execution
+    # must not merge its input into a few partitions because the rows are small
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     times = (base.distinct().withColumn("chunk", F.floor(F.col("ts") / chunk_ms).cast("long"))
-             .repartition("key", "chunk").sortWithinPartitions("key", "chunk", "ts"))
+             .repartition(parts, "key", "chunk").sortWithinPartitions("key", "chunk", "ts"))
     walks = times.mapInArrow(_walk(period_ms, chunk_ms), _WALK_SCHEMA)
-    ordered = walks.repartition("key").sortWithinPartitions("key", "chunk", "entry")
+    ordered = walks.repartition(parts, "key").sortWithinPartitions("key", "chunk", "entry")
     deadlines = (ordered.mapInArrow(_stitch(period_ms), _DEADLINE_SCHEMA)
                  .select("key", F.col("deadline").alias("t"), F.lit(1).alias("kind"),
                          F.lit(0).cast("long").alias("w")))
