@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
 from eventide.operators.scan import Running, prefix_aggregate
+from eventide.session import checkpoint_root
 
 
 def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -100,20 +102,69 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
 
 def as_of_lookup(events: DataFrame, event_time: str, versions: DataFrame, version_time: str,
                  version_order: Sequence[str], payload: Sequence[str], bucket_ms: int = 3_600_000,
-                 name: str = "in_force") -> DataFrame:
+                 name: str = "in_force", max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach to each event the latest version with ``version_time <= event_time``.
 
-    Versions are ordered by (``version_time``, *``version_order``*); the result
-    column ``name`` is a struct of the payload columns, or NULL before the first
-    version.  Events and versions are merged into one timeline and the latest
-    version is carried forward with a bucketed running arg-max, so no side is
-    broadcast and no task holds more than one time bucket.
+    Versions are ordered by (``version_time``, *``version_order``*); versions
+    without a time never apply.  The result column ``name`` is a struct of the
+    payload columns, or NULL before the first version.
+
+    A version table is usually small next to the events (rules, prices, settings).
+    When its validity intervals, cut at ``bucket_ms`` boundaries, number at most
+    ``max_broadcast_rows`` (counted, not assumed), they are broadcast and each
+    event finds its interval through an equi-join on its time bucket, so the
+    events are not shuffled at all; the open-ended interval of the last version
+    is a single-row scalar.  Otherwise events and versions are merged into one
+    timeline and the latest version is carried forward with a bucketed running
+    arg-max, so no side is broadcast and no task holds more than one time bucket.
     """
     v_struct = F.struct(F.col(version_time).alias("_t"), *[F.col(c).alias(f"_o{i}")
                                                            for i, c in enumerate(version_order)],
                         *[F.col(c).alias(c) for c in payload])
-    vs = versions.select(F.col(version_time).alias("_time"), F.lit(0).alias("_kind"),
-                         v_struct.alias("_v"))
+    timed = versions.where(F.col(version_time).isNotNull())
+    # at most max + 1 version rows are computed and stored once (in the shared checkpoint
+    # folder), so the size check, the intervals and the last version share one evaluation
+    checkpoint_root(versions.sparkSession)
+    head = timed.limit(max_broadcast_rows + 1).checkpoint()
+    if head.count() <= max_broadcast_rows:
+        pieces = _validity_pieces(head, version_time, v_struct, bucket_ms)
+        if pieces.count() <= max_broadcast_rows:
+            return _as_of_broadcast(events, event_time, head, version_time, v_struct, pieces,
+                                    payload, bucket_ms, name)
+    return _as_of_timeline(events, event_time, timed, version_time, v_struct, payload, bucket_ms, name)
+
+
+def _validity_pieces(timed: DataFrame, version_time: str, v_struct, bucket_ms: int) -> DataFrame:
+    """For a small version table: each closed validity interval [t, next t) of the version in
+    force from t, one row per time bucket it touches (_b, _start, _end, _v)."""
+    latest = timed.groupBy(F.col(version_time).alias("_start")).agg(F.max(v_struct).alias("_v"))
+    # the table is bounded by the caller's count check, so one ordered window is cheap
+    closed = (latest.withColumn("_end", F.lead("_start").over(Window.orderBy("_start")))
+              .where(F.col("_end").isNotNull()))
+    first_b = F.floor(F.col("_start") / bucket_ms).cast("long")
+    last_b = F.floor((F.col("_end") - 1) / bucket_ms).cast("long")
+    return closed.withColumn("_b", F.explode(F.sequence(first_b, last_b)))
+
+
+def _as_of_broadcast(events: DataFrame, event_time: str, timed: DataFrame, version_time: str, v_struct,
+                     pieces: DataFrame, payload: Sequence[str], bucket_ms: int, name: str) -> DataFrame:
+    ev_cols = events.columns
+    last = (timed.select(v_struct.alias("_v")).agg(F.max("_v").alias("_v")))
+    last_t, last_v = last.select("_v._t").scalar(), last.select("_v").scalar()
+    e = events.withColumn("_eb", F.floor(F.col(event_time) / bucket_ms).cast("long"))
+    p = F.broadcast(pieces.select("_b", "_start", "_end", F.col("_v").alias("_pv")))
+    t = F.col(event_time)
+    joined = e.join(p, (F.col("_eb") == F.col("_b")) & (t >= F.col("_start")) & (t < F.col("_end")), "left")
+    current = F.coalesce(F.col("_pv"), F.when(t >= last_t, last_v))
+    return joined.select(*[F.col(c) for c in ev_cols],
+                         F.when(current.isNotNull(),
+                                F.struct(*[current.getField(c).alias(c) for c in payload])).alias(name))
+
+
+def _as_of_timeline(events: DataFrame, event_time: str, timed: DataFrame, version_time: str, v_struct,
+                    payload: Sequence[str], bucket_ms: int, name: str) -> DataFrame:
+    vs = timed.select(F.col(version_time).alias("_time"), F.lit(0).alias("_kind"),
+                      v_struct.alias("_v"))
     ev_cols = events.columns
     es = events.select(F.col(event_time).alias("_time"), F.lit(1).alias("_kind"),
                        F.lit(None).cast(vs.schema["_v"].dataType).alias("_v"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import changes, joins, patterns
-from eventide.session import work_dir
+from eventide.session import materialize, work_dir
 from eventide.sources import envelopes as env
 from eventide.sources.files import scan_json
 from eventide.sources.tables import read_table, spread_for_cpu
@@ -174,7 +174,9 @@ FROM k
 def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose previous and current actions equal the pair of the rule in force."""
     envelopes = _envelopes(spark, data_dir)
-    pairs = (patterns.consecutive_actions(env.app_actions(envelopes))
+    # parsed and de-duplicated once: the pairing below reads the actions several times
+    actions = materialize(env.app_actions(envelopes).select("uid", "action", "ts"))
+    pairs = (patterns.consecutive_actions(actions)
              .where(F.col("prev_action").isNotNull())
              .select("uid", "prev_action", "action", "prev_ts", "ts"))
     recs = env.change_records(envelopes, "action_rule")

@@ -290,3 +290,27 @@ def test_reconcile_and_timeout_on_hand_written_events(spark):
 def test_app_log_json_scan_reads_bodies(spark, data_root):
     df = plans.app_log_json_scan(spark, f"{data_root}/sf0.001")
     assert "action" in df.columns and df.count() > 0
+
+
+@pytest.mark.parametrize("max_rows", [100_000, 0])
+def test_as_of_lookup_matches_brute_force_on_both_paths(spark, max_rows):
+    from eventide.operators.joins import as_of_lookup
+    hour = 3_600_000
+    # made-up versions: two at the same time (the larger order wins), one on a bucket edge,
+    # one spanning several buckets, and one without a time (never applies)
+    versions = [(1_000, 0, "a"), (1_000, 1, "b"), (hour, 0, "c"), (hour + 5, 0, None),
+                (5 * hour + 7, 0, "e"), (None, 0, "z")]
+    events = [(0, "before"), (999, "just-before"), (1_000, "on-first"), (hour - 1, "edge-1"), (hour, "on-edge"),
+              (hour + 4, "between"), (hour + 5, "on-null-payload"), (3 * hour, "mid"), (5 * hour + 6, "late-1"),
+              (5 * hour + 7, "on-last"), (50 * hour, "far"), (None, "no-time")]
+    vdf = spark.createDataFrame(versions, "vt long, pos long, label string")
+    edf = spark.createDataFrame(events, "ts long, name string")
+    got = {r["name"]: (None if r["rule"] is None else r["rule"]["label"], r["rule"] is None)
+           for r in as_of_lookup(edf, "ts", vdf, "vt", ["pos"], ["label"], name="rule",
+                                 max_broadcast_rows=max_rows).collect()}
+    want = {}
+    for ts, name in events:
+        live = [v for v in versions if v[0] is not None and ts is not None and v[0] <= ts]
+        best = max(live, key=lambda v: (v[0], v[1]), default=None)
+        want[name] = (None if best is None else best[2], best is None)
+    assert got == want
