@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, positions, prefix_aggregate, previous_rows
+from eventide.session import materialize
 
 TIME_BUCKET_MS = 60_000
 FAIL = "fail"
@@ -36,7 +37,8 @@ def consecutive_failures(logins: DataFrame, run: int = 3) -> DataFrame:
     (``fail_ts_1`` .. ``fail_ts_<run>``).
     """
     seq = login_sequence(logins).select("user_id", "pos", "ts", "is_fail")
-    fails = seq.where("is_fail").select("user_id", "pos", "ts")
+    # numbered once and stored: each of the run's positions reads the failures again
+    fails = materialize(seq.where("is_fail").select("user_id", "pos", "ts"))
     out = fails.withColumnRenamed("ts", f"fail_ts_{run}")
     for back in range(1, run):
         prior = fails.select("user_id", (F.col("pos") + back).alias("pos"),
