@@ -6,7 +6,10 @@ failure or restart leaves the output unchanged:
 * ``KeyedTable`` keeps a table of latest values per key as versions
   ``<root>/v=<batch id>``; batch ``n`` reads version ``n - 1``, applies its
   changes and writes version ``n`` (rewriting version ``n`` on replay).  This
-  suits state tables of bounded size, such as totals per key;
+  suits state tables of bounded size, such as totals per key.  Only the last
+  ``keep_versions`` versions written by the same table object are kept: older
+  ones it wrote itself are removed, so a long-running stream does not keep one
+  full copy per micro-batch;
 * ``ChunkedDelivery`` hands each micro-batch downstream in chunks of at most
   ``size`` rows; chunk names derive from (batch id, partition, chunk number),
   so a replayed batch overwrites rather than repeats;
@@ -37,9 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A table of the latest row per key, updated by each micro-batch."""
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], keep_versions: int = 3):
+        if keep_versions < 2:
+            raise ValueError("keep_versions must be at least 2: a replayed batch reads the version before it")
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.keep_versions = keep_versions
+        self._written: set[int] = set()
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id}"
@@ -60,8 +67,22 @@ class KeyedTable:
         kept = previous.join(touched, same_key, "left_anti")
         merged = kept.unionByName(changes.select(*kept.columns))
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        self._written.add(batch_id)
+        self._drop_old_versions(spark, batch_id)
         return spark.read.parquet(self.version_path(batch_id))
 
+    def _drop_old_versions(self, spark: SparkSession, latest: int) -> None:
+        """Remove versions older than the last ``keep_versions`` that this object wrote."""
+        old = sorted(v for v in self._written if v <= latest - self.keep_versions)
+        if not old:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for v in old:
+            path = jvm.org.apache.hadoop.fs.Path(self.version_path(v))
+            path.getFileSystem(conf).delete(path, True)
+            self._written.discard(v)
+
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.upsert(batch_df, batch_id)
 

@@ -495,3 +495,16 @@ def test_merged_payment_streams_follow_the_slower_feed(spark, data_root):
     cols = ["source", "order_id", "detail", "ts"]
     assert Counter(tuple(r) for r in sink.read(spark).select(*cols).collect()) == \
         Counter(tuple(r) for r in payment_feed_union(spark, data_dir).select(*cols).collect())
+
+
+def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
+    root = work_dir(spark, "retention-test")
+    table = KeyedTable(root, ["k"], keep_versions=2)
+    for b in range(5):
+        table(spark.createDataFrame([(f"k{b}", b), ("shared", b)], "k string, n long"), b)
+    versions = sorted(int(name.split("=")[1]) for name in os.listdir(root) if name.startswith("v="))
+    assert versions == [3, 4]
+    assert sorted(tuple(r) for r in table.read(spark, 4).collect()) == \
+        [("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4), ("shared", 4)]
+    table(spark.createDataFrame([("shared", 9)], "k string, n long"), 4)
+    assert dict(tuple(r) for r in table.read(spark, 4).collect())["shared"] == 9
