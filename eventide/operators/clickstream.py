@@ -178,10 +178,22 @@ def click_count_map(actions: DataFrame) -> DataFrame:
 
 
 def session_pages(actions: DataFrame) -> DataFrame:
-    """Each session's page ids as one ascending list (repeats kept) and its smallest user id."""
-    return actions.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.sort_array(F.collect_list("page_id")).alias("pages"))
+    """Each session's page ids as one ascending list (repeats kept) and its smallest user id.
+
+    Visits are first counted per (session, page) with a map-side partial
+    aggregate, so the shuffle and the sort carry one row per distinct page of
+    a session rather than every visit; the repeats are expanded only when the
+    final list is built.
+    """
+    per_page = actions.groupBy("session_id", "page_id").agg(
+        F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("n"))
+    pages = F.sort_array(F.collect_list(F.when(F.col("page_id").isNotNull(),
+                                               F.struct("page_id", F.col("n").cast("int").alias("n")))))
+    return (per_page.groupBy("session_id")
+            .agg(F.min("user_id").alias("user_id"), pages.alias("_pages"))
+            .select("session_id", "user_id",
+                    F.flatten(F.transform("_pages", lambda p: F.array_repeat(p["page_id"], p["n"])))
+                    .alias("pages")))
 
 
 def click_totals(actions: DataFrame, seed: int = 10, smallest: int = 3) -> DataFrame:
