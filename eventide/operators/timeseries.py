@@ -125,15 +125,23 @@ def binary_on_labels(left: DataFrame, right: DataFrame, how: str = "inner") -> D
 
 
 def set_operations(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``and``, ``or`` and ``unless`` of two instant vectors by label set: op, series, value."""
+    """``and``, ``or`` and ``unless`` of two instant vectors by label set: op, series, value.
+
+    Each of A's rows is flagged once by whether its label set occurs in B and
+    then yields its ``and`` / ``or`` / ``unless`` rows; B adds only its rows
+    whose label set is absent from A.  Each vector is read twice, not once per
+    operator.
+    """
     a1, b1 = a.select("series", "value"), b.select("series", "value")
-    both = a1.join(b1.select("series"), "series", "left_semi")
-    only_a = a1.join(b1.select("series"), "series", "left_anti")
+    in_b = b1.select("series").distinct().withColumn("_in_b", F.lit(True))
+    flagged = a1.join(in_b, "series", "left")
+    found = F.col("_in_b").isNotNull()
+    ops = F.array(F.when(found, F.lit("and")), F.lit("or"), F.when(~found, F.lit("unless")))
+    from_a = (flagged.select("series", "value", F.explode(ops).alias("op"))
+              .where(F.col("op").isNotNull()))
     only_b = b1.join(a1.select("series"), "series", "left_anti")
-    return (both.select(F.lit("and").alias("op"), "series", "value")
-            .unionByName(a1.select(F.lit("or").alias("op"), "series", "value"))
-            .unionByName(only_b.select(F.lit("or").alias("op"), "series", "value"))
-            .unionByName(only_a.select(F.lit("unless").alias("op"), "series", "value")))
+    return (from_a.select("op", "series", "value")
+            .unionByName(only_b.select(F.lit("or").alias("op"), "series", "value")))
 
 
 def aggregate_by(vector: DataFrame, by: Sequence[str]) -> DataFrame:
