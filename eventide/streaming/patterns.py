@@ -112,6 +112,57 @@ def order_timeouts(orders: DataFrame, within_ms: int = 15 * 60 * 1000, delay: st
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+_PERIODIC_STATE = "count long, deadline long, buf_ts array<long>"
+
+
+def _periodic_step(key_name: str, period_ms: int):
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, deadline, buf = state.get if state.exists else (0, None, [])
+        buf = list(buf)
+        for pdf in batches:
+            buf.extend(pdf["ts"].tolist())
+        watermark = state.getCurrentWatermarkMs()
+        buf.sort()
+        ready = [t for t in buf if t <= watermark]
+        rest = [t for t in buf if t > watermark]
+        out = []
+        for t in ready:
+            if deadline is not None and t > deadline:
+                out.append((key[0], deadline, count))
+                deadline = None
+            count += 1
+            if deadline is None:
+                deadline = t + period_ms
+        if deadline is not None and deadline <= watermark:
+            # every event at or before the deadline is at or before the watermark: all counted
+            out.append((key[0], deadline, count))
+            deadline = None
+        state.update((count, deadline, rest))
+        wakes = ([deadline] if deadline is not None else []) + rest[:1]
+        if wakes:
+            state.setTimeoutTimestamp(max(min(wakes), watermark + 1))
+        yield pd.DataFrame(out, columns=[key_name, "report_ts", "view_count"])
+    return run
+
+
+def periodic_reports(stream: DataFrame, key: str, ts: str, period_ms: int = 10_000,
+                     delay: str = "5 seconds") -> DataFrame:
+    """Per key, a report ``period_ms`` after the event that arms it, with the key's
+    cumulative event count up to that time; the first event after a report arms the next.
+
+    Events wait in the key's state until the watermark passes them and are then
+    taken in event-time order; a report is emitted once the watermark has passed
+    its time, so every event up to it has been counted.  The running count is
+    kept for the key's whole life.  Output: key, report_ts (epoch ms), view_count.
+    """
+    timed = (stream.select(F.col(key).cast("string").alias(key), F.col(ts).cast("long").alias("ts"))
+             .withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay))
+    return (timed.groupBy(key)
+            .applyInPandasWithState(_periodic_step(key, period_ms),
+                                    f"{key} string, report_ts long, view_count long", _PERIODIC_STATE,
+                                    "append", GroupStateTimeout.EventTimeTimeout))
+
+
 def event_timers(stream: DataFrame, ts: str, delay_ms: int = 5_000,
                  watermark_delay: str = "0 seconds") -> tuple[DataFrame, DataFrame]:
     """Arrival records and event-time timer records of a stream, as two streams.

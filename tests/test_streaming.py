@@ -508,3 +508,37 @@ def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
         [("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4), ("shared", 4)]
     table(spark.createDataFrame([("shared", 9)], "k string, n long"), 4)
     assert dict(tuple(r) for r in table.read(spark, 4).collect())["shared"] == 9
+
+
+def test_periodic_report_stream_equals_batch(spark, data_root):
+    from eventide.plans.clicks import stream_periodic_user_views
+    from eventide.streaming.patterns import periodic_reports
+    data_dir = f"{data_root}/sf0.001"
+    clicks = read_table(spark, data_dir, "page_clicks").select("user", "ts")
+    bounds = clicks.agg(F.min("ts"), F.max("ts")).first()
+    span = (bounds[1] - bounds[0]) // 3 + 1
+    staged = clicks.withColumn("_b", ((F.col("ts") - bounds[0]) / span).cast("long"))
+    replay = BatchReplay(staged, "_b", work_dir(spark, "periodic-in"))
+    replay.stage(0)
+    sink = BatchAppend(work_dir(spark, "periodic-out"))
+    query = (periodic_reports(replay.stream(spark), "user", "ts", 10_000, delay="0 seconds")
+             .writeStream.option("checkpointLocation", work_dir(spark, "periodic-ckpt")).outputMode("append")
+             .foreachBatch(sink).start())
+    try:
+        query.processAllAvailable()
+        replay.stage(1)
+        query.processAllAvailable()
+        replay.stage(2)
+        # made-up far-future click of a separate user lets event time pass every report
+        far = bounds[1] + 86_400_000
+        spark.createDataFrame([("end-of-input", far)], "user string, ts long") \
+            .write.mode("append").parquet(replay.folder)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = Counter(tuple(r) for r in sink.read(spark).where(F.col("user") != "end-of-input")
+                  .select("user", "report_ts", "view_count").collect())
+    want = Counter(tuple(r) for r in stream_periodic_user_views(spark, data_dir)
+                   .select("user", "report_ts", "view_count").collect())
+    assert got == want and sum(want.values()) > 0
