@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import utc_day
+from eventide.sinks import clustered_by
 from eventide.sources.clicks import page_of
 
 HOUR_MS = 3_600_000
@@ -27,8 +28,7 @@ def hourly_page_rollup(clicks: DataFrame, granularity_ms: int = HOUR_MS) -> Data
 
 def write_rollup(rollup: DataFrame, path: str, time_col: str = "hour_start") -> None:
     """Store a roll-up partitioned by UTC day; rewriting a day replaces only that day."""
-    (rollup.withColumn("day", utc_day(F.col(time_col)))
-     .repartition("day")
+    (clustered_by(rollup.withColumn("day", utc_day(F.col(time_col))), "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 

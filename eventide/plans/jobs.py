@@ -11,6 +11,7 @@ from eventide.operators import changes
 from eventide.operators import event_windows as ew
 from eventide.operators.rollup import hourly_page_rollup, write_rollup
 from eventide.session import work_dir
+from eventide.sinks import clustered_by
 from eventide.sources import envelopes as env
 from eventide.sources.actions import typed_actions
 from eventide.sources.tables import read_table, spread_for_cpu
@@ -42,7 +43,7 @@ def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = env.stamp_event_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                      env.APP_LOG_TOPIC))
     path = work_dir(spark, "app-logs")
-    kept.repartition("dt").write.partitionBy("dt").parquet(path)
+    clustered_by(kept, "dt").write.partitionBy("dt").parquet(path)
     return _read_back(spark, kept, path)
 
 
@@ -51,7 +52,7 @@ def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = env.stamp_table_and_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                          env.CHANGE_LOG_TOPIC))
     path = work_dir(spark, "change-logs")
-    kept.repartition("table_name", "dt").write.partitionBy("table_name", "dt").parquet(path)
+    clustered_by(kept, "table_name", "dt").write.partitionBy("table_name", "dt").parquet(path)
     return _read_back(spark, kept, path)
 
 

@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 DEFAULT_MODE = "errorifexists"
 
 
+def clustered_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows clustered by output folder columns before a partitioned write.
+
+    The rebalance hint shuffles by ``columns`` so each folder gets few files,
+    and lets adaptive execution split a value too large for one task (a day or
+    route holding a third of all rows) and merge small ones.  A plain
+    ``repartition(column)`` would write each value from a single task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_routed(df: DataFrame, route: str, path: str, fmt: str = "parquet", mode: str = DEFAULT_MODE) -> None:
     """Write each route (a column value) to its own sub-folder ``<route>=<value>`` of ``path``."""
-    df.repartition(route).write.mode(mode).partitionBy(route).format(fmt).save(path)
+    clustered_by(df, route).write.mode(mode).partitionBy(route).format(fmt).save(path)
 
 
 def delimited_line(columns: Sequence[str], sep: str = ",") -> Column:

@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.sinks import clustered_by
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -139,7 +141,7 @@ def import_partitioned(df: DataFrame, target: str, partition_by: str,
     if only is not None:
         out = out.where(F.col(partition_by) == F.lit(only))
     cols = [c for c in out.columns if c != partition_by] + [partition_by]
-    writer = out.select(*cols).repartition(partition_by).write
+    writer = clustered_by(out.select(*cols), partition_by).write
     if only is not None:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(target)
