@@ -129,8 +129,7 @@ def as_of_lookup(events: DataFrame, event_time: str, versions: DataFrame, versio
     if head.count() <= max_broadcast_rows:
         pieces = _validity_pieces(head, version_time, v_struct, bucket_ms)
         if pieces.count() <= max_broadcast_rows:
-            return _as_of_broadcast(events, event_time, head, version_time, v_struct, pieces,
-                                    payload, bucket_ms, name)
+            return _as_of_broadcast(events, event_time, head, v_struct, pieces, payload, bucket_ms, name)
     return _as_of_timeline(events, event_time, timed, version_time, v_struct, payload, bucket_ms, name)
 
 
@@ -146,8 +145,8 @@ def _validity_pieces(timed: DataFrame, version_time: str, v_struct, bucket_ms: i
     return closed.withColumn("_b", F.explode(F.sequence(first_b, last_b)))
 
 
-def _as_of_broadcast(events: DataFrame, event_time: str, timed: DataFrame, version_time: str, v_struct,
-                     pieces: DataFrame, payload: Sequence[str], bucket_ms: int, name: str) -> DataFrame:
+def _as_of_broadcast(events: DataFrame, event_time: str, timed: DataFrame, v_struct, pieces: DataFrame,
+                     payload: Sequence[str], bucket_ms: int, name: str) -> DataFrame:
     ev_cols = events.columns
     last = (timed.select(v_struct.alias("_v")).agg(F.max("_v").alias("_v")))
     last_t, last_v = last.select("_v._t").scalar(), last.select("_v").scalar()
