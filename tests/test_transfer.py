@@ -88,3 +88,25 @@ def test_csv_table_keeps_blanks(spark):
     got = sorted(tuple(r) for r in sinks.read_csv_table(
         spark, location, [("uid", "string"), ("url", "string"), ("ts", "bigint")]).collect())
     assert got == sorted(rows)
+
+
+def test_routed_write_splits_a_hot_route_over_several_files(spark):
+    import os
+
+    from eventide.session import work_dir
+    from eventide.sinks import write_routed
+    # one route holds 90% of the rows
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.lit("cold")).otherwise(F.lit("hot"))
+                                    .alias("route"), F.col("id"), F.sha2(F.col("id").cast("string"), 256)
+                                    .alias("payload"))
+    path = work_dir(spark, "hot-route")
+    saved = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        write_routed(df, "route", path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", saved)
+    hot_files = [f for f in os.listdir(os.path.join(path, "route=hot")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    assert spark.read.parquet(path).groupBy("route").count().orderBy("route").collect() == \
+        [("cold", 2_000), ("hot", 18_000)]
