@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import word_counts
+from eventide.operators.broadcast import broadcast_if_small
 from eventide.operators.scan import positions
 from eventide.sources.tables import read_table, spread_for_cpu
 
@@ -29,13 +30,14 @@ def document_batches(docs: DataFrame, per_batch: int = DOCS_PER_BATCH) -> DataFr
     """Number documents into micro-batches of ``per_batch`` in doc_id order (``batch`` from 0).
 
     Only the ids go through the ranking scan; the batch numbers are joined
-    back by ``doc_id``, so the texts stay spread over all tasks.
+    back by ``doc_id``.  When the id-to-batch table is small enough (counted),
+    it is broadcast, so the texts are not shuffled at all.
     """
     ids = docs.select("doc_id")
     numbered = positions(ids, [], [F.col("doc_id")],
                          F.floor(F.col("doc_id") / ID_BUCKET_WIDTH).cast("long"), name="_rank")
     batches = numbered.select("doc_id", ((F.col("_rank") - 1) / per_batch).cast("long").alias("batch"))
-    return docs.join(batches, "doc_id")
+    return docs.join(broadcast_if_small(batches), "doc_id")
 
 
 def per_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
