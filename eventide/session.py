@@ -51,10 +51,13 @@ def ensure_session_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; a local one only for a local session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            # DataFrame.checkpoint() writes under the context's folder: point it at the shared one
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
