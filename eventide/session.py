@@ -29,13 +29,37 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition; adaptive execution merges smaller ones.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = ADVISORY_PARTITION_BYTES,
+                           lowest: int = 200, highest: int = 100_000) -> int:
+    """Initial shuffle partition count for an expected largest shuffle of ``shuffle_bytes``.
+
+    Enough partitions that each holds about ``target_bytes`` (so a task's share
+    fits in executor memory without spilling), within ``[lowest, highest]``;
+    adaptive execution coalesces the partitions a smaller stage does not need.
+    """
+    wanted = -(-max(shuffle_bytes, 0) // target_bytes)
+    return max(lowest, min(highest, wanted))
+
+
 def build_session(master: str | None = None, app_name: str = "eventide",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or fetch) a session with the settings the jobs assume."""
+                  conf: dict[str, str] | None = None, shuffle_bytes: int | None = None) -> SparkSession:
+    """Create (or fetch) a session with the settings the jobs assume.
+
+    ``shuffle_bytes``, the expected size of the largest shuffle, sizes the
+    initial shuffle partition count (see :func:`shuffle_partitions_for`).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = {}
+    if shuffle_bytes is not None:
+        sized = {"spark.sql.shuffle.partitions": str(shuffle_partitions_for(shuffle_bytes)),
+                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES)}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_session_settings(spark)

@@ -50,3 +50,10 @@ def test_local_session_gets_a_private_folder_once():
     first = checkpoint_root(session)
     assert checkpoint_root(session) == first
     assert session.sparkContext.dir == first
+
+
+def test_shuffle_partitions_follow_the_expected_shuffle_size():
+    from eventide.session import ADVISORY_PARTITION_BYTES, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(1_000 * ADVISORY_PARTITION_BYTES + 1) == 1_001
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
