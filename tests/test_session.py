@@ -57,3 +57,18 @@ def test_shuffle_partitions_follow_the_expected_shuffle_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(1_000 * ADVISORY_PARTITION_BYTES + 1) == 1_001
     assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
+
+
+def test_materialize_keeps_rows_and_cuts_lineage(spark, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    from eventide.session import materialize
+    source = tmp_path / "rows"
+    spark.range(50).withColumn("g", F.col("id") % 3).write.parquet(str(source))
+    derived = spark.read.parquet(str(source)).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    stored = materialize(derived)
+    assert sorted(tuple(r) for r in stored.collect()) == [(0, 17), (1, 17), (2, 16)]
+    capsys.readouterr()
+    stored.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" not in plan and "HashAggregate" not in plan
