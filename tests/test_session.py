@@ -71,4 +71,4 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark, tmp_path, capsys):
     capsys.readouterr()
     stored.explain()
     plan = capsys.readouterr().out
-    assert "FileScan" not in plan and "HashAggregate" not in plan
+    assert "ExistingRDD" in plan and "FileScan" not in plan and "HashAggregate" not in plan
