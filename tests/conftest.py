@@ -16,6 +16,7 @@ def spark():
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", ckpt)
+               .config("spark.sql.warehouse.dir", os.path.join(ckpt, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(ckpt)
