@@ -73,13 +73,9 @@ def token_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages that repeat an earlier document's, with the text that deduplication cuts out."""
-    docs = table(spark, data_dir, "documents")
-    found = substrings.repeated_passages(docs)
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    passage = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("stop") - F.col("start")).cast("string")
-    return (found.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-            .select("doc_id", "first_doc_id", "start", "stop", "words", passage.alias("passage")))
+    """Passages that repeat an earlier document's, as byte ranges that deduplication cuts out."""
+    found = substrings.repeated_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "first_doc_id", "start", "stop", "words")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
