@@ -13,8 +13,14 @@ DAY_MS = 86_400_000
 
 
 def utc_day_of_millis(ms: Column) -> Column:
-    """The UTC calendar day of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    """The UTC calendar day of an epoch-millisecond value; NULL where it is beyond the calendar."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).try_cast("int"))
+
+
+def timestamp_of_millis(ms: Column) -> Column:
+    """The timestamp of an epoch-millisecond value; NULL where its microseconds do not fit 64 bits."""
+    most = ((1 << 63) - 1) // 1000
+    return F.when(ms.between(-most, most), F.timestamp_millis(ms))
 
 
 def utc_day(ts: Column) -> Column:

@@ -19,7 +19,7 @@ def words_of(text: Column) -> Column:
     one split on either separator yields the same tokens as splitting into
     lines and each line into words.
     """
-    trimmed = F.regexp_replace(text, " +(\n|$)", "$1")
+    trimmed = F.regexp_replace(text, r" +(\n|\z)", "$1")
     return F.split(trimmed, "[ \n]", -1)
 
 

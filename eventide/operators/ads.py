@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.datetime import minute_second_of_millis, utc_day
+from eventide.functions.datetime import minute_second_of_millis, timestamp_of_millis, utc_day
 
 BUCKET_MS = 10_000
 TREND_SPAN_MS = 60_000
@@ -48,7 +48,7 @@ def trend_series(per_bucket: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int
                      minute_second_of_millis(F.col("bucket")).alias("xtime"),
                      F.col(count).cast("string").alias("yval"))
     return (ends.groupBy("end").agg(F.sort_array(F.collect_list(point)).alias("_pts"))
-            .select(F.timestamp_millis("end").alias("window_end"),
+            .select(timestamp_of_millis(F.col("end")).alias("window_end"),
                     F.to_json(F.transform("_pts", lambda p: F.struct(p["xtime"].alias("xtime"),
                                                                      p["yval"].alias("yval"))))
                     .alias("series")))
@@ -64,23 +64,28 @@ def batch_number(append_ts: str, origin_ms: int, interval_ms: int) -> F.Column:
     return F.floor((F.unix_millis(F.col(append_ts)) - F.lit(origin_ms)) / interval_ms).cast("long")
 
 
-def blacklist(clicks: DataFrame, batch: F.Column, batch_limit: int = 30, total_limit: int = 30) -> DataFrame:
-    """Users banned by the per-batch click rules, with the first batch that banned them.
+def click_ban_step(clicks: DataFrame, batch: F.Column, banned: DataFrame, totals: DataFrame, batch_limit: int = 30,
+                   total_limit: int = 30, keep=lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """New bans and changed totals after the rule batches that ``clicks`` hold.
 
-    Per (day, user, ad) and batch: a batch count ``>= batch_limit`` bans at
-    once and is not stored; otherwise it is added to the stored total and a
-    total ``> total_limit`` bans.  Bans act from the next batch and never end,
-    so before a user's first ban none of their clicks is dropped: the first ban
-    is the earliest batch at which any of the user's (day, ad) series trips a
-    rule.  The running totals are windows over one series' batch counts, which
-    hold at most one row per batch of one day.
+    ``banned(userid, ...)`` and ``totals(day, userid, adid, n)`` are the state
+    before them.  Clicks of banned users are dropped.  Per (day, user, ad) and
+    batch, a count of at least ``batch_limit`` bans and is not stored; otherwise it
+    is added to the stored total, and a total above ``total_limit`` bans.  A ban acts
+    from the next batch on, so a user's later clicks do not reach the totals.
+    ``keep`` may store the per-batch counts, which several steps read.
     """
-    per_batch = (clicks.withColumn("batch", batch)
-                 .groupBy(utc_day(F.col("event_ts")).alias("day"), "userid", "adid", "batch")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    series = Window.partitionBy("day", "userid", "adid").orderBy("batch") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stored = F.sum(F.when(F.col("n") < batch_limit, F.col("n")).otherwise(0)).over(series)
-    trips = per_batch.withColumn("_stored", stored).where(
-        (F.col("n") >= batch_limit) | (F.col("_stored") > total_limit))
-    return trips.groupBy("userid").agg(F.min("batch").alias("banned_batch"))
+    counts = keep(clicks.join(banned.select("userid"), "userid", "left_anti").withColumn("batch", batch)
+                  .groupBy(utc_day(F.col("event_ts")).alias("day"), "userid", "adid", "batch")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    series = ["day", "userid", "adid"]
+    before = totals.select(F.col("day").alias("_day"), F.col("userid").alias("_user"), F.col("adid").alias("_ad"), F.col("n").alias("_before"))
+    known = counts.join(before, F.col("day").eqNullSafe(F.col("_day")) & (F.col("userid") == F.col("_user")) & (F.col("adid") == F.col("_ad")), "left")
+    so_far = Window.partitionBy(*series).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = F.when(F.col("n") < batch_limit, F.col("n")).otherwise(0)
+    running = known.select(*series, "batch", "n", (F.coalesce("_before", F.lit(0)) + F.sum(added).over(so_far)).alias("total"))
+    bans = (running.where((F.col("n") >= batch_limit) | (F.col("total") > total_limit))
+            .groupBy("userid").agg(F.min("batch").alias("banned_batch")))
+    updated = (running.join(bans, "userid", "left").where(F.col("banned_batch").isNull() | (F.col("batch") <= F.col("banned_batch")))
+               .groupBy(*series).agg(F.max("total").alias("n")))
+    return bans, updated

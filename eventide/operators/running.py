@@ -85,7 +85,7 @@ def every_nth_mean(df: DataFrame, key: str, ts: str, n: int = 5, seq: str = "cli
     """At every ``n``-th row of a key, the floored mean of ``ts`` over all its rows so far."""
     out = prefix_aggregate(df, [seq], seq_bucket(seq, bucket_width),
                            [Running("n", "sum", F.lit(1).cast("long")),
-                            Running("_sum", "sum", F.col(ts).cast("long"))], keys=[key])
+                            Running("_sum", "sum", F.col(ts).cast("decimal(38,0)"))], keys=[key])
     return (out.where(F.col("n") % n == 0)
             .select(key, "n", flooring_div("_sum", "n").alias(f"avg_{ts}")))
 

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ads
+from eventide.session import work_dir
+from eventide.sinks import write_with_rejects
 from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import read_table
 
-# Micro-batches of the blacklist job: 3 s of append time from the start of the data.
-BLACKLIST_ORIGIN_MS = int(datetime(2026, 3, 2, tzinfo=timezone.utc).timestamp() * 1000)
-BLACKLIST_INTERVAL_MS = 3_000
-
 # Where the export target of ``export_upsert`` stops before the export.
 EXPORT_TARGET_BEFORE = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
@@ -34,9 +32,14 @@ c AS (SELECT *, CAST(f[1] AS BIGINT) AS ts, f[2] AS area, f[3] AS city, f[4] AS
 
 
 def topic_source_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ad-click messages decoded into typed clicks with their partition and offset."""
-    return _clicks(spark, data_dir).select("topic_partition", "topic_offset", "event_ts", "area", "city",
-                                           "userid", "adid")
+    """Valid ad-click messages decoded into typed clicks with their partition and offset.
+
+    Malformed values are stored beside them with their partition and offset.
+    """
+    clicks, rejected = decode_clicks(read_table(spark, data_dir, "ad_messages"))
+    place = ["topic_partition", "topic_offset"]
+    return write_with_rejects(clicks.select(*place, "event_ts", "area", "city", "userid", "adid"),
+                              rejected.select(*place, "value"), work_dir(spark, "decoded-ad-messages"))
 
 
 TOPIC_SOURCE_DECODE_SQL = "WITH" + _VALID + """
@@ -80,12 +83,6 @@ SELECT adid, count(*) AS click_count FROM c GROUP BY adid
 """
 
 
-def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users banned for clicking one ad too often in a day, with the batch that banned them."""
-    batch = ads.batch_number("append_ts", BLACKLIST_ORIGIN_MS, BLACKLIST_INTERVAL_MS)
-    return ads.blacklist(_clicks(spark, data_dir), batch)
-
-
 AD_BLACKLIST_STREAM_SQL = "WITH" + _VALID + """,
 k AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, userid, adid,
              CAST(floor((epoch_ms(append_ts) - 1772409600000) / 3000) AS BIGINT) AS batch FROM c),

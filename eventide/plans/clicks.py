@@ -334,7 +334,7 @@ def user_name_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_click_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted (weight one) mean click time per user, floored."""
     sums = _clicks(spark, data_dir).withColumn("w", F.lit(1).cast("long")).groupBy("user").agg(
-        F.sum(F.col("ts") * F.col("w")).alias("_num"), F.sum("w").alias("_den"))
+        F.sum(F.col("ts").cast("decimal(38,0)") * F.col("w")).alias("_num"), F.sum("w").alias("_den"))
     return sums.select("user", flooring_div("_num", "_den").alias("avg_ts"))
 
 

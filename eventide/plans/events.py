@@ -183,7 +183,7 @@ def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     obj = F.col("obj")
     rules = (recs.where(F.col("ts_text").rlike(r"^-?[0-9]+$"))
              .select((F.col("ts_text").cast("long") * 1000).alias("rule_time"), "pos",
-                     (F.col("type") == F.lit(changes.DELETE)).alias("is_delete"),
+                     F.col("type").eqNullSafe(F.lit(changes.DELETE)).alias("is_delete"),
                      env.field(obj, "$.data.id", "long").alias("rule_id"),
                      env.field(obj, "$.data.action1").alias("action1"),
                      env.field(obj, "$.data.action2").alias("action2")))

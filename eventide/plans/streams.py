@@ -9,6 +9,7 @@ is read back from the job's sink.
 from __future__ import annotations
 
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs, timers
 from eventide.streaming.replay import BatchReplay, run_in_stages
-from eventide.streaming.sinks import ChunkedDelivery, KeyedTable, write_chunk_files
+from eventide.streaming.sinks import BatchAppend, KeyedTable
 
 STAGES = 4
 ONE_GIB = 1 << 30
-TYPICAL_LINE_BYTES = 64
+
+# Rule batches of the click blacklist: 3 s of append time from this moment.
+BLACKLIST_ORIGIN_MS = int(datetime(2026, 3, 2, tzinfo=timezone.utc).timestamp() * 1000)
+BLACKLIST_INTERVAL_MS = 3_000
 
 
 def staged_clicks(spark: SparkSession, data_dir: str, stages: int = STAGES) -> tuple[BatchReplay, list]:
@@ -44,12 +48,16 @@ def staged_clicks(spark: SparkSession, data_dir: str, stages: int = STAGES) -> t
 
 
 def staged_ad_messages(spark: SparkSession, data_dir: str, stages: int = STAGES) -> tuple[BatchReplay, list]:
-    """Ad-click topic messages split into ``stages`` consecutive ranges of append time."""
+    """Ad-click topic messages split into ``stages`` consecutive ranges of append time.
+
+    Ranges start and end between two rule batches of the blacklist.
+    """
     messages = read_table(spark, data_dir, "ad_messages")
     bounds = messages.agg(F.min(F.unix_millis("append_ts")).alias("lo"),
                           F.max(F.unix_millis("append_ts")).alias("hi")).first()
     lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
-    width = max(1, (hi - lo) // stages + 1)
+    lo -= (lo - BLACKLIST_ORIGIN_MS) % BLACKLIST_INTERVAL_MS
+    width = ((hi - lo) // stages // BLACKLIST_INTERVAL_MS + 1) * BLACKLIST_INTERVAL_MS
     staged = messages.withColumn("_stage", ((F.unix_millis("append_ts") - lo) / width).cast("long"))
     return BatchReplay(staged, "_stage", work_dir(spark, "ad-stream-input")), [(s, s) for s in range(stages)]
 
@@ -107,6 +115,24 @@ def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("adid", "click_count")
 
 
+def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users banned for clicking one ad too often in a day, with the rule batch that banned them.
+
+    The stream is stopped and restarted between its parts and keeps the blacklist
+    and the daily totals per user and ad in stored tables.
+    """
+    replay, stages = staged_ad_messages(spark, data_dir)
+    job = jobs.AdBlacklist(work_dir(spark, "ad-blacklist"), ads.batch_number("append_ts", BLACKLIST_ORIGIN_MS, BLACKLIST_INTERVAL_MS))
+    ckpt = work_dir(spark, "ad-blacklist-ckpt")
+
+    def start():
+        clicks, _ = decode_clicks(replay.stream(spark))
+        return (clicks.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+                .foreachBatch(job).start())
+    run_in_stages(replay, stages, start)
+    return job.blacklist(spark)
+
+
 def latest_url_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's URL of the latest click, kept as a key-value table updated by the stream."""
     replay, stages = staged_clicks(spark, data_dir)
@@ -124,10 +150,12 @@ def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click stream written as rolling text files 'user,url,ts'; the files' lines read back."""
     replay, stages = staged_clicks(spark, data_dir)
     out, ckpt = work_dir(spark, "rolling-files"), work_dir(spark, "rolling-files-ckpt")
+    line = delimited_line(["user", "url", "ts"])
+    longest = read_table(spark, data_dir, "page_clicks").agg(F.max(F.octet_length(line))).first()[0] or 0
 
     def start():
-        lines = replay.stream(spark).select(delimited_line(["user", "url", "ts"]).alias("value"))
-        return jobs.start_rolling_files(lines, out, ckpt, max_records_per_file=ONE_GIB // TYPICAL_LINE_BYTES,
+        lines = replay.stream(spark).select(line.alias("value"))
+        return jobs.start_rolling_files(lines, out, ckpt, max_records_per_file=ONE_GIB // (longest + 1),
                                         available_now=True)
     run_in_stages(replay, stages, start)
     return spark.read.text(out).select(F.col("value").alias("line"))
@@ -142,13 +170,12 @@ def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks delivered in chunks of at most ten rows across a stop and restart; delivered rows."""
     replay, _ = staged_clicks(spark, data_dir, stages=2)
     folder, ckpt = work_dir(spark, "delivered-chunks"), work_dir(spark, "delivery-ckpt")
-    delivery = ChunkedDelivery(write_chunk_files(folder), size=10, order_by=["click_seq"])
 
     def start():
         stream = replay.stream(spark).select("click_seq", "user", "url", "ts")
-        return jobs.start_chunked_delivery(stream, delivery, ckpt)
+        return jobs.start_chunked_delivery(stream, folder, ckpt, size=10)
     run_in_stages(replay, [(0, 0), (1, 1)], start)
-    return spark.read.schema("click_seq long, user string, url string, ts long").json(folder)
+    return BatchAppend(folder).read(spark).select("click_seq", "user", "url", "ts")
 
 
 BUFFERED_DELIVERY_SQL = "SELECT click_seq, user, url, ts FROM page_clicks"
@@ -192,8 +219,7 @@ SELECT s, s + INTERVAL 6 SECOND, NULL, sum(n) FROM k GROUP BY s
 """
 
 
-def stream_processing_timer(spark: SparkSession, data_dir: str, delay_ms: int = 5_000,
-                            timeout_s: float = 300) -> DataFrame:
+def stream_processing_timer(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """For each click, an arrival record and a timer record ``delay_ms`` later by the wall clock.
 
     The stream runs on a one-second processing-time trigger until every click's
@@ -207,14 +233,11 @@ def stream_processing_timer(spark: SparkSession, data_dir: str, delay_ms: int =
     records = timers.processing_timers(replay.stream(spark), "user", "click_seq", delay_ms)
     query = (records.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
              .outputMode("append").trigger(processingTime="1 second").start())
-    deadline = time.monotonic() + timeout_s
     try:
-        while time.monotonic() < deadline:
+        while query.lastProgress is None or _committed_rows(spark, out) < expected:
             if query.exception() is not None:
                 raise query.exception()
             time.sleep(1)
-            if query.lastProgress is not None and _committed_rows(spark, out) >= expected:
-                break
     finally:
         query.stop()
     result = spark.read.parquet(out)

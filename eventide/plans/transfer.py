@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide import sinks, transfer
 from eventide.operators import ads
 from eventide.plans.clicks import bucket_column, route_column
-from eventide.session import work_dir
+from eventide.session import materialize, work_dir
 from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import SCHEMAS, read_table, table_path
 
@@ -51,7 +51,9 @@ UNION ALL SELECT 'products', count(*) FROM products
 def import_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events newer than the last imported mark, with the next mark."""
     source = read_table(spark, data_dir, "order_events")
-    return transfer.incremental_append(source, "ts", INCREMENTAL_MARK, work_dir(spark, "incremental"))
+    root = work_dir(spark, "incremental")
+    mark = transfer.stored_mark(spark, f"{root}/marks", first=INCREMENTAL_MARK)
+    return transfer.incremental_append(source, "ts", mark, f"{root}/rows", f"{root}/marks")
 
 
 IMPORT_INCREMENTAL_APPEND_SQL = """
@@ -71,7 +73,9 @@ def import_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     merged = transfer.incremental_merge(stored, events, "order_id", "ts", INCREMENTAL_MARK, _LATEST)
-    return merged.select("order_id", "user_id", "event_type", "ts")
+    # The merge reads the stored table, so its result is kept aside before it takes the table's place.
+    materialize(merged.select(*stored.columns)).write.mode("overwrite").parquet(stored_path)
+    return spark.read.parquet(stored_path).select("order_id", "user_id", "event_type", "ts")
 
 
 IMPORT_INCREMENTAL_MERGE_SQL = """

@@ -116,3 +116,10 @@ def read_csv_table(spark: SparkSession, location: str, schema: Sequence[tuple[st
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a relational table (one connection per partition, batched inserts)."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def write_with_rejects(accepted: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
+    """Store what an ingest accepted and what it rejected, side by side; returns the accepted rows read back."""
+    rejected.write.parquet(f"{root}/rejected")
+    accepted.write.parquet(f"{root}/accepted")
+    return accepted.sparkSession.read.schema(accepted.schema).parquet(f"{root}/accepted")

@@ -33,9 +33,9 @@ def parse_id_list(c: Column) -> Column:
 
 
 def id_list_is_clean(c: Column) -> Column:
-    """True when every trimmed element of the list is empty or an integer (NULL/'null' lists are clean)."""
+    """True when every trimmed element of the list is empty or an integer of 64 bits (NULL/'null' lists are clean)."""
     parts = F.transform(F.split(c, ",", -1), lambda x: F.trim(x))
-    bad = F.exists(parts, lambda x: (x != F.lit("")) & ~x.rlike(_INTEGER))
+    bad = F.exists(parts, lambda x: (x != F.lit("")) & ~(x.rlike(_INTEGER) & x.try_cast("bigint").isNotNull()))
     return ~list_present(c) | ~bad
 
 
@@ -43,10 +43,10 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw visit actions into (clean typed rows, rejected raw rows).
 
     A row is rejected when ``action_time`` is not ``yyyy-MM-dd HH:mm:ss`` or an
-    id-list element is neither empty nor an integer.  Together the two outputs
+    id-list element is neither empty nor an integer of 64 bits.  Together the two outputs
     hold every input row exactly once.
     """
-    ts = F.try_to_timestamp(F.col("action_time"), F.lit(ACTION_TIME_FORMAT))
+    ts = F.try_to_timestamp(F.concat("action_time", F.lit("+00:00")), F.lit(ACTION_TIME_FORMAT + "XXX"))
     ok = ts.isNotNull()
     for c in LIST_COLUMNS:
         ok = ok & id_list_is_clean(F.col(c))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import timestamp_of_millis
+
 _INTEGER = r"^[+-]?[0-9]+$"
 
 TOPIC_COLUMNS = ("topic", "topic_partition", "topic_offset", "append_ts", "msg_key", "value")
@@ -42,7 +44,7 @@ def decode_clicks(messages: DataFrame, value: str = "value") -> tuple[DataFrame,
     clicks = (present.where(ok)
               .withColumn("_p", parts)
               .withColumn("ts", F.col("_p").getItem(0).cast("long"))
-              .withColumn("event_ts", F.timestamp_millis(F.col("ts")))
+              .withColumn("event_ts", timestamp_of_millis(F.col("ts")))
               .withColumn("area", F.col("_p").getItem(1))
               .withColumn("city", F.col("_p").getItem(2))
               .withColumn("userid", F.col("_p").getItem(3))

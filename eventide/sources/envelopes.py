@@ -81,6 +81,8 @@ def with_body_object(envelopes: DataFrame, topic: str | None = None) -> DataFram
     or the projections that read it, so the checks and the field reads all use
     the same parsed value.
     """
+    # an object with a repeated key is still one JSON object
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = envelopes
     if topic is not None:
         df = df.where(F.col("headers").getItem("topic") == F.lit(topic))
@@ -127,7 +129,7 @@ def _seconds_text_to_millis_text(text: Column) -> Column:
     as_decimal = text.try_cast("decimal(38,9)") * F.lit(1000)
     plain = F.regexp_replace(F.regexp_replace(as_decimal.cast("string"), r"(\.[0-9]*?)0+$", "$1"),
                              r"\.$", "")
-    return F.when(text.rlike(r"^-?[0-9]+$"), (text.try_cast("long") * F.lit(1000)).cast("string")) \
+    return F.when(text.rlike(r"^-?[0-9]+$"), (text.try_cast("decimal(30,0)") * F.lit(1000)).cast("string")) \
         .otherwise(plain)
 
 

@@ -6,14 +6,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.datetime import utc_day
 from eventide.functions.text import word_counts
 from eventide.operators.event_windows import event_time
-from eventide.streaming.sinks import BatchAppend, ChunkedDelivery, KeyedTable
+from eventide.operators.ads import click_ban_step
+from eventide.session import materialize
+from eventide.streaming.sinks import BatchAppend, KeyedTable, in_chunks
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -69,10 +70,10 @@ def start_per_batch_word_count(stream: DataFrame, sink_root: str, checkpoint: st
             .foreachBatch(BatchAppend(sink_root, per_batch)).start())
 
 
-def start_chunked_delivery(stream: DataFrame, delivery: ChunkedDelivery, checkpoint: str,
+def start_chunked_delivery(stream: DataFrame, root: str, checkpoint: str, size: int = 10,
                            available_now: bool = True) -> StreamingQuery:
-    """Hand rows downstream in chunks (see ``ChunkedDelivery``)."""
-    return _writer(stream, checkpoint, available_now, None).foreachBatch(delivery).start()
+    """Deliver rows to ``root`` in numbered chunks of at most ``size`` rows; a replayed batch replaces its own."""
+    return _writer(stream, checkpoint, available_now, None).foreachBatch(BatchAppend(root, in_chunks(size))).start()
 
 
 def start_rolling_files(lines: DataFrame, path: str, checkpoint: str, roll_every: str = "15 minutes",
@@ -122,47 +123,31 @@ def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str,
 
 
 class AdBlacklist:
-    """The click blacklist as a ``foreachBatch`` job over versioned state tables.
-
-    Batch ``n`` reads the blacklist and the per-(day, user, ad) totals written
-    by batch ``n - 1``, drops clicks of users banned earlier, counts the rest,
-    bans a user whose batch count reaches ``batch_limit`` (not stored) or whose
-    stored total exceeds ``total_limit``, and writes both tables as version
-    ``n``.  A replayed batch rewrites the same version from the same input.
-    ``label`` (optional) names a column whose minimum labels the batch in the
-    blacklist instead of the micro-batch id.
+    """The click blacklist as a ``foreachBatch`` job over two stored tables.
+
+    A micro-batch may cover many rule batches; ``batch`` numbers them (by default
+    the micro-batch is one rule batch).  Each run starts from the blacklist and the
+    per-(day, user, ad) totals stored before it, applies the rules to its rule
+    batches in order and stores what changed.  A replayed micro-batch reads the
+    same earlier state and rewrites the same rows, so nothing is counted twice.
     """
 
-    def __init__(self, root: str, batch_limit: int = 30, total_limit: int = 30, label: str | None = None):
+    def __init__(self, root: str, batch: Column | None = None, batch_limit: int = 30, total_limit: int = 30):
         self.banned = KeyedTable(f"{root}/blacklist", ["userid"])
         self.totals = KeyedTable(f"{root}/user_ad_count", ["day", "userid", "adid"])
-        self.batch_limit = batch_limit
-        self.total_limit = total_limit
-        self.label = label
+        self.batch = batch
+        self.limits = batch_limit, total_limit
         self.last_batch = -1
 
     def __call__(self, clicks: DataFrame, batch_id: int) -> None:
         spark = clicks.sparkSession
         banned = self.banned.read(spark, batch_id - 1, "userid string, banned_batch long")
         totals = self.totals.read(spark, batch_id - 1, "day date, userid string, adid string, n long")
-        label = F.lit(batch_id).cast("long")
-        if self.label:
-            label = clicks.agg(F.min(self.label).cast("long")).scalar()
-        allowed = clicks.join(banned.select("userid"), "userid", "left_anti")
-        counts = (allowed.groupBy(utc_day(F.col("event_ts")).alias("day"), "userid", "adid")
-                  .agg(F.count(F.lit(1)).alias("batch_n")))
-        stored = counts.where(F.col("batch_n") < self.batch_limit)
-        updated = (stored.join(totals, ["day", "userid", "adid"], "left")
-                   .select("day", "userid", "adid",
-                           (F.coalesce(F.col("n"), F.lit(0)) + F.col("batch_n")).alias("n")))
-        new_bans = (counts.where(F.col("batch_n") >= self.batch_limit).select("userid")
-                    .unionByName(updated.where(F.col("n") > self.total_limit).select("userid"))
-                    .distinct().join(banned.select("userid"), "userid", "left_anti")
-                    .withColumn("banned_batch", label))
+        number = F.lit(batch_id).cast("long") if self.batch is None else self.batch
+        bans, updated = click_ban_step(clicks, number, banned, totals, *self.limits, keep=materialize)
         self.totals.upsert(updated, batch_id)
-        self.banned.upsert(new_bans, batch_id)
+        self.banned.upsert(bans, batch_id)
         self.last_batch = batch_id
 
-    def blacklist(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        return self.banned.read(spark, self.last_batch if batch_id is None else batch_id,
-                                "userid string, banned_batch long")
+    def blacklist(self, spark: SparkSession) -> DataFrame:
+        return self.banned.read(spark, self.last_batch, "userid string, banned_batch long")

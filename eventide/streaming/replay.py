@@ -42,21 +42,26 @@ class BatchReplay:
         return reader.parquet(self.folder)
 
 
-def run_until_done(start: Callable[[], StreamingQuery], timeout_s: float = 600) -> StreamingQuery:
-    """Start an ``availableNow`` query, wait for it to drain its input, and stop it."""
+def run_until_done(start: Callable[[], StreamingQuery], timeout_s: float | None = None) -> StreamingQuery:
+    """Start an ``availableNow`` query and wait until it has drained its input.
+
+    There is no limit unless the caller sets one; a query still running then is
+    stopped and a ``TimeoutError`` raised, since its output is incomplete.
+    """
     query = start()
     try:
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"the stream had not drained its input after {timeout_s} s")
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
     return query
 
 
 def run_in_stages(replay: BatchReplay, stages: Iterable[tuple], start: Callable[[], StreamingQuery],
-                  timeout_s: float = 600) -> int | None:
+                  timeout_s: float | None = None) -> int | None:
     """Stage each (first, last) batch range, then run the query from its checkpoint until it drains.
 
     Every run after the first is a restart that resumes from the checkpoint.

@@ -3,85 +3,79 @@
 Every sink here is idempotent per micro-batch id, so a batch replayed after a
 failure or restart leaves the output unchanged:
 
-* ``KeyedTable`` keeps a table of latest values per key as versions
-  ``<root>/v=<batch id>``; batch ``n`` reads version ``n - 1``, applies its
-  changes and writes version ``n`` (rewriting version ``n`` on replay).  This
-  suits state tables of bounded size, such as totals per key.  Only the last
-  ``keep_versions`` versions written by the same table object are kept: older
-  ones it wrote itself are removed, so a long-running stream does not keep one
-  full copy per micro-batch;
-* ``ChunkedDelivery`` hands each micro-batch downstream in chunks of at most
-  ``size`` rows; chunk names derive from (batch id, partition, chunk number),
-  so a replayed batch overwrites rather than repeats;
+* ``KeyedTable`` keeps the latest row per key.  Each micro-batch writes only the
+  keys it changed, under its own id, and readers take the newest row of each key;
 * ``BatchAppend`` appends each micro-batch under ``<root>/batch=<id>``,
-  replacing that folder on replay.
+  replacing that folder on replay;
+* ``in_chunks`` numbers a batch's rows for delivery in chunks of bounded size.
 """
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return False
-        raise
+ROW_BITS = 33   # monotonically_increasing_id() keeps the row's place in its partition in the low 33 bits
 
 
 class KeyedTable:
-    """A table of the latest row per key, updated by each micro-batch."""
+    """A table of the latest row per key, updated by each micro-batch.
+
+    Every ``fold_every`` batches the current rows are folded into one of two
+    folders, written in turn, so a reader needs one folded copy and the few
+    batches after it, and a failure while folding leaves the other copy whole.
+    """
 
-    def __init__(self, root: str, keys: Sequence[str], keep_versions: int = 3):
-        if keep_versions < 2:
-            raise ValueError("keep_versions must be at least 2: a replayed batch reads the version before it")
+    def __init__(self, root: str, keys: Sequence[str], fold_every: int = 20):
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.keep_versions = keep_versions
-        self._written: set[int] = set()
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id}"
+        self.fold_every = fold_every
 
     def read(self, spark: SparkSession, batch_id: int, schema=None) -> DataFrame | None:
-        path = self.version_path(batch_id)
-        if batch_id < 0 or not _exists(spark, path):
+        """The table after micro-batch ``batch_id``.
+
+        Before the first batch (a negative id) it is empty, or None without a
+        ``schema``.  A table whose batches are missing is an error.
+        """
+        if batch_id < 0:
             return None if schema is None else spark.createDataFrame([], schema)
-        return spark.read.parquet(path)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Write version ``batch_id`` = version ``batch_id - 1`` with ``changes`` replacing their keys."""
-        spark = changes.sparkSession
-        previous = self.read(spark, batch_id - 1, changes.schema).alias("_old")
-        touched = changes.select(*self.keys).alias("_new")
-        # NULL is a key value of its own: keys match null-safely
-        same_key = [F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in self.keys]
-        kept = previous.join(touched, same_key, "left_anti")
-        merged = kept.unionByName(changes.select(*kept.columns))
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
-        self._written.add(batch_id)
-        self._drop_old_versions(spark, batch_id)
-        return spark.read.parquet(self.version_path(batch_id))
-
-    def _drop_old_versions(self, spark: SparkSession, latest: int) -> None:
-        """Remove versions older than the last ``keep_versions`` that this object wrote."""
-        old = sorted(v for v in self._written if v <= latest - self.keep_versions)
-        if not old:
-            return
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for v in old:
-            path = jvm.org.apache.hadoop.fs.Path(self.version_path(v))
-            path.getFileSystem(conf).delete(path, True)
-            self._written.discard(v)
+        return self._latest(spark, batch_id, batch_id).drop("version")
+
+    def _latest(self, spark: SparkSession, batch_id: int, folded_up_to: int) -> DataFrame:
+        rows = spark.read.parquet(f"{self.root}/changes").where(F.col("version") <= batch_id)
+        folded = self._folded(spark, folded_up_to)
+        if folded is not None:
+            up_to, kept = folded
+            rows = kept.unionByName(rows.where(F.col("version") > up_to))
+        values = [c for c in rows.columns if c not in (*self.keys, "version")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "version"), "version").alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in (*values, "version")])
+
+    def _folded(self, spark: SparkSession, batch_id: int) -> tuple[int, DataFrame] | None:
+        """The newest folded copy not after ``batch_id``, with the last batch it holds."""
+        found = []
+        for slot in range(2 if batch_id + 1 >= self.fold_every else 0):
+            try:
+                copy = spark.read.parquet(f"{self.root}/folded-{slot}")
+            except AnalysisException as missing:
+                if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
+                continue
+            first = copy.select("up_to").first()
+            if first is not None and first["up_to"] <= batch_id:
+                found.append((first["up_to"], copy.drop("up_to")))
+        return max(found, key=lambda f: f[0], default=None)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Write the rows that batch ``batch_id`` adds or replaces (one per key)."""
+        changes.write.mode("overwrite").parquet(f"{self.root}/changes/version={batch_id}")
+        if (batch_id + 1) % self.fold_every == 0:
+            latest = self._latest(changes.sparkSession, batch_id, batch_id - 1)
+            latest.withColumn("up_to", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{self.root}/folded-{batch_id // self.fold_every % 2}")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.upsert(batch_df, batch_id)
@@ -105,55 +99,14 @@ class BatchAppend:
         return reader.parquet(self.root)
 
 
-def write_chunk_files(folder: str) -> Callable[[str, list[dict]], None]:
-    """A deliverer that writes each chunk as one JSON-lines file in ``folder`` (a shared mount)."""
-    def deliver(chunk_name: str, rows: list[dict]) -> None:
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{chunk_name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for r in rows:
-                fh.write(json.dumps(r, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(folder, f"{chunk_name}.json"))
-    return deliver
+def in_chunks(size: int) -> Callable[[DataFrame, int], DataFrame]:
+    """A batch transform that adds ``chunk``: rows with the same number, at most ``size`` of them, go out together.
 
-
-class ChunkedDelivery:
-    """Deliver each micro-batch downstream in chunks of at most ``size`` rows.
-
-    Rows are spread by a hash of ``order_by`` and sorted within each partition,
-    so the chunking of a batch is deterministic and a replay rewrites the same
-    chunks.  The last, partial chunk of every partition is flushed with its
-    batch.
+    Rows are numbered where they lie, so nothing is shuffled, and the last chunk
+    of every partition is closed with its batch.
     """
-
-    def __init__(self, deliver: Callable[[str, list[dict]], None], size: int = 10,
-                 order_by: Sequence[str] = (), partitions: int | None = None):
-        self.deliver = deliver
-        self.size = size
-        self.order_by = list(order_by)
-        self.partitions = partitions
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        df = batch_df
-        if self.order_by:
-            n = self.partitions or df.sparkSession.sparkContext.defaultParallelism
-            df = df.repartition(n, *self.order_by).sortWithinPartitions(*self.order_by)
-        deliver, size = self.deliver, self.size
-
-        def send(rows):
-            from pyspark import TaskContext
-            part = TaskContext.get().partitionId()
-            chunk, number = [], 0
-            for r in rows:
-                chunk.append(r.asDict())
-                if len(chunk) == size:
-                    deliver(f"b{batch_id:08d}-p{part:05d}-c{number:06d}", chunk)
-                    chunk, number = [], number + 1
-            if chunk:
-                deliver(f"b{batch_id:08d}-p{part:05d}-c{number:06d}", chunk)
-
-        df.foreachPartition(send)
-
-
-def with_batch_column(name: str = "batch") -> Callable[[DataFrame, int], DataFrame]:
-    return lambda df, batch_id: df.withColumn(name, F.lit(batch_id).cast("long"))
+    def number(batch_df: DataFrame, batch_id: int) -> DataFrame:
+        numbered = batch_df.withColumn("chunk", F.monotonically_increasing_id())
+        place = F.col("chunk").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+        return numbered.withColumn("chunk", F.col("chunk") - place % size)
+    return number

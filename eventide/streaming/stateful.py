@@ -58,13 +58,14 @@ def top_n_snapshot(sink: BatchAppend, key: str, count: str, n: int):
     return write
 
 
-_MEAN_STATE = "n long, total long"
+_MEAN_STATE = "n long, total string"   # the total as text: it may outgrow 64 bits
 _MEAN_OUT = "key string, n long, avg_ts long"
 
 
 def _every_nth(n: int, value: str, seq: str):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, total = state.get if state.exists else (0, 0)
+        count, total = state.get if state.exists else (0, "0")
+        total = int(total)
         rows = []
         frames = [b for b in batches if len(b)]
         if frames:
@@ -73,7 +74,7 @@ def _every_nth(n: int, value: str, seq: str):
                 count, total = count + 1, total + int(v)
                 if count % n == 0:
                     rows.append((key[0], count, total // count))
-            state.update((count, total))
+            state.update((count, str(total)))
         yield pd.DataFrame(rows, columns=["key", "n", "avg_ts"])
     return run
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +55,13 @@ class FileTable:
 
     def read(self, spark: SparkSession, split_by: str | None = None, num_splits: int = 4,
              where: str | None = None) -> DataFrame:
-        """Read the files; Spark splits them into parallel tasks by file blocks, and the
-        condition is pushed to the scan (row-group skipping for Parquet)."""
+        """Read the files with the condition pushed to the scan; with ``split_by``, in ranges of that column."""
         reader = spark.read.format(self.fmt)
         if self.schema:
             reader = reader.schema(self.schema)
         df = reader.load(self.path)
-        return df.where(where) if where else df
+        df = df.where(where) if where else df
+        return df.repartitionByRange(num_splits, split_by) if split_by else df
 
 
 # Writers fail when their target exists unless the caller passes another save mode.
@@ -94,17 +95,29 @@ def import_all_tables(spark: SparkSession, sources: dict[str, JdbcTable | FileTa
     return counts
 
 
-def incremental_append(source: DataFrame, check_column: str, last_value: int, target: str) -> DataFrame:
-    """Append source rows with ``check_column > last_value`` to ``target``.
+def stored_mark(spark: SparkSession, marks: str, first: int) -> int:
+    """The mark that the last append stored under ``marks``, or ``first`` before any."""
+    try:
+        return spark.read.schema("next_value long").parquet(marks).agg(F.max("next_value")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return first
 
-    Returns the appended rows with ``next_value`` = the largest check value among
-    them (``last_value`` when nothing is new); a rerun from ``next_value`` appends
-    nothing.
+
+def incremental_append(source: DataFrame, check_column: str, last_value: int, target: str, marks: str) -> DataFrame:
+    """Append source rows with ``check_column > last_value`` to ``target`` and store the next mark under ``marks``.
+
+    The next mark is read first and bounds the import, so rows that arrive
+    meanwhile wait for the next one.  Returns the appended rows with
+    ``next_value``; a rerun from the stored mark appends nothing.
     """
-    new = source.where(F.col(check_column) > F.lit(last_value))
+    newer = source.where(F.col(check_column) > F.lit(last_value))
+    next_value = newer.agg(F.coalesce(F.max(check_column), F.lit(last_value)).cast("long")).first()[0]
+    new = newer.where(F.col(check_column) <= F.lit(next_value))
     new.write.mode("append").parquet(target)
-    mark = new.agg(F.coalesce(F.max(check_column), F.lit(last_value)).cast("long"))
-    return new.withColumn("next_value", mark.scalar())
+    source.sparkSession.range(1).select(F.lit(next_value).alias("next_value")).write.mode("append").parquet(marks)
+    return new.withColumn("next_value", F.lit(next_value))
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

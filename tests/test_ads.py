@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import ads as plans
+from eventide.plans import streams
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["topic_source_decode", "ad_daily_area_counts", "stream_resume_counts",
-                                  "ad_click_trend", "ad_blacklist_stream"])
+                                  "ad_click_trend"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
@@ -62,26 +63,31 @@ def simulate_blacklist(msgs, origin_ms, interval_ms, batch_limit=30, total_limit
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_blacklist_equals_batch_by_batch_simulation(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    want = simulate_blacklist(parsed_messages(data_dir), plans.BLACKLIST_ORIGIN_MS, plans.BLACKLIST_INTERVAL_MS)
-    got = {r["userid"]: r["banned_batch"] for r in plans.ad_blacklist_stream(spark, data_dir).collect()}
+    want = simulate_blacklist(parsed_messages(data_dir), streams.BLACKLIST_ORIGIN_MS, streams.BLACKLIST_INTERVAL_MS)
+    got = {r["userid"]: r["banned_batch"] for r in streams.ad_blacklist_stream(spark, data_dir).collect()}
     assert got == want
 
 
-def test_blacklist_thresholds(spark):
-    from eventide.operators.ads import blacklist
+@pytest.mark.parametrize("stored", [False, True])
+def test_ban_thresholds_with_and_without_stored_state(spark, stored):
     from pyspark.sql import functions as F
+
+    from eventide.operators.ads import click_ban_step
     t0 = 1772409600000
-    rows = []
-    # u30: 30 clicks in one batch -> banned at batch 0
-    rows += [(t0, "u30", "a", 0)] * 30
-    # u15: 15 + 15 over two batches -> total 30, not banned
-    rows += [(t0, "u15", "a", 0)] * 15 + [(t0, "u15", "a", 1)] * 15
-    # u16: 15 + 16 -> total 31 in batch 1 -> banned at batch 1
-    rows += [(t0, "u16", "a", 0)] * 15 + [(t0, "u16", "a", 1)] * 16
-    df = spark.createDataFrame(rows, "ts long, userid string, adid string, b long") \
-        .withColumn("event_ts", F.timestamp_millis("ts"))
-    got = {r["userid"]: r["banned_batch"] for r in blacklist(df, F.col("b")).collect()}
-    assert got == {"u30": 0, "u16": 1}
+    # u30: 30 clicks in one batch; u15: a total of 30, which is allowed; u16: 31 over two batches
+    first, second = {"u30": 30, "u15": 15, "u16": 15}, {"u30": 1, "u15": 15, "u16": 16}
+    rows = lambda counts, b: [(t0, user, "a", b) for user, n in counts.items() for _ in range(n)]
+    frame = lambda rows: spark.createDataFrame(rows, "ts long, userid string, adid string, b long").withColumn("event_ts", F.timestamp_millis("ts"))
+    banned = spark.createDataFrame([], "userid string, banned_batch long")
+    totals = spark.createDataFrame([], "day date, userid string, adid string, n long")
+    if stored:
+        banned, totals = click_ban_step(frame(rows(first, 0)), F.col("b"), banned, totals)
+        new, totals = click_ban_step(frame(rows(second, 1)), F.col("b"), banned, totals)
+        banned = banned.unionByName(new)
+    else:
+        banned, totals = click_ban_step(frame(rows(first, 0) + rows(second, 1)), F.col("b"), banned, totals)
+    assert {r["userid"]: r["banned_batch"] for r in banned.collect()} == {"u30": 0, "u16": 1}
+    assert {r["userid"]: r["n"] for r in totals.where("userid <> 'u30'").collect()} == {"u15": 30, "u16": 31}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -122,3 +128,24 @@ def test_days_and_labels_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_decoded_and_rejected_messages_make_up_the_input(spark, data_root):
+    import os
+
+    from eventide.session import checkpoint_root
+    before = set(os.listdir(checkpoint_root(spark)))
+    accepted = plans.topic_source_decode(spark, f"{data_root}/odd").count()
+    root, = (d for d in set(os.listdir(checkpoint_root(spark))) - before if d.startswith("decoded"))
+    rejected = spark.read.parquet(f"{checkpoint_root(spark)}/{root}/rejected").count()
+    values = pq.read_table(f"{data_root}/odd/ad_messages.parquet")["value"]
+    assert rejected > 0 and accepted + rejected == len(values) - values.null_count
+
+
+def test_a_time_in_nanoseconds_stops_no_job(spark):
+    from eventide.operators import ads
+    from eventide.sources.ads import decode_clicks
+    messages = spark.createDataFrame([("1772409600000 a c u 1",), ("1772409600000000000 a c u 1",)], "value string")
+    clicks, rejected = decode_clicks(messages)
+    assert {r["event_ts"] is None for r in clicks.collect()} == {True, False} and rejected.count() == 0
+    assert ads.click_trend(clicks).count() > 6 and ads.daily_area_counts(clicks).count() == 2

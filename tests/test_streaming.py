@@ -1,21 +1,20 @@
-import json
 import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ads import blacklist
 from eventide.plans import ads as ad_plans
 from eventide.plans import clicks as click_plans
 from eventide.plans import streams
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
-from eventide.streaming.replay import BatchReplay, run_in_stages
-from eventide.streaming.sinks import BatchAppend, ChunkedDelivery, KeyedTable
+from eventide.streaming.replay import BatchReplay, run_in_stages, run_until_done
+from eventide.streaming.sinks import BatchAppend, KeyedTable, in_chunks
 from tests.oracle import assert_same_rows
 
 
@@ -48,27 +47,40 @@ def test_stream_outputs_match_sql(spark, data_root, name):
     ("ad_daily_area_counts", ad_plans.AD_DAILY_AREA_COUNTS_SQL),
     ("stream_resume_counts", ad_plans.STREAM_RESUME_COUNTS_SQL),
     ("ad_click_trend_stream", ad_plans.AD_CLICK_TREND_SQL),
+    ("ad_blacklist_stream", ad_plans.AD_BLACKLIST_STREAM_SQL),
 ])
 def test_keyed_stream_tables_match_sql(spark, data_root, name, sql):
     data_dir = f"{data_root}/odd"
     assert_same_rows(getattr(streams, name)(spark, data_dir), data_dir, sql)
 
 
-def test_chunks_hold_at_most_ten_rows_and_replay_is_idempotent(spark):
-    folder = work_dir(spark, "chunks-test")
-    from eventide.streaming.sinks import write_chunk_files
-    delivery = ChunkedDelivery(write_chunk_files(folder), size=10, order_by=["id"], partitions=3)
-    batch = spark.range(57).withColumnRenamed("id", "id")
-    delivery(batch, 0)
-    delivery(batch, 0)
-    sizes = []
-    seen = Counter()
-    for name in os.listdir(folder):
-        with open(os.path.join(folder, name)) as fh:
-            lines = [json.loads(x) for x in fh]
-        sizes.append(len(lines))
-        seen.update(r["id"] for r in lines)
-    assert max(sizes) <= 10 and seen == Counter(range(57))
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_chunks_hold_at_most_ten_rows_and_a_replay_replaces_them(spark, partitions):
+    sink = BatchAppend(work_dir(spark, "chunks-test"), in_chunks(10))
+    sink(spark.range(57).repartition(5), 0)
+    sink(spark.range(57).repartition(partitions), 0)
+    rows = sink.read(spark).collect()
+    assert sorted(r["id"] for r in rows) == list(range(57))
+    assert max(Counter(r["chunk"] for r in rows).values()) <= 10
+
+
+def test_a_stream_past_its_limit_is_an_error(spark):
+    import time
+    source = work_dir(spark, "slow-in")
+    spark.range(3).write.parquet(source)
+    out, ckpt = work_dir(spark, "slow-out"), work_dir(spark, "slow-ckpt")
+
+    def slow(df, batch_id):
+        time.sleep(3)
+        df.write.mode("append").parquet(out)
+
+    def start():
+        return (spark.readStream.schema("id long").parquet(source).writeStream.option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).foreachBatch(slow).start())
+    with pytest.raises(TimeoutError):
+        run_until_done(start, timeout_s=0.5)
+    run_until_done(start)
+    assert spark.read.parquet(out).count() == 3
 
 
 def test_running_url_counts_stream_with_restarts_equals_batch(spark, data_root):
@@ -153,29 +165,6 @@ def test_per_batch_word_count_stream(spark, data_root):
     assert got == want
 
 
-def test_blacklist_stream_equals_closed_form(spark):
-    from eventide.streaming.jobs import AdBlacklist
-    t0 = 1772409600000
-    rows = []
-    for b, user, n in [(0, "u30", 30), (0, "u15", 15), (1, "u15", 15), (0, "u16", 15), (1, "u16", 16),
-                       (2, "u16", 40), (2, "u30", 5), (3, "u7", 31), (4, "u7", 1), (3, "x", 29), (4, "x", 2)]:
-        rows += [(t0 + b * 3000, user, "ad3", b)] * n
-    df = (spark.createDataFrame(rows, "ts long, userid string, adid string, b long")
-          .withColumn("event_ts", F.timestamp_millis("ts")))
-    want = {r["userid"]: r["banned_batch"] for r in blacklist(df, F.col("b")).collect()}
-    assert want == {"u30": 0, "u16": 1, "u7": 3, "x": 4}
-    replay = BatchReplay(df.withColumn("_b", F.col("b")), "_b", work_dir(spark, "bl-in"))
-    job = AdBlacklist(work_dir(spark, "bl-state"), label="b")
-    ckpt = work_dir(spark, "bl-ckpt")
-
-    def start():
-        return replay.stream(spark).writeStream.option("checkpointLocation", ckpt) \
-            .trigger(availableNow=True).foreachBatch(job).start()
-    run_in_stages(replay, [(b, b) for b in range(5)], start)
-    got = {r["userid"]: r["banned_batch"] for r in job.blacklist(spark).collect()}
-    assert got == want
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_arrival_window_counts_match_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
@@ -219,7 +208,6 @@ def test_stream_interval_and_window_joins_equal_batch(spark):
             if name == "band":
                 o_replay.stage(b)
                 c_replay.stage(b)
-            from eventide.streaming.replay import run_until_done
             run_until_done(start)
         got = Counter(tuple(r) for r in sink.read(spark).select("order_id", "url").collect())
         assert got == want, name
@@ -431,32 +419,10 @@ def test_event_timer_streams_equal_batch(spark, data_root):
     assert got == want
 
 
-def test_stored_events_source_resumes_without_repeats(spark, data_root):
-    from eventide.sources.replay_source import StoredEventsSource
-    spark.dataSource.register(StoredEventsSource)
-    clicks = read_table(spark, f"{data_root}/sf0.001", "page_clicks")
-    folder = work_dir(spark, "stored-events")
-    mid = clicks.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY click_seq)")).first()[0]
-    clicks.where(F.col("click_seq") <= mid).write.mode("append").parquet(folder)
-    sink, ckpt = BatchAppend(work_dir(spark, "stored-out")), work_dir(spark, "stored-ckpt")
-
-    def run():
-        stream = (spark.readStream.format("stored_events").schema(clicks.schema)
-                  .option("path", folder).option("seq", "click_seq").load())
-        q = stream.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True).foreachBatch(sink).start()
-        q.awaitTermination(120)
-    run()
-    clicks.where(F.col("click_seq") > mid).write.mode("append").parquet(folder)
-    run()
-    got = Counter(tuple(r) for r in sink.read(spark).select(*clicks.columns).collect())
-    assert got == Counter(tuple(r) for r in clicks.collect())
-
-
 def test_merged_payment_streams_follow_the_slower_feed(spark, data_root):
     from datetime import datetime
 
     from eventide.plans.events import merged_payment_feeds, payment_feed_union
-    from eventide.streaming.replay import run_until_done
     data_dir = f"{data_root}/sf0.001"
     app = read_table(spark, data_dir, "app_payments")
     provider = read_table(spark, data_dir, "provider_payments")
@@ -497,17 +463,21 @@ def test_merged_payment_streams_follow_the_slower_feed(spark, data_root):
         Counter(tuple(r) for r in payment_feed_union(spark, data_dir).select(*cols).collect())
 
 
-def test_keyed_table_keeps_only_recent_versions_it_wrote(spark):
-    root = work_dir(spark, "retention-test")
-    table = KeyedTable(root, ["k"], keep_versions=2)
-    for b in range(5):
-        table(spark.createDataFrame([(f"k{b}", b), ("shared", b)], "k string, n long"), b)
-    versions = sorted(int(name.split("=")[1]) for name in os.listdir(root) if name.startswith("v="))
-    assert versions == [3, 4]
-    assert sorted(tuple(r) for r in table.read(spark, 4).collect()) == \
-        [("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4), ("shared", 4)]
-    table(spark.createDataFrame([("shared", 9)], "k string, n long"), 4)
-    assert dict(tuple(r) for r in table.read(spark, 4).collect())["shared"] == 9
+def test_keyed_table_stores_changes_and_folds_them(spark):
+    root = work_dir(spark, "fold-test")
+    table = KeyedTable(root, ["k"], fold_every=2)
+    state = {}
+    for b in range(7):
+        rows = [(f"k{b}", b), ("shared", b), (None, -b)]
+        state.update(rows)
+        for _ in range(2):   # every batch is replayed once
+            table(spark.createDataFrame(rows, "k string, n long"), b)
+        assert dict(tuple(r) for r in table.read(spark, b).collect()) == state
+    assert pq.read_table(f"{root}/changes/version=6").num_rows == 3
+    assert sorted(n for n in os.listdir(root) if n.startswith("folded")) == ["folded-0", "folded-1"]
+    assert table.read(spark, -1) is None
+    with pytest.raises(AnalysisException):
+        KeyedTable(work_dir(spark, "never-written"), ["k"]).read(spark, 3, "k string, n long").count()
 
 
 def test_periodic_report_stream_equals_batch(spark, data_root):

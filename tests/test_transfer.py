@@ -43,12 +43,14 @@ def test_update_only_ignores_new_keys(spark):
 
 def test_incremental_append_rerun_adds_nothing(spark):
     from eventide.session import work_dir
-    from eventide.transfer import incremental_append
+    from eventide.transfer import incremental_append, stored_mark
     src = spark.createDataFrame([(1, "a"), (5, "b"), (9, "c")], "ts long, v string")
-    target = work_dir(spark, "append-test")
-    first = incremental_append(src, "ts", 4, target).collect()
+    root = work_dir(spark, "append-test")
+    target, marks = f"{root}/rows", f"{root}/marks"
+    first = incremental_append(src, "ts", stored_mark(spark, marks, first=4), target, marks).collect()
     assert sorted(r["v"] for r in first) == ["b", "c"] and {r["next_value"] for r in first} == {9}
-    assert incremental_append(src, "ts", 9, target).count() == 0
+    assert stored_mark(spark, marks, first=4) == 9
+    assert incremental_append(src, "ts", stored_mark(spark, marks, first=4), target, marks).count() == 0
     assert spark.read.parquet(target).count() == 2
 
 
