@@ -11,6 +11,8 @@ Layout: ids | ends | doc_ids | trailer (``TRAILER``: eight little-endian 64-bit
 
 from __future__ import annotations
 
+import json
+import string
 import struct
 import zlib
 from array import array
@@ -28,7 +30,7 @@ from eventide.llm.storage import open_for_read, open_for_write, shared_folder, s
 
 MAGIC = 0x45464F4B454E31   # identifies the format and its version
 TRAILER = "<8q"   # documents, leading NULL ids, smallest id, ids, bytes per id, bytes of ends, bytes of doc_ids, MAGIC
-KNOWN_WORDS = 700_000   # encoded words a worker remembers before it starts afresh
+KNOWN_WORDS = 1_200_000   # encoded words a worker remembers before it starts afresh
 READ_TOKENS = 1 << 22   # token ids read at a time
 
 
@@ -73,18 +75,34 @@ class EliasFano:
 class WordTokenizer(dict):
     """A tokenizers-library model that never joins text across spaces.
 
-    Maps a space-free word to its little-endian ids and remembers it.
+    Maps a space-free word to its little-endian ids and remembers it.  Where the
+    model lower-cases its input, or splits letters from the punctuation after them,
+    forms of one word share their ids.
     """
 
     def __init__(self, file: str):
         super().__init__()
         self.library = Tokenizer.from_file(file)
         self.code, self.width = ("H", 2) if self.library.get_vocab_size() <= 1 << 16 else ("I", 4)
+        settings = json.loads(self.library.to_str())
+        self.lowers = "Lowercase" in json.dumps(settings["normalizer"])
+        # The rule that cuts runs of letters from runs of other characters.
+        self.splits = r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in json.dumps(settings["pre_tokenizer"])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array(self.code, self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        letters = word.rstrip(string.punctuation)
+        if self.splits and letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
+        elif self.lowers and word.isascii() and (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            ids = self._encode(word)
+        self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        return array(self.code, self.library.encode(word, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, without special tokens added; NULL counts as empty."""
         if len(self) > KNOWN_WORDS:
