@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import store
+
 WINDOW = 8        # words among which one chunk starts
 MIN_WORDS = 33    # words of whole repeated chunks that make a passage
 GEAR_STEPS = 3    # the rolling hash covers 2**3 bytes
@@ -91,9 +93,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     last = F.lit((1 << 63) - 1)
     found = chunks(docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text"))
-    # Counting per digest first leaves one row per repeated chunk; a common passage's chunks then meet that one row.
+    # Counting per digest first leaves one row per repeated chunk.  Stored, it meets the chunks in a join whose hot digests can be split.
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    repeats = found.join(shared.drop("last"), "digest").where("doc_id > first_doc_id")
+    repeats = found.join(store(shared.drop("last"), "shared-chunks"), "digest").where("doc_id > first_doc_id")
     order = Window.partitionBy("doc_id", "text_key").orderBy("at")
     runs = (repeats.distinct().withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc_id", "text_key", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.mode("first_doc_id", deterministic=True).alias("first_doc_id")))
