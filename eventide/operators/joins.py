@@ -127,22 +127,23 @@ def as_of_lookup(events: DataFrame, event_time: str, versions: DataFrame, versio
     checkpoint_root(versions.sparkSession)
     head = timed.limit(max_broadcast_rows + 1).checkpoint()
     if head.count() <= max_broadcast_rows:
-        pieces = _validity_pieces(head, version_time, v_struct, bucket_ms)
-        if pieces.count() <= max_broadcast_rows:
+        intervals = _validity_intervals(head, version_time, v_struct, bucket_ms)
+        # counted before they are cut: one far-off version time spans millions of buckets
+        if (intervals.agg(F.sum(F.col("_last_b") - F.col("_first_b") + 1)).first()[0] or 0) <= max_broadcast_rows:
+            pieces = intervals.withColumn("_b", F.explode(F.sequence("_first_b", "_last_b")))
             return _as_of_broadcast(events, event_time, head, v_struct, pieces, payload, bucket_ms, name)
     return _as_of_timeline(events, event_time, timed, version_time, v_struct, payload, bucket_ms, name)
 
 
-def _validity_pieces(timed: DataFrame, version_time: str, v_struct, bucket_ms: int) -> DataFrame:
+def _validity_intervals(timed: DataFrame, version_time: str, v_struct, bucket_ms: int) -> DataFrame:
     """For a small version table: each closed validity interval [t, next t) of the version in
-    force from t, one row per time bucket it touches (_b, _start, _end, _v)."""
+    force from t (_start, _end, _v), with the first and last time bucket it touches."""
     latest = timed.groupBy(F.col(version_time).alias("_start")).agg(F.max(v_struct).alias("_v"))
     # the table is bounded by the caller's count check, so one ordered window is cheap
     closed = (latest.withColumn("_end", F.lead("_start").over(Window.orderBy("_start")))
               .where(F.col("_end").isNotNull()))
-    first_b = F.floor(F.col("_start") / bucket_ms).cast("long")
-    last_b = F.floor((F.col("_end") - 1) / bucket_ms).cast("long")
-    return closed.withColumn("_b", F.explode(F.sequence(first_b, last_b)))
+    return (closed.withColumn("_first_b", F.floor(F.col("_start") / bucket_ms).cast("long"))
+            .withColumn("_last_b", F.floor((F.col("_end") - 1) / bucket_ms).cast("long")))
 
 
 def _as_of_broadcast(events: DataFrame, event_time: str, timed: DataFrame, v_struct, pieces: DataFrame,

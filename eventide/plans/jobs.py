@@ -6,6 +6,7 @@ read back through its schema."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import changes
 from eventide.operators import event_windows as ew
@@ -52,7 +53,9 @@ def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = env.stamp_table_and_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),
                                                          env.CHANGE_LOG_TOPIC))
     path = work_dir(spark, "change-logs")
-    clustered_by(kept, "table_name", "dt").write.partitionBy("table_name", "dt").parquet(path)
+    # A folder name cannot tell an empty table name from a missing one, so the rows keep the name too.
+    filed = kept.withColumn("folder", F.col("table_name"))
+    clustered_by(filed, "folder", "dt").write.partitionBy("folder", "dt").parquet(path)
     return _read_back(spark, kept, path)
 
 

@@ -92,15 +92,30 @@ def _sql_literal(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+# How line breaks are written in CSV tables, so that a row stays one line; the backslash comes first
+# on writing and last on reading.
+CSV_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
 def insert_by_position(df: DataFrame, table: str) -> None:
-    """Insert rows into a catalog table matching columns by position, not by name."""
-    df.write.insertInto(table)
+    """Insert rows into a CSV table matching columns by position, not by name.
+
+    Line breaks and backslashes in strings are written as the escapes that
+    :func:`read_csv_table` restores.
+    """
+    def written(name: str, kind: str) -> Column:
+        value = F.col(name)
+        for plain, escape in CSV_ESCAPES if kind == "string" else ():
+            value = F.replace(value, F.lit(plain), F.lit(escape))
+        return value.alias(name)
+
+    df.select(*[written(n, t) for n, t in df.dtypes]).write.insertInto(table)
 
 
 def read_csv_table(spark: SparkSession, location: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Read a CSV table through its declared schema.
 
-    Strings are read as written; numeric fields are read as text and cast after
+    Strings are read as they were before writing; numeric fields are read as text and cast after
     trimming, so a number written with surrounding blanks still parses.
     """
     as_text = ", ".join(f"`{n}` STRING" for n, _ in schema)
@@ -109,7 +124,12 @@ def read_csv_table(spark: SparkSession, location: str, schema: Sequence[tuple[st
     cols = []
     for n, t in schema:
         c = F.col(n)
-        cols.append(c.alias(n) if t.lower() == "string" else F.trim(c).try_cast(t).alias(n))
+        if t.lower() == "string":
+            for plain, escape in reversed(CSV_ESCAPES):
+                c = F.replace(c, F.lit(escape), F.lit(plain))
+        else:
+            c = F.trim(c).try_cast(t)
+        cols.append(c.alias(n))
     return raw.select(*cols)
 
 

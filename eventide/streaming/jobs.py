@@ -92,10 +92,14 @@ def start_rolling_files(lines: DataFrame, path: str, checkpoint: str, roll_every
     return w.start()
 
 
-def start_topic_sink(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Publish (key, value) records to a message topic; the checkpoint keeps offsets across restarts."""
-    return (records.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic).option("checkpointLocation", checkpoint).start())
+def start_topic_sink(records: DataFrame, checkpoint: str, options: dict[str, str], fmt: str = "kafka",
+                     available_now: bool = False) -> StreamingQuery:
+    """Publish (key, value) records; the checkpoint keeps the position across restarts.
+
+    A message topic needs the options ``kafka.bootstrap.servers`` and ``topic``; a
+    file format with the option ``path`` keeps the same records in a folder.
+    """
+    return _writer(records, checkpoint, available_now, None).format(fmt).options(**options).start()
 
 
 def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str,

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from eventide.plans import clicks, clickstream, events, jobs
+from eventide.sources import envelopes as env
 
 
 def _hashable(v):
@@ -57,3 +58,12 @@ def test_action_log_ingest_splits_every_row(spark, data_root):
     assert rej.count() == 2
     r = ok.first()
     assert r["order_category_ids"] == [1, 2] and r["pay_category_ids"] is None and r["click_category_id"] == 5
+
+
+def test_change_log_routing_keeps_an_empty_table_name(spark, tmp_path):
+    # made-up change records: an empty table name, none, and a plain one
+    bodies = [b'{"table":"","ts":1700000000}', b'{"ts":1700000000}', b'{"table":"orders","ts":1700000000}']
+    spark.createDataFrame([({"topic": env.CHANGE_LOG_TOPIC}, bytearray(b)) for b in bodies],
+                          "headers map<string,string>, body binary").write.parquet(f"{tmp_path}/log_envelopes.parquet")
+    names = [r["table_name"] for r in jobs.change_log_routing(spark, str(tmp_path)).collect()]
+    assert Counter(names) == Counter(["", None, "orders"])

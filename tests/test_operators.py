@@ -91,3 +91,12 @@ def test_scan_text_keeps_every_line(spark, tmp_path):
     (folder / "b.txt").write_text("only line without newline")
     got = Counter(r["value"] for r in scan_text(spark, str(folder)).collect())
     assert got == Counter(["first line", "", "third  line with  spaces", "only line without newline"])
+
+
+def test_as_of_lookup_with_a_far_off_version_time(spark):
+    from eventide.operators.joins import as_of_lookup
+    # one version is timed in microseconds instead of milliseconds
+    versions = spark.createDataFrame([(1_000, "a"), (5_000, "b"), (1_772_668_800_000_000, "c")], "t long, rule string")
+    events = spark.createDataFrame([(1, 500), (2, 1_000), (3, 9_000)], "id long, ts long")
+    found = as_of_lookup(events, "ts", versions, "t", [], ["rule"])
+    assert {r["id"]: r["in_force"] and r["in_force"]["rule"] for r in found.collect()} == {1: None, 2: "a", 3: "b"}

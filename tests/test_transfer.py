@@ -82,7 +82,8 @@ def test_routed_and_split_outputs_match_columns(spark, data_root):
 def test_csv_table_keeps_blanks(spark):
     from eventide import sinks
     from eventide.session import work_dir
-    rows = [("Mary", " ./home", 1000), (" Alice ", None, 2000), ("Bob", "", 3000)]
+    rows = [("Mary", " ./home", 1000), (" Alice ", None, 2000), ("Bob", "", 3000), ("Cary", "./a\r\n./b\n", 4000),
+            ("Dora", "\\n, \"\\N\" \\s", 5000), ("Emil", "\\N", 6000)]
     df = spark.createDataFrame(rows, "user string, url string, ts long")
     location = work_dir(spark, "csv-test")
     sinks.create_csv_table(spark, "csv_blank_test", "uid STRING, url STRING, ts BIGINT", location)
