@@ -4,9 +4,11 @@ A gear rolling hash runs over the bytes of a text and is read at the start of ea
 word.  A chunk starts where that hash is the smallest of ``WINDOW`` neighbouring
 words, so the cuts depend on nearby text alone: a passage that appears in two
 documents is cut in the same places, whatever stands before it, and no chunk is
-longer than ``WINDOW`` words.  Chunks are compared by digest.  Where consecutive
-chunks of a document all appear in a document with a smaller id and hold at least
-``MIN_WORDS`` words, they form a repeated passage; the first document keeps it.
+longer than ``WINDOW`` words.  Compared by digest are stretches: the shortest runs
+of consecutive chunks that hold ``MIN_WORDS`` words.  A stretch that a document with
+a smaller id holds too, in one piece, is repeated, and the first document keeps it.
+Phrases that are shorter may recur in any number of documents and stay.  Consecutive
+stretches that the same document holds first form a repeated passage.
 The partial chunks at a passage's two ends hold at most 17 words, so every passage
 of over 50 words that two documents share is found.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from eventide.llm.storage import store
 
 WINDOW = 8        # words among which one chunk starts
-MIN_WORDS = 33    # words of whole repeated chunks that make a passage
+MIN_WORDS = 33    # words of whole chunks that one earlier document must hold in one piece
 GEAR_STEPS = 3    # the rolling hash covers 2**3 bytes
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, np.uint64)
@@ -57,28 +59,48 @@ def chunk_cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts[first], data.size), np.diff(np.append(first, starts.size))
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` to ``(doc_id, text_key, at, start, stop, words, digest)``; positions are in UTF-8 bytes."""
-    schema = "doc_id long, text_key long, at int, start int, stop int, words int, digest long"
+def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First chunk of each stretch and the chunk after its last one, both ascending, from the number of words in each chunk.
+
+    A stretch is the shortest run that holds ``min_words`` words from its first chunk
+    on or up to its last one.  With both kinds, the stretches inside a shared passage
+    reach its first and its last whole chunk.
+    """
+    before = np.concatenate([[0], np.cumsum(words)])
+    first = np.flatnonzero(before + min_words <= before[-1])
+    last = np.flatnonzero(before >= min_words)
+    starts = np.concatenate([first, np.searchsorted(before, before[last] - min_words, side="right") - 1])
+    stops = np.concatenate([np.searchsorted(before, before[first] + min_words), last])
+    return np.divmod(np.unique(starts * before.size + stops), before.size)
+
+
+def stretch_digests(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs(doc_id, text)`` to a row for each stretch: ``(doc_id, text_key, at, start, stop, first_word, last_word, digest)``.
+
+    ``at`` numbers a text's stretches; ``start`` and ``stop`` are in UTF-8 bytes.
+    """
+    numbers = ["at", "start", "stop", "first_word", "last_word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part, found, sizes = batch.slice(at, 500), [], []
+                part, found, digests, sizes = batch.slice(at, 500), [], [], []
                 for text in part["text"]:
                     data = text.as_buffer() or b""
                     cuts, words = chunk_cuts(np.frombuffer(data, np.uint8))
-                    view, edges = memoryview(data), cuts.tolist()
-                    digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(edges, edges[1:])]
-                    found.append((np.arange(words.size), cuts[:-1], cuts[1:], words, np.array(digests, np.uint64).view(np.int64)))
-                    sizes.append(words.size)
-                rows = np.repeat(np.arange(part.num_rows), sizes)
-                numbers, start, stop, words, digest = (np.concatenate(x) for x in zip(*found))
+                    first, last = stretches(words, min_words)
+                    before, view = np.concatenate([[0], np.cumsum(words)]), memoryview(data)
+                    start, stop = cuts[first], cuts[last]
+                    digests += [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())]
+                    found.append((np.arange(first.size), start, stop, before[first], before[last]))
+                    sizes.append(first.size)
+                rows = pa.array(np.repeat(np.arange(part.num_rows), sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(rows)), part["text_key"].take(pa.array(rows)),
-                     *(pa.array(x.astype(np.int32)) for x in (numbers, start, stop, words)), pa.array(digest)],
-                    ["doc_id", "text_key", "at", "start", "stop", "words", "digest"])
+                    [part["doc_id"].take(rows), part["text_key"].take(rows), *(pa.array(np.concatenate(x).astype(np.int32)) for x in zip(*found)),
+                     pa.array(np.array(digests, np.uint64).view(np.int64))],
+                    ["doc_id", "text_key", *numbers, "digest"])
 
+    schema = f"doc_id long, text_key long, {', '.join(f'{n} int' for n in numbers)}, digest long"
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
@@ -86,20 +108,21 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that a document with a smaller id holds too.
 
     Returns ``(doc_id, text_key, start, stop, words, first_doc_id)``: the passage's
-    bytes in the text and the document that most of its chunks first appear in.
+    bytes in the text and the first document that holds them.  Passages with different
+    first documents may overlap.
     Rows with equal ids, exact repeats among them, count as one document and do not
     repeat each other; documents without an id come last.  NULL, empty and blank
     texts hold no passage.
     """
     last = F.lit((1 << 63) - 1)
-    found = chunks(docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text"))
-    # Counting per digest first leaves one row per repeated chunk.  Stored, it meets the chunks in a join whose hot digests can be split.
+    found = stretch_digests(docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text"), min_words)
+    # Counting per digest first leaves one row per repeated stretch.  Stored, it meets the stretches in a join whose hot digests can be split.
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    repeats = found.join(store(shared.drop("last"), "shared-chunks"), "digest").where("doc_id > first_doc_id")
-    order = Window.partitionBy("doc_id", "text_key").orderBy("at")
-    runs = (repeats.distinct().withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc_id", "text_key", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.mode("first_doc_id", deterministic=True).alias("first_doc_id")))
-    return runs.where(F.col("words") >= min_words).select(F.nullif("doc_id", last).alias("doc_id"), "text_key", "start", "stop", "words", "first_doc_id")
+    repeats = found.join(store(shared.drop("last"), "shared-stretches"), "digest").where("doc_id > first_doc_id")
+    order = Window.partitionBy("doc_id", "text_key", "first_doc_id").orderBy("at")
+    runs = (repeats.distinct().withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc_id", "text_key", "first_doc_id", "run")
+            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("last_word") - F.min("first_word")).alias("words")))
+    return runs.select(F.nullif("doc_id", last).alias("doc_id"), "text_key", "start", "stop", "words", "first_doc_id")
 
 
 def without(text: Column, spans: Column) -> Column:

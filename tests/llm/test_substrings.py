@@ -28,6 +28,22 @@ def test_every_shared_passage_is_found(spark):
     assert sorted(map(tuple, odd.collect()), key=str) == sorted(((i, t) for i, t, _ in ODD), key=str)
 
 
+def test_phrases_of_several_documents_stay(spark):
+    """Earlier documents hold 30 words each of a text, which together cover it; none holds enough of it in one piece."""
+    words = prose(20_000, 120).split()
+    rows = [(i, f"{prose(21_000 + i, 60)} {' '.join(words[i:i + 30])} {prose(22_000 + i, 60)}", "a") for i in range(0, 95, 5)]
+    docs = documents(spark, [*rows, (100, " ".join(words), "a")])
+    assert {(r.doc_id, r.text) for r in substrings.drop_repeats(docs).collect()} == {(r.doc_id, r.text) for r in docs.collect()}
+
+
+def test_passages_stand_in_their_first_document(spark):
+    """Two documents' texts side by side are two passages, each held by one of them in one piece."""
+    texts = {1: prose(1, 90), 2: prose(2, 90), 3: f"{prose(1, 90)} {prose(2, 90)}"}
+    found = substrings.repeated_passages(documents(spark, [(i, t, "a") for i, t in texts.items()])).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(3, 1), (3, 2)]
+    assert all(texts[3].encode()[r.start:r.stop].strip() in texts[r.first_doc_id].encode() for r in found)
+
+
 def test_exact_copies_leave_one(spark):
     text = "é " + prose(1, 300)
     docs = documents(spark, [(3, text, "a"), (1, text, "a"), (1, text, "a"), (None, text, "a")])
