@@ -73,9 +73,8 @@ def token_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages that repeat an earlier document's, as byte ranges that deduplication cuts out."""
-    found = substrings.repeated_passages(table(spark, data_dir, "documents"))
-    return found.select("doc_id", "first_doc_id", "start", "stop", "words")
+    """Every document's text without the passages that an earlier one holds, and the byte ranges cut out of it."""
+    return substrings.drop_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), ranges="repeats")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

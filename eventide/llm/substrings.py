@@ -135,11 +135,17 @@ def without(text: Column, spans: Column) -> Column:
     return F.aggregate(F.concat(before, F.array(rest)), F.lit(b""), lambda a, b: F.concat(a, b)).cast("string")
 
 
-def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every repeated passage cut out of all but its first document; columns stay as they are."""
+def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, ranges: str | None = None) -> DataFrame:
+    """``docs`` with every repeated passage cut out of all but its first document; columns stay as they are.
+
+    ``ranges`` names a further column for what was cut: an array of ``(start, stop,
+    words, first_doc_id)`` in the bytes of the text as it was, empty if it is whole.
+    """
     spans = (repeated_passages(docs, min_words).groupBy("doc_id", "text_key")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "words", "first_doc_id"))).alias("spans")))
     whole = docs.select(F.struct("*").alias("doc"))
-    joined = whole.join(spans, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key")), "left")
+    # The few spans are hashed, so that the texts need no sorting.
+    joined = whole.join(spans.hint("shuffle_hash"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key")), "left")
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(without(F.col("doc.text"), F.col("spans")))
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    cut = joined.select(F.col("doc").withField("text", text).alias("doc"), F.coalesce("spans", F.array()).alias("spans"))
+    return cut.select("doc.*", *([F.col("spans").alias(ranges)] if ranges else []))

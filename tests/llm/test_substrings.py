@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from eventide.llm import substrings
+from eventide.llm import queries, substrings
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -52,6 +52,18 @@ def test_exact_copies_leave_one(spark):
     assert substrings.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_all_texts_come_with_their_ranges(spark, tmp_path):
+    passage = prose(5, 60)
+    texts = {1: f"{prose(6, 40)} {passage}", 2: f"é {prose(7, 40)} {passage} {prose(8, 40)}", 3: None, 4: "short"}
+    documents(spark, [(i, t, "a") for i, t in texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items() if i != 2} == {i: t for i, t in texts.items() if i != 2}
+    assert [len(got[i].repeats) for i in texts] == [0, 1, 0, 0]
+    (cut,), data = got[2].repeats, texts[2].encode()
+    assert cut.first_doc_id == 1 and data[cut.start:cut.stop].decode().strip() in passage
+    assert got[2].text.encode() == data[:cut.start] + data[cut.stop:]
+
+
 def test_cutting_ranges(spark):
     spans = F.array(*(F.struct(F.lit(a).alias("start"), F.lit(b).alias("stop")) for a, b in [(0, 2), (3, 5), (8, 9)]))
     assert spark.range(1).select(substrings.without(F.lit("abcdefghi"), spans)).first()[0] == "cfgh"
