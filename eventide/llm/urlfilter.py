@@ -3,7 +3,9 @@
 Rules name a host and a path prefix.  Pages that a rule covers seed their hosts with
 trust or distrust.  Trust flows along links from trusted hosts (personalised
 PageRank); distrust flows against them, to the hosts that link to blocked ones.  A
-host whose distrust exceeds its trust by more than a threshold is blocked.
+host takes on distrust by the share of its own links that go to distrusted hosts,
+however many others link there too.  A host whose distrust exceeds its trust by more
+than a threshold is blocked.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``seeds(host, seed)`` and ``edges(src, dst, share)`` to ``(host, score)``.
+    """Scores passed along edges: ``seeds(host, seed)`` and ``edges(src, dst, share)`` to ``(host, score)``.
 
     Each round a host passes ``damping`` of its score on along its edges, by share,
     on top of what its seed gives it.  Incoming scores are summed before they are
@@ -70,8 +72,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRES
 
     The longest fitting rule decides.  Elsewhere the host's scores decide, and a host
     without evidence against it is allowed, as is a URL without a host.  Links of a
-    host to itself carry nothing; a host's other links count once per page and share
-    its score evenly.
+    host to itself carry nothing; a host's other links count once per page.  Each
+    carries an even share of the trust that the host gives and of the distrust that
+    it gets.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("match", longest_rule(F.col("host"), F.col("path"), rules))
@@ -81,12 +84,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = THRES
     links = store(pages.select(host.alias("src"), F.explode(targets).alias("dst")).where("src <> '' and src <> dst")
                   .groupBy("src", "dst").count(), "host-links")
 
-    def shared(source: str, target: str) -> DataFrame:
-        totals = links.groupBy(source).agg(F.sum("count").alias("all"))
-        return links.join(totals, source).select(F.col(source).alias("src"), F.col(target).alias("dst"), (F.col("count") / F.col("all")).alias("share"))
-
-    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), shared("src", "dst")).withColumnRenamed("score", "trust")
-    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), shared("dst", "src")).withColumnRenamed("score", "distrust")
+    totals = links.groupBy("src").agg(F.sum("count").alias("all"))
+    forward = links.join(totals, "src").select("src", "dst", (F.col("count") / F.col("all")).alias("share"))
+    back = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), forward).withColumnRenamed("score", "trust")
+    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), back).withColumnRenamed("score", "distrust")
     scores = trust.join(distrust, "host", "full")
     either = lambda name: F.coalesce(name, F.lit(0.0)).alias(name)
     by_host = F.when(F.coalesce("distrust", F.lit(0.0)) - F.coalesce("trust", F.lit(0.0)) > threshold, "block").otherwise("allow")

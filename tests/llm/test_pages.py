@@ -52,9 +52,18 @@ def test_distrust_flows_back_and_trust_forward(spark):
     pages = spark.createDataFrame([(1, "http://bad/", ""), (2, "http://farm/", link("bad", "bad", "farm")), (3, "http://good/", link("shop")),
                                    (4, "http://shop/", link("bad", "new", "other")), (5, "http://new/", "<a href='/x'>")], "page_id long, url string, html string")
     got = {r.host: r for r in urlfilter.judge_urls(pages, rules).collect()}
-    assert {h: r.verdict for h, r in got.items()} == {"bad": "block", "farm": "allow", "good": "allow", "shop": "allow", "new": "allow"}
-    assert got["farm"].distrust == pytest.approx(0.425) and got["shop"].trust == pytest.approx(0.85)
-    assert {r.host: r.verdict for r in urlfilter.judge_urls(pages, rules, threshold=0.3).collect()}["farm"] == "block"
+    assert {h: r.verdict for h, r in got.items()} == {"bad": "block", "farm": "block", "good": "allow", "shop": "allow", "new": "allow"}
+    assert got["farm"].distrust == pytest.approx(0.85) and got["shop"].trust == pytest.approx(0.85)
+    assert got["shop"].distrust == pytest.approx(0.85 / 3)
+
+
+def test_large_link_farms_are_blocked(spark):
+    """Each of many hosts links only to one blocked host; a host with one such link among four is no part of the farm."""
+    link = lambda *hosts: "".join(f"<a href='https://{h}/'>l</a>" for h in hosts)
+    rows = [(0, "http://bad/", ""), (1, "http://news/", link("bad", "x", "y", "z")), *((i, f"http://farm{i}/", link("bad")) for i in range(2, 300))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in urlfilter.judge_urls(pages, [urlfilter.Rule("block", "bad", "/")]).collect()}
+    assert got == {i: "allow" if i == 1 else "block" for i in range(300)}
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site <a href=/>Home</a></header>
