@@ -187,10 +187,10 @@ def codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str, digest, schema: str) -> DataFrame:
-    """Encodes every ``docs(doc_id, text)`` row and returns ``digest``'s columns for it.
+def encode_texts(docs: DataFrame, model_file: str, result, schema: str) -> DataFrame:
+    """Encodes every ``docs(doc_id, text)`` row and returns ``result``'s columns for it.
 
-    ``digest(ids, codec)`` gets the ids with begin and end and returns a dict of the
+    ``result(ids, codec)`` gets the ids with begin and end and returns a dict of the
     columns that ``schema`` declares besides ``doc_id``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +198,7 @@ def encode_texts(docs: DataFrame, model_file: str, digest, schema: str) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [digest(ids, own) for ids in own.encode_batch(part["text"].to_pylist())]
+                rows = [result(ids, own) for ids in own.encode_batch(part["text"].to_pylist())]
                 columns = pa.Table.from_pandas(pd.DataFrame(rows), preserve_index=False)
                 yield from columns.add_column(0, "doc_id", part["doc_id"]).to_batches()
 

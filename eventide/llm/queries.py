@@ -39,6 +39,11 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def piece_ids(docs: DataFrame) -> DataFrame:
+    """SentencePiece ids of any documents: ``(doc_id, ids)``."""
+    return pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), lambda ids, codec: {"ids": ids.view("<i4")}, "ids array<int>")
+
+
 def piece_digest(ids, codec) -> dict:
     """Length and digests of a document's piece ids and of the text they decode to."""
     return {"n_tokens": ids.size, "ids_sha256": hashlib.sha256(ids.tobytes()).hexdigest(),

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from eventide.llm import pieces, queries
 from tests.llm.rows import prose
 
 
@@ -23,4 +24,6 @@ def test_stages_on_a_small_corpus(spark, tmp_path):
     assert ids[0] == set(range(60)) - {13, 15, 16}
     assert ids[1] == ids[2] == ids[0] - {7}
     assert ids[3] <= ids[2]
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == kept.count()
+    codec = pieces.codec(queries.tokenizer_file("piece_bpe_32k.model"))
+    encoded = sorted((r.doc_id, r.ids) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert encoded == sorted((r.doc_id, codec.encode_batch([r.text])[0].tolist()) for r in kept.collect())
