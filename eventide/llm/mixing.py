@@ -63,8 +63,8 @@ def settle(candidates: pd.DataFrame) -> pd.DataFrame:
         move = 1 if error > 0 else -1
         if (row.up if move > 0 else row.down) and abs(error - move * row.size) < abs(error):
             error -= move * row.size
-            moves.append((row.key, move))
-    return pd.DataFrame(moves, columns=["key", "move"]).astype({"key": "int64", "move": "int32"})
+            moves.append((row.source, row.key, move))
+    return pd.DataFrame(moves, columns=["source", "key", "move"]).astype({"key": "int64", "move": "int32"})
 
 
 def mix(docs: DataFrame, size: Column, weights: tuple[float, ...], cap: int = 3) -> DataFrame:
@@ -80,7 +80,8 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...], cap: int = 3)
     """
     key = F.xxhash64("doc_id", "text")
     whole = docs.select(F.struct("*").alias("doc"), size.cast("long").alias("size"), F.col("source").alias("source"), key.alias("key"))
-    sizes = store(whole.select("source", "size", "key"), "sizes")
+    # Rows repeated exactly in a source move together, so they count as one of their joint size.
+    sizes = store(whole.groupBy("source", "key").agg(F.sum("size").alias("size")), "sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = store(cycled_targets(sources, weights, cap)
                   .withColumn("rate", F.least(balanced_rate(F.col("source_size"), F.col("target")), F.lit(float(cap)))), "rates")
@@ -93,11 +94,11 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...], cap: int = 3)
     errors = drawn.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("error")).withColumnRenamed("source", "of")
     nearest = Window.partitionBy("source", F.length(F.bin("size"))).orderBy("gap", "key")
     candidates = (drawn.where("size > 0").withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= CANDIDATES)
-                  .groupBy("source", "key").agg(F.sum("size").alias("size"), F.first("copies").alias("copies"))
                   .join(errors, F.col("source").eqNullSafe(F.col("of")))
                   .select("source", "key", "size", "error", (F.col("copies") < cap).alias("up"), (F.col("copies") > 0).alias("down")))
-    moves = store(candidates.groupBy("source").applyInPandas(settle, "key long, move int"), "moves")
-    return (rated(whole).join(moves, "key", "left")
+    moves = store(candidates.groupBy("source").applyInPandas(settle, "source string, key long, move int"), "moves")
+    moves = moves.select(F.col("source").alias("of"), F.col("key").alias("moved"), "move")
+    return (rated(whole).join(moves, (F.col("key") == F.col("moved")) & F.col("source").eqNullSafe(F.col("of")), "left")
             .withColumn("copies", copies + F.coalesce("move", F.lit(0)))
             .select("doc", "size", "source_size", "target", "rate", "copies"))
 

@@ -36,6 +36,14 @@ def test_mix_meets_capped_targets(spark):
         assert abs((group["words"] * group["copies"]).sum() - target) <= max(3, 0.01 * target), source
 
 
+def test_repeated_rows_move_with_their_whole_size(spark):
+    """Taking each source once is nearest to the targets, 10/7 and 4/7 of its size, however its rows repeat."""
+    for doc_id in range(3):
+        rows = [(doc_id, "word", "a")] * 100 + [(doc_id, "word", "b")] * 100
+        copies = mixing.mix(documents(spark, rows), word_count(F.col("text")), (5, 2), 3).select("doc.source", "copies").collect()
+        assert sorted(map(tuple, copies)) == [("a", 1)] * 100 + [("b", 1)] * 100
+
+
 def test_mixed_documents_repeat_whole_rows(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c " * 50, "y"), (3, None, "z")])
     mixed = mixing.mixed_documents(docs, word_count(F.col("text")), (5, 2, 1), 3)
