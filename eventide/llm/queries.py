@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import embeddings, htmltext, mixing, pieces, quality, simhash, substrings, tokenfile, urlfilter, warc
+from eventide.llm import embeddings, fim, htmltext, mixing, pieces, quality, simhash, substrings, tokenfile, urlfilter, warc
 from eventide.llm.words import word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -103,3 +103,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", htmltext.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its middle moved to the end, as digests of the result and of the text rebuilt from it."""
+    made = fim.arrange(F.col("text"), F.concat(F.lit("1:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    output, form = F.col("made.output"), F.col("made.form")
+    return table(spark, data_dir, "documents").select("doc_id", made.alias("made")).select(
+        "doc_id", "made.n", form, "made.prefix_chars", "made.middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(fim.restore(output, form), 256).alias("restored_sha256"))
