@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import embeddings, fim, htmltext, mixing, pieces, quality, simhash, substrings, tokenfile, urlfilter, warc
+from eventide.llm import embeddings, fim, htmltext, mixing, pieces, pii, quality, simhash, substrings, tokenfile, urlfilter, warc
 from eventide.llm.words import word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -112,3 +112,12 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", made.alias("made")).select(
         "doc_id", "made.n", form, "made.prefix_chars", "made.middle_chars", F.sha2(output, 256).alias("output_sha256"),
         F.sha2(fim.restore(output, form), 256).alias("restored_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts and digest of what patterns find, and all spans, the trained field's included."""
+    found = table(spark, data_dir, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    usual = F.filter("found", lambda s: s["usual"])
+    kinds = F.transform(usual, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(k).eqNullSafe)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.written(usual), 256).alias("base_sha256"), pii.written(F.col("found")).alias("spans"))
