@@ -23,6 +23,12 @@ def timestamp_of_millis(ms: Column) -> Column:
     return F.when(ms.between(-most, most), F.timestamp_millis(ms))
 
 
+def timestamp_of_seconds(seconds: Column) -> Column:
+    """The timestamp of an epoch-second value; NULL where its microseconds do not fit 64 bits."""
+    most = ((1 << 63) - 1) // 1_000_000
+    return F.when(seconds.between(-most, most), F.timestamp_seconds(seconds))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of a timestamp."""
     return utc_day_of_millis(F.unix_millis(ts))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import timestamp_of_seconds
+from eventide.operators.scan import positions, previous_rows
+from eventide.session import materialize
 from eventide.sources.envelopes import change_records, field, is_integer_field
 
 DELETE = "delete"
@@ -25,30 +28,45 @@ def current_state(records: DataFrame, key: str, columns: dict[str, str], positio
             .select(key, *[F.col(f"_last.{c}").cast(t).alias(c) for c, t in columns.items()]))
 
 
-def user_info_state(envelopes: DataFrame) -> DataFrame:
-    """Current ``user_info`` rows (id, name, age, updated_at) from captured change records."""
+def user_info_records(envelopes: DataFrame) -> DataFrame:
+    """Change records of ``user_info``: id, type, pos, name, age and changed_at (NULL for a time beyond the calendar)."""
     recs = change_records(envelopes, "user_info")
     obj = F.col("obj")
-    rows = (recs.where(is_integer_field(obj, "$.data.id"))
+    return (recs.where(is_integer_field(obj, "$.data.id"))
             .select(field(obj, "$.data.id", "long").alias("id"), "type", "pos",
                     field(obj, "$.data.name").alias("name"),
                     F.when(is_integer_field(obj, "$.data.age"), field(obj, "$.data.age", "long")).alias("age"),
-                    F.timestamp_seconds(F.col("ts_text").try_cast("long")).alias("updated_at")))
+                    timestamp_of_seconds(F.col("ts_text").try_cast("long")).alias("changed_at")))
+
+
+def user_info_state(envelopes: DataFrame) -> DataFrame:
+    """Current ``user_info`` rows (id, name, age, updated_at) from captured change records."""
+    rows = user_info_records(envelopes).withColumnRenamed("changed_at", "updated_at")
     return current_state(rows, "id", {"name": "string", "age": "bigint", "updated_at": "timestamp"})
 
 
-def truncated_mean_age(state: DataFrame) -> DataFrame:
-    """One row: the mean of known ages truncated toward zero (NULL if none)."""
-    return (state.agg(F.sum("age").alias("_s"), F.count("age").alias("_n"))
-            .select(F.expr("CASE WHEN _n = 0 THEN NULL ELSE _s div _n END").alias("avg_age")))
+POSITION_BUCKET = 1 << 16   # log positions that are numbered in one task
 
 
-def write_state(state: DataFrame, root: str, version: int) -> str:
-    """Store ``state`` as version ``version`` of the current table under ``root``; return its path.
+def version_history(records: DataFrame, key: str, position: str = "pos", kind: str = "type", time: str = "changed_at") -> DataFrame:
+    """Every version of every row of a captured table, with the time it was valid.
 
-    Each application of changes writes a new version beside the previous one,
-    which readers replace by switching to the returned path.
+    ``records`` follow each other by ``position``; records that share key and position
+    are one.  A version ends with the key's next record, a delete included, and a delete
+    itself gives no version.  Adds valid_from, valid_to and is_current to the record's
+    other columns.  A key with very many changes is numbered and looked up by many tasks.
     """
-    path = f"{root.rstrip('/')}/v={version}"
-    state.write.parquet(path)
-    return path
+    values = [c for c in records.columns if c not in (key, position)]
+    single = (records.groupBy(key, position).agg(F.max(F.struct(*values)).alias("_record"))
+              .select(key, position, *(F.col(f"_record.{c}").alias(c) for c in values)))
+    numbered = materialize(positions(single, [key], [position], F.floor(F.col(position) / POSITION_BUCKET).cast("long"), name="_at"))
+    followed = previous_rows(numbered, [key], "_at", [position, time], back=-1, prefix="_next_")
+    return (followed.where(F.coalesce(F.col(kind) != DELETE, F.lit(True)))
+            .select(key, position, *(c for c in values if c not in (kind, time)), F.col(time).alias("valid_from"),
+                    F.col(f"_next_{time}").alias("valid_to"), F.col(f"_next_{position}").isNull().alias("is_current")))
+
+
+def truncated_mean_age(state: DataFrame) -> DataFrame:
+    """One row: the mean of known ages truncated toward zero (NULL if none)."""
+    return (state.agg(F.sum("age").alias("_s"), F.count("age").alias("_n"))
+            .select(F.expr("CASE WHEN _n = 0 THEN NULL ELSE _s div _n END").alias("avg_age")))

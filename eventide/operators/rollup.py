@@ -8,7 +8,9 @@ buckets).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import utc_day
@@ -16,6 +18,7 @@ from eventide.sinks import clustered_by
 from eventide.sources.clicks import page_of
 
 HOUR_MS = 3_600_000
+STORED_ROLLUP = "hour_start timestamp, page string, clicks bigint, users bigint, day date"
 
 
 def hourly_page_rollup(clicks: DataFrame, granularity_ms: int = HOUR_MS) -> DataFrame:
@@ -33,8 +36,16 @@ def write_rollup(rollup: DataFrame, path: str, time_col: str = "hour_start") ->
      .partitionBy("day").parquet(path))
 
 
-def query_rollup(rollup: DataFrame, start, end, time_col: str = "hour_start",
-                 measure: str = "clicks", dims: tuple[str, ...] = ("page",)) -> DataFrame:
-    """Sum a measure over buckets in ``[start, end)`` per dimension value."""
-    return (rollup.where((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)))
-            .groupBy(*dims).agg(F.sum(measure).alias(measure)))
+def range_report(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Clicks of each page in the hours of ``[start, end)``, from the roll-up stored at ``path``.
+
+    ``start`` and ``end`` are whole hours with a time zone.  Only the folders of the
+    days that the range touches are read.
+    """
+    first, last = (t.astimezone(timezone.utc).date() for t in (start, end - timedelta(microseconds=1)))
+    hour = F.col("hour_start")
+    rows = spark.read.schema(STORED_ROLLUP).parquet(path).where(F.col("day").between(first, last) & (hour >= start) & (hour < end))
+    return (rows.groupBy("page")
+            .agg(F.sum("clicks").alias("clicks"), F.count_distinct(hour).alias("active_hours"),
+                 F.max_by(hour, F.struct("clicks", -F.unix_seconds(hour))).alias("peak_hour"))
+            .select("page", "clicks", "active_hours", (F.col("clicks") / F.col("active_hours")).alias("mean_clicks"), "peak_hour"))

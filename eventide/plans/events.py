@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import changes, joins, patterns
@@ -96,6 +96,18 @@ def mean_age_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.truncated_mean_age(changes.user_info_state(_envelopes(spark, data_dir)))
 
 
+def user_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every captured user, with the time it was valid."""
+    return changes.version_history(changes.user_info_records(_envelopes(spark, data_dir)), "id")
+
+
+USER_DIMENSION_HISTORY_SQL = "WITH" + _USER_STATE + """,
+one AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY id, pos ORDER BY type, name, age) = 1),
+h AS (SELECT *, lead(pos) OVER w AS next_pos, lead(updated_at) OVER w AS valid_to FROM one WINDOW w AS (PARTITION BY id ORDER BY pos))
+SELECT id, pos, name, age, updated_at AS valid_from, valid_to, next_pos IS NULL AS is_current
+FROM h WHERE type IS DISTINCT FROM 'delete'
+"""
+
 MEAN_AGE_TRUNCATED_SQL = "WITH" + _USER_STATE + """
 SELECT CAST(CASE WHEN count(age) = 0 THEN NULL ELSE sum(age) // count(age) END AS BIGINT) AS avg_age
 FROM cur WHERE type IS DISTINCT FROM 'delete'
@@ -171,6 +183,14 @@ FROM k
 """
 
 
+def _millis_of_seconds(text: Column) -> Column:
+    """Epoch seconds, written as an integer of any length, in milliseconds; far-off times stop at the ends of 64 bits."""
+    most = (1 << 63) // 1000 - 1
+    digits = F.length(F.regexp_replace(text, "^-?0*", ""))
+    seconds = F.when(digits > 18, F.when(text.startswith("-"), -most).otherwise(most)).otherwise(text.try_cast("long"))
+    return F.greatest(F.least(seconds, F.lit(most)), F.lit(-most)) * 1000
+
+
 def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose previous and current actions equal the pair of the rule in force."""
     envelopes = _envelopes(spark, data_dir)
@@ -182,7 +202,7 @@ def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = env.change_records(envelopes, "action_rule")
     obj = F.col("obj")
     rules = (recs.where(F.col("ts_text").rlike(r"^-?[0-9]+$"))
-             .select((F.col("ts_text").cast("long") * 1000).alias("rule_time"), "pos",
+             .select(_millis_of_seconds(F.col("ts_text")).alias("rule_time"), "pos",
                      F.col("type").eqNullSafe(F.lit(changes.DELETE)).alias("is_delete"),
                      env.field(obj, "$.data.id", "long").alias("rule_id"),
                      env.field(obj, "$.data.action1").alias("action1"),

@@ -5,16 +5,19 @@ read back through its schema."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import changes
 from eventide.operators import event_windows as ew
-from eventide.operators.rollup import hourly_page_rollup, write_rollup
+from eventide.operators.rollup import hourly_page_rollup, range_report, write_rollup
 from eventide.session import work_dir
 from eventide.sinks import clustered_by
 from eventide.sources import envelopes as env
 from eventide.sources.actions import typed_actions
+from eventide.sources.catalog import publish_table
 from eventide.sources.tables import read_table, spread_for_cpu
 
 
@@ -31,12 +34,36 @@ def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, clean, f"{root}/clean")
 
 
-def time_rollup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the hourly page roll-up partitioned by UTC day; return it."""
+def _stored_rollup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     rollup = hourly_page_rollup(read_table(spark, data_dir, "page_clicks"))
     path = work_dir(spark, "click-rollup")
     write_rollup(rollup, path)
-    return _read_back(spark, rollup, path)
+    return rollup, path
+
+
+def time_rollup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hourly page roll-up partitioned by UTC day; return it."""
+    return _read_back(spark, *_stored_rollup(spark, data_dir))
+
+
+REPORT_FROM = datetime(2026, 3, 3, 18, tzinfo=timezone.utc)
+REPORT_TO = datetime(2026, 3, 5, 6, tzinfo=timezone.utc)
+
+
+def rollup_range_report(spark: SparkSession, data_dir: str, start: datetime = REPORT_FROM, end: datetime = REPORT_TO) -> DataFrame:
+    """Click totals, active hours and peak hour of each page in a range of hours, from the stored roll-up."""
+    _, path = _stored_rollup(spark, data_dir)
+    return range_report(spark, path, start, end)
+
+
+ROLLUP_RANGE_REPORT_SQL = """
+WITH h AS (SELECT split_part(trim(url), '?', 1) AS page, ts // 3600000 AS hour, count(*) AS n FROM page_clicks
+           WHERE ts >= epoch_ms(TIMESTAMP '2026-03-03 18:00:00') AND ts < epoch_ms(TIMESTAMP '2026-03-05 06:00:00')
+           GROUP BY ALL)
+SELECT page, CAST(sum(n) AS BIGINT) AS clicks, count(*) AS active_hours, sum(n) / count(*) AS mean_clicks,
+       epoch_ms(arg_min(hour, {'n': -n, 'hour': hour}) * 3600000) AS peak_hour
+FROM h GROUP BY page
+"""
 
 
 def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +86,10 @@ def change_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, kept, path)
 
 
-def cdc_apply_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored user_info table with its state folded from the change records."""
+def cdc_apply_current(spark: SparkSession, data_dir: str, table: str = "user_info_current") -> DataFrame:
+    """Replace the stored table of current users with its state folded from the change records."""
     state = changes.user_info_state(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")))
-    path = changes.write_state(state, work_dir(spark, "user-info-current"), version=1)
-    return _read_back(spark, state, path)
+    return publish_table(state, table, work_dir(spark, "user-info-current"))
 
 
 def late_data_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

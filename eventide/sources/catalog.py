@@ -30,6 +30,25 @@ def load_delimited_table(spark: SparkSession, path: str, schema: str, table: str
                              table, location)
 
 
+def publish_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Make ``df`` the content of catalog table ``table``, replacing what the table held.
+
+    The rows are written to ``location`` first, a folder that must not exist yet; then
+    the name is switched to it.  Readers see the old rows or the new ones, never a mix,
+    and a failed write leaves the table as it was.
+    """
+    spark = df.sparkSession
+    df.write.parquet(location)
+    columns = lambda schema: [(f.name, f.dataType) for f in schema]
+    if spark.catalog.tableExists(table) and columns(spark.table(table).schema) == columns(df.schema):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The catalog's tables (namespace, tableName, isTemporary), as ``SHOW TABLES`` lists them."""
     return spark.sql("SHOW TABLES" if database is None else f"SHOW TABLES IN `{database}`")

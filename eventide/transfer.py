@@ -201,7 +201,7 @@ def upsert_through_staging(target: DataFrame, export: DataFrame, keys: Sequence[
     ``result_path`` in a single job.  Neither path may exist yet: the old
     target stays untouched, so readers switch versions at once.  ``updateonly`` replaces the non-key values
     of keys already in the target and ignores new keys; ``allowinsert`` also
-    inserts new keys.
+    inserts new keys.  A NULL in a key equals a NULL, and a NULL value replaces the old one.
     """
     if mode not in (UPDATE_ONLY, ALLOW_INSERT):
         raise ValueError(f"mode must be {UPDATE_ONLY!r} or {ALLOW_INSERT!r}")
@@ -209,9 +209,9 @@ def upsert_through_staging(target: DataFrame, export: DataFrame, keys: Sequence[
     staged = export.sparkSession.read.parquet(staging_path)
     keys = list(keys)
     values = [c for c in target.columns if c not in keys]
-    s = staged.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in values])
-    how = "left" if mode == UPDATE_ONLY else "full_outer"
-    merged = target.join(s, keys, how).select(
-        *keys, *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) for c in values])
+    new = staged.select(F.lit(True).alias("_staged"), *[F.col(c).alias(f"_new_{c}") for c in (*keys, *values)])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    merged = target.join(new, same_key, "left" if mode == UPDATE_ONLY else "full_outer").select(
+        *[F.when(F.col("_staged"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in (*keys, *values)])
     merged.write.parquet(result_path)
     return export.sparkSession.read.parquet(result_path)
