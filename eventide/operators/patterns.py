@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, positions, prefix_aggregate, previous_rows
+from eventide.operators.machines import audit, run_machine, transition_table
+from eventide.operators.scan import positions, previous_rows
 from eventide.session import materialize
 
 TIME_BUCKET_MS = 60_000
@@ -47,37 +48,42 @@ def consecutive_failures(logins: DataFrame, run: int = 3) -> DataFrame:
     return out.select("user_id", *[f"fail_ts_{i}" for i in range(1, run + 1)])
 
 
-# The login machine: INITIAL --fail--> S1 --fail--> S2 --fail--> S2 (alert);
-# any other event returns to INITIAL.
+# The login machine counts failures in a row; any other event returns it to the start.
+LOGIN_START = "INITIAL"
 LOGIN_TRANSITIONS = {
-    ("INITIAL", "fail"): "S1",
-    ("S1", "fail"): "S2",
-    ("S2", "fail"): "S2",
+    ("INITIAL", "fail"): "S1", ("INITIAL", None): "INITIAL",
+    ("S1", "fail"): "S2", ("S1", None): "INITIAL",
+    ("S2", "fail"): "S2", ("S2", None): "INITIAL",
 }
-LOGIN_ALERT_ON = ("S2", "fail")
-LOGIN_START = "INITIAL"
+LOGIN_ALERT_ON = ("S2", FAIL)
 
 
-def login_state_alerts(logins: DataFrame) -> DataFrame:
+def login_state_alerts(logins: DataFrame, transitions: DataFrame | None = None) -> DataFrame:
     """Run the login machine over each user's events; one row per alert (user_id, alert_ts).
 
-    Every non-failure returns the machine to its start, so the state before an
-    event is fixed by the length of the run of failures just before it
-    (0 -> INITIAL, 1 -> S1, 2 or more -> S2).  The run length comes from the
-    position of the last non-failure, carried forward by a bucketed running
-    maximum; the alert fires on a failure seen in S2.
+    An alert is the event ``LOGIN_ALERT_ON[1]`` in state ``LOGIN_ALERT_ON[0]``;
+    another table of ``transitions`` changes what leads there.
     """
-    seq = login_sequence(logins)
-    reset = F.when(~F.col("is_fail"), F.col("pos")).otherwise(F.lit(0).cast("long"))
-    runs = prefix_aggregate(seq, [F.col("ts"), F.col("event_type"), F.col("ip_addr").asc_nulls_first()],
-                            _time_bucket("ts"), [Running("_last_reset", "max", reset)],
-                            keys=["user_id"], inclusive=False)
-    before = F.col("pos") - 1 - F.coalesce(F.col("_last_reset"), F.lit(0))
-    state = (F.when(before <= 0, F.lit("INITIAL")).when(before == 1, F.lit("S1"))
-             .otherwise(F.lit("S2")))
-    return (runs.withColumn("state_before", state)
-            .where((F.col("state_before") == LOGIN_ALERT_ON[0]) & F.col("is_fail"))
-            .select("user_id", F.col("ts").alias("alert_ts")))
+    if transitions is None:
+        transitions = transition_table(logins.sparkSession, LOGIN_TRANSITIONS)
+    events = logins.select("user_id", "ip_addr", "event_type", "ts").distinct()
+    order = [F.col("ts"), F.col("event_type"), F.col("ip_addr").asc_nulls_first()]
+    played = run_machine(events, ["user_id"], order, _time_bucket("ts"), "event_type", transitions, LOGIN_START)
+    state, event = LOGIN_ALERT_ON
+    return played.where((F.col("state_before") == state) & (F.col("event_type") == event)).select("user_id", F.col("ts").alias("alert_ts"))
+
+
+ORDER_START = "NEW"
+ORDER_TRANSITIONS = {("NEW", "create"): "CREATED", ("CREATED", "modify"): "CREATED", ("CREATED", "pay"): "PAID"}
+
+
+def order_audit(orders: DataFrame, transitions: DataFrame | None = None) -> DataFrame:
+    """Each order's final state and the events that the transition table forbids; exact repeats count once."""
+    if transitions is None:
+        transitions = transition_table(orders.sparkSession, ORDER_TRANSITIONS)
+    events = orders.select("order_id", "user_id", "event_type", "ts").distinct()
+    played = run_machine(events, ["order_id"], ["ts", "event_type", "user_id"], _time_bucket("ts"), "event_type", transitions, ORDER_START)
+    return audit(played, "order_id", "event_type", "ts")
 
 
 def order_timeouts(orders: DataFrame, within_ms: int = 15 * 60 * 1000) -> DataFrame:

@@ -265,6 +265,28 @@ SELECT user_id, ts AS alert_ts FROM s WHERE event_type = 'fail' AND e1 = 'fail'
 """
 
 
+def order_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of each order and the events that its lifecycle forbids."""
+    return patterns.order_audit(read_table(spark, data_dir, "order_events"))
+
+
+ORDER_LIFECYCLE_AUDIT_SQL = """
+WITH RECURSIVE t(state, event_type, next_state) AS (VALUES ('NEW', 'create', 'CREATED'), ('CREATED', 'modify', 'CREATED'), ('CREATED', 'pay', 'PAID')),
+d AS (SELECT DISTINCT order_id, user_id, event_type, ts FROM order_events),
+e AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, event_type, user_id) AS pos FROM d),
+r AS (SELECT DISTINCT order_id, CAST(0 AS BIGINT) AS pos, 'NEW' AS state, CAST(NULL AS VARCHAR) AS bad, CAST(NULL AS BIGINT) AS bad_ts FROM d
+      UNION ALL
+      SELECT e.order_id, e.pos, coalesce(t.next_state, r.state), CASE WHEN t.state IS NULL THEN e.event_type END,
+             CASE WHEN t.state IS NULL THEN e.ts END
+      FROM r JOIN e ON e.order_id = r.order_id AND e.pos = r.pos + 1
+             LEFT JOIN t ON t.state = r.state AND t.event_type = e.event_type)
+SELECT order_id, arg_max(state, pos) AS final_state, max(pos) AS event_count, count(bad) AS violation_count,
+       arg_min(bad, pos) FILTER (WHERE bad IS NOT NULL) AS first_violation_type,
+       arg_min(bad_ts, pos) FILTER (WHERE bad IS NOT NULL) AS first_violation_ts
+FROM r GROUP BY order_id
+"""
+
+
 def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders paid within 15 minutes of creation, or timed out."""
     return patterns.order_timeouts(read_table(spark, data_dir, "order_events"))
