@@ -11,13 +11,15 @@ and tear-down.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import LongType
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def truncated_mean_udaf(values: pd.Series) -> int | None:
     """Mean of non-NULL values truncated toward zero (NULL when there are none)."""
     v = values.dropna()
@@ -62,14 +64,19 @@ def map_partitions_with_setup(df: DataFrame, schema: str,
                               teardown: Callable[[object], None] | None = None) -> DataFrame:
     """Map each partition in Arrow batches with a resource opened once per task.
 
-    ``setup(task_index)`` opens the resource, ``row_fn(resource, batch)`` maps a
-    pandas batch, ``teardown(resource)`` closes it when the partition ends.
+    ``setup(task_index)`` opens the resource before the first row, ``row_fn(resource, batch)``
+    maps a pandas batch, and ``teardown(resource)`` closes it after the last row, also
+    when a row fails.  A partition without rows opens nothing.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
+        filled = (batch for batch in batches if len(batch))
+        first = next(filled, None)
+        if first is None:
+            return
         resource = setup(TaskContext.get().partitionId())
         try:
-            for batch in batches:
+            for batch in chain([first], filled):
                 yield row_fn(resource, batch)
         finally:
             if teardown is not None:

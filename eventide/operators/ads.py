@@ -59,6 +59,26 @@ def click_trend(clicks: DataFrame, bucket_ms: int = BUCKET_MS, span_ms: int = TR
     return trend_series(bucket_counts(clicks, bucket_ms), bucket_ms, span_ms)
 
 
+def arrival_slot(width_ms: int = BUCKET_MS) -> Column:
+    """Start (epoch ms) of the epoch-aligned slot of arrival time that holds the message's ``append_ts``."""
+    arrived = F.unix_millis("append_ts")
+    return arrived - F.pmod(arrived, F.lit(width_ms))
+
+
+def refresh_series(per_slot: DataFrame, slot_ms: int = BUCKET_MS, span_ms: int = TREND_SPAN_MS) -> DataFrame:
+    """One chart series for each refresh, from ``click_count`` per arrival ``slot`` and event-time ``bucket``.
+
+    A refresh at E covers the clicks that arrived in ``[E - span, E)``; their buckets may be
+    older than that.  Each count feeds the refreshes that cover its slot.
+    """
+    ends = per_slot.withColumn("end", F.explode(F.sequence(F.col("slot") + slot_ms, F.col("slot") + span_ms, F.lit(slot_ms).cast("long"))))
+    points = ends.groupBy("end", "bucket").agg(F.sum("click_count").alias("n"))
+    point = F.struct("bucket", minute_second_of_millis(F.col("bucket")).alias("xtime"), F.col("n").cast("string").alias("yval"))
+    shown = F.transform(F.sort_array(F.collect_list(point)), lambda p: F.struct(p["xtime"].alias("xtime"), p["yval"].alias("yval")))
+    return points.groupBy("end").agg(F.sum("n").alias("clicks"), F.to_json(shown).alias("series")).select(
+        timestamp_of_millis(F.col("end")).alias("refresh_ts"), "clicks", "series")
+
+
 def batch_number(append_ts: str, origin_ms: int, interval_ms: int) -> F.Column:
     """Micro-batch number of a message by its append time: ``floor((t - origin) / interval)``."""
     return F.floor((F.unix_millis(F.col(append_ts)) - F.lit(origin_ms)) / interval_ms).cast("long")

@@ -77,14 +77,12 @@ def top_n_per_window(counts: DataFrame, key: str, count: str, n: int) -> DataFra
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def late_window_counts(clicks: DataFrame, key: str, size_ms: int, delay_ms: int, lateness_ms: int,
-                       ts: str = "ts", seq: str = "click_seq") -> tuple[DataFrame, DataFrame]:
-    """Window counts that accept late rows for ``lateness_ms`` and divert later ones.
+def classified_rows(clicks: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
+                    ts: str = "ts", seq: str = "click_seq") -> DataFrame:
+    """Rows with their window and ``arrival``: on_time, late or diverted.
 
-    Returns (counts per key and window with ``view_count`` and ``late_count``,
-    diverted rows).  For each row ``wm`` = largest earlier event time minus
-    ``delay_ms``; it is on time if ``window_end > wm``, accepted late if
-    ``window_end + lateness > wm``, otherwise diverted.
+    For each row ``wm`` = largest earlier event time minus ``delay_ms``; it is on time
+    if ``window_end > wm``, accepted late if ``window_end + lateness > wm``, otherwise diverted.
     """
     marked = assign_windows(with_arrival_watermark(clicks, ts=ts, seq=seq), size_ms, ts=ts)
     wm = F.col("max_before") - F.lit(delay_ms)
@@ -92,13 +90,40 @@ def late_window_counts(clicks: DataFrame, key: str, size_ms: int, delay_ms: int,
     status = (F.when(F.col("max_before").isNull() | (end_ms > wm), F.lit("on_time"))
               .when(end_ms + F.lit(lateness_ms) > wm, F.lit("late"))
               .otherwise(F.lit("diverted")))
-    classified = marked.withColumn("_status", status)
-    counts = (classified.where(F.col("_status") != "diverted")
+    return marked.withColumn("arrival", status).drop("max_before")
+
+
+def late_window_counts(clicks: DataFrame, key: str, size_ms: int, delay_ms: int, lateness_ms: int,
+                       ts: str = "ts", seq: str = "click_seq") -> tuple[DataFrame, DataFrame]:
+    """Window counts that accept late rows for ``lateness_ms`` and divert later ones.
+
+    Returns (counts per key and window with ``view_count`` and ``late_count``,
+    diverted rows); see :func:`classified_rows`.
+    """
+    classified = classified_rows(clicks, size_ms, delay_ms, lateness_ms, ts=ts, seq=seq)
+    counts = (classified.where(F.col("arrival") != "diverted")
               .groupBy(key, "window_start", "window_end")
               .agg(F.count(F.lit(1)).alias("view_count"),
-                   F.count_if(F.col("_status") == "late").alias("late_count")))
-    diverted = classified.where(F.col("_status") == "diverted").drop("_status", "max_before")
-    return counts, diverted
+                   F.count_if(F.col("arrival") == "late").alias("late_count")))
+    return counts, classified.where(F.col("arrival") == "diverted").drop("arrival")
+
+
+def window_revisions(classified: DataFrame, key: str, seq: str = "click_seq") -> DataFrame:
+    """Every count that a late-accepting window emits, from :func:`classified_rows`.
+
+    Revision 0 counts the rows on time; each late row then gives the next revision, in
+    the order of ``seq``.  Only late rows are numbered, and those of one key and window
+    are bounded by the window's length and lateness.
+    """
+    window = [key, "window_start", "window_end"]
+    on_time = (classified.where(F.col("arrival") == "on_time").groupBy(*window)
+               .agg(F.count("*").alias("view_count")))
+    number = F.row_number().over(Window.partitionBy(*window).orderBy(seq))
+    late = classified.where(F.col("arrival") == "late").select(*window, seq, number.alias("revision"))
+    first = on_time.select(*(F.col(c).alias(f"_{c}") for c in window), F.col("view_count").alias("_on_time"))
+    revised = (late.join(first, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in window], "left")
+               .select(*window, "revision", seq, (F.coalesce("_on_time", F.lit(0)) + F.col("revision")).alias("view_count")))
+    return on_time.select(*window, F.lit(0).alias("revision"), F.lit(None).cast("long").alias(seq), "view_count").unionByName(revised)
 
 
 def sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import band_join
 from eventide.operators.machines import audit, run_machine, transition_table
 from eventide.operators.scan import positions, previous_rows
 from eventide.session import materialize
 
 TIME_BUCKET_MS = 60_000
 FAIL = "fail"
+SUCCESS = "success"
 
 
 def _time_bucket(ts: str, width: int = TIME_BUCKET_MS) -> F.Column:
@@ -48,6 +50,25 @@ def consecutive_failures(logins: DataFrame, run: int = 3) -> DataFrame:
     return out.select("user_id", *[f"fail_ts_{i}" for i in range(1, run + 1)])
 
 
+def suspicious_logins(logins: DataFrame, failures: int = 3) -> DataFrame:
+    """Successful logins that directly follow ``failures`` failed ones of the same user: user_id, login_ts, ip_addr."""
+    seq = materialize(login_sequence(logins).select("user_id", "pos", "ts", "ip_addr", "event_type"))
+    found = seq.where(F.col("event_type") == SUCCESS)
+    for back in range(1, failures + 1):
+        failed = seq.where(F.col("event_type") == FAIL).select("user_id", (F.col("pos") + back).alias("pos"))
+        found = found.join(failed, ["user_id", "pos"], "left_semi")
+    return found.select("user_id", F.col("ts").alias("login_ts"), "ip_addr", "pos")
+
+
+def orders_after_attack(orders: DataFrame, logins: DataFrame, within_ms: int = 3_600_000) -> DataFrame:
+    """Orders created less than ``within_ms`` after a suspicious login of their user, with the latest such login."""
+    attacks = suspicious_logins(logins).withColumnRenamed("user_id", "attacked")
+    pairs = band_join(first_creates(orders), attacks, "user_id", "attacked", "create_ts", "login_ts", 1 - within_ms, 0)
+    latest = F.max_by(F.struct("login_ts", "ip_addr"), "pos").alias("_login")
+    return (pairs.groupBy("order_id", "user_id", F.col("create_ts").alias("order_ts")).agg(latest)
+            .select("order_id", "user_id", "order_ts", "_login.login_ts", "_login.ip_addr"))
+
+
 # The login machine counts failures in a row; any other event returns it to the start.
 LOGIN_START = "INITIAL"
 LOGIN_TRANSITIONS = {
@@ -86,16 +107,21 @@ def order_audit(orders: DataFrame, transitions: DataFrame | None = None) -> Data
     return audit(played, "order_id", "event_type", "ts")
 
 
+def first_creates(orders: DataFrame) -> DataFrame:
+    """The earliest 'create' of each order (smallest user_id on ties): order_id, user_id, create_ts."""
+    return (orders.where(F.col("event_type") == "create")
+            .groupBy("order_id")
+            .agg(F.min(F.struct("ts", "user_id")).alias("_c"))
+            .select("order_id", F.col("_c.user_id").alias("user_id"), F.col("_c.ts").alias("create_ts")))
+
+
 def order_timeouts(orders: DataFrame, within_ms: int = 15 * 60 * 1000) -> DataFrame:
     """Orders created and then paid within ``within_ms`` ('paid') or not ('timeout').
 
     The create is the earliest 'create' row (smallest user_id on ties); the pay
     is the earliest 'pay' with ``create_ts <= pay_ts < create_ts + within_ms``.
     """
-    creates = (orders.where(F.col("event_type") == "create")
-               .groupBy("order_id")
-               .agg(F.min(F.struct("ts", "user_id")).alias("_c"))
-               .select("order_id", F.col("_c.user_id").alias("user_id"), F.col("_c.ts").alias("create_ts")))
+    creates = first_creates(orders)
     pays = orders.where(F.col("event_type") == "pay").select(
         F.col("order_id").alias("_oid"), F.col("ts").alias("_pay"))
     cond = ((creates["order_id"] == pays["_oid"]) & (pays["_pay"] >= creates["create_ts"])

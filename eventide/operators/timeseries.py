@@ -18,6 +18,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import utc_day
+from eventide.operators.scan import Running, prefix_aggregate
+
 LOOKBACK = timedelta(minutes=5)
 
 
@@ -118,6 +121,28 @@ def irate(samples: DataFrame, at: datetime, length: timedelta) -> DataFrame:
             .select("metric", "series", (growth / seconds).alias("rate")))
 
 
+def counter_growth(samples: DataFrame) -> DataFrame:
+    """Adds ``growth`` to each sample of a counter: the rise since the series' previous sample.
+
+    A value below the previous one is a reset and counts in full; a series' first sample
+    has growth NULL.  Samples are ordered by time, then value.  The previous sample is
+    carried over from day to day, so a long series is worked on by many tasks.
+    """
+    previous = Running("_previous", "max", F.struct("ts", "value"))
+    before = prefix_aggregate(samples, ["ts", "value"], F.unix_date(utc_day(F.col("ts"))), [previous], keys=["metric", "series"], inclusive=False)
+    last = F.col("_previous.value")
+    return before.withColumn("growth", F.when(F.col("value") < last, F.col("value")).otherwise(F.col("value") - last)).drop("_previous")
+
+
+def cpu_usage(samples: DataFrame) -> DataFrame:
+    """CPU use per host and UTC day, from the growth of its time counters: busy and total seconds and the share in percent."""
+    grown = counter_growth(samples)
+    busy = F.when(label("mode") != "idle", F.col("growth")).otherwise(0.0)
+    return (grown.where("growth is not null").groupBy(label("instance").alias("instance"), utc_day(F.col("ts")).alias("day"))
+            .agg(F.sum(busy).alias("busy_seconds"), F.sum("growth").alias("total_seconds"))
+            .where("total_seconds > 0").withColumn("used_pct", 100 * F.col("busy_seconds") / F.col("total_seconds")))
+
+
 def binary_on_labels(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Match two instant vectors on equal label sets; values as ``left_value`` / ``right_value``."""
     return (left.select("series", F.col("value").alias("left_value"))

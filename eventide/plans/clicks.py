@@ -7,18 +7,22 @@ watermark each row would have seen on arrival (see ``operators.event_windows``).
 
 from __future__ import annotations
 
+import logging
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.aggregates import flooring_div
 from eventide.functions.hashing import string_hash
+from eventide.functions.udfs import map_partitions_with_setup
 from eventide.operators import event_windows as ew
 from eventide.operators import running
 from eventide.operators.periodic import periodic_counts
 from eventide.operators.relational import sliding_count_windows
 from eventide.operators.rollup import hourly_page_rollup
 from eventide.sources.clicks import page_of
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_for_cpu
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,6 +475,29 @@ def stream_periodic_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return periodic_counts(_clicks(spark, data_dir), "user", "ts", 10_000)
 
 
+def _open_partition(number: int) -> int:
+    logging.getLogger(__name__).info("partition %d: set up", number)
+    return number
+
+
+def _close_partition(number: int) -> None:
+    logging.getLogger(__name__).info("partition %d: torn down", number)
+
+
+def _times_of(number: int, clicks: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"click_seq": clicks["click_seq"], "value": clicks["ts"], "partition_no": number})
+
+
+def partition_resource_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click's event time and the number of the partition that mapped it.
+
+    The function's resource is set up before a partition's first row and torn down
+    after its last one; both log the partition's number.
+    """
+    clicks = spread_for_cpu(_clicks(spark, data_dir).select("click_seq", "ts"))
+    return map_partitions_with_setup(clicks, "click_seq bigint, value bigint, partition_no int", _open_partition, _times_of, _close_partition)
+
+
 def sliding_count_window_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every second click of a user, the first, last and largest event time of the
     user's last ten clicks (only once ten clicks exist)."""

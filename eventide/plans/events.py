@@ -265,6 +265,23 @@ SELECT user_id, ts AS alert_ts FROM s WHERE event_type = 'fail' AND e1 = 'fail'
 """
 
 
+def orders_after_login_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders created within an hour after a successful login that followed three failed ones."""
+    return patterns.orders_after_attack(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "login_events"))
+
+
+ORDERS_AFTER_LOGIN_ATTACK_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ip_addr, event_type, ts FROM login_events),
+s AS (SELECT *, lag(event_type, 1) OVER w AS e1, lag(event_type, 2) OVER w AS e2, lag(event_type, 3) OVER w AS e3, row_number() OVER w AS pos
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_type, ip_addr NULLS FIRST)),
+a AS (SELECT * FROM s WHERE event_type = 'success' AND e1 = 'fail' AND e2 = 'fail' AND e3 = 'fail'),
+o AS (SELECT order_id, min({'ts': ts, 'u': user_id}) AS m FROM order_events WHERE event_type = 'create' GROUP BY order_id)
+SELECT o.order_id, a.user_id, (o.m).ts AS order_ts, a.ts AS login_ts, a.ip_addr
+FROM o JOIN a ON a.user_id = (o.m).u AND a.ts <= (o.m).ts AND (o.m).ts < a.ts + 3600000
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY a.pos DESC) = 1
+"""
+
+
 def order_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of each order and the events that its lifecycle forbids."""
     return patterns.order_audit(read_table(spark, data_dir, "order_events"))

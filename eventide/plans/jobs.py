@@ -92,12 +92,34 @@ def cdc_apply_current(spark: SparkSession, data_dir: str, table: str = "user_inf
     return publish_table(state, table, work_dir(spark, "user-info-current"))
 
 
+def _filed_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks with their 10 s window, stored in one pass and filed by arrival; diverted rows are the side output."""
+    rows = ew.classified_rows(read_table(spark, data_dir, "page_clicks"), 10_000, 5_000, 60_000)
+    path = work_dir(spark, "clicks-by-arrival")
+    clustered_by(rows, "arrival").write.partitionBy("arrival").parquet(path)
+    return _read_back(spark, rows, path)
+
+
 def late_data_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window counts with allowed lateness; rows too late are written to a side output."""
-    counts, diverted = ew.late_window_counts(read_table(spark, data_dir, "page_clicks"), "url",
-                                             10_000, 5_000, 60_000)
-    root = work_dir(spark, "late-window-counts")
-    diverted.write.parquet(f"{root}/late-rows")
-    out = counts.select("url", "window_start", "window_end", "view_count", "late_count")
-    out.write.parquet(f"{root}/counts")
-    return _read_back(spark, out, f"{root}/counts")
+    """Window counts with allowed lateness; rows too late are in a side output."""
+    rows = _filed_by_arrival(spark, data_dir).where("arrival != 'diverted'")
+    return (rows.groupBy("url", "window_start", "window_end")
+            .agg(F.count("*").alias("view_count"), F.count_if(F.col("arrival") == "late").alias("late_count")))
+
+
+def stream_late_data_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count that a late-accepting window emits; rows too late are in a side output."""
+    return ew.window_revisions(_filed_by_arrival(spark, data_dir), "url")
+
+
+STREAM_LATE_DATA_REVISIONS_SQL = """
+WITH m AS (SELECT *, max(ts) OVER (ORDER BY click_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm FROM page_clicks),
+k AS (SELECT url, click_seq, ts // 10000 * 10000 AS s, wm IS NULL OR ts // 10000 * 10000 + 10000 > wm AS on_time FROM m
+      WHERE wm IS NULL OR ts // 10000 * 10000 + 70000 > wm),
+r AS (SELECT *, count(*) FILTER (WHERE on_time) OVER (PARTITION BY url, s) AS first,
+             count(*) FILTER (WHERE NOT on_time) OVER (PARTITION BY url, s ORDER BY click_seq) AS revision FROM k)
+SELECT url, epoch_ms(s) AS window_start, epoch_ms(s + 10000) AS window_end, 0 AS revision, CAST(NULL AS BIGINT) AS click_seq, count(*) AS view_count
+FROM k WHERE on_time GROUP BY url, s
+UNION ALL
+SELECT url, epoch_ms(s), epoch_ms(s + 10000), CAST(revision AS INTEGER), click_seq, first + revision FROM r WHERE NOT on_time
+"""

@@ -112,6 +112,22 @@ WHERE metric = 'node_cpu_seconds_total' AND coalesce(labels['mode'], '') = 'idle
   AND NOT regexp_full_match(coalesce(labels['cpu'], ''), '1')
 """
 
+def host_cpu_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU use in percent per host and day, from the growth of the CPU time counters."""
+    chosen = ts.select_series(_samples(spark, data_dir), "node_cpu_seconds_total", [])
+    return ts.cpu_usage(chosen.where(F.abs("value") < F.lit(float("inf"))))
+
+
+HOST_CPU_DAILY_USAGE_SQL = "WITH" + _SERIES + """,
+g AS (SELECT labels, ts, value, lag(value) OVER (PARTITION BY series ORDER BY ts, value) AS before FROM s
+      WHERE metric = 'node_cpu_seconds_total' AND isfinite(value)),
+d AS (SELECT coalesce(labels['instance'], '') AS instance, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(labels['mode'], '') AS mode,
+             CASE WHEN value < before THEN value ELSE value - before END AS growth FROM g WHERE before IS NOT NULL)
+SELECT instance, day, coalesce(sum(growth) FILTER (WHERE mode <> 'idle'), 0) AS busy_seconds, sum(growth) AS total_seconds,
+       100 * coalesce(sum(growth) FILTER (WHERE mode <> 'idle'), 0) / sum(growth) AS used_pct
+FROM d GROUP BY ALL HAVING sum(growth) > 0
+"""
+
 SERIES_INSTANT_SQL = "WITH" + _SERIES + """
 SELECT series, max(ts) AS ts, arg_max(value, (ts, value)) AS value FROM s
 WHERE metric = 'node_memory_MemAvailable_bytes'

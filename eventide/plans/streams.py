@@ -1,9 +1,9 @@
-"""Jobs that run as Structured Streaming queries over replayed tables.
+"""Jobs that run as Structured Streaming queries over stored tables.
 
-The click table is staged into a watched folder in ranges of ``click_seq``
-(its arrival order); the query runs until it has drained what is staged, is
-stopped, and is restarted from its checkpoint for the next range.  The result
-is read back from the job's sink.
+Most stream the table's own files.  The query is stopped after its first micro-batch,
+restarted from its checkpoint and runs until it has drained its input; the result is
+read back from the job's sink.  Only the blacklist, whose rules follow the messages'
+order, has its input staged in that order.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from eventide.functions.datetime import utc_day
 from eventide.operators import ads
 from eventide.session import work_dir
 from eventide.sinks import delimited_line
-from eventide.sources.ads import decode_clicks
+from eventide.sources.ads import decode_clicks, republished
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs, timers
-from eventide.streaming.replay import BatchReplay, run_in_stages
+from eventide.streaming.replay import BatchReplay, run_in_stages, run_with_restart, table_stream
 from eventide.streaming.sinks import BatchAppend, KeyedTable
 
 STAGES = 4
@@ -62,22 +62,16 @@ def staged_ad_messages(spark: SparkSession, data_dir: str, stages: int = STAGES)
     return BatchReplay(staged, "_stage", work_dir(spark, "ad-stream-input")), [(s, s) for s in range(stages)]
 
 
-def _running_totals(spark: SparkSession, replay: BatchReplay, stages: list, prepare, keys: list[str],
-                    name: str) -> DataFrame:
+def _running_totals(spark: SparkSession, stream: DataFrame, keys: list[str], name: str) -> DataFrame:
     table = KeyedTable(work_dir(spark, name), keys)
     ckpt = work_dir(spark, f"{name}-ckpt")
-
-    def start():
-        return jobs.start_running_totals(prepare(replay.stream(spark)), keys, table, ckpt)
-    last = run_in_stages(replay, stages, start)
-    return table.read(spark, last if last is not None else -1,
-                      prepare(replay.stream(spark)).select(*keys).schema.add("click_count", "long"))
+    run_with_restart(lambda: jobs.start_running_totals(stream, keys, table, ckpt))
+    return table.read(spark, schema=stream.select(*keys).schema.add("click_count", "long"))
 
 
 def stream_running_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running click totals per URL, kept by a stream restarted between four staged parts."""
-    replay, stages = staged_clicks(spark, data_dir)
-    return _running_totals(spark, replay, stages, lambda s: s, ["url"], "url-totals").select("url", "click_count")
+    """Running click totals per URL, kept by a stream that is restarted on the way."""
+    return _running_totals(spark, table_stream(spark, data_dir, "page_clicks"), ["url"], "url-totals").select("url", "click_count")
 
 
 def _decoded(stream: DataFrame) -> DataFrame:
@@ -85,11 +79,14 @@ def _decoded(stream: DataFrame) -> DataFrame:
     return clicks.withColumn("dt", utc_day(F.col("event_ts")))
 
 
+def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decoded(table_stream(spark, data_dir, "ad_messages"))
+
+
 def ad_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad click totals per day, area, city and ad, upserted into a keyed table by each micro-batch."""
-    replay, stages = staged_ad_messages(spark, data_dir)
     keys = ["dt", "area", "city", "adid"]
-    return _running_totals(spark, replay, stages, _decoded, keys, "ad-area-totals").select(*keys, "click_count")
+    return _running_totals(spark, _decoded_stream(spark, data_dir), keys, "ad-area-totals").select(*keys, "click_count")
 
 
 def ad_click_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,21 +95,39 @@ def ad_click_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Each micro-batch (every 10 s of arrival time when run with a processing-time
     trigger) adds its clicks to running per-bucket totals held in a keyed table;
     the chart reads the series of every window end from the current totals.
-    A late click simply updates its bucket, so no click is dropped.  Here the
-    stream is run over the stored messages in staged parts with restarts.
+    A late click simply updates its bucket, so no click is dropped.
     """
-    replay, stages = staged_ad_messages(spark, data_dir)
-    bucketed = _running_totals(spark, replay, stages,
-                               lambda s: _decoded(s).select(ads.bucket_start().alias("bucket")),
-                               ["bucket"], "ad-trend-buckets")
-    return ads.trend_series(bucketed, count="click_count")
+    buckets = _decoded_stream(spark, data_dir).select(ads.bucket_start().alias("bucket"))
+    return ads.trend_series(_running_totals(spark, buckets, ["bucket"], "ad-trend-buckets"), count="click_count")
+
+
+def stream_ad_trend_refresh(spark: SparkSession, data_dir: str, chart: str | None = None) -> DataFrame:
+    """The chart series of every refresh: the clicks that arrived in the last minute, by event time.
+
+    Each micro-batch also replaces the JSON file ``chart`` (by default in the session's
+    working folder) with the newest series.
+    """
+    job = jobs.TrendChart(work_dir(spark, "ad-trend-refresh"), chart or f"{work_dir(spark, 'ad-trend-chart')}/series.json")
+    arrived = _decoded_stream(spark, data_dir).select(ads.arrival_slot().alias("slot"), ads.bucket_start().alias("bucket"))
+    ckpt = work_dir(spark, "ad-trend-refresh-ckpt")
+    run_with_restart(lambda: jobs.start_running_totals(arrived, ["slot", "bucket"], job, ckpt))
+    return job.series(spark)
+
+
+def ad_topic_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad messages published to a clean topic and a dead-letter topic by one stream; all published records.
+
+    Both topics are folders of records, which take the place of a message broker.
+    """
+    topics, ckpt = work_dir(spark, "ad-topics"), work_dir(spark, "ad-topics-ckpt")
+    records = republished(table_stream(spark, data_dir, "ad_messages"))
+    run_with_restart(lambda: jobs.start_topic_sink(records, ckpt, {"path": topics}, fmt="parquet", available_now=True))
+    return spark.read.schema(records.schema).parquet(topics)
 
 
 def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks per ad from a stream stopped after the first half of the messages and resumed."""
-    replay, _ = staged_ad_messages(spark, data_dir, stages=2)
-    return _running_totals(spark, replay, [(0, 0), (1, 1)], _decoded, ["adid"], "ad-totals") \
-        .select("adid", "click_count")
+    """Clicks per ad from a stream that is stopped on the way and resumed."""
+    return _running_totals(spark, _decoded_stream(spark, data_dir), ["adid"], "ad-totals").select("adid", "click_count")
 
 
 def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,29 +150,20 @@ def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_url_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's URL of the latest click, kept as a key-value table updated by the stream."""
-    replay, stages = staged_clicks(spark, data_dir)
     table = KeyedTable(work_dir(spark, "latest-url"), ["user"])
     ckpt = work_dir(spark, "latest-url-ckpt")
-
-    def start():
-        return jobs.start_latest_value(replay.stream(spark), "user", ["url", "ts"], ["ts", "click_seq"],
-                                       table, ckpt)
-    last = run_in_stages(replay, stages, start)
-    return table.read(spark, last, "user string, url string, ts long").select("user", "url", "ts")
+    clicks = table_stream(spark, data_dir, "page_clicks")
+    run_with_restart(lambda: jobs.start_latest_value(clicks, "user", ["url", "ts"], ["ts", "click_seq"], table, ckpt))
+    return table.read(spark, schema="user string, url string, ts long").select("user", "url", "ts")
 
 
 def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click stream written as rolling text files 'user,url,ts'; the files' lines read back."""
-    replay, stages = staged_clicks(spark, data_dir)
     out, ckpt = work_dir(spark, "rolling-files"), work_dir(spark, "rolling-files-ckpt")
     line = delimited_line(["user", "url", "ts"])
     longest = read_table(spark, data_dir, "page_clicks").agg(F.max(F.octet_length(line))).first()[0] or 0
-
-    def start():
-        lines = replay.stream(spark).select(line.alias("value"))
-        return jobs.start_rolling_files(lines, out, ckpt, max_records_per_file=ONE_GIB // (longest + 1),
-                                        available_now=True)
-    run_in_stages(replay, stages, start)
+    lines = table_stream(spark, data_dir, "page_clicks").select(line.alias("value"))
+    run_with_restart(lambda: jobs.start_rolling_files(lines, out, ckpt, max_records_per_file=ONE_GIB // (longest + 1), available_now=True))
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -168,13 +174,9 @@ SELECT user || ',' || coalesce(url, '') || ',' || CAST(ts AS VARCHAR) AS line FR
 
 def buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks delivered in chunks of at most ten rows across a stop and restart; delivered rows."""
-    replay, _ = staged_clicks(spark, data_dir, stages=2)
     folder, ckpt = work_dir(spark, "delivered-chunks"), work_dir(spark, "delivery-ckpt")
-
-    def start():
-        stream = replay.stream(spark).select("click_seq", "user", "url", "ts")
-        return jobs.start_chunked_delivery(stream, folder, ckpt, size=10)
-    run_in_stages(replay, [(0, 0), (1, 1)], start)
+    clicks = table_stream(spark, data_dir, "page_clicks")
+    run_with_restart(lambda: jobs.start_chunked_delivery(clicks, folder, ckpt, size=10))
     return BatchAppend(folder).read(spark).select("click_seq", "user", "url", "ts")
 
 

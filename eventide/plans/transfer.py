@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from eventide import sinks, transfer
 from eventide.operators import ads
 from eventide.plans.clicks import bucket_column, route_column
-from eventide.plans.streams import staged_clicks
 from eventide.session import materialize, work_dir
 from eventide.sources.ads import decode_clicks
 from eventide.sources.tables import SCHEMAS, read_table, table_path
 from eventide.streaming.jobs import start_topic_sink
-from eventide.streaming.replay import run_in_stages
+from eventide.streaming.replay import run_with_restart, table_stream
 
 # Split point of the incremental and merge jobs: 2026-03-05T00:00:00Z in epoch ms.
 INCREMENTAL_MARK = 1772668800000
@@ -164,17 +163,13 @@ CLICK_CSV_ROUNDTRIP_SQL = "SELECT user AS uid, url, ts FROM page_clicks"
 def topic_sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page clicks published by a stream as records keyed by user with a JSON value; the records read back.
 
-    The stream is stopped half-way and resumes from its checkpoint.  It writes to a
+    The stream is stopped on the way and resumes from its checkpoint.  It writes to a
     folder of records, which takes the place of a message topic.
     """
-    replay, stages = staged_clicks(spark, data_dir, stages=2)
     topic, ckpt = work_dir(spark, "click-topic"), work_dir(spark, "click-topic-ckpt")
-
-    def start():
-        records = sinks.topic_records(replay.stream(spark), "user", {"user": F.col("user"), "url": F.col("url"),
-                                                                     "timestamp": F.col("ts")})
-        return start_topic_sink(records, ckpt, {"path": topic}, fmt="parquet", available_now=True)
-    run_in_stages(replay, stages, start)
+    records = sinks.topic_records(table_stream(spark, data_dir, "page_clicks"), "user",
+                                  {"user": F.col("user"), "url": F.col("url"), "timestamp": F.col("ts")})
+    run_with_restart(lambda: start_topic_sink(records, ckpt, {"path": topic}, fmt="parquet", available_now=True))
     return spark.read.schema("key string, value string").parquet(topic)
 
 

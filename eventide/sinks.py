@@ -7,8 +7,10 @@ with Spark's distributed writers; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +140,16 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
+def replace_file(path: str, text: str) -> None:
+    """Replace one small text file in one step: readers see the old text or the new one, never a part."""
+    system, inner = fs.FileSystem.from_uri(path)
+    system.create_dir(inner.rpartition("/")[0], recursive=True)
+    fresh = f"{inner}.{uuid.uuid4().hex}"
+    with system.open_output_stream(fresh) as out:
+        out.write(text.encode())
+    system.move(fresh, inner)
+
+
 def write_with_rejects(accepted: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
     """Store what an ingest accepted and what it rejected, side by side; returns the accepted rows read back."""
     rejected.write.parquet(f"{root}/rejected")

@@ -54,6 +54,23 @@ def decode_clicks(messages: DataFrame, value: str = "value") -> tuple[DataFrame,
     return clicks, rejected
 
 
+CLEAN_TOPIC, DEAD_TOPIC = "ad_click_clean", "ad_click_dead"
+
+
+def republished(messages: DataFrame) -> DataFrame:
+    """Records for two topics: valid clicks as JSON keyed by ad, other values unchanged under their own key.
+
+    One row for each message with a value, with the partition and offset it came from.
+    """
+    parts = _fields(F.col("value"))
+    click = F.struct(parts[0].try_cast("long").alias("ts"), *(parts[at].alias(name) for at, name in enumerate(("area", "city", "userid", "adid"), 1)))
+    choose = lambda good, bad: F.when(valid_click(), good).otherwise(bad)
+    return messages.where(F.col("value").isNotNull()).select(
+        choose(F.lit(CLEAN_TOPIC), F.lit(DEAD_TOPIC)).alias("topic"), choose(parts[4], F.col("msg_key")).alias("key"),
+        choose(F.to_json(click), F.col("value")).alias("value"), F.col("topic_partition").alias("source_partition"),
+        F.col("topic_offset").alias("source_offset"))
+
+
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "earliest", streaming: bool = True,
                max_offsets_per_trigger: int | None = None) -> DataFrame:

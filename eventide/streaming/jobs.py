@@ -4,7 +4,7 @@ resumable after a stop or a lost executor."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.text import word_counts
 from eventide.operators.event_windows import event_time
-from eventide.operators.ads import click_ban_step
+from eventide.operators.ads import BUCKET_MS, TREND_SPAN_MS, click_ban_step, refresh_series
 from eventide.session import materialize
+from eventide.sinks import replace_file
 from eventide.streaming.sinks import BatchAppend, KeyedTable, in_chunks
 
 
@@ -26,7 +27,7 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time
     return w
 
 
-def start_running_totals(stream: DataFrame, keys: Sequence[str], table: KeyedTable, checkpoint: str,
+def start_running_totals(stream: DataFrame, keys: Sequence[str], table: Callable[[DataFrame, int], None], checkpoint: str,
                          count_name: str = "click_count", available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Running row counts per key across all micro-batches, upserted into a keyed table.
@@ -126,6 +127,30 @@ def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str,
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).start()
 
 
+class TrendChart:
+    """Running click counts per arrival slot and event-time bucket, and the chart file drawn from them.
+
+    Each micro-batch stores the counts it changed and replaces the chart's JSON file
+    with the newest refresh; a replayed batch writes the same counts and file again.
+    """
+
+    def __init__(self, root: str, chart: str):
+        self.counts = KeyedTable(root, ["slot", "bucket"])
+        self.chart = chart
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.counts.upsert(changed, batch_id)
+        counts = self.counts.read(changed.sparkSession, batch_id)
+        last = counts.agg(F.max("slot")).first()[0]
+        if last is not None:
+            newest = refresh_series(counts.where(F.col("slot") > last - TREND_SPAN_MS)).where(F.unix_millis("refresh_ts") == last + BUCKET_MS)
+            replace_file(self.chart, newest.first()["series"])
+
+    def series(self, spark: SparkSession) -> DataFrame:
+        """The series of every refresh."""
+        return refresh_series(self.counts.read(spark, schema="slot long, bucket long, click_count long"))
+
+
 class AdBlacklist:
     """The click blacklist as a ``foreachBatch`` job over two stored tables.
 
@@ -141,7 +166,6 @@ class AdBlacklist:
         self.totals = KeyedTable(f"{root}/user_ad_count", ["day", "userid", "adid"])
         self.batch = batch
         self.limits = batch_limit, total_limit
-        self.last_batch = -1
 
     def __call__(self, clicks: DataFrame, batch_id: int) -> None:
         spark = clicks.sparkSession
@@ -151,7 +175,6 @@ class AdBlacklist:
         bans, updated = click_ban_step(clicks, number, banned, totals, *self.limits, keep=materialize)
         self.totals.upsert(updated, batch_id)
         self.banned.upsert(bans, batch_id)
-        self.last_batch = batch_id
 
     def blacklist(self, spark: SparkSession) -> DataFrame:
-        return self.banned.read(spark, self.last_batch, "userid string, banned_batch long")
+        return self.banned.read(spark, schema="userid string, banned_batch long")

@@ -1,10 +1,9 @@
-"""Replay of stored events as a file stream.
+"""Stored tables as file streams.
 
-A stored table is staged batch by batch into a folder that a file-source
-stream watches; each staged batch becomes (at least) one micro-batch.  This is
-how historical data is back-filled through a streaming job, and how a stream
-is run against known batch boundaries (stop after some batches, restart from
-the checkpoint, continue).
+:func:`table_stream` streams a table's own files, a bounded number per micro-batch, for
+jobs whose result does not depend on the order in which rows arrive.  Where it does,
+:class:`BatchReplay` stages a table batch by batch into a folder that the stream
+watches, so that each staged batch becomes (at least) one micro-batch.
 """
 
 from __future__ import annotations
@@ -14,6 +13,17 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.sources.tables import SCHEMAS
+
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One table of a data folder as a stream of its own files; nothing is copied."""
+    # As a pattern, the path may name a folder of files or a single file.
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(files_per_batch))
+            .parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet"))
+
 
 class BatchReplay:
     """Stage rows of ``df`` into ``folder``, one call per batch value of ``batch_col``."""
@@ -74,3 +84,16 @@ def run_in_stages(replay: BatchReplay, stages: Iterable[tuple], start: Callable[
         if query.lastProgress is not None:
             last_batch = query.lastProgress["batchId"]
     return last_batch
+
+
+def run_with_restart(start: Callable[[], StreamingQuery]) -> None:
+    """Stop an ``availableNow`` query after its first micro-batch, then run it from its checkpoint until it has drained its input."""
+    query = start()
+    try:
+        while query.isActive and query.lastProgress is None:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    run_until_done(start)

@@ -473,7 +473,8 @@ def test_keyed_table_stores_changes_and_folds_them(spark):
         for _ in range(2):   # every batch is replayed once
             table(spark.createDataFrame(rows, "k string, n long"), b)
         assert dict(tuple(r) for r in table.read(spark, b).collect()) == state
-    assert pq.read_table(f"{root}/changes/version=6").num_rows == 3
+    assert pq.read_table(f"{root}/changes-3/version=6").num_rows == 3
+    assert KeyedTable(root, ["k"], fold_every=2).last_batch(spark) == 6   # as found by a later process
     assert sorted(n for n in os.listdir(root) if n.startswith("folded")) == ["folded-0", "folded-1"]
     assert table.read(spark, -1) is None
     with pytest.raises(AnalysisException):
