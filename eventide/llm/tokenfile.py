@@ -31,6 +31,7 @@ from eventide.llm.storage import open_for_read, open_for_write, shared_folder, s
 MAGIC = 0x45464F4B454E31   # identifies the format and its version
 TRAILER = "<8q"   # documents, leading NULL ids, smallest id, ids, bytes per id, bytes of ends, bytes of doc_ids, MAGIC
 KNOWN_WORDS = 1_200_000   # encoded words a worker remembers before it starts afresh
+BLOCK_BYTES = 16      # bytes of a boundary index that share one 32-bit count
 READ_TOKENS = 1 << 22   # token ids read at a time
 
 
@@ -39,8 +40,9 @@ class EliasFano:
 
     def __init__(self, low_bits: int, size: int, low: np.ndarray, high: np.ndarray):
         self.low_bits, self.size, self.low, self.high = low_bits, size, low, high
-        ones = np.bitwise_count(high).astype(np.int64)
-        self.before = np.cumsum(ones) - ones   # set bits before each byte: the directory of select
+        # The directory of select: set bits before each block of bytes.
+        ones = np.add.reduceat(np.bitwise_count(high), np.arange(0, high.size, BLOCK_BYTES), dtype=np.uint32) if high.size else np.zeros(0, np.uint32)
+        self.before = np.cumsum(ones, dtype=np.uint32) - ones
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -55,12 +57,13 @@ class EliasFano:
 
     def select(self, index: np.ndarray) -> np.ndarray:
         """The values at the given positions."""
-        byte = np.searchsorted(self.before, index, side="right") - 1
-        bits = np.unpackbits(self.high[byte][:, None], axis=1, bitorder="little")
-        place = np.argmax(np.cumsum(bits, axis=1) == (index - self.before[byte] + 1)[:, None], axis=1)
+        block = np.searchsorted(self.before, index.astype(np.uint32), side="right") - 1
+        bytes_ = self.high[np.minimum(block[:, None] * BLOCK_BYTES + np.arange(BLOCK_BYTES), self.high.size - 1)]
+        bits = np.cumsum(np.unpackbits(bytes_, axis=1, bitorder="little"), axis=1, dtype=np.uint16)
+        place = np.argmax(bits == (index - self.before[block] + 1)[:, None], axis=1)
         at = index[:, None] * self.low_bits + np.arange(self.low_bits)
         low = ((self.low[at >> 3].astype(np.int64) >> (at & 7)) & 1) << np.arange(self.low_bits)
-        return ((8 * byte + place - index) << self.low_bits) | low.sum(1, dtype=np.int64)
+        return ((8 * BLOCK_BYTES * block + place - index) << self.low_bits) | low.sum(1, dtype=np.int64)
 
     def to_bytes(self) -> bytes:
         return struct.pack("<3q", self.low_bits, self.size, self.low.size) + self.low.tobytes() + self.high.tobytes()
@@ -86,6 +89,7 @@ class WordTokenizer(dict):
         self.code, self.width = ("H", 2) if self.library.get_vocab_size() <= 1 << 16 else ("I", 4)
         settings = json.loads(self.library.to_str())
         self.lowers = "Lowercase" in json.dumps(settings["normalizer"])
+        self.joins_blanks = json.dumps({"Regex": r"\s+"}) in json.dumps(settings["normalizer"])   # a line break is like a space
         # The rule that cuts runs of letters from runs of other characters.
         self.splits = r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in json.dumps(settings["pre_tokenizer"])
 
@@ -93,7 +97,7 @@ class WordTokenizer(dict):
         letters = word.rstrip(string.punctuation)
         if self.splits and letters != word and letters.isalpha():
             ids = self[letters] + self[word[len(letters):]]
-        elif self.lowers and word.isascii() and (lower := word.lower()) != word:
+        elif self.lowers and "<" not in word and word.isascii() and (lower := word.lower()) != word:
             ids = self[lower]
         else:
             ids = self._encode(word)
@@ -107,7 +111,12 @@ class WordTokenizer(dict):
         """The ids of a text, without special tokens added; NULL counts as empty."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").split(" ")))
+        text = text or ""
+        if self.joins_blanks:
+            text = text.replace("\n", " ")
+        if self.lowers and "<" not in text and text.isascii():   # the marks of special tokens keep their case
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
 
 @lru_cache(maxsize=2)

@@ -29,13 +29,19 @@ def test_pieces_equal_the_library(texts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text(st.one_of(st.sampled_from("aBcÉİßΣ ,.'s<|>%&_-\u0301"), st.characters(exclude_categories=["Cs"])), max_size=30))
+@given(st.text(st.one_of(st.sampled_from("aBcÉİßΣ \n,.'s<|>%&_-\u0301"), st.characters(exclude_categories=["Cs"])), max_size=30))
 def test_word_ids_equal_the_library(text):
     own = tokenfile.tokenizer(WORDS)
     assert own.lowers and own.splits
     assert np.frombuffer(own.encode(text), "<u2").tolist() == own.library.encode(text, add_special_tokens=False).ids
 
 
+def test_marks_of_special_tokens_keep_their_case():
+    own = tokenfile.tokenizer(WORDS)
+    for text in ["<|endoftext|>", "<|ENDOFTEXT|>", "A <|EndOfText|>\nB", "a\n\nb \n c"]:
+        assert np.frombuffer(own.encode(text), "<u2").tolist() == own.library.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_of_long_and_repetitive_words():
     codec = pieces.codec(PIECES)
     pick = random.Random(5)
