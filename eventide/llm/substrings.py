@@ -27,6 +27,8 @@ from eventide.llm.storage import store
 
 WINDOW = 8        # words among which one chunk starts
 MIN_WORDS = 33    # words of whole chunks that one earlier document must hold in one piece
+MOST_HOT = 1000   # at most this many stretches are hot enough to be split
+SALTS = 64        # tasks that share the copies of a hot stretch
 GEAR_STEPS = 3    # the rolling hash covers 2**3 bytes
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, np.uint64)
@@ -74,55 +76,105 @@ def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray
     return np.divmod(np.unique(starts * before.size + stops), before.size)
 
 
-def stretch_digests(docs: DataFrame, min_words: int) -> DataFrame:
-    """``docs(doc_id, text)`` to a row for each stretch: ``(doc_id, text_key, at, start, stop, first_word, last_word, digest)``.
+def text_stretches(data: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and stop of each of a text's stretches in bytes, and the number of words before each chunk at their edges."""
+    cuts, words = chunk_cuts(np.frombuffer(data, np.uint8))
+    edges = np.stack(stretches(words, min_words))
+    return *cuts[edges], np.concatenate([[0], np.cumsum(words)])[edges]
 
-    ``at`` numbers a text's stretches; ``start`` and ``stop`` are in UTF-8 bytes.
-    """
-    numbers = ["at", "start", "stop", "first_word", "last_word"]
 
+def stretch_digests(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs(doc_id, text)`` to a row for each stretch: ``(doc_id, text_key, at, digest)``; ``at`` numbers a text's stretches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part, found, digests, sizes = batch.slice(at, 500), [], [], []
+                part, digests, sizes = batch.slice(at, 500), [], []
                 for text in part["text"]:
                     data = text.as_buffer() or b""
-                    cuts, words = chunk_cuts(np.frombuffer(data, np.uint8))
-                    first, last = stretches(words, min_words)
-                    before, view = np.concatenate([[0], np.cumsum(words)]), memoryview(data)
-                    start, stop = cuts[first], cuts[last]
+                    start, stop, _ = text_stretches(data, min_words)
+                    view = memoryview(data)
                     digests += [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())]
-                    found.append((np.arange(first.size), start, stop, before[first], before[last]))
-                    sizes.append(first.size)
+                    sizes.append(start.size)
                 rows = pa.array(np.repeat(np.arange(part.num_rows), sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(rows), part["text_key"].take(rows), *(pa.array(np.concatenate(x).astype(np.int32)) for x in zip(*found)),
-                     pa.array(np.array(digests, np.uint64).view(np.int64))],
-                    ["doc_id", "text_key", *numbers, "digest"])
+                places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(rows), part["text_key"].take(rows), pa.array(places),
+                                                  pa.array(np.array(digests, np.uint64).view(np.int64))], ["doc_id", "text_key", "at", "digest"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, "doc_id long, text_key long, at int, digest long")
+
+
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Runs of stretches that a document with a smaller id holds too: ``(doc_id, text_key, runs)``, one row per text that has any.
+
+    ``runs`` is an array of ``(first, last, first_doc_id)``, the numbers of a run's first
+    and last stretch and the first document that holds them.
+    """
+    last = F.lit((1 << 63) - 1)
+    found = stretch_digests(docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text"), min_words)
+    # Counting per digest first leaves one row per repeated stretch.
+    shared = store(found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
+                   .where("first_doc_id < last").drop("last"), "shared-stretches")
+    # Fewer than MOST_HOT digests can have more than that part of all copies; their rows are dealt to SALTS tasks each.
+    total = shared.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    is_hot = F.col("copies") * MOST_HOT > total
+    hot = shared.where(is_hot).select("digest", F.lit(SALTS).alias("salts"))
+    salted = shared.select("digest", "first_doc_id", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))).alias("salt"))
+    dealt = (found.join(F.broadcast(hot), "digest", "left")
+             .withColumn("salt", F.pmod(F.xxhash64("doc_id", "at"), F.coalesce("salts", F.lit(1))).cast("int")).drop("salts"))
+    repeats = dealt.join(salted, ["digest", "salt"]).where("doc_id > first_doc_id").select("doc_id", "text_key", "first_doc_id", "at")
+    order = Window.partitionBy("doc_id", "text_key", "first_doc_id").orderBy("at")
+    runs = (repeats.distinct().withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc_id", "text_key", "first_doc_id", "run")
+            .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    return (runs.groupBy(F.nullif("doc_id", last).alias("doc_id"), "text_key")
+            .agg(F.collect_list(F.struct("first", "last", "first_doc_id")).alias("runs")))
+
 
-    schema = f"doc_id long, text_key long, {', '.join(f'{n} int' for n in numbers)}, digest long"
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
+PASSAGES = "array<struct<start: int, stop: int, words: int, first_doc_id: bigint>>"
+
+
+def passages(text: Column, runs: Column, min_words: int) -> Column:
+    """The runs of a text as passages in its bytes, in ascending order; NULL where there are no runs."""
+    schema = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32()), ("first_doc_id", pa.int64())]))
+
+    @F.arrow_udf(PASSAGES)
+    def run(texts: pa.Array, all_runs: pa.Array) -> pa.Array:
+        rows = []
+        for text, found in zip(texts, all_runs.to_pylist()):
+            if not found:
+                rows.append(None)
+                continue
+            start, stop, words = text_stretches(text.as_buffer(), min_words)
+            spans = []
+            for r in found:
+                first, last = r["first"], r["last"]
+                spans.append((int(start[first]), int(stop[first:last + 1].max()), int(words[1, first:last + 1].max() - words[0, first]), r["first_doc_id"]))
+            rows.append([dict(zip(("start", "stop", "words", "first_doc_id"), span)) for span in sorted(spans)])
+        return pa.array(rows, schema)
+
+    # Texts without runs stay where they are.
+    return run(F.when(runs.isNotNull(), text), runs)
+
+
+def with_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` as ``doc``, with ``spans``: the passages that an earlier document holds (NULL if none)."""
+    runs = repeated_runs(docs, min_words)
+    whole = docs.select(F.struct("*").alias("doc"))
+    # The few runs are hashed, so that the texts need no sorting.
+    joined = whole.join(runs.hint("shuffle_hash"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key")), "left")
+    return joined.select("doc", passages(F.col("doc.text"), F.col("runs"), min_words).alias("spans"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that a document with a smaller id holds too.
 
-    Returns ``(doc_id, text_key, start, stop, words, first_doc_id)``: the passage's
-    bytes in the text and the first document that holds them.  Passages with different
-    first documents may overlap.
+    Returns ``(doc_id, start, stop, words, first_doc_id)``: the passage's bytes in the
+    text and the first document that holds them.  Passages with different first
+    documents may overlap.
     Rows with equal ids, exact repeats among them, count as one document and do not
     repeat each other; documents without an id come last.  NULL, empty and blank
     texts hold no passage.
     """
-    last = F.lit((1 << 63) - 1)
-    found = stretch_digests(docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text"), min_words)
-    # Counting per digest first leaves one row per repeated stretch.  Stored, it meets the stretches in a join whose hot digests can be split.
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    repeats = found.join(store(shared.drop("last"), "shared-stretches"), "digest").where("doc_id > first_doc_id")
-    order = Window.partitionBy("doc_id", "text_key", "first_doc_id").orderBy("at")
-    runs = (repeats.distinct().withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc_id", "text_key", "first_doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("last_word") - F.min("first_word")).alias("words")))
-    return runs.select(F.nullif("doc_id", last).alias("doc_id"), "text_key", "start", "stop", "words", "first_doc_id")
+    return with_passages(docs.select("doc_id", "text"), min_words).select("doc.doc_id", F.explode("spans").alias("span")).select("doc_id", "span.*")
 
 
 def without(text: Column, spans: Column) -> Column:
@@ -141,11 +193,7 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, ranges: str | None
     ``ranges`` names a further column for what was cut: an array of ``(start, stop,
     words, first_doc_id)`` in the bytes of the text as it was, empty if it is whole.
     """
-    spans = (repeated_passages(docs, min_words).groupBy("doc_id", "text_key")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "words", "first_doc_id"))).alias("spans")))
-    whole = docs.select(F.struct("*").alias("doc"))
-    # The few spans are hashed, so that the texts need no sorting.
-    joined = whole.join(spans.hint("shuffle_hash"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key")), "left")
+    found = with_passages(docs, min_words)
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(without(F.col("doc.text"), F.col("spans")))
-    cut = joined.select(F.col("doc").withField("text", text).alias("doc"), F.coalesce("spans", F.array()).alias("spans"))
+    cut = found.select(F.col("doc").withField("text", text).alias("doc"), F.coalesce("spans", F.array()).alias("spans"))
     return cut.select("doc.*", *([F.col("spans").alias(ranges)] if ranges else []))
