@@ -1,23 +1,26 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document gets a rate, the number of times the mix should take it.  The rates
-are the ones closest to taking every document once (in relative entropy, weighted
-by size) whose expected size in each source meets that source's target.  Their
-convex dual has one multiplier per source and the solution tilts the documents'
-rates exponentially.  The dual's gradient and Hessian need the documents only
-through their source's total size, which one aggregation over all documents
-gives; Newton iterations then run for all sources side by side.
+are the ones closest to taking every document once, in relative entropy, whose words
+add up to each source's target.  Their convex dual has one multiplier m per source, and
+the solution tilts the documents' rates exponentially: a document of n words has rate
+exp(m * n), up to the most copies that the mix may take.  Newton iterations find the
+multipliers of all sources side by side; each sums the dual's gradient and Hessian over
+all documents.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import store
 
-NEWTON_STEPS = 100
+NEWTON_STEPS = 60
+CLOSE = 1e-9      # relative distance from its target at which a source is solved
 CANDIDATES = 32   # documents per source and size class that may settle what rounding leaves over
 
 
@@ -45,15 +48,47 @@ def cycled_targets(sources: DataFrame, weights: tuple[float, ...], cap: float) -
             .select("source", "source_size", F.least(F.coalesce("level", F.lit(0.0)) * F.col("weight"), stop).alias("target")))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """The rate exp(m) for the multiplier m that minimises the dual ``size * exp(m) - target * m``.
+def tilted_rate(multiplier: Column, size: Column, cap: float) -> Column:
+    """How often a document of ``size`` words is taken; 0 without a multiplier."""
+    return F.coalesce(F.exp(F.least(multiplier * size, F.lit(math.log(cap)))), F.lit(0.0))
+
+
+def multipliers(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """Adds ``multiplier`` to ``targets(source, source_size, target)``: NULL for sources without size or target.
 
-    Newton's step is the gradient ``size * exp(m) - target`` over the Hessian
-    ``size * exp(m)``.  A source without size or target has rate 0.
+    ``sizes(source, own, size)`` has the documents' own sizes and the sizes of all their
+    copies.  Newton's step is taken on the logarithm of a source's expected size.  That
+    size grows with the multiplier, so a bracket around the solution narrows with each
+    step and halves where a step would leave it.
     """
-    step = lambda m, _: m - 1 + target / (size * F.exp(m))
-    solved = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step))
-    return F.when((size > 0) & (target > 0), solved).otherwise(0.0)
+    # Documents of equal size share their terms of each sum.
+    classes = store(sizes.where("size > 0").groupBy(F.col("source").alias("of"), "own").agg(F.sum("size").alias("size")), "size-classes")
+    ends = classes.groupBy("of").agg(F.min("own").alias("least"))
+    same = F.col("source").eqNullSafe(F.col("of"))
+    share = F.try_divide(F.col("target"), F.col("source_size"))
+    state = (targets.join(ends, same, "left").drop("of")
+             .withColumn("low", F.when(share > 0, F.least(F.log(share), F.lit(0.0)) / F.col("least")))
+             .withColumn("high", F.when(share > 0, F.when(share > 1, math.log(cap)).otherwise(0.0) / F.col("least")))
+             .withColumn("multiplier", F.when(share >= cap, F.col("high")).when(share > 0, 0.0))
+             .withColumn("error", F.when(share > 0, 1.0).otherwise(0.0)).drop("least"))
+    columns = state.columns
+    for _ in range(NEWTON_STEPS):
+        taken = F.col("size") * tilted_rate(F.col("multiplier"), F.col("own"), cap)
+        free = F.col("multiplier") * F.col("own") < math.log(cap)
+        sums = (classes.join(state.select(F.col("source").alias("source_"), "multiplier"), F.col("of").eqNullSafe(F.col("source_")))
+                .groupBy("of").agg(F.sum(taken).alias("gradient"), F.sum(F.when(free, taken * F.col("own")).otherwise(0.0)).alias("hessian")))
+        gap = F.log(F.col("target") / F.col("gradient"))
+        now = F.col("multiplier")
+        solved = F.abs(gap) <= CLOSE
+        low, high = F.when(gap > 0, now).otherwise(F.col("low")), F.when(gap < 0, now).otherwise(F.col("high"))
+        step = now + F.try_divide(F.col("gradient") * gap, F.col("hessian"))
+        inside = F.coalesce((step > low) & (step < high), F.lit(False))
+        following = F.when(solved, now).when(inside, step).otherwise((low + high) / 2)
+        new = {"low": low, "high": high, "multiplier": F.when(F.col("target") > 0, following), "error": F.coalesce(F.when(solved, 0.0).otherwise(F.abs(gap)), F.lit(0.0))}
+        state = store(state.join(sums, same, "left").select(*(new.get(c, F.col(c)).alias(c) for c in columns)), "multipliers")
+        if not state.agg(F.max("error")).first()[0]:
+            break
+    return state.select(*targets.columns, "multiplier")
 
 
 def settle(candidates: pd.DataFrame) -> pd.DataFrame:
@@ -81,16 +116,16 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...], cap: int = 3)
     key = F.xxhash64("doc_id", "text")
     whole = docs.select(F.struct("*").alias("doc"), size.cast("long").alias("size"), F.col("source").alias("source"), key.alias("key"))
     # Rows repeated exactly in a source move together, so they count as one of their joint size.
-    sizes = store(whole.groupBy("source", "key").agg(F.sum("size").alias("size")), "sizes")
+    sizes = store(whole.groupBy("source", "key").agg(F.sum("size").alias("size"), F.max("size").alias("own")), "sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = store(cycled_targets(sources, weights, cap)
-                  .withColumn("rate", F.least(balanced_rate(F.col("source_size"), F.col("target")), F.lit(float(cap)))), "rates")
+    rates = multipliers(sizes, store(cycled_targets(sources, weights, cap), "targets"), cap)
     rates = rates.withColumnRenamed("source", "of")
-    rated = lambda table: table.join(rates, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rated = lambda table, own: (table.join(rates, F.col("source").eqNullSafe(F.col("of")))
+                                .withColumn("rate", tilted_rate(F.col("multiplier"), F.col(own), cap)).drop("of", "multiplier"))
 
     draw = (F.pmod(F.xxhash64(F.lit("round"), "key"), F.lit(1 << 52)) / F.lit(float(1 << 52)))
     copies = F.floor(F.col("rate") + draw).cast("int")
-    drawn = store(rated(sizes).withColumn("copies", copies).withColumn("gap", F.abs(F.col("rate") + draw - F.round(F.col("rate") + draw))), "drawn")
+    drawn = store(rated(sizes, "own").withColumn("copies", copies).withColumn("gap", F.abs(F.col("rate") + draw - F.round(F.col("rate") + draw))), "drawn")
     errors = drawn.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("error")).withColumnRenamed("source", "of")
     nearest = Window.partitionBy("source", F.length(F.bin("size"))).orderBy("gap", "key")
     candidates = (drawn.where("size > 0").withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= CANDIDATES)
@@ -98,7 +133,7 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...], cap: int = 3)
                   .select("source", "key", "size", "error", (F.col("copies") < cap).alias("up"), (F.col("copies") > 0).alias("down")))
     moves = store(candidates.groupBy("source").applyInPandas(settle, "source string, key long, move int"), "moves")
     moves = moves.select(F.col("source").alias("of"), F.col("key").alias("moved"), "move")
-    return (rated(whole).join(moves, (F.col("key") == F.col("moved")) & F.col("source").eqNullSafe(F.col("of")), "left")
+    return (rated(whole, "size").join(moves, (F.col("key") == F.col("moved")) & F.col("source").eqNullSafe(F.col("of")), "left")
             .withColumn("copies", copies + F.coalesce("move", F.lit(0)))
             .select("doc", "size", "source_size", "target", "rate", "copies"))
 

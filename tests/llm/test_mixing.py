@@ -1,3 +1,6 @@
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import mixing
@@ -36,6 +39,26 @@ def test_mix_meets_capped_targets(spark):
         assert abs((group["words"] * group["copies"]).sum() - target) <= max(3, 0.01 * target), source
 
 
+def plain_rate(sizes, target, cap):
+    """The tilt of one source by halving: the sizes taken grow with the multiplier."""
+    low, high = -50.0, 50.0
+    rate = lambda m, n: math.exp(min(m * n, math.log(cap)))
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(n * rate(middle, n) for n in sizes) < target else (low, middle)
+    return lambda n: rate(low, n)
+
+
+def test_rates_equal_a_plain_solver(spark):
+    """Rates differ with size; sources get more, less and all that their documents may give."""
+    texts = [(i, prose(i, 1 + i * i % 700), "abcde"[min(i % 9, 4)]) for i in range(400)] + [(1000, "one two three", "small")]
+    rows = mixing.mix(documents(spark, texts), word_count(F.col("text")), (5, 2, 1), 3).select("doc.source", "size", "target", "rate").toPandas()
+    for _, group in rows.groupby("source"):
+        rate = plain_rate(group["size"].tolist(), group["target"].iloc[0], 3)
+        assert group["rate"].tolist() == pytest.approx([rate(n) for n in group["size"]], rel=1e-5)
+    assert rows.groupby("source")["rate"].nunique().max() > 20
+
+
 def test_repeated_rows_move_with_their_whole_size(spark):
     """Taking each source once is nearest to the targets, 10/7 and 4/7 of its size, however its rows repeat."""
     for doc_id in range(3):
