@@ -26,10 +26,12 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is not markup, up to their own end tag.
 RAW = frozenset("script style textarea title iframe noscript noembed noframes template svg math".split())
 UNWANTED = frozenset("nav footer aside form button select dialog head menu object video audio canvas".split()) | RAW
-# Parts of class names, ids and roles that mark what is not the article.
+# Parts of class names, ids and roles that mark readers' comments, however long they are.
+COMMENT_NAMES = frozenset("comment comments disqus respond replies reply".split())
+# Parts that hint at something else than the article; an element with a long text that is most of the page's stays.
+LONG_TEXT = 400   # characters outside links
 UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
-    notice notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus
-    respond replies reply share sharing social related recommended newsletter subscribe signup login search widget widgets toolbar pagination pager
+    notice notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead share sharing social related recommended newsletter subscribe signup login search widget widgets toolbar pagination pager
     complementary contentinfo dialog""".split())
 # An open element ends where one of these starts, without an end tag of its own.
 CLOSED_BY = {"p": BLOCK - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
@@ -37,26 +39,35 @@ CLOSED_BY = {"p": BLOCK - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "d
 SCOPES = frozenset("table ul ol dl div article section main body".split())
 
 
-def unwanted(tag: str, attributes: str) -> bool:
-    """Whether an element's name or attributes mark it as no part of an article."""
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
+STAYS, HINTED, UNWANTED_PART = range(3)
+
+
+def unwanted(tag: str, attributes: str) -> int:
+    """Whether an element's name or attributes mark it as no part of an article, or only hint at it."""
     if tag in UNWANTED:
-        return True
+        return UNWANTED_PART
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return STAYS
+    found = STAYS
     for name, value in MARKS.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and not UNWANTED_NAMES.isdisjoint(NAME_PART.findall(value)):
-            return True
-    return False
+            return UNWANTED_PART
+        if name in ("class", "id", "role"):
+            parts = NAME_PART.findall(value)
+            if not COMMENT_NAMES.isdisjoint(parts):
+                return UNWANTED_PART
+            if tag != "article" and not UNWANTED_NAMES.isdisjoint(parts):
+                found = HINTED
+    return found
 
 
 class Page:
     """A page's elements in page order, with their texts; element 0 stands for the page itself."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.last, self.drop = ["html"], [0], [0], [False]
+        self.tags, self.parents, self.last, self.marks = ["html"], [0], [0], [STAYS]
         self.texts: list[tuple[int, str]] = []   # element and text; an empty text is a block's edge
         open_, at, lower = [0], 0, None
         while found := TOKEN.match(html, at):
@@ -82,12 +93,13 @@ class Page:
             self.tags.append(tag)
             self.parents.append(open_[-1])
             self.last.append(number)
-            self.drop.append(unwanted(tag, found["attributes"]) or tag == "header" and not any(self.tags[n] in ("article", "main") for n in open_))
+            is_banner = tag == "header" and not any(self.tags[n] in ("article", "main") for n in open_)
+            self.marks.append(unwanted(tag, found["attributes"]) or (HINTED if is_banner else STAYS))
             if tag in RAW:
                 lower = lower or html.lower()
                 end = lower.find(f"</{tag}", at)
                 at = len(html) if end < 0 else end
-            if tag not in VOID and not found["attributes"].endswith("/"):
+            if tag not in VOID and not SELF_CLOSED.search(found["attributes"]):
                 open_.append(number)
         while len(open_) > 1:
             self._pop(open_)
@@ -122,12 +134,23 @@ class Page:
         holds_title = [t in ("h1", "main") for t in self.tags]
         for n in range(size - 1, 0, -1):
             holds_title[self.parents[n]] |= holds_title[n]
-        dropped = [False] * size
-        for n in range(1, size):
-            dropped[n] = dropped[self.parents[n]] or self.drop[n] and not (holds_title[n] and self.tags[n] not in UNWANTED)
-        in_link = [False] * size
+        in_link, gone = [False] * size, [False] * size
         for n in range(1, size):
             in_link[n] = self.tags[n] == "a" or in_link[self.parents[n]]
+            gone[n] = gone[self.parents[n]] or self.marks[n] == UNWANTED_PART and (self.tags[n] in UNWANTED or not holds_title[n])
+        text_in = [0] * size
+        for n, text in self.texts:
+            if text and not gone[n] and not in_link[n]:
+                text_in[n] += len(text.strip())
+        for n in range(size - 1, 0, -1):
+            text_in[self.parents[n]] += text_in[n]
+        # Of a hinted element with little text, such as a banner, only the page's title stays.
+        dropped, title_only = gone[:], [False] * size
+        for n in range(1, size):
+            up = self.parents[n]
+            limited = title_only[up] or self.marks[n] == HINTED and (text_in[n] < LONG_TEXT or 2 * text_in[n] <= text_in[0])
+            dropped[n] = dropped[n] or dropped[up] or limited and not holds_title[n]
+            title_only[n] = limited and self.tags[n] not in ("h1", "main")
         chars, tags, sums = [0] * size, [0] * size, [0.0] * size
         for n, text in self.texts:
             if text and not dropped[n] and not in_link[n]:
@@ -144,12 +167,17 @@ class Page:
                     tags[up] += tags[n] + (self.tags[n] in BLOCK)
                     sums[up] += density[n]
         best = max(range(size), key=lambda n: (sums[n], -n))
+        # A page's only article is marked even where the texts around it have the larger sum.
+        for tag in ("main", "article"):
+            only = [n for n in range(size) if self.tags[n] == tag and not dropped[n] and text_in[n]]
+            if len(only) == 1 and 4 * text_in[only[0]] >= text_in[0] and not only[0] <= best <= self.last[only[0]]:
+                best = only[0]
         way = [best]
         while way[-1]:
             way.append(self.parents[way[-1]])
         if marked := [n for n in way if self.tags[n] == "article"] or [n for n in way if self.tags[n] == "main"]:
             best = marked[-1]
-            way = way[way.index(best):]
+            way = [best]   # nothing outside the marked article counts
         threshold = min(density[n] for n in way)
         inside = [False] * size
         for n in range(size):

@@ -82,6 +82,22 @@ def test_main_text(html, text):
     assert htmltext.main_text(html) == text
 
 
+LONG = "A sentence that belongs to the article. " * 6
+
+
+@pytest.mark.parametrize("html, text", [
+    (f'<nav>Menu</nav><article class="post share-enabled"><p>{LONG}</p></article>', LONG.strip()),
+    (f'<div class="menu">Home</div><section class="social science"><p>{LONG}</p><p>{LONG}</p></section>', f"{LONG.strip()}\n{LONG.strip()}"),
+    (f"<article><p>{LONG}</p></article><div><p>{LONG.replace('article', 'shop')}</p></div>", LONG.strip()),
+    (f"<header><h1>Title</h1><ul><li>Home<li>News</ul></header><div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG.strip()}\n{LONG.strip()}"),
+    (f"<div><p>{LONG}</p><p>See <a href=http://x.org/>this</a> too.</p></div><p><a href=http://x.org/>A link with very many words beside the article</a></p>",
+     f"{LONG.strip()}\nSee this too."),
+    (f'<div><p>Short article.</p></div><div class="comments"><p>{LONG}</p></div>', "Short article."),
+])
+def test_articles_survive_names_and_neighbours(html, text):
+    assert htmltext.main_text(f"<html><body>{html}</body></html>") == text
+
+
 def test_main_text_column(spark):
     got = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string").select(htmltext.extract_text(F.col("html"))).collect()
     assert [r[0] for r in got] == ["", "a"]
