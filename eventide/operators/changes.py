@@ -28,10 +28,15 @@ def current_state(records: DataFrame, key: str, columns: dict[str, str], positio
             .select(key, *[F.col(f"_last.{c}").cast(t).alias(c) for c, t in columns.items()]))
 
 
-def user_info_records(envelopes: DataFrame) -> DataFrame:
-    """Change records of ``user_info``: id, type, pos, name, age and changed_at (NULL for a time beyond the calendar)."""
+def user_info_records(envelopes: DataFrame, before: int | None = None) -> DataFrame:
+    """Change records of ``user_info``: id, type, pos, name, age and changed_at (NULL for a time beyond the calendar).
+
+    With ``before``, only those whose time in epoch seconds is a smaller integer.
+    """
     recs = change_records(envelopes, "user_info")
     obj = F.col("obj")
+    if before is not None:
+        recs = recs.where(is_integer_field(obj, "$.ts") & (F.col("ts_text").try_cast("decimal(38,0)") < before))
     return (recs.where(is_integer_field(obj, "$.data.id"))
             .select(field(obj, "$.data.id", "long").alias("id"), "type", "pos",
                     field(obj, "$.data.name").alias("name"),
@@ -39,12 +44,28 @@ def user_info_records(envelopes: DataFrame) -> DataFrame:
                     timestamp_of_seconds(F.col("ts_text").try_cast("long")).alias("changed_at")))
 
 
-def user_info_state(envelopes: DataFrame) -> DataFrame:
-    """Current ``user_info`` rows (id, name, age, updated_at) from captured change records."""
-    rows = user_info_records(envelopes).withColumnRenamed("changed_at", "updated_at")
+def user_info_state(envelopes: DataFrame, before: int | None = None) -> DataFrame:
+    """Current ``user_info`` rows (id, name, age, updated_at) from captured change records, or those of a time ``before``."""
+    rows = user_info_records(envelopes, before).withColumnRenamed("changed_at", "updated_at")
     return current_state(rows, "id", {"name": "string", "age": "bigint", "updated_at": "timestamp"})
 
 
+def snapshot_diff(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The rows to insert, update and delete to turn one snapshot of a table into another.
+
+    ``key`` is unique and not NULL in both.  Returns the key, change, and old_ and new_ for each
+    of ``columns``, NULL on a side without the key.  A row is updated if any of ``columns``
+    differs, NULL being equal to NULL only; unchanged rows are left out.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.lit(True).alias(f"_in_{name}"), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    change = F.when(F.col("_in_old").isNull(), "insert").when(F.col("_in_new").isNull(), DELETE)
+    for c in columns:
+        change = change.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), "update")
+    return (side(old, "old").join(side(new, "new"), key, "full").withColumn("change", change).where("change is not null")
+            .select(key, "change", *(f"{name}_{c}" for name in ("old", "new") for c in columns)))
+
+
 POSITION_BUCKET = 1 << 16   # log positions that are numbered in one task
 
 

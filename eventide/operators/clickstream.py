@@ -22,12 +22,12 @@ from eventide.sources.actions import is_click, list_present, parse_id_list
 OTHER_LABEL = "其他"
 
 
-def category_action_counts(actions: DataFrame) -> DataFrame:
-    """Click, order and pay counts per category in one pass over the log.
+def category_actions(actions: DataFrame, *carried: str) -> DataFrame:
+    """Each category that a row clicked, ordered or paid for: the ``carried`` columns, kind and category_id.
 
     A row is a click if it has a click category, else an order if it has an
-    order list, else a payment if it has a pay list.  A click counts once; each
-    element of an order or pay list counts once, repeats included.
+    order list, else a payment if it has a pay list.  A click names one category;
+    an order or payment gives a row for each element of its list, repeats included.
     """
     click = is_click()
     order = ~click & list_present(F.col("order_category_ids"))
@@ -36,11 +36,15 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
     ids = (F.when(click, F.array(F.col("click_category_id")))
            .when(order, parse_id_list(F.col("order_category_ids")))
            .when(pay, parse_id_list(F.col("pay_category_ids"))))
-    tagged = (actions
-              .select(kind.alias("kind"), ids.alias("ids"))
-              .where(F.col("kind").isNotNull())
-              .select("kind", F.explode("ids").alias("category_id")))
-    return tagged.groupBy("category_id").agg(
+    return (actions
+            .select(*carried, kind.alias("kind"), ids.alias("ids"))
+            .where(F.col("kind").isNotNull())
+            .select(*carried, "kind", F.explode("ids").alias("category_id")))
+
+
+def category_action_counts(actions: DataFrame) -> DataFrame:
+    """Click, order and pay counts per category in one pass over the log."""
+    return category_actions(actions).groupBy("category_id").agg(
         F.count_if(F.col("kind") == "click").alias("click_count"),
         F.count_if(F.col("kind") == "order").alias("order_count"),
         F.count_if(F.col("kind") == "pay").alias("pay_count"),

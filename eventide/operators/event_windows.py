@@ -126,23 +126,27 @@ def window_revisions(classified: DataFrame, key: str, seq: str = "click_seq") ->
     return on_time.select(*window, F.lit(0).alias("revision"), F.lit(None).cast("long").alias(seq), "view_count").unionByName(revised)
 
 
-def sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",
-             bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
-    """Activity sessions per key: a new session starts where the next event is more than
-    ``gap_ms`` after the previous one.  Returns key, session_start, session_end
-    (last event + gap) and the number of rows.
+def numbered_sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",
+                      bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
+    """Add the number of each row's session (``_session``) and its place among the key's rows (``_pos``).
 
-    Two bucketed scans (previous event time, then a running count of session
-    starts) number the sessions without gathering a key's rows into one task.
+    A new session starts where an event is more than ``gap_ms`` after the previous one.
+    Two bucketed scans (previous event time, then running counts) number the
+    sessions without gathering a key's rows into one task.
     """
     bucket = F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long")
     order = [F.col(ts), F.col(seq)]
-    prev = prefix_aggregate(df.select(key, ts, seq), order, bucket,
-                            [Running("_prev", "max", F.col(ts))], keys=[key], inclusive=False)
+    prev = prefix_aggregate(df, order, bucket, [Running("_prev", "max", F.col(ts))], keys=[key], inclusive=False)
     starts = prev.withColumn(
         "_start", (F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap_ms)).cast("long"))
-    numbered = prefix_aggregate(starts, order, bucket,
-                                [Running("_session", "sum", F.col("_start"))], keys=[key])
+    counts = [Running("_session", "sum", F.col("_start")), Running("_pos", "sum", F.lit(1).cast("long"))]
+    return prefix_aggregate(starts, order, bucket, counts, keys=[key]).drop("_prev", "_start")
+
+
+def sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",
+             bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
+    """Activity sessions per key: key, session_start, session_end (last event + gap) and the number of rows."""
+    numbered = numbered_sessions(df.select(key, ts, seq), key, gap_ms, ts, seq, bucket_ms)
     return (numbered.groupBy(key, "_session")
             .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("clicks"))
             .select(key, F.timestamp_millis("_first").alias("session_start"),

@@ -143,6 +143,26 @@ def cpu_usage(samples: DataFrame) -> DataFrame:
             .where("total_seconds > 0").withColumn("used_pct", 100 * F.col("busy_seconds") / F.col("total_seconds")))
 
 
+def outages(samples: DataFrame) -> DataFrame:
+    """Every unbroken run of zero samples of each series, ordered by time, then value.
+
+    Returns series, down_from, up_again (the next sample that is not zero; NULL if there is
+    none), seconds between them and failed_checks (distinct times in the run).  Samples
+    with as many non-zero ones before them belong together: a run, if there is one,
+    and the sample that ends it.  The count is carried over from day to day, so
+    a long series is worked on by many tasks.
+    """
+    up = F.col("value") != 0
+    ups = Running("_ups", "sum", up.cast("long"))
+    counted = prefix_aggregate(samples, ["ts", "value"], F.unix_date(utc_day(F.col("ts"))), [ups], keys=["series"], inclusive=False)
+    down_at = F.when(~up, F.col("ts"))
+    return (counted.groupBy("series", "_ups")
+            .agg(F.min(down_at).alias("down_from"), F.max(F.when(up, F.col("ts"))).alias("up_again"), F.count_distinct(down_at).alias("failed_checks"))
+            .where("down_from is not null")
+            .select("series", "down_from", "up_again",
+                    ((F.unix_micros("up_again") - F.unix_micros("down_from")) / 1_000_000).alias("seconds"), "failed_checks"))
+
+
 def binary_on_labels(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Match two instant vectors on equal label sets; values as ``left_value`` / ``right_value``."""
     return (left.select("series", F.col("value").alias("left_value"))

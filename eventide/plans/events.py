@@ -108,6 +108,26 @@ SELECT id, pos, name, age, updated_at AS valid_from, valid_to, next_pos IS NULL
 FROM h WHERE type IS DISTINCT FROM 'delete'
 """
 
+
+SNAPSHOT_TIME = 1_772_668_800   # 2026-03-05 00:00 UTC
+
+
+def user_snapshot_diff(spark: SparkSession, data_dir: str, old: int = SNAPSHOT_TIME) -> DataFrame:
+    """Users inserted, updated and deleted since the snapshot of the user table at ``old`` (epoch seconds)."""
+    envelopes = _envelopes(spark, data_dir)
+    return changes.snapshot_diff(changes.user_info_state(envelopes, before=old), changes.user_info_state(envelopes), "id", ["name", "age"])
+
+
+USER_SNAPSHOT_DIFF_SQL = "WITH" + _USER_STATE + """,
+before AS (SELECT u.* FROM u WHERE epoch(updated_at) < 1772668800 QUALIFY row_number() OVER (PARTITION BY id ORDER BY pos DESC) = 1),
+o AS (SELECT * FROM before WHERE type IS DISTINCT FROM 'delete'),
+n AS (SELECT * FROM cur WHERE type IS DISTINCT FROM 'delete')
+SELECT coalesce(o.id, n.id) AS id, CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.name AS old_name, o.age AS old_age, n.name AS new_name, n.age AS new_age
+FROM o FULL JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name OR o.age IS DISTINCT FROM n.age
+"""
+
 MEAN_AGE_TRUNCATED_SQL = "WITH" + _USER_STATE + """
 SELECT CAST(CASE WHEN count(age) = 0 THEN NULL ELSE sum(age) // count(age) END AS BIGINT) AS avg_age
 FROM cur WHERE type IS DISTINCT FROM 'delete'

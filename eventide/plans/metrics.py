@@ -128,6 +128,21 @@ SELECT instance, day, coalesce(sum(growth) FILTER (WHERE mode <> 'idle'), 0) AS
 FROM d GROUP BY ALL HAVING sum(growth) > 0
 """
 
+
+def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of every monitored host: when it went down, when it came back, how long it was away."""
+    return ts.outages(ts.select_series(_samples(spark, data_dir), "up", []))
+
+
+HOST_OUTAGES_SQL = "WITH" + _SERIES + """,
+u AS (SELECT series, ts, value, count(*) FILTER (WHERE value <> 0) OVER (PARTITION BY series ORDER BY ts, value) AS ups,
+             lead(CASE WHEN value <> 0 THEN ts END IGNORE NULLS) OVER (PARTITION BY series ORDER BY ts, value) AS up_again
+      FROM s WHERE metric = 'up')
+SELECT series, min(ts) AS down_from, max(up_again) AS up_again,
+       (epoch_us(max(up_again)) - epoch_us(min(ts))) / 1e6 AS seconds, count(DISTINCT ts) AS failed_checks
+FROM u WHERE value = 0 GROUP BY series, ups
+"""
+
 SERIES_INSTANT_SQL = "WITH" + _SERIES + """
 SELECT series, max(ts) AS ts, arg_max(value, (ts, value)) AS value FROM s
 WHERE metric = 'node_memory_MemAvailable_bytes'

@@ -12,7 +12,7 @@ from tests.oracle import assert_same_rows
 SQL_NAMES = ["login_fail_alerts", "login_fail_state_machine", "order_pay_timeout", "payment_reconcile",
              "stream_unbounded_join", "payment_feed_union", "join_cogroup_lists", "cdc_apply_current",
              "mean_age_truncated", "order_view_interval_join", "stream_window_join", "stream_window_cogroup",
-             "action_rule_match", "log_etl_validate"]
+             "action_rule_match", "log_etl_validate", "user_snapshot_diff"]
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
@@ -309,3 +309,16 @@ def test_as_of_lookup_matches_brute_force_on_both_paths(spark, max_rows):
         best = max(live, key=lambda v: (v[0], v[1]), default=None)
         want[name] = (None if best is None else best[2], best is None)
     assert got == want
+
+
+def test_applying_a_snapshot_diff_gives_the_new_snapshot(spark):
+    from eventide.operators.changes import snapshot_diff
+    # made-up users: unchanged, renamed, age lost, deleted; the last one is new
+    old = [(1, "Ann", 30), (2, "Bo", None), (3, "Cy", 40), (4, "Di", 50)]
+    new = [(1, "Ann", 30), (2, "bo", None), (3, "Cy", None), (5, None, None)]
+    frames = [spark.createDataFrame(rows, "id long, name string, age long") for rows in (old, new)]
+    diff = {r["id"]: tuple(r)[1:] for r in snapshot_diff(*frames, "id", ["name", "age"]).collect()}
+    assert diff == {2: ("update", "Bo", None, "bo", None), 3: ("update", "Cy", 40, "Cy", None),
+                    4: ("delete", "Di", 50, None, None), 5: ("insert", None, None, None, None)}
+    back = {r["id"]: r["change"] for r in snapshot_diff(*reversed(frames), "id", ["name", "age"]).collect()}
+    assert back == {2: "update", 3: "update", 4: "insert", 5: "delete"}
