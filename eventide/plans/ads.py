@@ -83,12 +83,23 @@ SELECT adid, count(*) AS click_count FROM c GROUP BY adid
 """
 
 
-AD_BLACKLIST_STREAM_SQL = "WITH" + _VALID + """,
+# Clicks with their rule batch and the bans that follow from them.
+_BANS = _VALID + """,
 k AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, userid, adid,
              CAST(floor((epoch_ms(append_ts) - 1772409600000) / 3000) AS BIGINT) AS batch FROM c),
 n AS (SELECT day, userid, adid, batch, count(*) AS n FROM k GROUP BY ALL),
 s AS (SELECT *, sum(CASE WHEN n < 30 THEN n ELSE 0 END)
                   OVER (PARTITION BY day, userid, adid ORDER BY batch ROWS UNBOUNDED PRECEDING) AS stored
-      FROM n)
-SELECT userid, min(batch) AS banned_batch FROM s WHERE n >= 30 OR stored > 30 GROUP BY userid
+      FROM n),
+bans AS (SELECT userid, min(batch) AS banned_batch FROM s WHERE n >= 30 OR stored > 30 GROUP BY userid)"""
+
+AD_BLACKLIST_STREAM_SQL = "WITH" + _BANS + """
+SELECT userid, banned_batch FROM bans
+"""
+
+AD_FRAUD_REPORT_SQL = "WITH" + _BANS + """,
+d AS (SELECT k.*, coalesce(batch > banned_batch, false) AS dropped FROM k LEFT JOIN bans USING (userid))
+SELECT day AS dt, adid, count(*) AS total_clicks, count(*) FILTER (WHERE NOT dropped) AS valid_clicks,
+       count(*) FILTER (WHERE dropped) AS dropped_clicks, count(DISTINCT userid) FILTER (WHERE dropped) AS dropped_users
+FROM d GROUP BY day, adid
 """

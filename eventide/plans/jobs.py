@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import changes
 from eventide.operators import event_windows as ew
-from eventide.operators.rollup import hourly_page_rollup, range_report, write_rollup
+from eventide.operators.rollup import daily_visitors, hourly_page_rollup, range_report, trailing_visitors, write_rollup
 from eventide.session import work_dir
 from eventide.sinks import clustered_by
 from eventide.sources import envelopes as env
@@ -66,6 +66,14 @@ FROM h GROUP BY page
 """
 
 
+def weekly_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page and day, its clicks and the distinct visitors of the last seven days, from stored daily summaries."""
+    daily = daily_visitors(read_table(spark, data_dir, "page_clicks"))
+    path = work_dir(spark, "daily-visitors")
+    clustered_by(daily, "day").write.partitionBy("day").parquet(path)
+    return trailing_visitors(_read_back(spark, daily, path)).withColumnRenamed("visitors", "visitors_7d")
+
+
 def log_etl_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """File valid, time-stamped app-log events under one folder per day; return them."""
     kept = env.stamp_event_time(env.with_body_object(spread_for_cpu(read_table(spark, data_dir, "log_envelopes")),

@@ -2,8 +2,8 @@
 
 Most stream the table's own files.  The query is stopped after its first micro-batch,
 restarted from its checkpoint and runs until it has drained its input; the result is
-read back from the job's sink.  Only the blacklist, whose rules follow the messages'
-order, has its input staged in that order.
+read back from the job's sink.  Only the blacklist and the fraud report, whose rules follow
+the messages' order, have their input staged in that order.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import utc_day
@@ -130,24 +130,40 @@ def stream_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_totals(spark, _decoded_stream(spark, data_dir), ["adid"], "ad-totals").select("adid", "click_count")
 
 
-def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users banned for clicking one ad too often in a day, with the rule batch that banned them.
-
-    The stream is stopped and restarted between its parts and keeps the blacklist
-    and the daily totals per user and ad in stored tables.
-    """
+def _run_by_append_time(spark: SparkSession, data_dir: str, job, name: str) -> None:
+    """Feed the valid ad clicks to ``job`` in the order of their append time, with a stop and restart between the parts."""
     replay, stages = staged_ad_messages(spark, data_dir)
-    job = jobs.AdBlacklist(work_dir(spark, "ad-blacklist"), ads.batch_number("append_ts", BLACKLIST_ORIGIN_MS, BLACKLIST_INTERVAL_MS))
-    ckpt = work_dir(spark, "ad-blacklist-ckpt")
+    ckpt = work_dir(spark, f"{name}-ckpt")
 
     def start():
         clicks, _ = decode_clicks(replay.stream(spark))
         return (clicks.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
                 .foreachBatch(job).start())
     run_in_stages(replay, stages, start)
+
+
+def _rule_batch() -> Column:
+    return ads.batch_number("append_ts", BLACKLIST_ORIGIN_MS, BLACKLIST_INTERVAL_MS)
+
+
+def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users banned for clicking one ad too often in a day, with the rule batch that banned them.
+
+    The stream is stopped and restarted between its parts and keeps the blacklist
+    and the daily totals per user and ad in stored tables.
+    """
+    job = jobs.AdBlacklist(work_dir(spark, "ad-blacklist"), _rule_batch())
+    _run_by_append_time(spark, data_dir, job, "ad-blacklist")
     return job.blacklist(spark)
 
 
+def ad_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and ad, the clicks that count and those dropped because their user had been banned before."""
+    job = jobs.ClickAudit(work_dir(spark, "ad-fraud"), _rule_batch())
+    _run_by_append_time(spark, data_dir, job, "ad-fraud")
+    return job.report(spark).select("dt", "adid", "total_clicks", "valid_clicks", "dropped_clicks", "dropped_users")
+
+
 def latest_url_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's URL of the latest click, kept as a key-value table updated by the stream."""
     table = KeyedTable(work_dir(spark, "latest-url"), ["user"])

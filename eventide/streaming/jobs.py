@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.datetime import utc_day
 from eventide.functions.text import word_counts
 from eventide.operators.event_windows import event_time
 from eventide.operators.ads import BUCKET_MS, TREND_SPAN_MS, click_ban_step, refresh_series
@@ -178,3 +179,33 @@ class AdBlacklist:
 
     def blacklist(self, spark: SparkSession) -> DataFrame:
         return self.banned.read(spark, schema="userid string, banned_batch long")
+
+
+class ClickAudit:
+    """Counts, per day, ad and user, the clicks and those that came after the user's ban, as a ``foreachBatch`` job.
+
+    Each micro-batch first goes through the blacklist.  Its own counts are stored under
+    its number, so a replayed micro-batch replaces them.
+    """
+
+    def __init__(self, root: str, batch: Column):
+        self.blacklist = AdBlacklist(f"{root}/bans", batch)
+        self.counts = BatchAppend(f"{root}/counts")
+        self.batch = batch
+
+    def __call__(self, clicks: DataFrame, batch_id: int) -> None:
+        self.blacklist(clicks, batch_id)
+        banned = self.blacklist.banned.read(clicks.sparkSession, batch_id)
+        # a busy user's clicks are counted before they meet the ban
+        counted = (clicks.groupBy(utc_day(F.col("event_ts")).alias("dt"), "adid", "userid", self.batch.alias("batch"))
+                   .agg(F.count("*").alias("n")).join(banned, "userid", "left"))
+        after_ban = F.when(F.col("batch") > F.col("banned_batch"), F.col("n")).otherwise(0)
+        self.counts(counted.groupBy("dt", "adid", "userid").agg(F.sum("n").alias("clicks"), F.sum(after_ban).alias("dropped")), batch_id)
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """Total, dropped and valid clicks and the users with dropped clicks, per day and ad."""
+        stored = self.counts.read(spark, "dt date, adid string, userid string, clicks long, dropped long")
+        users = stored.groupBy("dt", "adid", "userid").agg(F.sum("clicks").alias("clicks"), F.sum("dropped").alias("dropped"))
+        return (users.groupBy("dt", "adid")
+                .agg(F.sum("clicks").alias("total_clicks"), F.sum(F.col("clicks") - F.col("dropped")).alias("valid_clicks"),
+                     F.sum("dropped").alias("dropped_clicks"), F.count_if(F.col("dropped") > 0).alias("dropped_users")))

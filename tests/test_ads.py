@@ -68,6 +68,29 @@ def test_blacklist_equals_batch_by_batch_simulation(spark, data_root, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fraud_report_matches_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_same_rows(streams.ad_fraud_report(spark, data_dir), data_dir, plans.AD_FRAUD_REPORT_SQL)
+
+
+def test_a_repeated_micro_batch_changes_no_fraud_count(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventide.streaming.jobs import ClickAudit
+    t0 = 1772409600000
+
+    def clicks(counts):
+        rows = [(t0, user, "a", b) for user, b, n in counts for _ in range(n)]
+        return spark.createDataFrame(rows, "ts long, userid string, adid string, b long").withColumn("event_ts", F.timestamp_millis("ts"))
+    audit = ClickAudit(str(tmp_path), F.col("b"))
+    # "bot" is banned in rule batch 0, whose own clicks still count
+    first, second = clicks([("bot", 0, 30), ("bot", 1, 2), ("eve", 1, 3)]), clicks([("bot", 2, 4), ("eve", 2, 1)])
+    for batch_id, part in [(0, first), (0, first), (1, second), (1, second)]:
+        audit(part, batch_id)
+    assert [tuple(r)[1:] for r in audit.report(spark).collect()] == [("a", 40, 34, 6, 1)]
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_ban_thresholds_with_and_without_stored_state(spark, stored):
     from pyspark.sql import functions as F

@@ -67,3 +67,31 @@ def test_change_log_routing_keeps_an_empty_table_name(spark, tmp_path):
                           "headers map<string,string>, body binary").write.parquet(f"{tmp_path}/log_envelopes.parquet")
     names = [r["table_name"] for r in jobs.change_log_routing(spark, str(tmp_path)).collect()]
     assert Counter(names) == Counter(["", None, "orders"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_visitors_are_close_to_the_exact_number(spark, data_root, scale):
+    from tests.oracle import duckdb_frame
+    data_dir = f"{data_root}/{scale}"
+    want = duckdb_frame(data_dir, """
+        WITH c AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, split_part(trim(url), '?', 1) AS page, "user" FROM page_clicks
+                   WHERE ts BETWEEN 0 AND 4102444800000),
+        d AS (SELECT day, page, count(*) AS clicks FROM c GROUP BY ALL)
+        SELECT d.day, d.page, clicks, count(DISTINCT "user") AS visitors
+        FROM d JOIN c ON c.page IS NOT DISTINCT FROM d.page AND c.day BETWEEN d.day - 6 AND d.day GROUP BY ALL""")
+    want = {(r.day.date(), r.page if isinstance(r.page, str) else None): (r.clicks, r.visitors) for r in want.itertuples()}
+    stored = jobs.weekly_active_visitors(spark, data_dir).where("day between '1970-01-01' and '2099-12-31'")
+    got = {(r["day"], r["page"]): (r["clicks"], r["visitors_7d"]) for r in stored.collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    for key, (n, visitors) in want.items():
+        assert got[key][0] == n and abs(got[key][1] - visitors) <= 0.05 * visitors
+
+
+def test_weekly_visitors_count_once_and_leave_after_a_week(spark):
+    from eventide.operators.rollup import daily_visitors, trailing_visitors
+    day = 86_400_000
+    # made-up clicks; a user without a name is a visitor too, and so are those of a missing URL
+    rows = [(0, "/a?x", "ann"), (0, "/a", ""), (day, "/a", "ann"), (7 * day, " /a", "bo"), (7 * day, None, "bo"), (1 << 62, "/a", "far")]
+    clicks = spark.createDataFrame(rows, "ts long, url string, user string")
+    got = {(r["day"].toordinal() - 719163, r["page"]): (r["clicks"], r["visitors"]) for r in trailing_visitors(daily_visitors(clicks)).collect()}
+    assert got == {(0, "/a"): (2, 2), (1, "/a"): (1, 2), (7, "/a"): (1, 2), (7, None): (1, 1)}
