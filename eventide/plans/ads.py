@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators import ads
 from eventide.session import work_dir
 from eventide.sinks import write_with_rejects
-from eventide.sources.ads import decode_clicks
+from eventide.sources.ads import checked_clicks, decode_clicks
 from eventide.sources.tables import read_table
 
 # Where the export target of ``export_upsert`` stops before the export.
@@ -36,10 +36,7 @@ def topic_source_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Malformed values are stored beside them with their partition and offset.
     """
-    clicks, rejected = decode_clicks(read_table(spark, data_dir, "ad_messages"))
-    place = ["topic_partition", "topic_offset"]
-    return write_with_rejects(clicks.select(*place, "event_ts", "area", "city", "userid", "adid"),
-                              rejected.select(*place, "value"), work_dir(spark, "decoded-ad-messages"))
+    return write_with_rejects(checked_clicks(read_table(spark, data_dir, "ad_messages")), work_dir(spark, "decoded-ad-messages"))
 
 
 TOPIC_SOURCE_DECODE_SQL = "WITH" + _VALID + """

@@ -14,9 +14,9 @@ from eventide.operators import changes
 from eventide.operators import event_windows as ew
 from eventide.operators.rollup import daily_visitors, hourly_page_rollup, range_report, trailing_visitors, write_rollup
 from eventide.session import work_dir
-from eventide.sinks import clustered_by
+from eventide.sinks import clustered_by, write_with_rejects
 from eventide.sources import envelopes as env
-from eventide.sources.actions import typed_actions
+from eventide.sources.actions import checked_actions
 from eventide.sources.catalog import publish_table
 from eventide.sources.tables import read_table, spread_for_cpu
 
@@ -27,11 +27,7 @@ def _read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed action table and quarantine rows that do not parse; return the clean table."""
-    clean, rejected = typed_actions(read_table(spark, data_dir, "visit_actions"))
-    root = work_dir(spark, "actions")
-    clean.write.parquet(f"{root}/clean")
-    rejected.write.parquet(f"{root}/quarantine")
-    return _read_back(spark, clean, f"{root}/clean")
+    return write_with_rejects(checked_actions(read_table(spark, data_dir, "visit_actions")), work_dir(spark, "actions"))
 
 
 def _stored_rollup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:

@@ -150,8 +150,13 @@ def replace_file(path: str, text: str) -> None:
     system.move(fresh, inner)
 
 
-def write_with_rejects(accepted: DataFrame, rejected: DataFrame, root: str) -> DataFrame:
-    """Store what an ingest accepted and what it rejected, side by side; returns the accepted rows read back."""
-    rejected.write.parquet(f"{root}/rejected")
-    accepted.write.parquet(f"{root}/accepted")
-    return accepted.sparkSession.read.schema(accepted.schema).parquet(f"{root}/accepted")
+def write_with_rejects(checked: DataFrame, root: str) -> DataFrame:
+    """Store what an ingest accepted and what it rejected, side by side; returns the accepted rows read back.
+
+    ``checked`` (see ``sources.checked``) is read and tested once for both.  They lie in the
+    folders ``outcome=accepted`` and ``outcome=rejected`` of ``root``.
+    """
+    outcome = F.when(F.col("accepted").isNotNull(), "accepted").otherwise("rejected")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(root)
+    stored = checked.sparkSession.read.schema(checked.schema.add("outcome", "string")).parquet(root)
+    return stored.where("outcome = 'accepted'").select("accepted.*")

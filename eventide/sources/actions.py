@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.checked import both_outcomes, checked_rows
+
 ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -39,18 +41,16 @@ def id_list_is_clean(c: Column) -> Column:
     return ~list_present(c) | ~bad
 
 
-def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw visit actions into (clean typed rows, rejected raw rows).
+def checked_actions(actions: DataFrame) -> DataFrame:
+    """Visit actions as clean typed rows (``accepted``) or unchanged ones (``rejected``).
 
     A row is rejected when ``action_time`` is not ``yyyy-MM-dd HH:mm:ss`` or an
-    id-list element is neither empty nor an integer of 64 bits.  Together the two outputs
-    hold every input row exactly once.
+    id-list element is neither empty nor an integer of 64 bits.
     """
     ts = F.try_to_timestamp(F.concat("action_time", F.lit("+00:00")), F.lit(ACTION_TIME_FORMAT + "XXX"))
     ok = ts.isNotNull()
     for c in LIST_COLUMNS:
         ok = ok & id_list_is_clean(F.col(c))
-    flagged = actions.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
     def sentinel_id(name: str) -> Column:
         return F.when(F.col(name) == -1, F.lit(None).cast("long")).otherwise(F.col(name))
@@ -58,7 +58,7 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     def typed_list(name: str) -> Column:
         return F.when(list_present(F.col(name)), parse_id_list(F.col(name)))
 
-    clean = flagged.where("_ok").select(
+    typed = [
         "date", "user_id", "session_id", "page_id",
         ts.alias("action_ts"),
         null_text(F.col("search_keyword")).alias("search_keyword"),
@@ -66,9 +66,13 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         sentinel_id("click_product_id").alias("click_product_id"),
         *[typed_list(c).alias(c) for c in LIST_COLUMNS],
         "city_id",
-    )
-    rejected = flagged.where(~F.col("_ok")).drop("_ok")
-    return clean, rejected
+    ]
+    return checked_rows(actions, ok, typed, actions.columns)
+
+
+def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Visit actions split into (clean typed rows, rejected raw rows), which together hold every row once."""
+    return both_outcomes(checked_actions(actions))
 
 
 def is_click() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.datetime import timestamp_of_millis
+from eventide.sources.checked import checked_rows
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -54,6 +55,14 @@ def decode_clicks(messages: DataFrame, value: str = "value") -> tuple[DataFrame,
     return clicks, rejected
 
 
+def checked_clicks(messages: DataFrame) -> DataFrame:
+    """Messages with a value as typed clicks (``accepted``) or unchanged values (``rejected``), each with its partition and offset."""
+    place, parts = ["topic_partition", "topic_offset"], _fields(F.col("value"))
+    names = (F.get(parts, F.lit(at)).alias(name) for at, name in enumerate(("area", "city", "userid", "adid"), 1))
+    click = [*place, timestamp_of_millis(F.get(parts, F.lit(0)).try_cast("long")).alias("event_ts"), *names]
+    return checked_rows(messages.where(F.col("value").isNotNull()), valid_click(), click, [*place, "value"])
+
+
 CLEAN_TOPIC, DEAD_TOPIC = "ad_click_clean", "ad_click_dead"
 
 
@@ -63,10 +72,10 @@ def republished(messages: DataFrame) -> DataFrame:
     One row for each message with a value, with the partition and offset it came from.
     """
     parts = _fields(F.col("value"))
-    click = F.struct(parts[0].try_cast("long").alias("ts"), *(parts[at].alias(name) for at, name in enumerate(("area", "city", "userid", "adid"), 1)))
+    click = F.struct(F.get(parts, F.lit(0)).try_cast("long").alias("ts"), *(F.get(parts, F.lit(at)).alias(name) for at, name in enumerate(("area", "city", "userid", "adid"), 1)))
     choose = lambda good, bad: F.when(valid_click(), good).otherwise(bad)
     return messages.where(F.col("value").isNotNull()).select(
-        choose(F.lit(CLEAN_TOPIC), F.lit(DEAD_TOPIC)).alias("topic"), choose(parts[4], F.col("msg_key")).alias("key"),
+        choose(F.lit(CLEAN_TOPIC), F.lit(DEAD_TOPIC)).alias("topic"), choose(F.get(parts, F.lit(4)), F.col("msg_key")).alias("key"),
         choose(F.to_json(click), F.col("value")).alias("value"), F.col("topic_partition").alias("source_partition"),
         F.col("topic_offset").alias("source_offset"))
 

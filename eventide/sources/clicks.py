@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.checked import both_outcomes, checked_rows
+
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -17,20 +19,21 @@ def strip_blanks_tabs(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
 
 
-def parse_click_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Parse ``user, url, ts`` lines into (clicks, rejected lines).
+def checked_click_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Parse ``user, url, ts`` lines into clicks (``accepted``) or leave them as they are (``rejected``).
 
     A line splits at every ','; it parses when there are exactly three fields
     and the third, trimmed of blanks and tabs, is an integer.  User and URL are
     trimmed of blanks and tabs.
     """
     parts = F.split(F.col(column), ",", -1)
-    ts_text = strip_blanks_tabs(parts.getItem(2))
+    ts_text = strip_blanks_tabs(F.get(parts, F.lit(2)))
     ok = (F.size(parts) == 3) & ts_text.rlike(_INTEGER) & ts_text.try_cast("long").isNotNull()
-    flagged = lines.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    clicks = flagged.where("_ok").select(
-        strip_blanks_tabs(parts.getItem(0)).alias("user"),
-        strip_blanks_tabs(parts.getItem(1)).alias("url"),
-        ts_text.try_cast("long").alias("ts"))
-    rejected = flagged.where(~F.col("_ok")).drop("_ok")
-    return clicks, rejected
+    click = [strip_blanks_tabs(F.get(parts, F.lit(0))).alias("user"), strip_blanks_tabs(F.get(parts, F.lit(1))).alias("url"),
+             ts_text.try_cast("long").alias("ts")]
+    return checked_rows(lines, ok, click, lines.columns)
+
+
+def parse_click_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
+    """``user, url, ts`` lines split into (clicks, rejected lines)."""
+    return both_outcomes(checked_click_lines(lines, column))

@@ -111,11 +111,15 @@ def incremental_append(source: DataFrame, check_column: str, last_value: int, ta
     The next mark is read first and bounds the import, so rows that arrive
     meanwhile wait for the next one.  Returns the appended rows with
     ``next_value``; a rerun from the stored mark appends nothing.
+
+    Rows are filed under the mark they follow (column ``imported_after``).  An import that
+    stopped before its mark was stored starts from the same mark, and so replaces its rows.
     """
     newer = source.where(F.col(check_column) > F.lit(last_value))
     next_value = newer.agg(F.coalesce(F.max(check_column), F.lit(last_value)).cast("long")).first()[0]
     new = newer.where(F.col(check_column) <= F.lit(next_value))
-    new.write.mode("append").parquet(target)
+    (new.withColumn("imported_after", F.lit(last_value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("imported_after").parquet(target))
     source.sparkSession.range(1).select(F.lit(next_value).alias("next_value")).write.mode("append").parquet(marks)
     return new.withColumn("next_value", F.lit(next_value))
 

@@ -160,7 +160,7 @@ def test_decoded_and_rejected_messages_make_up_the_input(spark, data_root):
     before = set(os.listdir(checkpoint_root(spark)))
     accepted = plans.topic_source_decode(spark, f"{data_root}/odd").count()
     root, = (d for d in set(os.listdir(checkpoint_root(spark))) - before if d.startswith("decoded"))
-    rejected = spark.read.parquet(f"{checkpoint_root(spark)}/{root}/rejected").count()
+    rejected = spark.read.parquet(f"{checkpoint_root(spark)}/{root}/outcome=rejected").count()
     values = pq.read_table(f"{data_root}/odd/ad_messages.parquet")["value"]
     assert rejected > 0 and accepted + rejected == len(values) - values.null_count
 

@@ -60,6 +60,18 @@ def test_action_log_ingest_splits_every_row(spark, data_root):
     assert r["order_category_ids"] == [1, 2] and r["pay_category_ids"] is None and r["click_category_id"] == 5
 
 
+def test_one_pass_stores_accepted_and_rejected_rows(spark, tmp_path):
+    from eventide.sinks import write_with_rejects
+    from eventide.sources.clicks import checked_click_lines
+    # made-up click lines; the middle ones do not parse
+    lines = spark.createDataFrame([("ann, /a, 5",), ("ann,/a",), (None,), ("bo,/b,x",), ("bo,,7",)], "value string")
+    kept = write_with_rejects(checked_click_lines(lines), f"{tmp_path}/lines")
+    assert {tuple(r) for r in kept.collect()} == {("ann", "/a", 5), ("bo", "", 7)}
+    rejected = spark.read.parquet(f"{tmp_path}/lines/outcome=rejected").select("rejected.value")
+    assert rows(rejected) == Counter([("ann,/a",), (None,), ("bo,/b,x",)])
+    assert write_with_rejects(checked_click_lines(lines.limit(0)), f"{tmp_path}/none").count() == 0
+
+
 def test_change_log_routing_keeps_an_empty_table_name(spark, tmp_path):
     # made-up change records: an empty table name, none, and a plain one
     bodies = [b'{"table":"","ts":1700000000}', b'{"ts":1700000000}', b'{"table":"orders","ts":1700000000}']

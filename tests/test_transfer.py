@@ -54,6 +54,19 @@ def test_incremental_append_rerun_adds_nothing(spark):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_incremental_append_after_a_stop_before_its_mark_repeats_nothing(spark, tmp_path):
+    from eventide.transfer import incremental_append, stored_mark
+    rows = [(1, "a"), (5, "b"), (9, "c"), (12, "d")]
+    target, marks, lost = (f"{tmp_path}/{name}" for name in ("rows", "marks", "lost-marks"))
+    source = lambda n: spark.createDataFrame(rows[:n], "ts long, v string")
+    incremental_append(source(2), "ts", stored_mark(spark, marks, first=0), target, marks)
+    # the second import stores its rows, but its mark does not arrive
+    incremental_append(source(3), "ts", stored_mark(spark, marks, first=0), target, lost)
+    incremental_append(source(4), "ts", stored_mark(spark, marks, first=0), target, marks)
+    assert sorted(r["v"] for r in spark.read.parquet(target).collect()) == ["a", "b", "c", "d"]
+    assert stored_mark(spark, marks, first=0) == 12
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_topic_records_and_documents(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
