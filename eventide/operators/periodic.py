@@ -3,40 +3,42 @@
 The first event of a key arms a report at ``ts + period``; the report counts
 all of the key's events up to that deadline (never reset); the first event
 after the deadline arms the next report.  The deadlines form a greedy chain,
-which no associative scan expresses, so the chain is found in three
-distributed steps, none of which holds more than a bounded slice of a key:
-
-1. per (key, time chunk), with the chunk's distinct event times sorted, walk
-   the chain from every possible first arm of the chunk (every event in the
-   chunk's first ``period``, plus the first event after it) and record where it
-   leaves the chunk.  The walk jumps with binary searches, one per report;
-2. per key, stitch the chunks in order: the deadline leaving one chunk picks
-   the first arm of the next.  This step reads one small row per (chunk,
-   possible first arm) in order and keeps only the current deadline;
-3. the chosen arms' deadlines get their cumulative counts from a bucketed
-   running count over the key's events.
-
-Steps 1 and 2 run as Arrow batch functions over partitions sorted by their
-group columns, so Python is called once per batch rather than once per group,
-and only the current group is held in memory.
+which no associative scan expresses, so it is found over time chunks of
+growing width, none of which needs more than a bounded slice of a key:
+
+1. upwards: a chain can enter a chunk only at an event of the chunk's first
+   ``period`` or at the first event after it.  For each of these, find the deadline
+   with which the chain leaves the chunk.  These few links stand for the chunk's
+   events when the next wider chunks are worked on;
+2. downwards: per key, follow the links of the widest chunks from the first event.
+   The links that are taken show where the chain enters each narrower chunk,
+   and at last which events arm a report;
+3. the reports get their cumulative counts from a bucketed running count
+   over the key's events.
+
+Links are followed in Arrow batch functions over partitions sorted by key and chunk,
+so Python is called once per batch rather than once per group, and only the
+current group is held in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.datetime import DAY_MS
 from eventide.operators.scan import Running, prefix_aggregate
+from eventide.session import materialize
 
-CHUNK_MS = 600_000
+CHUNKS_MS = (600_000, DAY_MS)   # each width is a multiple of the one before
 TIME_BUCKET_MS = 60_000
 
-_WALK_SCHEMA = "key string, chunk long, entry long, arms array<long>, exit_deadline long"
-_DEADLINE_SCHEMA = "key string, deadline long"
+# From the event ``at``, the chain goes on at the first event after ``deadline``.
+_LINKS = "key string, at long, deadline long"
 
 
 def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[pa.Table]:
@@ -60,70 +62,89 @@ def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[pa.T
         yield pending
 
 
-def _walk(period: int, chunk_ms: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = {"key": [], "chunk": [], "entry": [], "arms": [], "exit_deadline": []}
-        for g in _groups(batches, ["key", "chunk"]):
-            ts = np.unique(g.column("ts").to_numpy())
-            key, chunk = g.column("key")[0].as_py(), g.column("chunk")[0].as_py()
-            limit = int(np.searchsorted(ts, chunk * chunk_ms + period, side="right"))
-            # the next arm after each event, found for all events at once
-            following = np.searchsorted(ts, ts + period, side="right").tolist()
-            times = ts.tolist()
-            for i in range(min(limit + 1, len(times))):
-                arms, j = [], i
-                while j < len(times):
-                    arms.append(times[j])
-                    j = following[j]
-                for name, v in (("key", key), ("chunk", chunk), ("entry", times[i]), ("arms", arms),
-                                ("exit_deadline", arms[-1] + period)):
-                    out[name].append(v)
-            if len(out["key"]) >= 4096:
-                yield pa.RecordBatch.from_pydict(out)
-                out = {k: [] for k in out}
-        if out["key"]:
-            yield pa.RecordBatch.from_pydict(out)
-    return run
-
-
-def _stitch(period: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, deadlines = [], []
-        current_key, deadline = None, None
-        for g in _groups(batches, ["key", "chunk"]):
-            key = g.column("key")[0].as_py()
-            if key != current_key:
-                current_key, deadline = key, None
-            entries = g.column("entry").to_numpy()
-            pos = 0 if deadline is None else int(np.searchsorted(entries, deadline, side="right"))
-            if pos >= len(entries):
+def _batch(key, at, deadline) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([key] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(deadline, pa.int64())],
+                                      names=["key", "at", "deadline"])
+
+
+def _joined(results: Iterator[pa.RecordBatch], rows: int = 8192) -> Iterator[pa.RecordBatch]:
+    """Small batches put together into larger ones."""
+    held, size = [], 0
+    for batch in results:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _across(period: int, width: int):
+    """Links across whole chunks, from the events at which a chain can enter one."""
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ["key", "chunk"]):
+            at, deadline = (group.column(c).to_numpy() for c in ("at", "deadline"))
+            entries = int(np.searchsorted(at, group.column("chunk")[0].as_py() * width + period, side="right")) + 1
+            following, leaves = np.searchsorted(at, deadline, side="right").tolist(), deadline.tolist()
+            for i in range(len(leaves) - 1, -1, -1):
+                if following[i] < len(leaves):
+                    leaves[i] = leaves[following[i]]
+            yield _batch(group.column("key")[0].as_py(), at[:entries], leaves[:entries])
+    return lambda batches: _joined(links(batches))
+
+
+def _taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links that the chain takes in each chunk from the event marked ``entry`` on; none where it passes the chunk by."""
+    def links() -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ["key", "chunk"]):
+            at, deadline, entry = (group.column(c).to_numpy(zero_copy_only=False) for c in ("at", "deadline", "entry"))
+            if not entry.any():
                 continue
-            for arm in g.column("arms")[pos].as_py():
-                keys.append(key)
-                deadlines.append(arm + period)
-            deadline = g.column("exit_deadline")[pos].as_py()
-            if len(keys) >= 4096:
-                yield pa.RecordBatch.from_pydict({"key": keys, "deadline": deadlines})
-                keys, deadlines = [], []
-        if keys:
-            yield pa.RecordBatch.from_pydict({"key": keys, "deadline": deadlines})
-    return run
-
-
-def periodic_counts(events: DataFrame, key: str, ts: str, period_ms: int,
-                    chunk_ms: int = CHUNK_MS) -> DataFrame:
-    """One row per report: key, ``report_ts`` (the deadline) and ``view_count``."""
-    base = events.select(F.col(key).cast("string").alias("key"), F.col(ts).cast("long").alias("ts"))
-    # an explicit partition count: the walk is CPU-bound per row, so adaptive execution
+            start, at, deadline = at[entry][0], at[~entry], deadline[~entry]
+            following, i, taken = np.searchsorted(at, deadline, side="right").tolist(), int(np.searchsorted(at, start)), []
+            while i < len(at):
+                taken.append(i)
+                i = following[i]
+            yield _batch(group.column("key")[0].as_py(), at[taken], deadline[taken])
+    return _joined(links())
+
+
+def _armed(events: DataFrame, period: int, widths: Sequence[int]) -> DataFrame:
+    """The links of ``events(key, at, deadline)`` that lie on each key's chain."""
+    # an explicit partition count: the work is CPU-bound per row, so adaptive execution
     # must not merge its input into a few partitions because the rows are small
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    times = (base.distinct().withColumn("chunk", F.floor(F.col("ts") / chunk_ms).cast("long"))
-             .repartition(parts, "key", "chunk").sortWithinPartitions("key", "chunk", "ts"))
-    walks = times.mapInArrow(_walk(period_ms, chunk_ms), _WALK_SCHEMA)
-    ordered = walks.repartition(parts, "key").sortWithinPartitions("key", "chunk", "entry")
-    deadlines = (ordered.mapInArrow(_stitch(period_ms), _DEADLINE_SCHEMA)
-                 .select("key", F.col("deadline").alias("t"), F.lit(1).alias("kind"),
-                         F.lit(0).cast("long").alias("w")))
+
+    def chunked(links: DataFrame, width: int) -> DataFrame:
+        return (links.withColumn("chunk", F.floor(F.col("at") / width).cast("long"))
+                .repartition(parts, "key", "chunk").sortWithinPartitions("key", "chunk", "at"))
+    levels = [events]
+    for width in widths:
+        levels.append(materialize(chunked(levels[-1], width).mapInArrow(_across(period, width), _LINKS)))
+    entries = levels[-1].groupBy("key").agg(F.min("at").alias("at"))
+    # the widest links of a key are followed as one chunk
+    for links, width in zip(reversed(levels), [None, *reversed(widths)]):
+        marked = (links.withColumn("entry", F.lit(False))
+                  .unionByName(entries.select("key", "at", F.col("at").alias("deadline"), F.lit(True).alias("entry"))))
+        if width is None:
+            sliced = marked.withColumn("chunk", F.lit(0)).repartition(parts, "key").sortWithinPartitions("key", "at")
+        else:
+            sliced = chunked(marked, width)
+        entries = sliced.mapInArrow(_taken, _LINKS)
+    return entries
+
+
+def periodic_counts(events: DataFrame, key: str, ts: str, period_ms: int, chunks_ms: Sequence[int] = CHUNKS_MS) -> DataFrame:
+    """One row per report: key, ``report_ts`` (the deadline) and ``view_count``.
+
+    ``chunks_ms`` are the widths of the time chunks, rising, each a multiple of the one
+    before and longer than ``period_ms``.
+    """
+    base = events.select(F.col(key).cast("string").alias("key"), F.col(ts).cast("long").alias("ts"))
+    moments = base.distinct().select("key", F.col("ts").alias("at"), (F.col("ts") + period_ms).alias("deadline"))
+    deadlines = _armed(moments, period_ms, chunks_ms).select(
+        "key", F.col("deadline").alias("t"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"))
     timeline = base.select("key", F.col("ts").alias("t"), F.lit(0).alias("kind"),
                            F.lit(1).cast("long").alias("w")).unionByName(deadlines)
     counted = prefix_aggregate(timeline, [F.col("t"), F.col("kind")],

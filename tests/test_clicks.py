@@ -127,10 +127,11 @@ def test_periodic_views_match_brute_force(spark, data_root, scale):
     assert {tuple(r) for r in got} == brute_force_periodic(rows, 10_000)
 
 
-def test_periodic_views_across_chunks(spark):
+@pytest.mark.parametrize("widths", [(600_000,), (600_000, 86_400_000), (20_000, 60_000, 600_000)])
+def test_periodic_views_across_chunks(spark, widths):
     from eventide.operators.periodic import periodic_counts
     times = [0, 5_000, 10_000, 10_001, 19_000, 25_000, 30_002, 599_995, 600_003, 609_000, 610_001, 1_300_000]
     rows = [(i, "u", t) for i, t in enumerate(times)] + [(100, "v", 600_000)]
     df = spark.createDataFrame(rows, "click_seq long, user string, ts long")
-    got = {tuple(r) for r in periodic_counts(df, "user", "ts", 10_000, chunk_ms=600_000).collect()}
+    got = {tuple(r) for r in periodic_counts(df, "user", "ts", 10_000, chunks_ms=widths).collect()}
     assert got == brute_force_periodic(rows, 10_000)
