@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventide.llm import quality
 from tests.llm.rows import ODD, documents, prose
 
@@ -73,3 +75,16 @@ def test_filters_stay_above_the_word_arrays(spark):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" not in plan[:plan.index("Generate")]
     assert kept.count() == 1
+
+
+def test_every_trusted_document_sets_the_thresholds(spark):
+    """Each trusted document is counted, and scored by counts without its own part; nobody is left out of either."""
+    docs = documents(spark, [(i, prose(i, 80), "a") for i in range(2_400)])
+    trusted = spark.range(2_400).selectExpr("id as doc_id", "int(id % 4) as part")
+    row = quality.likelihood_ratios(docs, trusted).first()
+    assert max(map(abs, row.ratios)) < 1e-6 and len(row.without) == quality.PARTS
+    assert all(max(map(abs, part)) > 1e-3 for part in row.without)
+    # Only the documents of one part have low scores, however many the others are.
+    level = lambda low: F.array(*(F.array_repeat(F.lit(v), len(row.ratios)) for v in (low, 0.0, 0.0, 0.0)))
+    least = quality.least_scores(docs, trusted, level(-3.0)).first()
+    assert least.score < -3 and least.word_score < -3
