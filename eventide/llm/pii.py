@@ -4,16 +4,14 @@ Patterns find what is written in the usual way.  A linear-chain conditional rand
 field adds what is not: addresses with a written-out "at" and "dot", phone numbers
 without a country code, numbers with other separators.  Its features are the shapes
 of a word and its neighbours, so it learns from a small table of labelled lines.
-Only words near a digit, an @ or a written-out dot can belong to personal data; the
-others are outside by definition, and the stretches between them are decoded side by
-side.  What the field finds must still hold what its kind needs, such as a card
+It reads every word of a text, and texts of like length are decoded side by side.
+What the field finds must still hold what its kind needs, such as a card
 number's check digit.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +32,7 @@ IP_NUMBER = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+LETTER = re.compile(r"[^\W\d_]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -156,30 +155,31 @@ on 02/03/2026 we met at 9 am
 error 404 at line 128 column 7
 """
 
-TRIGGER = re.compile(r"[0-9@]|(?<![^\s(\[{])dot(?![^\s)\]}])", re.I)
 WORDS = re.compile(WORD)
-REACH = 4              # words on each side of a trigger that may belong to personal data
 EDGES = "\"'<>*#$%&|:;,!?=.`~^\\"
 STATES = 1 + 2 * len(KINDS)   # outside, then the first word and the further words of each kind
 SLOTS = 21             # features of a word and its neighbours
 IMPOSSIBLE = -1e9
 TRAINING_STEPS = 250
 PENALTY = 0.03         # on squared weights
-PADDED_WORDS = 40_000   # words that are decoded side by side
+PADDED_WORDS = 200_000   # words that are decoded side by side
+KEPT_SHAPES = 1 << 14  # shapes whose scores are kept from one text to the next
+UNLEARNT = "ß"         # a letter that no learnt word has
+NEAR = (-2, -1, 1, 2)  # neighbours that a word sees
 
 
 def shape(word: str) -> str:
     """A word with all letters and digits made equal; other characters stay."""
-    return re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word.lower()))
+    word = word.lower()
+    return "a" * len(word) if word.isalpha() else DIGIT.sub("9", LETTER.sub("a", word))
 
 
-@lru_cache(1 << 16)
 def word_features(word: str) -> tuple[str, ...]:
     """What the field sees of a word: its shape in full, its outline and, for short plain words, the word itself."""
-    full = shape(word[:64])
+    full = shape(word)
     outline = re.sub(r"(.)\1+", r"\1", full)
     return (full if len(full) < 20 else "long", "outline " + outline[:20], f"{min(full.count('9'), 20)} digits", "signs " + "".join(sorted(set(full))),
-            "word " + (word.lower() if len(word) < 10 and "9" not in full else ""))
+            "word " + (word.lower() if len(full) < 10 and "9" not in full else ""))
 
 
 def trimmed(text: str, start: int, stop: int) -> tuple[int, int]:
@@ -189,29 +189,13 @@ def trimmed(text: str, start: int, stop: int) -> tuple[int, int]:
     return (start + left, start + len(word.rstrip(EDGES))) if left < len(word) else (start, stop)
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Words near triggers, as lists of neighbours."""
-    triggers = [m.start() for m in TRIGGER.finditer(text)]
-    if not triggers:
-        return
-    words = [m.span() for m in WORDS.finditer(text)]
-    starts = [a for a, _ in words]
-    first = last = None
-    for at in sorted({bisect_right(starts, t) - 1 for t in triggers}):
-        if first is not None and at - REACH > last:
-            yield [trimmed(text, *w) for w in words[first:last]]
-            first = None
-        first = max(at - REACH, 0) if first is None else first
-        last = at + REACH + 1
-    yield [trimmed(text, *w) for w in words[first:last]]
-
-
 class ShapeField:
     """The conditional random field: weights of features by state, and of states by the one before."""
 
     def __init__(self, lines: list[tuple[list[str], list[int]]], steps: int = TRAINING_STEPS):
         """Fits words and their states; starts from zero and uses all lines at each step, so that reruns agree."""
         self.names: dict[str, int] = {}
+        self.kept: dict[str, np.ndarray] = {}
         ids = [self.features(words, learn=True) for words, _ in lines]
         self.weights, self.moves = np.zeros((len(self.names) + 1, STATES)), np.zeros((STATES, STATES))
         self.allowed = np.array([[q % 2 == 1 or q == 0 or p in (q, q - 1) for q in range(STATES)] for p in range(STATES)])
@@ -238,7 +222,7 @@ class ShapeField:
         found = np.zeros((len(words), SLOTS), np.int64)
         for at in range(len(words)):
             names = [*seen[at]]
-            for near in (-2, -1, 1, 2):
+            for near in NEAR:
                 if 0 <= at + near < len(words):
                     names += [f"{near} {n}" for n in seen[at + near][1:]]
             for slot, name in enumerate(names[:SLOTS]):
@@ -276,19 +260,53 @@ class ShapeField:
             pairs += np.exp(both[mask[:, t]]).sum(axis=0)
         return share, pairs
 
+    def known_as(self, word: str) -> str:
+        """All that the field knows of a word: the word itself if it was learnt, else its shape."""
+        start, stop = trimmed(word, 0, len(word))
+        word = word[start:stop]
+        return low if len(word) < 10 and f"word {(low := word.lower())}" in self.names else shape(word).replace("a", UNLEARNT)
+
+    def word_scores(self, word: str) -> np.ndarray:
+        """What a word adds to the scores of the states at its own place, then at the places that see it as each of ``NEAR``."""
+        found = self.kept.get(word)
+        if found is None:
+            own = word_features(word)
+            seen = [own, *([f"{near} {name}" for name in own[1:]] for near in NEAR)]
+            found = np.stack([self.weights[[self.names.get(name, 0) for name in names]].sum(axis=0) for names in seen])
+            if len(self.kept) >= KEPT_SHAPES:
+                self.kept.clear()
+            self.kept[word] = found
+        return found
+
     def decode(self, lines: list[list[str]]) -> list[np.ndarray]:
         """The likeliest states of each line of words, by Viterbi's rule over all lines at once."""
-        x, mask = self.pad([self.features(words) for words in lines])
-        here, moves = self.scores(x)
-        best, came = here[:, 0], []
-        for t in range(1, here.shape[1]):
-            ways = best[:, :, None] + moves
-            came.append(np.where(mask[:, t, None], ways.argmax(axis=1), np.arange(STATES)))
-            best = np.where(mask[:, t, None], ways.max(axis=1) + here[:, t], best)
-        states = [best.argmax(axis=1)]
-        for before in reversed(came):
-            states.append(np.take_along_axis(before, states[-1][:, None], 1)[:, 0])
-        return [row[m] for row, m in zip(np.stack(states[::-1], 1), mask)]
+        order = sorted(range(len(lines)), key=lambda n: -len(lines[n]))
+        sizes = np.array([len(lines[n]) for n in order])
+        known = {word: self.known_as(word) for word in set().union(*lines)}
+        rows = {name: row for row, name in enumerate(dict.fromkeys(known.values()), 1)}
+        number = {word: rows[name] for word, name in known.items()}
+        scores = np.stack([np.zeros((1 + len(NEAR), STATES)), *map(self.word_scores, rows)], axis=1)
+        # One row for each place in the lines, with two empty places before and after.
+        words = np.zeros((sizes[0] + 4, len(lines)), np.int32)
+        for column, n in enumerate(order):
+            words[2:2 + len(lines[n]), column] = np.fromiter(map(number.__getitem__, lines[n]), np.int32, len(lines[n]))
+        here = sum(scores[k][words[2 + near:2 + near + sizes[0]]] for k, near in enumerate((0, *NEAR)))
+        best = np.ascontiguousarray(here.transpose(0, 2, 1))
+        best[0, 2::2] += IMPOSSIBLE
+        moves = np.where(self.allowed, self.moves, IMPOSSIBLE)
+        open_lines = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")   # lines that reach each place
+        for t in range(1, sizes[0]):
+            n = open_lines[t]
+            best[t, :, :n] += (best[t - 1, :, None, :n] + moves[:, :, None]).max(axis=0)
+        states = np.zeros((sizes[0], len(lines)), np.int64)
+        now = best[sizes - 1, :, np.arange(len(lines))].argmax(axis=1)
+        for t in range(sizes[0] - 1, -1, -1):
+            n = open_lines[t]
+            states[t, :n] = now[:n]
+            if t:
+                now[:n] = (best[t - 1, :, :n] + moves[:, now[:n]]).argmax(axis=0)
+        found = dict(zip(order, (states[:size, column] for column, size in enumerate(sizes))))
+        return [found[n] for n in range(len(lines))]
 
 
 def labelled_words(line: str) -> tuple[list[str], list[int]]:
@@ -329,25 +347,24 @@ def holds(kind: int, text: str) -> bool:
 def further_spans(field: ShapeField, texts: list[str], known: list[list[tuple[int, int, int]]]) -> list[list[tuple[int, int, int]]]:
     """What the field finds in each text beside the ``known`` spans."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    places = []
-    for n, text in enumerate(texts):
-        usual = np.array([(a, b) for a, _, b in known[n]]).reshape(-1, 2)
-        for words in stretches(text):
-            places.append((n, words, usual))
-    places.sort(key=lambda place: len(place[1]))
-    while places:
-        # Lines of like length are decoded together; very long ones on their own.
-        part = places[-max(1, PADDED_WORDS // len(places[-1][1])):]
-        del places[-len(part):]
-        lines = [[texts[n][a:b] for a, b in words] for n, words, _ in part]
-        for (n, words, usual), states in zip(part, field.decode(lines)):
+    lines = [(n, words) for n, text in enumerate(texts) if (words := WORDS.findall(text))]
+    lines.sort(key=lambda line: len(line[1]))
+    while lines:
+        # Texts of like length are decoded together; very long ones on their own.
+        part = lines[-max(1, PADDED_WORDS // len(lines[-1][1])):]
+        del lines[-len(part):]
+        for (n, _), states in zip(part, field.decode([words for _, words in part])):
             firsts = np.flatnonzero(states % 2)
+            if not firsts.size:
+                continue
+            text, places = texts[n], [word.span() for word in WORDS.finditer(texts[n])]
+            usual = np.array([(a, b) for a, _, b in known[n]]).reshape(-1, 2)
             for first in firsts.tolist():
                 last = first
                 while last + 1 < states.size and states[last + 1] == states[first] + 1:
                     last += 1
-                kind, start, stop = int(states[first]) // 2, words[first][0], words[last][1]
-                if not ((usual[:, 0] < stop) & (usual[:, 1] > start)).any() and holds(kind, texts[n][start:stop]):
+                kind, start, stop = int(states[first]) // 2, trimmed(text, *places[first])[0], trimmed(text, *places[last])[1]
+                if not ((usual[:, 0] < stop) & (usual[:, 1] > start)).any() and holds(kind, text[start:stop]):
                     found[n].append((start, kind, stop))
     return found
 

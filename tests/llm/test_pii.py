@@ -67,6 +67,26 @@ def test_long_texts_and_context():
         assert [(before + text)[a:b] for a, k, b in found if a >= len(before)] == ["555-010-2233"]
 
 
+def test_addresses_are_found_without_digits_or_signs_nearby():
+    """Nothing but the words themselves tells of an address: every word of a text is read."""
+    text = "and so on " * 50 + "ask jane.doe at example.com for the key or j.doe [at] mail.example.com " + "and so on " * 50
+    (found,) = pii.further_spans(pii.trained_field(), [text], [[]])
+    assert [text[a:b] for a, _, b in found] == ["jane.doe at example.com", "j.doe [at] mail.example.com"]
+
+
+def test_words_score_as_their_features_do():
+    """Lines of unlike length, decoded together, against the scores of their features; some words share a shape with a learnt one."""
+    field = pii.trained_field()
+    for line in ["x a y", "Call, the (030) 5550-1477!", "w" * 100 + " 10.0.0.1"]:
+        words = line.split()
+        plain = field.scores(field.features([w[a:b] for w in words for a, b in [pii.trimmed(w, 0, len(w))]])[None])[0][0]
+        plain[0, 2::2] -= pii.IMPOSSIBLE
+        parts = [field.word_scores(field.known_as(w)) for w in words]
+        for at in range(len(words)):
+            total = parts[at][0] + sum(parts[at + near][k] for k, near in enumerate(pii.NEAR, 1) if 0 <= at + near < len(words))
+            assert np.allclose(total, plain[at], atol=1e-5)
+
+
 @pytest.mark.parametrize("made_up", [True, False])
 def test_query(spark, tiny_dir, tmp_path, made_up):
     folder = str(tmp_path) if made_up else tiny_dir
