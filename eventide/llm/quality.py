@@ -30,6 +30,7 @@ THRESHOLD = -1.0             # mean log-likelihood ratio per word ending below w
 WORD_THRESHOLD = -0.1        # the same per word and pair; most are rare and have ratios near 0
 PARTS = 4                    # parts of the trusted documents; each is scored by counts of the others
 LOW_SHARE = 0.01             # trusted documents that may score lower than the point from which thresholds are set
+SCORE_DIGITS = 4             # decimal places of the scores that set the thresholds
 ROOM = 0.5                   # room below that point, as a part of its distance from the median
 POSITION_BITS = 20           # windows of a text with fewer than 2**20 words are sorted as packed integers
 
@@ -142,7 +143,9 @@ def least_scores(docs: DataFrame, trusted: DataFrame, without: Column) -> DataFr
     """
     known = docs.select("doc_id", "text").join(broadcast_if_small(trusted, TRUSTED_BROADCAST), "doc_id")
     scores = measured(known, F.get(without, F.col("doc.part"))).where("not base_failed")
-    room = lambda name: (F.percentile(name, F.lit(LOW_SHARE)) - ROOM * (F.median(name) - F.percentile(name, F.lit(LOW_SHARE)))).alias(name)
+    # Percentiles keep each distinct value; rounded scores have few, however many the documents are.
+    at = lambda name, share: F.percentile(F.round(name, SCORE_DIGITS), F.lit(share))
+    room = lambda name: (at(name, LOW_SHARE) - ROOM * (at(name, 0.5) - at(name, LOW_SHARE))).alias(name)
     return scores.agg(room("score"), room("word_score"))
 
 
