@@ -16,9 +16,9 @@ growing width, none of which needs more than a bounded slice of a key:
 3. the reports get their cumulative counts from a bucketed running count
    over the key's events.
 
-Links are followed in Arrow batch functions over partitions sorted by key and chunk,
-so Python is called once per batch rather than once per group, and only the
-current group is held in memory.
+Links are followed in Arrow batch functions over partitions sorted by key and chunk.
+All groups of a batch take their steps together, so that many small groups cost no
+more than a few large ones; only the current batch and group are held in memory.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ CHUNKS_MS = (600_000, DAY_MS)   # each width is a multiple of the one before
 TIME_BUCKET_MS = 60_000
 
 # From the event ``at``, the chain goes on at the first event after ``deadline``.
-_LINKS = "key string, at long, deadline long"
+_LINK_SCHEMA = "key string, at long, deadline long"
 
 
-def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[pa.Table]:
-    """Complete groups (runs of equal ``cols``) from batches sorted by ``cols``."""
+def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of complete groups (runs of equal ``cols``) from batches sorted by ``cols``, with the group number of each row."""
     pending = None
     for rb in batches:
         table = pa.Table.from_batches([rb])
@@ -50,64 +50,62 @@ def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[pa.T
             table = pa.concat_tables([pending, table])
         if table.num_rows == 0:
             continue
-        keys = [np.asarray(table.column(c).to_numpy(zero_copy_only=False)) for c in cols]
-        change = np.zeros(table.num_rows - 1, dtype=bool)
-        for k in keys:
-            change |= k[1:] != k[:-1]
-        starts = np.concatenate([[0], np.flatnonzero(change) + 1])
-        for s, e in zip(starts[:-1], starts[1:]):
-            yield table.slice(s, e - s)
-        pending = table.slice(starts[-1])
+        change = np.zeros(table.num_rows, dtype=bool)
+        for c in cols:
+            codes = table.column(c).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+            change[1:] |= codes[1:] != codes[:-1]
+        group = np.cumsum(change)
+        last = int(np.searchsorted(group, group[-1]))
+        if last:
+            yield table.slice(0, last), group[:last]
+        pending = table.slice(last)
     if pending is not None and pending.num_rows:
-        yield pending
+        yield pending, np.zeros(pending.num_rows, dtype=np.int64)
 
 
-def _batch(key, at, deadline) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([key] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(deadline, pa.int64())],
-                                      names=["key", "at", "deadline"])
+def _first_rows(group: np.ndarray, at: np.ndarray, wanted: np.ndarray, time: np.ndarray, side: str) -> np.ndarray:
+    """For each wanted group and time, the first row of the group from that time on (``left``) or after it (``right``); -1 if there is none."""
+    times = np.unique(at)
+    width = len(times) + 1
+    found = np.searchsorted(group * width + np.searchsorted(times, at), wanted * width + np.searchsorted(times, time, side=side))
+    return np.where(found < np.searchsorted(group, wanted, side="right"), found, -1)
 
 
-def _joined(results: Iterator[pa.RecordBatch], rows: int = 8192) -> Iterator[pa.RecordBatch]:
-    """Small batches put together into larger ones."""
-    held, size = [], 0
-    for batch in results:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+def _links(table: pa.Table, rows: np.ndarray, at: np.ndarray, deadline: np.ndarray) -> pa.RecordBatch:
+    key = table.column("key").take(pa.array(rows)).combine_chunks()
+    return pa.RecordBatch.from_arrays([key, pa.array(at, pa.int64()), pa.array(deadline, pa.int64())], names=["key", "at", "deadline"])
 
 
 def _across(period: int, width: int):
     """Links across whole chunks, from the events at which a chain can enter one."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["key", "chunk"]):
-            at, deadline = (group.column(c).to_numpy() for c in ("at", "deadline"))
-            entries = int(np.searchsorted(at, group.column("chunk")[0].as_py() * width + period, side="right")) + 1
-            following, leaves = np.searchsorted(at, deadline, side="right").tolist(), deadline.tolist()
-            for i in range(len(leaves) - 1, -1, -1):
-                if following[i] < len(leaves):
-                    leaves[i] = leaves[following[i]]
-            yield _batch(group.column("key")[0].as_py(), at[:entries], leaves[:entries])
-    return lambda batches: _joined(links(batches))
+        for table, group in _groups(batches, ["key", "chunk"]):
+            at, deadline, chunk = (table.column(c).to_numpy() for c in ("at", "deadline", "chunk"))
+            following = _first_rows(group, at, group, deadline, "right")
+            last = np.where(following < 0, np.arange(len(at)), following)
+            while (last[last] != last).any():
+                last = last[last]   # doubles the steps taken
+            # the events of a chunk's first period and the one after them
+            entry = np.ones(len(at), dtype=bool)
+            entry[1:] = (group[1:] != group[:-1]) | (at[:-1] <= chunk[:-1] * width + period)
+            rows = np.flatnonzero(entry)
+            yield _links(table, rows, at[rows], deadline[last[rows]])
+    return links
 
 
 def _taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links that the chain takes in each chunk from the event marked ``entry`` on; none where it passes the chunk by."""
-    def links() -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["key", "chunk"]):
-            at, deadline, entry = (group.column(c).to_numpy(zero_copy_only=False) for c in ("at", "deadline", "entry"))
-            if not entry.any():
-                continue
-            start, at, deadline = at[entry][0], at[~entry], deadline[~entry]
-            following, i, taken = np.searchsorted(at, deadline, side="right").tolist(), int(np.searchsorted(at, start)), []
-            while i < len(at):
-                taken.append(i)
-                i = following[i]
-            yield _batch(group.column("key")[0].as_py(), at[taken], deadline[taken])
-    return _joined(links())
+    for table, group in _groups(batches, ["key", "chunk"]):
+        at, deadline, entry = (table.column(c).to_numpy() for c in ("at", "deadline", "entry"))
+        entries, rows = np.flatnonzero(entry), np.flatnonzero(~entry)
+        entered, first = np.unique(group[entries], return_index=True)
+        following = _first_rows(group[rows], at[rows], group[rows], deadline[rows], "right")
+        now = _first_rows(group[rows], at[rows], entered, at[entries[first]], "left")
+        taken = np.zeros(len(rows), dtype=bool)
+        while (now := now[now >= 0]).size:
+            taken[now] = True
+            now = following[now]
+        yield _links(table, rows[taken], at[rows[taken]], deadline[rows[taken]])
 
 
 def _armed(events: DataFrame, period: int, widths: Sequence[int]) -> DataFrame:
@@ -121,7 +119,7 @@ def _armed(events: DataFrame, period: int, widths: Sequence[int]) -> DataFrame:
                 .repartition(parts, "key", "chunk").sortWithinPartitions("key", "chunk", "at"))
     levels = [events]
     for width in widths:
-        levels.append(materialize(chunked(levels[-1], width).mapInArrow(_across(period, width), _LINKS)))
+        levels.append(materialize(chunked(levels[-1], width).mapInArrow(_across(period, width), _LINK_SCHEMA)))
     entries = levels[-1].groupBy("key").agg(F.min("at").alias("at"))
     # the widest links of a key are followed as one chunk
     for links, width in zip(reversed(levels), [None, *reversed(widths)]):
@@ -131,7 +129,7 @@ def _armed(events: DataFrame, period: int, widths: Sequence[int]) -> DataFrame:
             sliced = marked.withColumn("chunk", F.lit(0)).repartition(parts, "key").sortWithinPartitions("key", "at")
         else:
             sliced = chunked(marked, width)
-        entries = sliced.mapInArrow(_taken, _LINKS)
+        entries = sliced.mapInArrow(_taken, _LINK_SCHEMA)
     return entries
 
 

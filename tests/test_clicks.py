@@ -135,3 +135,20 @@ def test_periodic_views_across_chunks(spark, widths):
     df = spark.createDataFrame(rows, "click_seq long, user string, ts long")
     got = {tuple(r) for r in periodic_counts(df, "user", "ts", 10_000, chunks_ms=widths).collect()}
     assert got == brute_force_periodic(rows, 10_000)
+
+
+def test_many_small_groups_of_periodic_reports_take_their_steps_together():
+    """100,000 users with two clicks each; a step of Python for each of them would take many times as long."""
+    import time
+
+    import numpy as np
+    import pyarrow as pa
+
+    from eventide.operators.periodic import _across
+    users = np.repeat([f"u{i:06}" for i in range(100_000)], 2)
+    at = np.tile([1_000, 5_000], 100_000)
+    batch = pa.RecordBatch.from_pydict({"key": users, "at": at, "deadline": at + 10_000, "chunk": np.zeros(len(at), np.int64)})
+    start = time.process_time()
+    links = pa.Table.from_batches(_across(10_000, 600_000)(iter([batch])))
+    assert time.process_time() - start < 2
+    assert links.num_rows == len(at) and links["deadline"].to_pylist() == (at + 10_000).tolist()
