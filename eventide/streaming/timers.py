@@ -1,11 +1,12 @@
-"""Processing-time timers per key.
+"""Processing-time timers per row.
 
 For every arriving row the job emits an ``arrival`` record at once and a
 ``timer`` record when the wall clock has moved ``delay_ms`` past the row's
-arrival.  Each key keeps its pending deadlines in state and one processing-time
-time-out, always set to the earliest pending deadline; the micro-batch that
-sees the time-out emits every due timer and re-arms the time-out.  The state of
-a key holds only the timers still pending (at most ``delay_ms`` of its rows).
+arrival.  Timers wait in blocks of neighbouring rows: a block keeps its pending
+deadlines in state and one processing-time time-out, always set to the earliest
+of them; the micro-batch that sees the time-out emits every due timer and re-arms
+the time-out.  A key with very many rows has them in many blocks, so that no task
+holds them all.
 """
 
 from __future__ import annotations
@@ -14,45 +15,44 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUTPUT_SCHEMA = "key string, seq long, kind string, scheduled_ms long, fired_ms long"
-STATE_SCHEMA = "seqs array<long>, deadlines array<long>"
+STATE_SCHEMA = "keys array<string>, seqs array<long>, deadlines array<long>"
+BLOCK_ROWS = 100_000   # row numbers of a block
+KEY_GROUPS = 16       # blocks that share these numbers, by key
 
 
-def _timer_fn(seq_col: str, delay_ms: int):
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _records(rows: pd.DataFrame, kind: str, scheduled, now: int) -> pd.DataFrame:
+    return pd.DataFrame({"key": rows["key"], "seq": rows["seq"], "kind": kind, "scheduled_ms": scheduled, "fired_ms": now})
+
+
+def _timer_fn(delay_ms: int):
+    def run(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        seqs, deadlines = ([], [])
-        if state.exists:
-            stored = state.get
-            seqs, deadlines = list(stored[0]), list(stored[1])
-        rows = []
+        pending = [pd.DataFrame(dict(zip(("key", "seq", "deadline"), map(list, state.get))))] if state.exists else []
         if not state.hasTimedOut:
-            for pdf in batches:
-                for s in pdf[seq_col].tolist():
-                    rows.append((key[0], int(s), "arrival", now, now))
-                    seqs.append(int(s))
-                    deadlines.append(now + delay_ms)
-        keep_s, keep_d = [], []
-        for s, d in zip(seqs, deadlines):
-            if d <= now:
-                rows.append((key[0], s, "timer", d, now))
-            else:
-                keep_s.append(s)
-                keep_d.append(d)
-        if keep_s:
-            state.update((keep_s, keep_d))
-            state.setTimeoutDuration(max(1, min(keep_d) - now))
+            for rows in batches:
+                yield _records(rows, "arrival", now, now)
+                pending.append(rows[["key", "seq"]].assign(deadline=now + delay_ms))
+        timers = pd.concat(pending, ignore_index=True)
+        due = timers["deadline"] <= now
+        yield _records(timers[due], "timer", timers["deadline"][due], now)
+        timers = timers[~due]
+        if len(timers):
+            state.update(tuple(timers[name].tolist() for name in ("key", "seq", "deadline")))
+            state.setTimeoutDuration(max(1, int(timers["deadline"].min()) - now))
         else:
             state.remove()
-        yield pd.DataFrame(rows, columns=["key", "seq", "kind", "scheduled_ms", "fired_ms"])
     return run
 
 
 def processing_timers(stream: DataFrame, key: str, seq: str, delay_ms: int = 5_000) -> DataFrame:
-    """Arrival and wall-clock timer records per row of a stream (append output)."""
-    return (stream.select(stream[key].cast("string").alias(key), stream[seq].cast("long").alias(seq))
-            .groupBy(key)
-            .applyInPandasWithState(_timer_fn(seq, delay_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+    """Arrival and wall-clock timer records per row of a stream (append output); ``seq`` numbers the rows."""
+    rows = stream.select(stream[key].cast("string").alias("key"), stream[seq].cast("long").alias("seq"))
+    blocks = (rows.withColumn("block", F.floor(F.col("seq") / BLOCK_ROWS).cast("long"))
+              .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))))
+    return (blocks.groupBy("block", "part")
+            .applyInPandasWithState(_timer_fn(delay_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.ProcessingTimeTimeout))

@@ -513,3 +513,18 @@ def test_periodic_report_stream_equals_batch(spark, data_root):
     want = Counter(tuple(r) for r in stream_periodic_user_views(spark, data_dir)
                    .select("user", "report_ts", "view_count").collect())
     assert got == want and sum(want.values()) > 0
+
+
+def test_timers_of_one_key_wait_in_many_blocks(spark):
+    from eventide.streaming.timers import processing_timers
+    replay = BatchReplay(spark.range(300_000).selectExpr("id", "'one' AS user", "0 AS _b"), "_b", work_dir(spark, "hot-timers-in"))
+    replay.stage(0)
+    timers = processing_timers(replay.stream(spark), "user", "id", delay_ms=600_000)
+    query = (timers.writeStream.format("noop").option("checkpointLocation", work_dir(spark, "hot-timers-ckpt"))
+             .outputMode("append").start())
+    try:
+        while query.isActive and not (done := [p for p in query.recentProgress if p["numInputRows"]]):
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    assert done[0]["stateOperators"][0]["numRowsTotal"] == 3
