@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.joins import band_join
 from eventide.operators.machines import audit, run_machine, transition_table
-from eventide.operators.scan import positions, previous_rows
+from eventide.operators.scan import Running, positions, prefix_aggregate
 from eventide.session import materialize
 
 TIME_BUCKET_MS = 60_000
@@ -134,7 +134,12 @@ def order_timeouts(orders: DataFrame, within_ms: int = 15 * 60 * 1000) -> DataFr
 
 
 def consecutive_actions(actions: DataFrame, key: str = "uid", ts: str = "ts",
-                        action: str = "action") -> DataFrame:
-    """Each action with the key's previous action (ordered by ts, then action)."""
-    numbered = positions(actions, [key], [F.col(ts), F.col(action)], _time_bucket(ts))
-    return previous_rows(numbered, [key], "pos", [action, ts], back=1, prefix="prev_")
+                        action: str = "action", tasks: int | None = None) -> DataFrame:
+    """Each action with the key's previous action (ordered by ts, then action).
+
+    In that order the previous action is the greatest (ts, action) before the row, so one
+    running maximum finds it.  ``tasks``: over how many tasks the actions are dealt.
+    """
+    latest = Running("_previous", "max", F.struct(ts, action))
+    found = prefix_aggregate(actions, [ts, action], _time_bucket(ts), [latest], keys=[key], inclusive=False, tasks=tasks)
+    return found.select(*actions.columns, *[F.col(f"_previous.{c}").alias(f"prev_{c}") for c in (action, ts)])

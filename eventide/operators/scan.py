@@ -28,6 +28,14 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
+# Rows of a few short columns that one task sorts and joins in some tens of megabytes.
+ROWS_PER_TASK = 50_000
+
+
+def tasks_for(rows: int, per_task: int = ROWS_PER_TASK) -> int:
+    """Number of tasks over which ``rows`` rows are dealt, so that a task's share does not grow with the table."""
+    return max(1, -(-rows // per_task))
+
 
 @dataclass(frozen=True)
 class Running:
@@ -53,6 +61,7 @@ def prefix_aggregate(
     aggregates: Sequence[Running],
     keys: Sequence[str] = (),
     inclusive: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over rows ordered by ``order_by`` within each key.
 
@@ -60,12 +69,18 @@ def prefix_aggregate(
     lower bucket always come first).  With ``inclusive=False`` each row sees only
     the rows strictly before it (the first row of a key gets NULL for max/min and
     0 for sum).  Key columns must not be NULL.
+
+    ``tasks`` (see :func:`tasks_for`) fixes over how many tasks the rows are dealt.
+    Without it adaptive execution chooses by compressed bytes, and short rows that
+    compress well then meet in few tasks that need much memory.
     """
     keys = list(keys)
     for r in aggregates:
         if r.op not in _AGGS:
             raise ValueError(f"unsupported running operation: {r.op}")
     work = df.withColumn("_pb", bucket)
+    if tasks:
+        work = work.repartition(tasks, *keys, "_pb")
     for i, r in enumerate(aggregates):
         work = work.withColumn(f"_pv{i}", r.expr)
 
@@ -80,12 +95,17 @@ def prefix_aggregate(
     # (key, bucket), so the input is evaluated and shuffled once for both uses
     summary = local.groupBy(*keys, "_pb").agg(
         *[_AGGS[r.op](f"_pv{i}").alias(f"_ps{i}") for i, r in enumerate(aggregates)])
+    if tasks and keys:
+        summary = summary.repartition(tasks, *keys)
     carry_w = (Window.partitionBy(*keys).orderBy("_pb")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(
         *keys, "_pb",
         *[_AGGS[r.op](f"_ps{i}").over(carry_w).alias(f"_pc{i}") for i, r in enumerate(aggregates)])
 
+    if tasks and keys:
+        # nearly a row per input row if keys are sparse: too many to broadcast, whatever the estimate says
+        carry = carry.hint("merge")
     out = local.join(carry, on=[*keys, "_pb"], how="left")
     for i, r in enumerate(aggregates):
         out = out.withColumn(r.name, _combine(r.op, F.col(f"_pc{i}"), F.col(f"_pl{i}")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import changes, joins, patterns
+from eventide.operators.scan import tasks_for
 from eventide.session import materialize, work_dir
 from eventide.sources import envelopes as env
 from eventide.sources.files import scan_json
@@ -214,9 +215,9 @@ def _millis_of_seconds(text: Column) -> Column:
 def action_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose previous and current actions equal the pair of the rule in force."""
     envelopes = _envelopes(spark, data_dir)
-    # parsed and de-duplicated once: the pairing below reads the actions several times
+    # parsed and de-duplicated once: the count and the pairing below read the actions several times
     actions = materialize(env.app_actions(envelopes).select("uid", "action", "ts"))
-    pairs = (patterns.consecutive_actions(actions)
+    pairs = (patterns.consecutive_actions(actions, tasks=tasks_for(actions.count()))
              .where(F.col("prev_action").isNotNull())
              .select("uid", "prev_action", "action", "prev_ts", "ts"))
     recs = env.change_records(envelopes, "action_rule")

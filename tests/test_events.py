@@ -253,6 +253,25 @@ def test_action_rule_match_matches_brute_force(spark, data_root, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("tasks", [None, 12])
+def test_previous_actions_with_ties_and_a_busy_user(spark, tasks):
+    """Every action meets the one before it; with ``tasks`` no task holds much more than its share."""
+    from pyspark.sql import functions as F
+
+    from eventide.operators.patterns import consecutive_actions
+    # made-up actions: one user has half of them, and many share their time
+    rows = [("ana" if i % 2 else f"u{i % 50}", "abc"[i % 3], i // 4 * 9_000) for i in range(6_000)]
+    want, last = Counter(), {}
+    for uid, action, ts in sorted(rows, key=lambda r: (r[2], r[1])):
+        want[(uid, action, ts, *last.get(uid, (None, None)))] += 1
+        last[uid] = (action, ts)
+    found = consecutive_actions(spark.createDataFrame(rows, "uid string, action string, ts long"), tasks=tasks)
+    assert found.columns == ["uid", "action", "ts", "prev_action", "prev_ts"]
+    assert Counter(tuple(r) for r in found.collect()) == want
+    if tasks:
+        assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3 * len(rows) / tasks
+
+
 def test_login_failures_with_ties_gaps_and_other_events(spark):
     """Runs of three, a run of four, tied times, a missing address and an event type nobody knows."""
     from eventide.operators.patterns import consecutive_failures, login_state_alerts
