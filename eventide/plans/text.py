@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import word_counts
 from eventide.operators.broadcast import broadcast_if_small
-from eventide.operators.scan import positions
+from eventide.operators.scan import positions, tasks_for
 from eventide.sources.tables import read_table, spread_for_cpu
 
 DOCS_PER_BATCH = 100
+# Documents whose words one task counts: 20 batches.
+DOCS_PER_TASK = 2_000
 ID_BUCKET_WIDTH = 1 << 16
 
 
@@ -41,9 +43,14 @@ def document_batches(docs: DataFrame, per_batch: int = DOCS_PER_BATCH) -> DataFr
 
 
 def per_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts within each batch of 100 documents taken in doc_id order."""
-    docs = document_batches(spread_for_cpu(read_table(spark, data_dir, "documents").select("doc_id", "text")))
-    return word_counts(docs, by=("batch",))
+    """Word counts within each batch of 100 documents taken in doc_id order.
+
+    Whole batches are dealt over tasks in proportion to the number of documents, so a
+    task counts the words of about 20 batches, however large the collection is.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tasks = max(tasks_for(docs.count(), DOCS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return word_counts(document_batches(docs).repartition(tasks, "batch"), by=("batch",))
 
 
 PER_BATCH_WORD_COUNT_SQL = """

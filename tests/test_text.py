@@ -16,3 +16,13 @@ def test_word_split_rules(spark):
     docs = spark.createDataFrame([("Hello  hello \nworld\n",), (None,), ("a\tb\r",)], "text string")
     got = {r["word"]: r["count"] for r in word_counts(docs).collect()}
     assert got == {"Hello": 1, "": 2, "hello": 1, "world": 1, "a\tb\r": 1}
+
+
+def test_batches_are_dealt_over_tasks(spark, tmp_path):
+    """No task counts the words of many batches, however small the texts are."""
+    from pyspark.sql import functions as F
+    spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a a"), F.col("id") % 3).alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = plans.per_batch_word_count(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).persist()
+    assert counts.where("word = 'a'").agg(F.count("*"), F.min("count"), F.max("count")).first()[:] == (400, 200, 200)
+    assert counts.groupBy("task").agg(F.countDistinct("batch").alias("n")).agg(F.max("n")).first()[0] <= 60
+    counts.unpersist()
