@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import word_counts
-from eventide.operators.broadcast import broadcast_if_small
+from eventide.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from eventide.operators.scan import positions, tasks_for
 from eventide.sources.tables import read_table, spread_for_cpu
 
@@ -14,6 +14,7 @@ DOCS_PER_BATCH = 100
 # Documents whose words one task counts: 20 batches.
 DOCS_PER_TASK = 2_000
 ID_BUCKET_WIDTH = 1 << 16
+ID_CELL_WIDTH = 1 << 10
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +32,21 @@ SELECT word, count(*) AS count FROM w GROUP BY word
 def document_batches(docs: DataFrame, per_batch: int = DOCS_PER_BATCH) -> DataFrame:
     """Number documents into micro-batches of ``per_batch`` in doc_id order (``batch`` from 0).
 
-    Only the ids go through the ranking scan; the batch numbers are joined
-    back by ``doc_id``.  When the id-to-batch table is small enough (counted),
-    it is broadcast, so the texts are not shuffled at all.
+    Only the ids go through the ranking scan.  A batch is a span of ids, so the spans,
+    cut into cells of equal width, are broadcast if they are few enough (counted), and the
+    texts are not shuffled.  Ids too sparse for that get their batch by a join on ``doc_id``.
     """
     ids = docs.select("doc_id")
     numbered = positions(ids, [], [F.col("doc_id")],
                          F.floor(F.col("doc_id") / ID_BUCKET_WIDTH).cast("long"), name="_rank")
     batches = numbered.select("doc_id", ((F.col("_rank") - 1) / per_batch).cast("long").alias("batch"))
-    return docs.join(broadcast_if_small(batches), "doc_id")
+    spans = batches.groupBy("batch").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
+    first, last, own = (F.floor(F.col(c) / ID_CELL_WIDTH).cast("long") for c in ("_first", "_last", "doc_id"))
+    if (spans.agg(F.sum(last - first + 1)).first()[0] or 0) > DEFAULT_MAX_BROADCAST_ROWS:
+        return docs.join(broadcast_if_small(batches), "doc_id")
+    pieces = spans.withColumn("_cell", F.explode(F.sequence(first, last)))
+    return (docs.withColumn("_cell", own).join(F.broadcast(pieces), "_cell")
+            .where(F.col("doc_id").between(F.col("_first"), F.col("_last"))).drop("_cell", "_first", "_last"))
 
 
 def per_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

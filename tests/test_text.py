@@ -26,3 +26,11 @@ def test_batches_are_dealt_over_tasks(spark, tmp_path):
     assert counts.where("word = 'a'").agg(F.count("*"), F.min("count"), F.max("count")).first()[:] == (400, 200, 200)
     assert counts.groupBy("task").agg(F.countDistinct("batch").alias("n")).agg(F.max("n")).first()[0] <= 60
     counts.unpersist()
+
+
+@pytest.mark.parametrize("step", [1, 700, 10**15])
+def test_batches_follow_ids_however_sparse(spark, step):
+    ids = [(i - 300) * step for i in range(1_050)]
+    docs = spark.createDataFrame([(i, str(i)) for i in reversed(ids)], "doc_id long, text string")
+    found = plans.document_batches(docs).collect()
+    assert sorted((r.doc_id, r.text, r.batch) for r in found) == [(i, str(i), n // 100) for n, i in enumerate(ids)]
