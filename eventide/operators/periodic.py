stream_periodic_user_views: reports of a visit are found where its clicks are

Symptom: stream_periodic_user_views shuffled every click about ten times, though most reports depend on a few neighbouring clicks only.
Evidence: over 1.2 million clicks it wrote 285 MB and read 342 MB of shuffle data; every click went through three levels of links, and the final count went over all clicks and all reports at once.
Fix: a click after a pause longer than the period always arms a report, so visits that lie inside a ten-minute chunk get their reports in one pass, and only visits at a chunk's edge are followed further; the running count goes over reports instead of clicks.
Effect: at 1 GB of input CPU 1036 -> 825 s, shuffle 3.42 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 302 -> 170 MB; at 6 GB of input CPU 3638 -> 1715 s, shuffle 20.44 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 0.44 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 411 MB; with hot keys, at 1 GB of input CPU 1005 -> 818 s, shuffle 3.03 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 136 MB.

@@ -3,18 +3,24 @@
 The first event of a key arms a report at ``ts + period``; the report counts
 all of the key's events up to that deadline (never reset); the first event
 after the deadline arms the next report.  The deadlines form a greedy chain,
-which no associative scan expresses, so it is found over time chunks of
-growing width, none of which needs more than a bounded slice of a key:
-
-1. upwards: a chain can enter a chunk only at an event of the chunk's first
-   ``period`` or at the first event after it.  For each of these, find the deadline
-   with which the chain leaves the chunk.  These few links stand for the chunk's
-   events when the next wider chunks are worked on;
-2. downwards: per key, follow the links of the widest chunks from the first event.
-   The links that are taken show where the chain enters each narrower chunk,
-   and at last which events arm a report;
-3. the reports get their cumulative counts from a bucketed running count
-   over the key's events.
+which no associative scan expresses.  But an event more than ``period`` after the
+one before it always arms a report, so each visit (a run of events without such a
+pause) has a chain of its own:
+
+1. events are dealt out by key and time chunk.  A visit that ends well inside its chunk
+   gets its reports there, each with the number of events it covers;
+2. visits that may go on across a chunk's edge are followed over chunks of growing
+   width, none of which needs more than a bounded slice of a key:
+
+   - upwards: a chain can enter a chunk only at an event of the chunk's first
+     ``period`` or at the first event after it.  For each of these, find the deadline
+     with which the chain leaves the chunk.  These few links stand for the chunk's
+     events when the next wider chunks are worked on;
+   - downwards: per key, follow the links of the widest chunks from the first event.
+     The links that are taken show where the chain enters each narrower chunk,
+     and at last which events arm a report;
+
+3. the cumulative counts are a running sum over the reports, not over the events.
 
 Links are followed in Arrow batch functions over partitions sorted by key and chunk.
 All groups of a batch take their steps together, so that many small groups cost no
@@ -36,9 +42,22 @@ from eventide.session import materialize
 
 CHUNKS_MS = (600_000, DAY_MS)   # each width is a multiple of the one before
 TIME_BUCKET_MS = 60_000
+# Reports of a key are more than a period apart, so this many periods hold no more reports than that.
+PERIODS_PER_BUCKET = 10_000
 
 # From the event ``at``, the chain goes on at the first event after ``deadline``.
 _LINK_SCHEMA = "key string, at long, deadline long"
+# A report and the number of events it covers or, if ``open``, a moment of a visit that may cross the chunk's edge and its events.
+_VISIT_SCHEMA = f"{_LINK_SCHEMA}, events long, open boolean"
+
+
+def _run_numbers(table: pa.Table, cols: list[str]) -> np.ndarray:
+    """For each row, the number of its run of equal ``cols``."""
+    change = np.zeros(table.num_rows, dtype=bool)
+    for c in cols:
+        codes = table.column(c).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        change[1:] |= codes[1:] != codes[:-1]
+    return np.cumsum(change)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -50,11 +69,7 @@ def _groups(batches: Iterator[pa.RecordBatch], cols: list[str]) -> Iterator[tupl
             table = pa.concat_tables([pending, table])
         if table.num_rows == 0:
             continue
-        change = np.zeros(table.num_rows, dtype=bool)
-        for c in cols:
-            codes = table.column(c).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-            change[1:] |= codes[1:] != codes[:-1]
-        group = np.cumsum(change)
+        group = _run_numbers(table, cols)
         last = int(np.searchsorted(group, group[-1]))
         if last:
             yield table.slice(0, last), group[:last]
@@ -76,6 +91,45 @@ def _links(table: pa.Table, rows: np.ndarray, at: np.ndarray, deadline: np.ndarr
     return pa.RecordBatch.from_arrays([key, pa.array(at, pa.int64()), pa.array(deadline, pa.int64())], names=["key", "at", "deadline"])
 
 
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events of one moment as one row with their number, so that a burst takes little memory; the next batch may have more of the last moment."""
+    for rb in batches:
+        first = np.flatnonzero(np.diff(_run_numbers(pa.Table.from_batches([rb]), ["key", "chunk", "at"]), prepend=-1))
+        yield rb.take(pa.array(first)).append_column("events", pa.array(np.diff(np.append(first, rb.num_rows)), pa.int64()))
+
+
+def _within(period: int, width: int):
+    """The reports of the visits that lie inside one chunk; the moments of all other visits stay ``open``."""
+    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, group in _groups(_moments(batches), ["key", "chunk"]):
+            at, events, chunk = (table.column(c).to_numpy() for c in ("at", "events", "chunk"))
+            keyed = table.column("key").is_valid().to_numpy()
+            entry = np.ones(len(at), dtype=bool)
+            entry[1:] = group[1:] != group[:-1]
+            # events of other chunks may lie right at the edges
+            paused = at - np.where(entry, chunk * width - 1, np.roll(at, 1)) > period
+            first = np.flatnonzero(entry | paused)
+            end = np.append(first[1:], len(at))
+            inside = paused[first] & ((chunk[first] + 1) * width - at[end - 1] > period) & keyed[first]
+            visit = np.repeat(np.arange(len(first)), end - first)
+
+            following = _first_rows(visit, at, visit, at + period, "right")
+            kept = ~inside[visit]
+            now = first[inside]
+            while now.size:
+                kept[now] = True
+                now = following[now]
+                now = now[now >= 0]
+            rows = np.flatnonzero(kept)
+            is_open = ~inside[visit[rows]]
+            before = np.concatenate([[0], np.cumsum(events)])
+            covered = before[np.where(following < 0, end[visit], following)] - before[:-1]
+            links = _links(table, rows, at[rows], at[rows] + period)
+            yield (links.append_column("events", pa.array(np.where(is_open, events[rows], covered[rows]), pa.int64()))
+                   .append_column("open", pa.array(is_open)))
+    return reports
+
+
 def _across(period: int, width: int):
     """Links across whole chunks, from the events at which a chain can enter one."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,14 +193,25 @@ def periodic_counts(events: DataFrame, key: str, ts: str, period_ms: int, chunks
     ``chunks_ms`` are the widths of the time chunks, rising, each a multiple of the one
     before and longer than ``period_ms``.
     """
-    base = events.select(F.col(key).cast("string").alias("key"), F.col(ts).cast("long").alias("ts"))
-    moments = base.distinct().select("key", F.col("ts").alias("at"), (F.col("ts") + period_ms).alias("deadline"))
-    deadlines = _armed(moments, period_ms, chunks_ms).select(
+    spark = events.sparkSession
+    chunked = (events.select(F.col(key).cast("string").alias("key"), F.col(ts).cast("long").alias("at"))
+               .withColumn("chunk", F.floor(F.col("at") / chunks_ms[0]).cast("long"))
+               .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "chunk")
+               .sortWithinPartitions("key", "chunk", "at"))
+    visits = materialize(chunked.mapInArrow(_within(period_ms, chunks_ms[0]), _VISIT_SCHEMA))
+
+    crossing = visits.where("open")
+    deadlines = _armed(crossing.select("key", "at", "deadline").distinct(), period_ms, chunks_ms).select(
         "key", F.col("deadline").alias("t"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("w"))
-    timeline = base.select("key", F.col("ts").alias("t"), F.lit(0).alias("kind"),
-                           F.lit(1).cast("long").alias("w")).unionByName(deadlines)
-    counted = prefix_aggregate(timeline, [F.col("t"), F.col("kind")],
-                               F.floor(F.col("t") / TIME_BUCKET_MS).cast("long"),
-                               [Running("view_count", "sum", F.col("w"))], keys=["key"])
-    return (counted.where(F.col("kind") == 1)
-            .select(F.col("key").alias(key), F.col("t").alias("report_ts"), "view_count"))
+    timeline = crossing.select("key", F.col("at").alias("t"), F.lit(0).alias("kind"), F.col("events").alias("w")).unionByName(deadlines)
+    counted = materialize(prefix_aggregate(timeline, [F.col("t"), F.col("kind")],
+                                           F.floor(F.col("t") / TIME_BUCKET_MS).cast("long"),
+                                           [Running("crossed", "sum", F.col("w"))], keys=["key"]).where("kind = 1"))
+
+    # an event of a crossing visit is in the count of that visit's reports, and so in the largest such count from then on
+    reports = (visits.where("not open").select("key", F.col("deadline").alias("t"), "events", F.lit(None).cast("long").alias("crossed"))
+               .unionByName(counted.select("key", "t", F.lit(0).cast("long").alias("events"), "crossed")))
+    summed = prefix_aggregate(reports, ["t"], F.floor(F.col("t") / (period_ms * PERIODS_PER_BUCKET)).cast("long"),
+                              [Running("inside", "sum", F.col("events")), Running("across", "max", F.col("crossed"))], keys=["key"])
+    return summed.select(F.col("key").alias(key), F.col("t").alias("report_ts"),
+                         (F.col("inside") + F.coalesce("crossed", "across", F.lit(0))).alias("view_count"))

@@ -137,6 +137,22 @@ def test_periodic_views_across_chunks(spark, widths):
     assert got == brute_force_periodic(rows, 10_000)
 
 
+def test_only_visits_at_chunk_edges_are_followed_across_chunks(spark, monkeypatch):
+    from eventide.operators import periodic
+    inside = [100_000, 100_000, 105_000, 110_001, 120_001, 200_000, 200_000, 1_000_000]
+    at_edges = [595_000, 603_000, 606_000, 1_190_001, -4_000]
+    rows = [(i, user, t) for user in ("u", "v") for i, t in enumerate(inside + at_edges)]
+    followed, armed = [], periodic._armed
+    monkeypatch.setattr(periodic, "_armed", lambda events, *a: followed.extend(events.collect()) or armed(events, *a))
+    df = spark.createDataFrame(rows, "click_seq long, user string, ts long")
+    assert {tuple(r) for r in periodic.periodic_counts(df, "user", "ts", 10_000).collect()} == brute_force_periodic(rows, 10_000)
+    assert sorted((r["key"], r["at"]) for r in followed) == sorted((user, t) for user in ("u", "v") for t in at_edges)
+    assert periodic.periodic_counts(df.limit(0), "user", "ts", 10_000).count() == 0
+    # for clicks without a user, a report counts those of its own minute
+    unknown = spark.createDataFrame([(1, None, 100_000), (2, None, 101_000), (3, None, 200_000)], df.schema)
+    assert {tuple(r) for r in periodic.periodic_counts(unknown, "user", "ts", 10_000).collect()} == {(None, 110_000, 2), (None, 210_000, 1)}
+
+
 def test_many_small_groups_of_periodic_reports_take_their_steps_together():
     """100,000 users with two clicks each; a step of Python for each of them would take many times as long."""
     import time
