daily_traffic_report: repeated rows are dropped where the actions of a session meet

Symptom: daily_traffic_report shuffled whole rows by all their columns to drop repeats, and then most of them again to bring each session together.
Evidence: over 2.2 million actions it wrote 242 MB of shuffle data: 177 MB for the repeats, and 64 MB (1.26 million rows) for 220,000 sessions, as each session's rows had been scattered over all tasks.
Fix: rows are dealt out by session, user and ten minutes of action time. Repeats still meet, and so do most actions of a session, which are summed there; a very long session stays spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 363 s, shuffle 2.90 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 709 MB; at 6 GB of input CPU 2058 -> 1378 s, shuffle 18.62 -> 8.67 GB, spill 5.96 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 1192 -> 437 MB; with hot keys, at 1 GB of input CPU 402 -> 364 s, shuffle 2.91 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 646 MB.

@@ -13,6 +13,7 @@ from eventide.sources.actions import ACTION_TIME_FORMAT, is_click, null_text
 from eventide.sources.clicks import page_of
 
 HOUR_TEXT = 13   # characters of an action time up to its hour
+TEN_MINUTES_TEXT = 15   # and up to the first digit of its minute
 
 
 def purchase_funnel(actions: DataFrame) -> DataFrame:
@@ -80,7 +81,11 @@ def daily_traffic(actions: DataFrame) -> DataFrame:
     """
     real = F.try_to_timestamp(F.concat("action_time", F.lit("+00:00")), F.lit(ACTION_TIME_FORMAT + "XXX"))
     second = F.when(F.col("action_time").rlike("^[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}$"), F.unix_seconds(real))
-    sessions = (actions.distinct().withColumn("second", second).groupBy("date", "session_id")
+    # Repeats have the same session and time.  Dealt out by these, most of a session's rows meet where repeats are
+    # dropped, so little is left to bring together after that; a very long session is still spread over many tasks.
+    rows = (actions.withColumn("span", F.substring("action_time", 1, TEN_MINUTES_TEXT))
+            .repartition("session_id", "user_id", "span").distinct())
+    sessions = (rows.withColumn("second", second).groupBy("date", "session_id")
                 .agg(F.count("*").alias("actions"), (F.max("second") - F.min("second")).alias("seconds")))
     visits = (sessions.groupBy("date")
               .agg(F.sum("actions").alias("actions"), F.count("*").alias("sessions"),

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,6 +72,16 @@ def test_a_click_belongs_to_the_latest_search(spark):
     assert got == {("red shoes", 2, 1, 0.5), ("hat", 2, 1, 0.5)}
 
 
+def test_daily_traffic_drops_repeats_among_the_actions_of_a_session(spark):
+    # made-up actions: repeated rows, rows without a session or user, and a time that is none
+    rows = [("d1", 1, "a", 5, "2026-03-02 10:00:00")] * 2 + [("d1", 1, "a", None, "2026-03-02 10:25:00")] \
+        + [("d1", None, None, 5, None)] * 2 + [("d2", 1, "a", 5, "soon")]
+    report = behaviour.daily_traffic(spark.createDataFrame(rows, "date string, user_id long, session_id string, page_id long, action_time string"))
+    assert sorted(tuple(r) for r in report.collect()) == [("d1", 3, 1, 2, 0.5, 1500.0), ("d2", 1, 1, 1, 1.0, None)]
+    dealt_by = re.findall(r"hashpartitioning\((.*?)\)", report._jdf.queryExecution().executedPlan().toString())
+    assert dealt_by and not any("page_id" in keys for keys in dealt_by)
+
+
 def test_reports_of_empty_tables_are_empty(spark, data_root, tmp_path):
     for table in ("visit_actions", "page_clicks"):
         spark.read.parquet(f"{data_root}/odd/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
