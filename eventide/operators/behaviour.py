sessions_per_page_path: steps of a session are counted where its clicks are

Symptom: sessions_per_page_path shuffled every click again and again to number sessions and to find each click's successor, though most sessions last seconds.
Evidence: over 1.2 million clicks it wrote 276 MB and read 292 MB of shuffle data, in two running scans with a carry for nearly every click, a join of all clicks with themselves, and two passes to drop repeats.
Fix: clicks are put in order by user and ten minutes. Sessions inside such a chunk are found and their steps counted right there; only sessions at a chunk's edge are numbered and joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 429 s, shuffle 3.22 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.25 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 2515 -> 1287 s, shuffle 19.67 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.50 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 613 -> 420 s, shuffle 2.84 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.clickstream import category_actions
-from eventide.operators.event_windows import numbered_sessions
+from eventide.operators.event_windows import chunked_sessions, numbered_sessions
 from eventide.operators.scan import Running, prefix_aggregate, previous_rows
 from eventide.session import materialize
 from eventide.sources.actions import ACTION_TIME_FORMAT, is_click, null_text
@@ -96,6 +96,15 @@ def daily_traffic(actions: DataFrame) -> DataFrame:
                     (F.col("bounces") / F.col("sessions")).alias("bounce_rate"), "mean_seconds"))
 
 
+def _step_counts(steps: DataFrame, session: list[str]) -> DataFrame:
+    """Sessions that took each step from a ``page`` to a ``next_page``; ``visited`` counts a session at one step of each page only."""
+    steps_of_page = Window.partitionBy(*session, "page").orderBy("next_page")
+    number = F.row_number().over(steps_of_page)
+    # of equal steps, only the first has a rank that is its number
+    return (steps.select("page", "next_page", (number == F.rank().over(steps_of_page)).alias("_new"), (number == 1).alias("_one"))
+            .groupBy("page", "next_page").agg(F.count_if("_new").alias("sessions"), F.count_if("_one").alias("visited")))
+
+
 def page_paths(clicks: DataFrame, gap_ms: int = 10_000) -> DataFrame:
     """For each page and the page visited next in the session (NULL: none), the sessions that took that step.
 
@@ -103,12 +112,21 @@ def page_paths(clicks: DataFrame, gap_ms: int = 10_000) -> DataFrame:
     share of the sessions that visited the page.  Clicks without a URL are left out.
     """
     visits = clicks.select("user", "ts", "click_seq", page_of(F.col("url")).alias("page")).where("page is not null")
-    # a click meets its successor by number, so one user's clicks are spread over many tasks
-    numbered = materialize(numbered_sessions(visits, "user", gap_ms).select("user", "_session", "_pos", "page"))
-    hops = (previous_rows(numbered, ["user", "_session"], "_pos", ["page"], back=-1, prefix="next_")
-            .select("user", "_session", "page", "next_page").distinct()
-            .groupBy("page", "next_page").agg(F.count("*").alias("hop_sessions")))
-    seen = (numbered.select("user", "_session", "page").distinct()
-            .groupBy("page").agg(F.count("*").alias("page_sessions")))
+    chunked = chunked_sessions(visits, "user", gap_ms)
+    # the clicks of a session inside a time chunk are together already, so its steps are found and counted there
+    in_order = Window.partitionBy("user", "_chunk").orderBy("ts", "click_seq")
+    following = F.when(F.lead("_start").over(in_order) == F.col("_start"), F.lead("page").over(in_order))
+    inside = _step_counts(chunked.where("_inside").withColumn("next_page", following), ["user", "_chunk", "_start"])
+
+    # elsewhere a click meets its successor by number, so one user's clicks are spread over many tasks
+    crossing = materialize(chunked.where("not _inside").select(*visits.columns))
+    numbered = materialize(numbered_sessions(crossing, "user", gap_ms).select("user", "_session", "_pos", "page"))
+    steps = (previous_rows(numbered, ["user", "_session"], "_pos", ["page"], back=-1, prefix="next_")
+             .select("user", "_session", "page", "next_page").distinct())
+    across = _step_counts(steps, ["user", "_session"])
+
+    hops = materialize(inside.unionByName(across).groupBy("page", "next_page")
+                       .agg(F.sum("sessions").alias("hop_sessions"), F.sum("visited").alias("visited")))
+    seen = hops.groupBy("page").agg(F.sum("visited").alias("page_sessions"))
     return (hops.join(seen, "page")
             .select("page", "next_page", "hop_sessions", "page_sessions", (F.col("hop_sessions") / F.col("page_sessions")).alias("rate")))

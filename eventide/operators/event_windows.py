@@ -18,6 +18,7 @@ from eventide.operators.running import SEQ_BUCKET_WIDTH, seq_bucket
 from eventide.operators.scan import Running, prefix_aggregate
 
 TIME_BUCKET_MS = 60_000
+CHUNK_MS = 600_000   # a key's rows of this span are put in order by one task
 
 
 def _ms(seconds: float) -> int:
@@ -126,6 +127,26 @@ def window_revisions(classified: DataFrame, key: str, seq: str = "click_seq") ->
     return on_time.select(*window, F.lit(0).alias("revision"), F.lit(None).cast("long").alias(seq), "view_count").unionByName(revised)
 
 
+def chunked_sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",
+                     chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Add the time chunk of each row (``_chunk``), its session's start (``_start``), and whether the session lies ``_inside`` the chunk.
+
+    Sessions are those of :func:`numbered_sessions`.  One that may go on across an edge of its
+    chunk is not inside, and its start is only known from the rows of all its chunks.  Rows
+    without a key or a time are never inside.
+    """
+    rows = df.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_ms)).cast("long"))
+    in_order = Window.partitionBy(key, "_chunk").orderBy(ts, seq)
+    chunk = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # rows of other chunks may lie right at the edges
+    before = F.coalesce(F.lag(ts).over(in_order), F.col("_chunk") * chunk_ms - 1)
+    starts = (rows.withColumn("_first", F.when(F.col(ts) - before > gap_ms, F.col(ts)))
+              .withColumn("_start", F.max("_first").over(in_order)).drop("_first"))
+    # only the last session of a chunk can go on after it
+    ended = ((F.col("_chunk") + 1) * chunk_ms - F.max(ts).over(chunk) > gap_ms) | (F.col("_start") < F.max("_start").over(chunk))
+    return starts.withColumn("_inside", F.col(key).isNotNull() & F.col("_start").isNotNull() & ended)
+
+
 def numbered_sessions(df: DataFrame, key: str, gap_ms: int, ts: str = "ts", seq: str = "click_seq",
                       bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Add the number of each row's session (``_session``) and its place among the key's rows (``_pos``).

@@ -82,6 +82,35 @@ def test_daily_traffic_drops_repeats_among_the_actions_of_a_session(spark):
     assert dealt_by and not any("page_id" in keys for keys in dealt_by)
 
 
+def page_paths_one_by_one(clicks, gap):
+    sessions, last = [], {}
+    for _, user, url, ts in sorted(clicks, key=lambda c: (c[3], c[0])):
+        if user not in last or ts - last[user][0] > gap:
+            sessions.append([])
+            last[user] = ts, sessions[-1]
+        last[user][1].append(url)
+        last[user] = ts, last[user][1]
+    hops = Counter(hop for pages in sessions for hop in set(zip(pages, [*pages[1:], None])))
+    seen = Counter(page for pages in sessions for page in set(pages))
+    return {(page, following, n, seen[page], n / seen[page]) for (page, following), n in hops.items()}
+
+
+def test_only_sessions_at_chunk_edges_are_numbered_across_chunks(spark, monkeypatch):
+    inside = [100_000, 100_000, 110_000, 120_001, 300_000, 305_000, 310_000, 580_000]
+    at_edges = [595_000, 603_000, 606_000, 1_190_001, 1_800_009, -4_000]
+    clicks = [(i, user, rng.choice("/a /b /c".split()), t) for rng in [random.Random(2)]
+              for user in ("u", "v", "w") for i, t in enumerate(inside + at_edges)]
+    numbered = []
+    scan = behaviour.numbered_sessions
+    monkeypatch.setattr(behaviour, "numbered_sessions", lambda rows, *a: numbered.extend(rows.collect()) or scan(rows, *a))
+    schema = "click_seq long, user string, url string, ts long"
+    assert {tuple(r) for r in behaviour.page_paths(spark.createDataFrame(clicks, schema)).collect()} == page_paths_one_by_one(clicks, 10_000)
+    assert sorted((r["user"], r["ts"]) for r in numbered) == sorted((user, t) for user in "uvw" for t in at_edges)
+    # clicks without a user have no successor
+    unknown = [(1, None, "/a", 100_000), (2, None, "/b", 101_000)]
+    assert {tuple(r) for r in behaviour.page_paths(spark.createDataFrame(unknown, schema)).collect()} == {("/a", None, 1, 1, 1.0), ("/b", None, 1, 1, 1.0)}
+
+
 def test_reports_of_empty_tables_are_empty(spark, data_root, tmp_path):
     for table in ("visit_actions", "page_clicks"):
         spark.read.parquet(f"{data_root}/odd/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
